@@ -1,0 +1,88 @@
+"""Loading messages as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from leadlake.analytics import entities
+from leadlake.feeds import LEADS, MESSAGES
+from leadlake.lake import Lake
+from leadlake.operators.cleaning import fill_defaults, having, normalize, trim_text
+from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, with_event_day
+from leadlake.operators.lookup import lookup
+from leadlake.operators.merge import insert_new
+from leadlake.plans.ingest import source_rows
+from leadlake.sources.tables import TableSpec, Written
+from leadlake.streaming.runner import arriving_csv_records, arriving_rows, start, start_batches
+
+RECENT_MESSAGES = TableSpec(
+    "live.messages", f"{MESSAGES.schema}, landed_at timestamp, {DAY_SCHEMA}", DAY_PARTITIONS
+)
+LEAD_ORIGINS = TableSpec("live.lead_origins", "lead_id string, campaign string, source string")
+TAGGED_MESSAGES = TableSpec(
+    "live.tagged_messages",
+    "msg_id string, lead_id string, msg_ts timestamp, known_lead boolean, campaign string, "
+    "source string, batch_no bigint",
+    ("batch_no",),
+)
+
+
+def load_csv_messages(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Add arriving CSV messages to the source table, each id once and for all.
+
+    The table itself is the memory: a batch appends only the ids that it lacks.
+    """
+
+    def append_new(records: DataFrame, _: int) -> None:
+        insert_new(lake.source(MESSAGES), source_rows(records, MESSAGES), MESSAGES.key)
+
+    records = arriving_csv_records(lake, MESSAGES)
+    return start_batches(lake, "csv_messages", records, append_new, every)
+
+
+def load_recent_messages(
+    lake: Lake, memory: str = "7 days", every: str | None = None
+) -> StreamingQuery:
+    """Load typed messages with bounded state, never reading back what is stored.
+
+    An id is remembered for ``memory`` of event time, and a row that is further than that behind
+    the newest of the earlier batches is dropped. A message cannot be newer than its delivery, so
+    a sender with a wrong clock cannot move the watermark and have everyone else's rows dropped.
+    """
+    unique = (
+        having(normalize(arriving_rows(lake, MESSAGES), MESSAGES), "msg_ts")
+        .withColumn("credible_ts", F.least("msg_ts", "landed_at"))
+        .withWatermark("credible_ts", memory)
+        .dropDuplicatesWithinWatermark(list(MESSAGES.key))
+    )
+    writer = (
+        with_event_day(unique, MESSAGES)
+        .select(*RECENT_MESSAGES.types)
+        .writeStream.format("parquet")
+        .partitionBy(*DAY_PARTITIONS)
+        .options(path=lake.table(RECENT_MESSAGES).path, compression="snappy")
+    )
+    return start(lake, "recent_messages", writer, every)
+
+
+def store_lead_origins(lake: Lake, leads: DataFrame) -> Written:
+    """Store the campaign and source that won each lead, for :func:`tag_messages`."""
+    return lake.table(LEAD_ORIGINS).overwrite(fill_defaults(entities.first_touches(leads), LEADS))
+
+
+def tag_messages(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append every arriving message with its lead's stored campaign and source.
+
+    Each batch has a partition of its own, which a repeat of that batch replaces.
+    """
+
+    def append_tagged(messages: DataFrame, batch_no: int) -> None:
+        origins = lake.table(LEAD_ORIGINS).require().withColumn("known_lead", F.lit(True))
+        tagged = lookup(messages, origins, "lead_id", "left").fillna(False, ["known_lead"])
+        tagged = tagged.withColumn("batch_no", F.lit(batch_no))
+        lake.table(TAGGED_MESSAGES).overwrite_partitions(tagged, arranged=True)
+
+    messages = trim_text(arriving_rows(lake, MESSAGES).select("msg_id", "lead_id", "msg_ts"))
+    return start_batches(lake, "tagged_messages", messages, append_tagged, every)
