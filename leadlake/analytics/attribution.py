@@ -14,7 +14,7 @@ from leadlake.operators.lookup import lookup
 from leadlake.operators.markov import solve_chain
 from leadlake.operators.timeline import running, totals_as_of
 from leadlake.plans.consumption import keyed_campaigns
-from leadlake.session import cut_lineage
+from leadlake.session import cut_lineage, working_copy
 from leadlake.sources import catalog
 from leadlake.sources.tables import Table, TableSpec
 
@@ -35,7 +35,7 @@ def touches(leads: DataFrame, through: str = "campaign") -> DataFrame:
     return named.select("lead_id", F.col("created_at").alias("at"), through)
 
 
-def with_last_touch(bookings: DataFrame, leads: DataFrame) -> DataFrame:
+def with_last_touch(bookings: DataFrame, leads: DataFrame, busy: list) -> DataFrame:
     """Add ``touched_at`` and ``campaign`` of the lead's latest touch up to each booking."""
     events = (
         touches(leads)
@@ -44,7 +44,7 @@ def with_last_touch(bookings: DataFrame, leads: DataFrame) -> DataFrame:
         .withColumn("touch", F.struct(F.col("at").alias("touched_at"), "campaign"))
     )
     probes = bookings.withColumn("at", F.col("booked_ts"))
-    latest = totals_as_of(probes, events, "lead_id", {"touch": F.max})
+    latest = totals_as_of(probes, events, "lead_id", {"touch": F.max}, busy)
     return probes.join(latest, ["lead_id", "at"], "left").select(*bookings.columns, "touch.*")
 
 
@@ -52,9 +52,11 @@ def build_campaign_bookings(lake: Lake, appointments: DataFrame, leads: DataFram
     """Store a star of two tables: the touched campaigns, and bookings keyed by their last touch."""
     dimension, fact = lake.table(TOUCH_CAMPAIGNS), lake.table(CAMPAIGN_BOOKINGS)
     catalog.publish(dimension, keyed_campaigns(touches(leads)))
-    attributed = cut_lineage(with_last_touch(entities.current_bookings(appointments), leads))
+    busy = entities.busy_leads(appointments, leads)
+    attributed = with_last_touch(entities.current_bookings(appointments), leads, busy)
     keys = dimension.read().withColumnRenamed("sk", "campaign_sk")
-    catalog.publish(fact, lookup(attributed, keys, "campaign", "left"))
+    with working_copy(attributed) as bookings:
+        catalog.publish(fact, lookup(bookings, keys, "campaign", "left"))
     return fact
 
 
@@ -75,7 +77,8 @@ def revenue_by_touch(
         .groupBy("lead_id", "booked_ts")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    numbered = cut_lineage(_number_touches(touches(leads).distinct(), earned, lookback_seconds))
+    busy = entities.busy_leads(appointments, leads)
+    numbered = cut_lineage(_number_touches(leads, earned, lookback_seconds, busy))
     ranges = (
         having(numbered, "booked_ts")
         .groupBy("lead_id", "booked_ts")
@@ -88,7 +91,7 @@ def revenue_by_touch(
     rules = ["first_touch", "last_touch", "linear"]
     untouched = stack([ranges.where("first_no > last_no"), earned.where("lead_id IS NULL")])
     credits = [
-        _credit_touches(having(numbered, "campaign"), ranges.where("first_no <= last_no")),
+        _credit_touches(having(numbered, "campaign"), ranges.where("first_no <= last_no"), busy),
         untouched.select(*[F.col("revenue").alias(rule) for rule in rules]),
     ]
     return stack(credits).groupBy("campaign").agg(*[F.sum(r).alias(r) for r in rules]).fillna(0)
@@ -100,9 +103,15 @@ def journey_steps(leads: DataFrame, appointments: DataFrame, through: str) -> Da
     The last touch leads to the end of the journey, which is a win if the lead ever booked.
     """
     stops = touches(leads, through).distinct().withColumn("next", F.struct("at", through))
-    day = period_no("at", DAY_SECONDS)
     steps = running(
-        stops, "lead_id", ["at", through], day, {"next": F.min}, descending=True, inclusive=False
+        stops,
+        "lead_id",
+        order_by=["at", through],
+        slice_no=period_no("at", DAY_SECONDS),
+        totals={"next": F.min},
+        hot=entities.busy_leads(leads),
+        descending=True,
+        inclusive=False,
     ).select("lead_id", F.col(through).alias("state"), F.col("next")[through].alias("target"))
     # Only a journey's last step needs its outcome, which makes this join one to one.
     winners = entities.lead_ids(appointments).withColumn("won", F.lit(True))
@@ -142,20 +151,20 @@ def removal_effects(leads: DataFrame, appointments: DataFrame) -> DataFrame:
     )
 
 
-def _number_touches(distinct_touches: DataFrame, earned: DataFrame, seconds: int) -> DataFrame:
+def _number_touches(leads: DataFrame, earned: DataFrame, seconds: int, busy: list) -> DataFrame:
     """Touches and both ends of each lookback, with the lead's touches so far as ``touch_no``."""
     ends = F.array(shifted("booked_ts", -seconds, micros=-1), "booked_ts")
     timeline = stack(
         [
-            distinct_touches.withColumn("touch_no", F.lit(1)),
+            touches(leads).distinct().withColumn("touch_no", F.lit(1)),
             having(earned, "lead_id").withColumns({"at": F.explode(ends), "touch_no": F.lit(0)}),
         ]
     ).withColumn("is_end", F.isnull("campaign"))
-    order = ["at", "is_end", "campaign"]
-    return running(timeline, "lead_id", order, period_no("at", DAY_SECONDS), {"touch_no": F.sum})
+    order, day = ["at", "is_end", "campaign"], period_no("at", DAY_SECONDS)
+    return running(timeline, "lead_id", order, day, {"touch_no": F.sum}, busy)
 
 
-def _credit_touches(numbered_touches: DataFrame, ranges: DataFrame) -> DataFrame:
+def _credit_touches(numbered_touches: DataFrame, ranges: DataFrame, busy: list) -> DataFrame:
     """The revenue under each rule of every touch that lies in at least one range."""
     marks = ranges.withColumn("share", F.expr("revenue / (last_no - first_no + 1)")).selectExpr(
         "lead_id",
@@ -173,4 +182,4 @@ def _credit_touches(numbered_touches: DataFrame, ranges: DataFrame) -> DataFrame
     )
     slice_no = F.floor(F.col("touch_no") / TOUCHES_PER_SLICE)
     totals = {"linear": F.sum, "open_ranges": F.sum}
-    return running(marked, "lead_id", ["touch_no"], slice_no, totals).where("open_ranges > 0")
+    return running(marked, "lead_id", ["touch_no"], slice_no, totals, busy).where("open_ranges > 0")

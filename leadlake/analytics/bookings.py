@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.analytics import entities
-from leadlake.functions.dates import month_start, utc_date, week_start
+from leadlake.functions.dates import DAY_SECONDS, month_start, period_no, utc_date, week_start
 from leadlake.operators.cleaning import usable
 from leadlake.operators.overlap import set_overlaps
+from leadlake.operators.skew import hot_keys
+from leadlake.operators.timeline import running
 from leadlake.sources.tables import TableSpec
 
 STATUS_HISTORY = TableSpec(
@@ -20,23 +24,29 @@ STATUS_HISTORY = TableSpec(
 
 def status_history(appointments: DataFrame) -> DataFrame:
     """One row per unbroken period in which the exports gave a booking the same status."""
+    rows = usable(appointments, "booking_id", "status")
+    along_exports = partial(
+        running,
+        key="booking_id",
+        order_by=["valid_from"],
+        slice_no=period_no("valid_from", DAY_SECONDS),
+        hot=hot_keys(rows, "booking_id"),
+    )
     exports = (
-        usable(appointments, "booking_id", "status")
-        .groupBy("booking_id", F.col("landed_at").alias("valid_from"))
+        rows.groupBy("booking_id", F.col("landed_at").alias("valid_from"))
         .agg(F.min("status").alias("status"))
+        .withColumn("before", F.struct("valid_from", "status"))
+    )
+    changes = (
+        along_exports(exports, totals={"before": F.max}, inclusive=False)
+        .where("status IS DISTINCT FROM before.status")
+        .selectExpr("booking_id", "1 AS version_no", "status", "valid_from", "valid_from AS valid_to")
     )
-    # A booking has at most one row per delivery here, however often each delivery repeats it.
-    in_order = Window.partitionBy("booking_id").orderBy("valid_from")
-    changes = exports.withColumn("before", F.lag("status").over(in_order)).where(
-        "status IS DISTINCT FROM before"
+    numbered = along_exports(changes, totals={"version_no": F.sum})
+    closed = along_exports(numbered, totals={"valid_to": F.min}, descending=True, inclusive=False)
+    return closed.withColumns(
+        {"version_no": F.col("version_no").cast("int"), "is_current": F.isnull("valid_to")}
     )
-    return changes.select(
-        "booking_id",
-        F.row_number().over(in_order).alias("version_no"),
-        "status",
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
-    ).withColumn("is_current", F.isnull("valid_to"))
 
 
 def kpi_cube(appointments: DataFrame) -> DataFrame:

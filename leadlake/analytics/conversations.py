@@ -6,7 +6,7 @@ a lead's raw messages as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.analytics import entities
@@ -16,6 +16,7 @@ from leadlake.functions.frames import stack
 from leadlake.operators.cleaning import usable
 from leadlake.operators.lookup import with_first_since
 from leadlake.operators.medians import histogram_median
+from leadlake.operators.skew import is_hot
 from leadlake.operators.timeline import totals_as_of
 from leadlake.session import cut_lineage
 
@@ -27,36 +28,22 @@ NAMED_SIDES = ("lead", "agent", "system")
 def sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Cut each lead's messages into sessions wherever more than ``gap_seconds`` pass in silence.
 
-    No session can break inside a stretch of time as long as the gap. Messages are therefore first
-    combined per lead and stretch, and the window sees at most 48 half-hour rows per lead and day.
+    Ordinary leads take one shuffle. A busy lead's messages are first combined per stretch of time
+    as long as the gap, inside which no session can break, so its window has 48 rows a day at most.
     """
-    rows = usable(messages, "lead_id", "msg_ts")
-    # Sessions and their message counts both start from these rows.
-    sent = cut_lineage(
-        rows.groupBy("lead_id", dates.period_no("msg_ts", gap_seconds).alias("stretch"), "msg_id").agg(
-            F.min("msg_ts").alias("started_at"),
-            F.max("msg_ts").alias("ended_at"),
-            F.max(sent_by("agent")).alias("has_agent"),
-        )
-    )
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    in_order = Window.partitionBy("lead_id").orderBy("stretch")
-    continues = F.col("started_at") <= dates.shifted(F.lag("ended_at").over(in_order), gap_seconds)
-    numbered = (
-        sent.groupBy("lead_id", "stretch")
-        .agg(*span)
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .select("lead_id", "stretch", F.sum("opens").over(in_order).cast("int").alias("session_no"))
-    )
-    return (
-        sent.join(numbered, ["lead_id", "stretch"])
-        .groupBy("lead_id", "session_no")
-        .agg(
-            *span,
-            F.count_distinct("msg_id").alias("message_count"),
-            F.max("has_agent").alias("has_agent"),
-        )
+    spans = usable(messages, "lead_id", "msg_ts").select(
+        "lead_id",
+        "msg_id",
+        F.col("msg_ts").alias("started_at"),
+        F.col("msg_ts").alias("ended_at"),
+        sent_by("agent").alias("has_agent"),
     )
+    busy = entities.busy_leads(messages)
+    if not busy:
+        return _total_sessions(_number_sessions(spans, gap_seconds))
+    ordinary = _number_sessions(spans.where(~is_hot("lead_id", busy)), gap_seconds)
+    crowded = _number_sessions_by_stretch(spans.where(is_hot("lead_id", busy)), gap_seconds)
+    return stack(map(_total_sessions, [ordinary, crowded]))
 
 
 def first_responses(messages: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -84,9 +71,8 @@ def reply_service_level(messages: DataFrame) -> DataFrame:
     """Per day: the leads' questions, how many were answered, and the mean and exact median wait."""
     rows = usable(messages, "lead_id", "msg_ts").withColumn("at", F.col("msg_ts"))
     answers = rows.where(sent_by("agent")).withColumnRenamed("msg_ts", "answered_at")
-    questions = totals_as_of(
-        rows.where(sent_by("lead")), answers, "lead_id", {"answered_at": F.min}, forward=True
-    )
+    asked, busy = rows.where(sent_by("lead")), entities.busy_leads(messages)
+    questions = totals_as_of(asked, answers, "lead_id", {"answered_at": F.min}, busy, forward=True)
     waits = cut_lineage(
         questions.groupBy(
             dates.utc_date("at").alias("dt"),
@@ -128,14 +114,15 @@ def effort_before_bookings(
         "msg_ts",
     )
     totals = {"sent": F.sum, "by_agent": F.sum, "msg_ts": F.max}
-    so_far = cut_lineage(totals_as_of(probes, events, "lead_id", totals))
+    busy = entities.busy_leads(appointments, messages)
+    so_far = cut_lineage(totals_as_of(probes, events, "lead_id", totals, busy))
     for edge in ("start", "end"):
         readings = so_far.select(
             "lead_id", F.col("at").alias(f"before_{edge}"), F.struct(*totals).alias(edge)
         )
         bookings = bookings.join(readings, ["lead_id", f"before_{edge}"], "left")
 
-    def inside(name: str):
+    def inside(name: str) -> Column:
         return F.zeroifnull(F.col("end")[name]) - F.zeroifnull(F.col("start")[name])
 
     return bookings.select(
@@ -170,3 +157,34 @@ def weekly_load(messages: DataFrame) -> DataFrame:
         .agg(*[F.sum(name).alias(name) for name in senders], F.max("messages").alias("peak_messages"))
         .fillna(0)
     )
+
+
+def _number_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add ``session_no`` to spans of time that do not overlap, unless they are the same instant."""
+    in_order = Window.partitionBy("lead_id").orderBy("started_at")
+    continues = F.col("started_at") <= dates.shifted(F.lag("ended_at").over(in_order), gap_seconds)
+    opened = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return opened.withColumn("session_no", F.sum("opens").over(in_order).cast("int"))
+
+
+def _number_sessions_by_stretch(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    key = ["lead_id", "stretch"]
+    placed = spans.withColumn("stretch", dates.period_no("started_at", gap_seconds))
+    numbers = _number_sessions(placed.groupBy(*key).agg(*_extent()), gap_seconds)
+    without_copies = placed.groupBy(*key, "msg_id").agg(*_extent())
+    return without_copies.join(numbers.select(*key, "session_no"), key)
+
+
+def _total_sessions(numbered: DataFrame) -> DataFrame:
+    started_at, ended_at, has_agent = _extent()
+    return numbered.groupBy("lead_id", "session_no").agg(
+        started_at, ended_at, F.count_distinct("msg_id").alias("message_count"), has_agent
+    )
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.max("has_agent").alias("has_agent"),
+    ]

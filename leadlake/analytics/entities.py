@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.functions.dates import utc_date
-from leadlake.operators.cleaning import usable
+from leadlake.functions.frames import stack
+from leadlake.operators.cleaning import trim_text, usable
 from leadlake.operators.dedupe import earliest_event, last_landed
+from leadlake.operators.skew import hot_keys
 
 
 def first_touches(leads: DataFrame) -> DataFrame:
@@ -49,6 +51,11 @@ def lead_ids(rows: DataFrame) -> DataFrame:
     return usable(rows.select("lead_id"), "lead_id").distinct()
 
 
+def busy_leads(*feeds: DataFrame) -> list:
+    """The lead ids, such as the shared guest id, that are hot keys of these rows taken together."""
+    return hot_keys(trim_text(stack(rows.select("lead_id") for rows in feeds)), "lead_id")
+
+
 def is_done() -> Column:
     return F.col("status") == "done"
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from leadlake.functions.parsing import is_digits
 from leadlake.operators.cleaning import usable
 from leadlake.operators.components import component_roots
-from leadlake.operators.lookup import hot_keys, lookup
+from leadlake.operators.lookup import lookup
+from leadlake.operators.skew import hot_keys
 from leadlake.session import cut_lineage
 
 

@@ -40,6 +40,12 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of everything that a frame reads. An input of unknown size counts as huge."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def having_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; a null matches a null."""
     return _match_keys(rows, others, key, "left_semi")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from leadlake.analytics import entities
 from leadlake.functions.dates import utc_midnight
 from leadlake.models import classifier
-from leadlake.operators.cleaning import having, trim_text
-from leadlake.operators.lookup import hot_keys, lookup
+from leadlake.operators.cleaning import having
+from leadlake.operators.lookup import lookup
 from leadlake.session import cut_lineage
 
 FEATURES = ("service", "weekend", "day_part", "channel", "source")
@@ -20,7 +20,7 @@ FEATURES = ("service", "weekend", "day_part", "channel", "source")
 def booking_examples(appointments: DataFrame, leads: DataFrame) -> DataFrame:
     """Each booking's ``FEATURES`` and ``no_show``, which is null until the outcome is known."""
     origins = entities.first_touches(leads).select("lead_id", "created_at", "channel", "source")
-    busy_leads = hot_keys(trim_text(appointments), "lead_id")
+    busy_leads = entities.busy_leads(appointments)
     known_then = F.col("created_at") <= F.col("booked_ts")
     return (
         lookup(entities.current_bookings(appointments), origins, "lead_id", "left", busy_leads)

@@ -15,7 +15,8 @@ from leadlake.functions.dates import iso_weekday, utc_date, utc_midnight
 from leadlake.functions.frames import stack
 from leadlake.models.classifier import category
 from leadlake.operators.cleaning import having
-from leadlake.operators.lookup import hot_keys, lookup
+from leadlake.operators.lookup import lookup
+from leadlake.operators.skew import hot_keys
 from leadlake.session import cut_lineage
 from leadlake.sources.tables import Table, TableSpec
 

@@ -10,29 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.lookup import HOT_KEY_ROWS, hot_keys, lookup
-from leadlake.session import cut_lineage
+from leadlake.operators.lookup import lookup
+from leadlake.operators.skew import HOT_KEY_ROWS, hot_keys
+from leadlake.session import cut_lineage, working_copy
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node of its component. Roots get no row."""
-    links = edges.select(
+    pending = edges.select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     while True:
-        links = cut_lineage(links.where("high <> low").distinct())
-        ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, downward)")
-        degrees = ends.groupBy("node").agg(
-            F.count("*").alias("degree"), F.max("downward").alias("downward")
-        )
-        # The links form stars once every node with a smaller neighbour has no other link.
-        unsettled, widest = degrees.selectExpr(
-            "count_if(downward = 1 AND degree > 1)", "max(degree)"
-        ).first()
-        if not unsettled:
-            return links.toDF("node", "root")
-        hubs = hot_keys(ends, "node") if widest >= HOT_KEY_ROWS else []
-        links = _small_star(cut_lineage(_large_star(links, hubs)), hubs)
+        # With checkpoints alone, Spark's guess at the size would be squared in every step, until
+        # merely computing that number takes longer than the step.
+        with working_copy(pending.where("high <> low").distinct()) as links:
+            ends = links.selectExpr("stack(2, high, 1, low, 0) AS (node, downward)")
+            degrees = ends.groupBy("node").agg(
+                F.count("*").alias("degree"), F.max("downward").alias("downward")
+            )
+            # The links form stars once every node with a smaller neighbour has no other link.
+            unsettled, widest = degrees.selectExpr(
+                "count_if(downward = 1 AND degree > 1)", "max(degree)"
+            ).first()
+            if not unsettled:
+                return cut_lineage(links.toDF("node", "root"))
+            hubs = hot_keys(ends, "node") if widest >= HOT_KEY_ROWS else []
+            pending = _small_star(cut_lineage(_large_star(links, hubs)), hubs)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

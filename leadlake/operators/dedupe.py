@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,22 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def thin_out_repeats(rows: DataFrame, key: str, newest: str) -> DataFrame:
+    """Within each Arrow batch keep only the row of a key that is greatest in column ``newest``.
+
+    Streaming deduplication has no partial step, so it would send every copy of a hot key to one
+    task. This is that step; it keeps no state and needs no shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(newest, "descending")])
+            codes = ordered[key].dictionary_encode(null_encoding="encode").indices
+            yield ordered.take(np.unique(codes, return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def tie_breakers(feed: Feed) -> list[Column]:
     """The feed's fields from left to right, ascending, nulls last."""
     return [F.asc_nulls_last(name) for name in feed.fields if name not in feed.key]

@@ -11,19 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 50_000
-MOST_HOT_KEYS = 1_000
-PROBE_FRACTION = 0.01
-
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The heaviest keys, None included, that have about ``HOT_KEY_ROWS`` rows or more.
-
-    The answer is an estimate. It decides where rows are joined, never which.
-    """
-    counts = rows.select(key).sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+from leadlake.operators.skew import hot_keys, is_hot
 
 
 def lookup(
@@ -43,11 +31,10 @@ def lookup(
         return rows.join(table, key, how)
     # More salts than partitions, or hash collisions would leave a third of the partitions idle.
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isNull() | F.col(key).isin([each for each in hot if each is not None])
     # The partition id parts exact copies. Unlike a random salt, it is the same when a task reruns.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    last_salt = F.when(is_hot(key, hot), salts - 1).otherwise(0)
+    dealt = rows.withColumn("_salt", F.when(is_hot(key, hot), salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.frames import stack
-from leadlake.operators.lookup import hot_keys, lookup
+from leadlake.operators.lookup import lookup
+from leadlake.operators.skew import hot_keys
 from leadlake.session import cut_lineage
 
 DENSE_STATES = 2_000

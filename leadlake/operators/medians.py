@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.lookup import hot_keys, lookup
+from leadlake.operators.lookup import lookup
+from leadlake.operators.skew import hot_keys
 from leadlake.operators.timeline import running
 
 VALUES_PER_SLICE = 65_536
@@ -19,9 +20,10 @@ def histogram_median(histogram: DataFrame, key: str, value: str, count: str) ->
     sizes = histogram.groupBy(key).agg(F.sum(count).alias("_size"))
     counted = histogram.select(key, value, F.col(count).alias("_so_far"))
     slice_no = F.floor(F.col(value) / VALUES_PER_SLICE)
-    cumulative = running(counted, key, [value], slice_no, {"_so_far": F.sum})
+    hot = hot_keys(histogram, key)
+    cumulative = running(counted, key, [value], slice_no, {"_so_far": F.sum}, hot)
     beyond_half = 2 * F.col("_so_far") - F.col("_size")
     lower = F.min(F.when(beyond_half >= 0, F.col(value)))
     upper = F.min(F.when(beyond_half > 0, F.col(value)))
-    sized = lookup(cumulative, sizes, key, hot=hot_keys(histogram, key))
+    sized = lookup(cumulative, sizes, key, hot=hot)
     return sized.groupBy(key).agg(((lower + upper) / 2).alias("median"))

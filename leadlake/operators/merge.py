@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from leadlake.functions.frames import having_keys, stack, without_keys
+from leadlake.session import working_copy
 from leadlake.sources.tables import Table, Written
 
 
@@ -22,8 +23,11 @@ def insert_new(
         within: The only partitions that can hold these keys, if that is known.
     """
     table.finish_appends()
+    if not table.exists():
+        return table.append(rows)
     stored = table.read() if within is None else table.read_partitions(within)
-    return table.append(without_keys(rows, having_keys(stored, rows, key), key))
+    with working_copy(rows) as offered:
+        return table.append(without_keys(offered, having_keys(stored, offered, key), key))
 
 
 def replace_keys(
@@ -35,14 +39,16 @@ def replace_keys(
 ) -> Written:
     """Make ``rows`` the only rows of their keys, rewriting just the partitions concerned.
 
-    A key may move to another partition. ``rows`` is read several times, so it should be
-    checkpointed or cached.
+    A key may move to another partition. ``rows`` is read several times, so it should be a
+    :func:`~leadlake.session.working_copy`.
 
     Args:
         keys: The keys to replace, if they are more than those of ``rows``. The rest are removed.
         within: The partitions that hold or will hold these keys. If they are not given, a scan of
             the table's key column finds them.
     """
+    if not table.exists():
+        return table.overwrite_partitions(rows)
     keys = rows if keys is None else keys
     if within is None:
         within = table.partitions_of(stack([having_keys(table.read(), keys, key), rows]))

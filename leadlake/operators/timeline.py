@@ -1,19 +1,20 @@
 """Running totals, as-of joins and time-range joins along each key's timeline.
 
 A window partitioned by key puts a key's whole history in one task, and a join on the key pairs
-all its rows with each other. These operators cut every timeline into slices instead.
+all its rows with each other. These operators cut long timelines into slices instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadlake.functions.dates import DAY_SECONDS, period_no, shifted
 from leadlake.functions.frames import stack
 from leadlake.operators.cleaning import having
+from leadlake.operators.skew import is_hot
 
 # For each column, an aggregate that can also combine its own results: F.sum, F.min or F.max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -25,34 +26,42 @@ def running(
     order_by: Sequence[str],
     slice_no: Column,
     totals: Totals,
+    hot: Sequence,
     descending: bool = False,
     inclusive: bool = True,
 ) -> DataFrame:
     """Replace each column of ``totals`` by its aggregate over the key's rows so far.
 
-    Each slice of a key is a window of its own. What came before it enters as one leading row,
-    computed from the slices' totals, so no task sees more of a key than one slice or one row per
-    slice.
+    An ordinary key is one window. Each slice of a hot key is a window of its own: what came before
+    it enters as one leading row, computed from the slices' totals, so no task sees more of that
+    key than one slice or one row per slice.
 
     Args:
         order_by: Columns that put a key's rows in a total order.
         slice_no: A number that never decreases in that order, such as the day.
+        hot: The keys to cut into slices; see :mod:`leadlake.operators.skew`.
         descending: Run from the last row to the first.
         inclusive: Whether a row's own value counts.
     """
     direction = F.desc if descending else F.asc
-    sliced = rows.withColumn("_slice", slice_no)
+    so_far = (Window.unboundedPreceding, 0 if inclusive else -1)
 
-    def over(window) -> dict[str, Column]:
+    def over(window: WindowSpec) -> dict[str, Column]:
         return {name: total(name).over(window) for name, total in totals.items()}
 
+    if not hot:
+        in_order = Window.partitionBy(key).orderBy(*map(direction, order_by))
+        return rows.withColumns(over(in_order.rowsBetween(*so_far)))
+
+    sliced = rows.withColumn("_slice", F.when(is_hot(key, hot), slice_no))
     earlier_slices = (
         Window.partitionBy(key)
         .orderBy(direction("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried_in = (
-        sliced.groupBy(key, "_slice")
+        sliced.where(is_hot(key, hot))
+        .groupBy(key, "_slice")
         .agg(*[total(name).alias(name) for name, total in totals.items()])
         .withColumns(over(earlier_slices))
         .where(" OR ".join(f"{name} IS NOT NULL" for name in totals))
@@ -60,14 +69,19 @@ def running(
     slice_so_far = (
         Window.partitionBy(key, "_slice")
         .orderBy(F.asc_nulls_first("_is_row"), *map(direction, order_by))
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        .rowsBetween(*so_far)
     )
     together = stack([sliced.withColumn("_is_row", F.lit(True)), carried_in])
     return together.withColumns(over(slice_so_far)).where("_is_row").select(*rows.columns)
 
 
 def totals_as_of(
-    probes: DataFrame, events: DataFrame, key: str, totals: Totals, forward: bool = False
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    totals: Totals,
+    hot: Sequence,
+    forward: bool = False,
 ) -> DataFrame:
     """For each distinct ``key`` and instant ``at`` of the probes, total the key's events so far.
 
@@ -75,8 +89,8 @@ def totals_as_of(
     With ``forward``, the events from that instant on are totalled instead. ``F.max`` of a struct
     that starts with the time finds the latest event, which makes this an as-of join.
 
-    Rows are first combined per instant, so with whole-second times a slice, which is one day,
-    has at most 86,400 rows however busy the key is.
+    Rows are first combined per instant, so with whole-second times a slice of a ``hot`` key, which
+    is one day, has at most 86,400 rows however busy the key is.
     """
     marks = probes.select(key, "at", F.lit(True).alias("_probed"))
     instants = (
@@ -87,7 +101,7 @@ def totals_as_of(
             *[total(name).alias(name) for name, total in totals.items()],
         )
     )
-    so_far = running(instants, key, ["at"], period_no("at", DAY_SECONDS), totals, forward)
+    so_far = running(instants, key, ["at"], period_no("at", DAY_SECONDS), totals, hot, forward)
     return so_far.where("_probed").drop("_probed")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, MESSAGES
-from leadlake.functions.frames import stack
+from leadlake.functions.frames import having_keys, stack
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import lower_channel, usable
 from leadlake.operators.dedupe import first_landed, last_landed, recency_rank
@@ -27,7 +27,7 @@ from leadlake.operators.event_days import (
 from leadlake.operators.merge import insert_new, replace_keys, update_in_place
 from leadlake.operators.numbering import number_in_order
 from leadlake.plans import consumption, curated
-from leadlake.session import cut_lineage
+from leadlake.session import working_copy
 from leadlake.sources.tables import TableSpec, Written
 
 log = logging.getLogger(__name__)
@@ -75,10 +75,17 @@ def upsert_bookings(lake: Lake, load: DataFrame) -> Written:
     table = lake.table(CURRENT_APPOINTMENTS)
     rank = recency_rank(APPOINTMENTS)
     offered = last_landed(usable(load, "booking_id", "booked_ts"), APPOINTMENTS)
-    stored = table.read().select("booking_id", rank.alias("stored_rank"))
     is_newer = F.col("stored_rank").isNull() | (rank < F.col("stored_rank"))
-    newer = offered.join(stored, "booking_id", "left").where(is_newer).drop("stored_rank")
-    return replace_keys(table, cut_lineage(with_event_day(newer, APPOINTMENTS)), APPOINTMENTS.key)
+    with working_copy(with_event_day(offered, APPOINTMENTS)) as versions:
+        # Narrowed to the load's ids first, so that a small load does not shuffle the whole table.
+        stored = having_keys(table.read(), versions, APPOINTMENTS.key).select(
+            "booking_id", rank.alias("stored_rank"), table.partition_name().alias("stored_in")
+        )
+        newer = versions.join(stored, "booking_id", "left").where(is_newer).drop("stored_rank")
+        with working_copy(newer) as changed:
+            both_days = F.array_compact(F.array("stored_in", table.partition_name()))
+            days = [day for (day,) in changed.select(F.explode(both_days)).distinct().collect()]
+            return replace_keys(table, changed, APPOINTMENTS.key, within=days)
 
 
 def upsert_spend(lake: Lake, load: DataFrame) -> Written:
@@ -109,7 +116,8 @@ def upsert_spend(lake: Lake, load: DataFrame) -> Written:
         )
         .where("changed")
     )
-    return update_in_place(table, cut_lineage(with_event_day(restated, ADS_SPEND)), key)
+    with working_copy(with_event_day(restated, ADS_SPEND)) as changed:
+        return update_in_place(table, changed, key)
 
 
 def extend_campaign_keys(lake: Lake, leads: DataFrame, load_date: datetime.date) -> Written:

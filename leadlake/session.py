@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlake.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -71,6 +74,25 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def working_copy(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Compute ``frame`` once into the shared folder, and keep it there until the block ends.
+
+    A checkpoint inherits the guessed size of the plan behind it, which after a join is far too
+    large. This copy is Parquet, so Spark knows its real size when it plans the next join.
+
+    Args:
+        reader: The session that will use the copy, if it is not the frame's own.
+    """
+    spark = reader or frame.sparkSession
+    folder = new_shared_path(spark, "copy")
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        Files(spark, folder).remove_own(folder)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -15,13 +15,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.functions.frames import literal_frame
+from leadlake.functions.frames import input_bytes, literal_frame
 from leadlake.functions.schemas import column_types
 from leadlake.sources.files import Files
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SEALED, PUBLISHED = "-sealed", "-published"
+SMALL_WRITE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -65,9 +66,12 @@ class Table:
     def files(self) -> Files:
         return Files(self.spark, self.path)
 
+    def exists(self) -> bool:
+        return self.files.exists(self.path)
+
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written is empty; any other problem raises."""
-        if not self.files.exists(self.path):
+        if not self.exists():
             return literal_frame(self.spark, [], self.spec.schema)
         return self.require()
 
@@ -155,9 +159,16 @@ class Table:
         return f"{parent}/_staging/{name}"
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Spark splits a large one over many tasks."""
+        """Bring each partition's rows together. Spark splits a large one over many tasks.
+
+        It would also merge all partitions of a small write into one task, which then creates the
+        files one by one. Those are spread over the cores instead.
+        """
         if not self.spec.partition_by:
             return rows
+        if input_bytes(rows) < SMALL_WRITE_BYTES:
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, *self.spec.partition_by)
         return rows.hint("rebalance", *self.spec.partition_by)
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> Written:

@@ -10,6 +10,7 @@ from leadlake.analytics import entities
 from leadlake.feeds import LEADS, MESSAGES
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import fill_defaults, having, normalize, trim_text
+from leadlake.operators.dedupe import thin_out_repeats
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, with_event_day
 from leadlake.operators.lookup import lookup
 from leadlake.operators.merge import insert_new
@@ -51,9 +52,10 @@ def load_recent_messages(
     the newest of the earlier batches is dropped. A message cannot be newer than its delivery, so
     a sender with a wrong clock cannot move the watermark and have everyone else's rows dropped.
     """
+    timed = having(normalize(arriving_rows(lake, MESSAGES), MESSAGES), "msg_ts")
+    timed = timed.withColumn("credible_ts", F.least("msg_ts", "landed_at"))
     unique = (
-        having(normalize(arriving_rows(lake, MESSAGES), MESSAGES), "msg_ts")
-        .withColumn("credible_ts", F.least("msg_ts", "landed_at"))
+        thin_out_repeats(timed, "msg_id", newest="credible_ts")
         .withWatermark("credible_ts", memory)
         .dropDuplicatesWithinWatermark(list(MESSAGES.key))
     )

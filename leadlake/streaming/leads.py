@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from leadlake.operators.cleaning import having, usable
 from leadlake.operators.lookup import lookup
 from leadlake.operators.merge import insert_new, replace_keys
 from leadlake.operators.timeline import range_join
-from leadlake.session import cut_lineage, run_together
+from leadlake.session import run_together, working_copy
 from leadlake.sources.tables import Table, TableSpec
 from leadlake.streaming.kpis import weekly_spec
 from leadlake.streaming.runner import arriving_rows, start_batches
@@ -53,10 +55,10 @@ def keep_lead_rate(lake: Lake, every: str | None = None) -> StreamingQuery:
     def recount(batch: DataFrame, _: int) -> None:
         seen, rates = lake.table(TOUCHES), lake.table(LEAD_RATE)
         insert_new(seen, batch.distinct(), batch.columns, within=seen.partitions_of(batch))
-        window_weeks = cut_lineage(in_windows(batch).select("week").distinct())
+        window_weeks = _weeks_of(in_windows(batch))
         counts = (
             in_windows(_read_near(seen, window_weeks, weeks_away=(0, 1)))
-            .join(window_weeks, "week", "left_semi")
+            .where(F.col("week").isin(window_weeks))
             .groupBy("week", "campaign", "window_start", "window_end")
             .agg(F.count("*").alias("touches"))
         )
@@ -78,7 +80,7 @@ def match_conversions(lake: Lake, every: str | None = None) -> StreamingQuery:
         seen = lake.table(JOURNEY_EVENTS)
         stamped = batch.distinct().withColumn("batch_no", F.lit(batch_no))
         insert_new(seen, stamped, batch.columns, within=seen.partitions_of(batch))
-        near = _read_near(seen, batch, weeks_away=(-1, 0, 1))
+        near = _read_near(seen, _weeks_of(batch), weeks_away=(-1, 0, 1))
         new = near.where(F.col("batch_no") == batch_no)
         old = near.where(F.col("batch_no") < batch_no)
         onward = ("lead_id", "created_at", "booked_ts", (0, WEEK_SECONDS))
@@ -116,19 +118,18 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
         questions, waiting = lake.table(OPEN_QUESTIONS), lake.table(WAITING_LEADS)
         active = batch.where("asked_at IS NULL").select("lead_id", "last_agent_ts")
         asked = stack([having(batch, "asked_at"), questions.read()]).select("lead_id", "asked_at")
-        still_open = cut_lineage(
-            lookup(asked, active, "lead_id")
-            .where("last_agent_ts IS NULL OR asked_at > last_agent_ts")
-            .distinct()
-        )
-        entries = still_open.groupBy("lead_id", "last_agent_ts").agg(
-            F.count("*").alias("open_questions"), F.min("asked_at").alias("waiting_since")
+        unanswered = lookup(asked, active, "lead_id").where(
+            "last_agent_ts IS NULL OR asked_at > last_agent_ts"
         )
-        revisions = [
-            (questions, _with_week(still_open, "asked_at")),
-            (waiting, _with_week(entries, "waiting_since")),
-        ]
-        run_together(lake.spark, lambda each: replace_keys(*each, ["lead_id"], active), revisions)
+        with working_copy(unanswered.distinct()) as still_open:
+            entries = still_open.groupBy("lead_id", "last_agent_ts").agg(
+                F.count("*").alias("open_questions"), F.min("asked_at").alias("waiting_since")
+            )
+            revisions = [
+                (questions, _with_week(still_open, "asked_at"), ["lead_id"], active),
+                (waiting, _with_week(entries, "waiting_since"), ["lead_id"], active),
+            ]
+            run_together(lake.spark, lambda revision: replace_keys(*revision), revisions)
 
     messages = usable(arriving_rows(lake, MESSAGES), "lead_id", "msg_ts")
     last_answers = (
@@ -144,10 +145,14 @@ def _with_week(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumn("week", week_start(utc_date(instant)))
 
 
-def _read_near(table: Table, rows: DataFrame, weeks_away: tuple[int, ...]) -> DataFrame:
-    """The table's partitions that lie so many weeks from a ``week`` of the rows."""
-    weeks = F.explode(F.array(*[F.date_add("week", 7 * away) for away in weeks_away]))
-    return table.read_partitions(table.partitions_of(rows.select(weeks.alias("week"))))
+def _weeks_of(rows: DataFrame) -> list[datetime.date]:
+    return [week for (week,) in rows.select("week").distinct().collect()]
+
+
+def _read_near(table: Table, weeks: list[datetime.date], weeks_away: tuple[int, ...]) -> DataFrame:
+    """The table's partitions that lie so many weeks from one of these."""
+    near = {week + datetime.timedelta(weeks=away) for week in weeks for away in weeks_away}
+    return table.read().where(F.col("week").isin(sorted(near)))
 
 
 def _touches(events: DataFrame) -> DataFrame:

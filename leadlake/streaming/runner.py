@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from leadlake.feeds import Feed
-from leadlake.functions.frames import literal_frame
-from leadlake.functions.schemas import to_schema
 from leadlake.lake import Lake
-from leadlake.session import cut_lineage
+from leadlake.session import working_copy
 from leadlake.sources.archive import delivery_schema
 from leadlake.sources.csv_files import read_strict
 
@@ -48,12 +46,13 @@ def start_batches(
     """
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        # A stateful query's own session has adaptive execution switched off. Starting from a frame
-        # of the lake's session brings the rest of the work back under that session's settings.
-        nothing = literal_frame(lake.spark, [], to_schema(dict(batch.dtypes)))
-        apply(nothing.union(cut_lineage(batch)), batch_no)
+        # A stateful query's own session has adaptive execution switched off, so the rest of the
+        # work goes back to the lake's session.
+        with working_copy(batch, reader=lake.spark) as rows:
+            apply(rows, batch_no)
 
-    return start(lake, name, stream.writeStream.outputMode("update").foreachBatch(apply_batch), every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return start(lake, name, writer, every)
 
 
 def _reader(lake: Lake) -> DataStreamReader:
