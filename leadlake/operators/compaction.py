@@ -18,7 +18,7 @@ TARGET_FILE_BYTES = 128 << 20
 def file_counts(table: Table) -> DataFrame:
     """Per partition: its columns, its name as ``partition``, and its rows, files and bytes."""
     partition_by = table.spec.partition_by
-    files = table.read().groupBy(*partition_by, "_metadata.file_name", "_metadata.file_size")
+    files = table.require().groupBy(*partition_by, "_metadata.file_name", "_metadata.file_size")
     return (
         files.count()
         .groupBy(*partition_by)
@@ -45,6 +45,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     again afterwards. The copy is removed only then, so after a failure it is there to restore from.
     """
     table.finish_appends()
+    table.files.make_folder(table.path)
     before = cut_lineage(file_counts(table))
     wanted = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
     fragmented = wanted.where("files > wanted").collect()

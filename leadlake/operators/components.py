@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.operators import skew
 from leadlake.operators.lookup import lookup
-from leadlake.operators.skew import HOT_KEY_ROWS, hot_keys
 from leadlake.session import cut_lineage, working_copy
 
 
@@ -34,7 +34,7 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
             ).first()
             if not unsettled:
                 return cut_lineage(links.toDF("node", "root"))
-            hubs = hot_keys(ends, "node") if widest >= HOT_KEY_ROWS else []
+            hubs = skew.hot_keys(ends, "node") if widest >= skew.HOT_KEY_ROWS else []
             pending = _small_star(cut_lineage(_large_star(links, hubs)), hubs)
 
 

@@ -126,11 +126,12 @@ def _write_lines(lines: DataFrame, header: str, folder: str) -> None:
     # Spark's CSV reader passes over a line of nothing but white space. With a trailing comma it
     # is the same record in every reading, and is seen.
     line = F.regexp_replace("line", r"\A[\x00-\x20]+\z", "$0,")
-    # One column, no quote character and a separator that no line holds: lines go out unchanged.
+    # One column, no quote character, and a separator and a comment mark that no line holds:
+    # the lines go out unchanged.
     (
         lines.select(line.alias(header))
         .write.mode("append")
-        .options(header=True, sep="\n", quote="", emptyValue="", escapeQuotes=False)
+        .options(header=True, sep="\n", comment="\r", quote="", emptyValue="", escapeQuotes=False)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(folder)
     )

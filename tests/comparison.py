@@ -1,14 +1,18 @@
-"""Comparing a DataFrame with what DuckDB makes of the same archive."""
+"""Looking at results, and comparing them with what DuckDB makes of the same archive."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leadlake.feeds import FEEDS
+from leadlake.jobs.registry import with_shared_views
+from leadlake.sources.tables import Table
 
 
 def run_sql(statement: str, archive_folder: str, **frames: pa.Table) -> pa.Table:
@@ -22,6 +26,29 @@ def run_sql(statement: str, archive_folder: str, **frames: pa.Table) -> pa.Table
         return database.sql(statement).to_arrow_table()
 
 
+def ask(statement: str, archive_folder: str, **frames: pa.Table) -> list[tuple]:
+    """The rows of a statement that may use the shared views, such as ``first_touches``."""
+    return _tuples(run_sql(with_shared_views(statement), archive_folder, **frames))
+
+
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """How often each row occurs. Instants are in UTC."""
+    return Counter(_tuples(frame.select(*(columns or frame.columns)).toArrow()))
+
+
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    assert rows_of(frame) == Counter(expected)
+
+
+def data_files(table: Table, partition: str = "") -> set[Path]:
+    """The files of a table or of one partition. A rewrite gives them new names."""
+    return set(Path(table.path, partition).rglob("*.parquet"))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order, allowing for floating-point sums."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
@@ -38,7 +65,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return _tuples(ordered)
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _close(found: object, wanted: object) -> bool:
