@@ -25,6 +25,7 @@ DENSE_STATES = 2_000
 TOLERANCE = 1e-12
 SWEEPS_PER_CYCLE = 6
 MOST_CYCLES = 500
+MOST_DOUBLINGS = 64
 
 
 class NoConvergence(RuntimeError):
@@ -74,22 +75,29 @@ def _solve_densely(direct: DataFrame, moves: DataFrame) -> DataFrame:
     )
     chances = np.zeros((len(position), len(position)))
     chances[origins, targets] = edges["chance"].to_numpy()
-    wins = ends["direct"].to_numpy()
-    fundamental = np.linalg.inv(np.eye(len(position)) - chances)
-
-    # Inversion leaves noise where the answer is exactly 0: in states that cannot reach a success.
-    can_win = frontier = wins > 0
-    while frontier.any():
-        frontier = chances[:, frontier].any(axis=1) & ~can_win
-        can_win = can_win | frontier
+    fundamental = _sum_of_powers(chances)
     solution = {
         "state": ends["state"],
-        "value": np.where(can_win, fundamental @ wins, 0.0),
+        "value": fundamental @ ends["direct"].to_numpy(),
         "arrivals": fundamental.diagonal(),
     }
     return direct.sparkSession.createDataFrame(pa.table(solution))
 
 
+def _sum_of_powers(chances: np.ndarray) -> np.ndarray:
+    """The inverse of ``I - chances`` as a series, whose number of terms doubles in each step.
+
+    Nothing is subtracted, so a state that cannot be reached gets exactly 0. ``np.linalg.inv`` would
+    leave noise there, and with some BLAS builds it hangs in a process that has launched a JVM.
+    """
+    total, power = np.eye(len(chances)), chances
+    for _ in range(MOST_DOUBLINGS):
+        if power.sum() < np.finfo(float).eps:
+            return total
+        total, power = total + power @ total, power @ power
+    raise NoConvergence("some journeys never end")
+
+
 def _iterate_values(direct: DataFrame, moves: DataFrame) -> DataFrame:
     """Sweep ``value = direct + sum(chance * value of target)`` until it holds.
 
