@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from leadlake.lake import Lake
 from leadlake.operators.cleaning import having, lower_channel, usable
 from leadlake.operators.lookup import lookup
 from leadlake.operators.markov import solve_chain
-from leadlake.operators.timeline import running, totals_as_of
+from leadlake.operators.skew import per_key
+from leadlake.operators.timeline import running, with_totals_as_of
 from leadlake.plans.consumption import keyed_campaigns
 from leadlake.session import cut_lineage, working_copy
 from leadlake.sources import catalog
@@ -36,16 +39,16 @@ def touches(leads: DataFrame, through: str = "campaign") -> DataFrame:
 
 
 def with_last_touch(bookings: DataFrame, leads: DataFrame, busy: list) -> DataFrame:
-    """Add ``touched_at`` and ``campaign`` of the lead's latest touch up to each booking."""
-    events = (
-        touches(leads)
-        .groupBy("lead_id", "at")
-        .agg(F.min("campaign").alias("campaign"))
-        .withColumn("touch", F.struct(F.col("at").alias("touched_at"), "campaign"))
-    )
+    """Add ``touched_at`` and ``campaign`` of the lead's latest touch up to each booking.
+
+    Of several touches at that instant, the one with the smallest campaign counts.
+    """
+    rank = F.struct((-F.unix_micros("at")).alias("age"), "campaign", "at")
+    events = touches(leads).withColumn("touch", rank)
     probes = bookings.withColumn("at", F.col("booked_ts"))
-    latest = totals_as_of(probes, events, "lead_id", {"touch": F.max}, busy)
-    return probes.join(latest, ["lead_id", "at"], "left").select(*bookings.columns, "touch.*")
+    return with_totals_as_of(probes, events, "lead_id", {"touch": F.min}, busy).select(
+        *bookings.columns, F.col("touch.at").alias("touched_at"), "touch.campaign"
+    )
 
 
 def build_campaign_bookings(lake: Lake, appointments: DataFrame, leads: DataFrame) -> Table:
@@ -102,17 +105,16 @@ def journey_steps(leads: DataFrame, appointments: DataFrame, through: str) -> Da
 
     The last touch leads to the end of the journey, which is a win if the lead ever booked.
     """
-    stops = touches(leads, through).distinct().withColumn("next", F.struct("at", through))
-    steps = running(
-        stops,
-        "lead_id",
-        order_by=["at", through],
-        slice_no=period_no("at", DAY_SECONDS),
-        totals={"next": F.min},
-        hot=entities.busy_leads(leads),
-        descending=True,
-        inclusive=False,
-    ).select("lead_id", F.col(through).alias("state"), F.col("next")[through].alias("target"))
+
+    def with_next_stop(rows: DataFrame, busy: Sequence) -> DataFrame:
+        stops = rows.distinct().withColumn("next", F.struct("at", through))
+        order, day = ["at", through], period_no("at", DAY_SECONDS)
+        return running(
+            stops, "lead_id", order, day, {"next": F.min}, busy, descending=True, inclusive=False
+        )
+
+    steps = per_key(touches(leads, through), "lead_id", entities.busy_leads(leads), with_next_stop)
+    steps = steps.selectExpr("lead_id", f"{through} AS state", f"next.{through} AS target")
     # Only a journey's last step needs its outcome, which makes this join one to one.
     winners = entities.lead_ids(appointments).withColumn("won", F.lit(True))
     endings = steps.where("target IS NULL").join(winners, "lead_id", "left")

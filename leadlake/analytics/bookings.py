@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +12,9 @@ from leadlake.analytics import entities
 from leadlake.functions.dates import DAY_SECONDS, month_start, period_no, utc_date, week_start
 from leadlake.operators.cleaning import usable
 from leadlake.operators.overlap import set_overlaps
-from leadlake.operators.skew import hot_keys
+from leadlake.operators.skew import hot_keys, per_key
 from leadlake.operators.timeline import running
+from leadlake.session import cut_lineage
 from leadlake.sources.tables import TableSpec
 
 STATUS_HISTORY = TableSpec(
@@ -25,28 +27,7 @@ STATUS_HISTORY = TableSpec(
 def status_history(appointments: DataFrame) -> DataFrame:
     """One row per unbroken period in which the exports gave a booking the same status."""
     rows = usable(appointments, "booking_id", "status")
-    along_exports = partial(
-        running,
-        key="booking_id",
-        order_by=["valid_from"],
-        slice_no=period_no("valid_from", DAY_SECONDS),
-        hot=hot_keys(rows, "booking_id"),
-    )
-    exports = (
-        rows.groupBy("booking_id", F.col("landed_at").alias("valid_from"))
-        .agg(F.min("status").alias("status"))
-        .withColumn("before", F.struct("valid_from", "status"))
-    )
-    changes = (
-        along_exports(exports, totals={"before": F.max}, inclusive=False)
-        .where("status IS DISTINCT FROM before.status")
-        .selectExpr("booking_id", "1 AS version_no", "status", "valid_from", "valid_from AS valid_to")
-    )
-    numbered = along_exports(changes, totals={"version_no": F.sum})
-    closed = along_exports(numbered, totals={"valid_to": F.min}, descending=True, inclusive=False)
-    return closed.withColumns(
-        {"version_no": F.col("version_no").cast("int"), "is_current": F.isnull("valid_to")}
-    )
+    return per_key(rows, "booking_id", hot_keys(rows, "booking_id"), _status_periods)
 
 
 def kpi_cube(appointments: DataFrame) -> DataFrame:
@@ -86,7 +67,7 @@ def weekly_trend(appointments: DataFrame) -> DataFrame:
 
 
 def cross_selling_rules(appointments: DataFrame, min_customers: int = 2) -> DataFrame:
-    """Rules "who had service a also had service b", in both directions, with confidence and lift."""
+    """Rules "who had service a also had service b", both ways, with confidence and lift."""
     served = usable(appointments, "lead_id", "service").where(entities.is_done())
     all_customers = entities.lead_ids(served).count()
     rules = set_overlaps(served, "lead_id", "service", min_customers).selectExpr(
@@ -98,3 +79,26 @@ def cross_selling_rules(appointments: DataFrame, min_customers: int = 2) -> Data
     return rules.withColumns(
         {"confidence": confidence, "lift": confidence * all_customers / F.col("had_b")}
     ).drop("had_a", "had_b")
+
+
+def _status_periods(rows: DataFrame, hot: Sequence) -> DataFrame:
+    day = period_no("valid_from", DAY_SECONDS)
+    in_order = partial(running, key="booking_id", order_by=["valid_from"], slice_no=day, hot=hot)
+    exports = (
+        rows.groupBy("booking_id", F.col("landed_at").alias("valid_from"))
+        .agg(F.min("status").alias("status"))
+        .withColumn("before", F.struct("valid_from", "status"))
+    )
+    # Each pass over a hot key reads its input twice.
+    exports = cut_lineage(exports) if hot else exports
+    changes = (
+        in_order(exports, totals={"before": F.max}, inclusive=False)
+        .where("status IS DISTINCT FROM before.status")
+        .select("booking_id", F.lit(1).alias("version_no"), "status", "valid_from")
+        .withColumn("valid_to", F.col("valid_from"))
+    )
+    numbered = in_order(changes, totals={"version_no": F.sum})
+    closed = in_order(numbered, totals={"valid_to": F.min}, descending=True, inclusive=False)
+    return closed.withColumns(
+        {"version_no": F.col("version_no").cast("int"), "is_current": F.isnull("valid_to")}
+    )

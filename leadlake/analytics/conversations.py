@@ -6,6 +6,8 @@ a lead's raw messages as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from leadlake.functions.frames import stack
 from leadlake.operators.cleaning import usable
 from leadlake.operators.lookup import with_first_since
 from leadlake.operators.medians import histogram_median
-from leadlake.operators.skew import is_hot
-from leadlake.operators.timeline import totals_as_of
+from leadlake.operators.skew import per_key
+from leadlake.operators.timeline import with_totals_as_of
 from leadlake.session import cut_lineage
 
 SESSION_GAP_SECONDS = 1_800
@@ -38,12 +40,12 @@ def sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
         F.col("msg_ts").alias("ended_at"),
         sent_by("agent").alias("has_agent"),
     )
-    busy = entities.busy_leads(messages)
-    if not busy:
-        return _total_sessions(_number_sessions(spans, gap_seconds))
-    ordinary = _number_sessions(spans.where(~is_hot("lead_id", busy)), gap_seconds)
-    crowded = _number_sessions_by_stretch(spans.where(is_hot("lead_id", busy)), gap_seconds)
-    return stack(map(_total_sessions, [ordinary, crowded]))
+
+    def cut(own_spans: DataFrame, busy: Sequence) -> DataFrame:
+        number = _number_sessions_by_stretch if busy else _number_sessions
+        return _total_sessions(number(own_spans, gap_seconds))
+
+    return per_key(spans, "lead_id", entities.busy_leads(messages), cut)
 
 
 def first_responses(messages: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -71,8 +73,11 @@ def reply_service_level(messages: DataFrame) -> DataFrame:
     """Per day: the leads' questions, how many were answered, and the mean and exact median wait."""
     rows = usable(messages, "lead_id", "msg_ts").withColumn("at", F.col("msg_ts"))
     answers = rows.where(sent_by("agent")).withColumnRenamed("msg_ts", "answered_at")
-    asked, busy = rows.where(sent_by("lead")), entities.busy_leads(messages)
-    questions = totals_as_of(asked, answers, "lead_id", {"answered_at": F.min}, busy, forward=True)
+    asked = rows.where(sent_by("lead")).select("lead_id", "at")
+    busy = entities.busy_leads(messages)
+    questions = with_totals_as_of(
+        asked, answers, "lead_id", {"answered_at": F.min}, busy, forward=True
+    ).distinct()
     waits = cut_lineage(
         questions.groupBy(
             dates.utc_date("at").alias("dt"),
@@ -98,14 +103,12 @@ def effort_before_bookings(
 
     A count is the difference of two running totals, so bookings are never paired with messages.
     """
-    bookings = entities.current_bookings(appointments).select(
-        "booking_id",
-        "lead_id",
-        "booked_ts",
-        dates.shifted("booked_ts", -seconds, micros=-1).alias("before_start"),
-        dates.shifted("booked_ts", micros=-1).alias("before_end"),
-    )
-    probes = bookings.select("lead_id", F.explode(F.array("before_start", "before_end")).alias("at"))
+    booking = ["booking_id", "lead_id", "booked_ts"]
+    edges = [
+        F.struct(dates.shifted("booked_ts", offset, -1).alias("at"), F.lit(sign).alias("sign"))
+        for offset, sign in ((-seconds, -1), (0, 1))
+    ]
+    probes = entities.current_bookings(appointments).select(*booking, F.inline(F.array(*edges)))
     events = entities.unique_messages(messages).select(
         "lead_id",
         F.col("msg_ts").alias("at"),
@@ -115,23 +118,18 @@ def effort_before_bookings(
     )
     totals = {"sent": F.sum, "by_agent": F.sum, "msg_ts": F.max}
     busy = entities.busy_leads(appointments, messages)
-    so_far = cut_lineage(totals_as_of(probes, events, "lead_id", totals, busy))
-    for edge in ("start", "end"):
-        readings = so_far.select(
-            "lead_id", F.col("at").alias(f"before_{edge}"), F.struct(*totals).alias(edge)
-        )
-        bookings = bookings.join(readings, ["lead_id", f"before_{edge}"], "left")
 
     def inside(name: str) -> Column:
-        return F.zeroifnull(F.col("end")[name]) - F.zeroifnull(F.col("start")[name])
+        return F.sum(F.col("sign") * F.zeroifnull(name))
 
-    return bookings.select(
-        "booking_id",
-        "lead_id",
-        "booked_ts",
-        inside("sent").alias("message_count"),
-        inside("by_agent").alias("agent_count"),
-        F.when(inside("sent") > 0, F.col("end.msg_ts")).alias("last_msg_ts"),
+    return (
+        with_totals_as_of(probes, events, "lead_id", totals, busy)
+        .groupBy(*booking)
+        .agg(
+            inside("sent").alias("message_count"),
+            inside("by_agent").alias("agent_count"),
+            F.when(inside("sent") > 0, F.max("msg_ts")).alias("last_msg_ts"),
+        )
     )
 
 
@@ -154,7 +152,10 @@ def weekly_load(messages: DataFrame) -> DataFrame:
     return (
         stack([hours, whole_week])
         .groupBy("weekday_no", "hour_no")
-        .agg(*[F.sum(name).alias(name) for name in senders], F.max("messages").alias("peak_messages"))
+        .agg(
+            *[F.sum(name).alias(name) for name in senders],
+            F.max("messages").alias("peak_messages"),
+        )
         .fillna(0)
     )
 

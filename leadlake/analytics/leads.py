@@ -48,7 +48,7 @@ def with_booking_delay(starts: DataFrame, appointments: DataFrame) -> DataFrame:
 
 
 def weekly_cohorts(leads: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Per week of first contact and full weeks waited: the leads who booked, and the share so far."""
+    """Per week of first contact and full weeks waited: leads who booked, and the share so far."""
     starts = (
         usable(leads, "lead_id", "created_at")
         .groupBy("lead_id")

@@ -54,7 +54,7 @@ def active_leads(summaries: DataFrame) -> DataFrame:
 
 
 def booking_delay_quantiles(leads: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Per traffic source, the median and tail of the seconds from first contact to first booking."""
+    """Per traffic source, the median and tail of the seconds from first contact to booking."""
     starts = fill_defaults(entities.first_touches(leads), LEADS)
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("delay", list(fractions.values()), QUANTILE_ACCURACY)

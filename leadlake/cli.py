@@ -1,23 +1,44 @@
-"""The command line: ``python -m leadlake <command>``."""
+"""The command line: ``python -m leadlake <command>``. A command's docstring is its help text."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlake.feeds import FEEDS
+from leadlake.feeds import ADS_SPEND, APPOINTMENTS, FEEDS, LEADS, MESSAGES
 from leadlake.jobs.registry import all_jobs
 from leadlake.lake import Lake
 from leadlake.operators.compaction import compact
-from leadlake.plans import consumption, curated, landing, legacy, report, workflow
-from leadlake.plans.ingest import LoadMode, ingest
+from leadlake.plans import changes, consumption, curated, landing, legacy, report, workflow
+from leadlake.plans.ingest import LoadMode, LoadOptions, ingest
+from leadlake.quality.reconciliation import reconcile
 from leadlake.session import build_session
+from leadlake.sources.archive import delivery_schema
+from leadlake.streaming import kpis, leads, messages
 
-MODES = [mode.value for mode in LoadMode]
 SOURCE_BRANCHES = {"clean": Lake.source, "raw": Lake.raw_source}
+MERGES = {
+    MESSAGES.name: (MESSAGES, changes.merge_messages),
+    APPOINTMENTS.name: (APPOINTMENTS, changes.upsert_bookings),
+    ADS_SPEND.name: (ADS_SPEND, changes.upsert_spend),
+}
+STREAMS = {
+    "csv-messages": messages.load_csv_messages,
+    "recent-messages": messages.load_recent_messages,
+    "tagged-messages": messages.tag_messages,
+    "channel-messages": kpis.keep_channel_messages,
+    "daily-bookings": kpis.keep_daily_bookings,
+    "daily-summary": kpis.keep_daily_summary,
+    "lead-rate": leads.keep_lead_rate,
+    "conversions": leads.match_conversions,
+    "waiting-leads": leads.keep_waiting_leads,
+}
+SHOWN_ROWS = 200
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -27,23 +48,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, job in all_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session(options.master)
     if options.command == "job":
-        _run_job(spark, options)
+        _deliver(all_jobs()[options.name](spark, options.archive), options.output)
     else:
         options.run(Lake(spark, options.root, options.landing), options)
 
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """load the landed CSV files into the cleaned source layer"""
-    print(ingest(lake, options.mode, in_order=options.in_order))
+    print(ingest(lake, options.mode, FEEDS, _load_options(options)))
 
 
-def _register(lake: Lake, _: argparse.Namespace) -> None:
-    """declare the landing folders and the cleaned source tables in the catalog"""
-    landing.declare_landing(lake)
-    workflow.register_source(lake)
-    _print_counts(workflow.check_source(lake))
+def _all(lake: Lake, options: argparse.Namespace) -> None:
+    """load, then build and check every layer"""
+    _print_counts(workflow.run_all_layers(lake, options.mode, _load_options(options)))
 
 
 def _raw_source(lake: Lake, _: argparse.Namespace) -> None:
@@ -58,8 +80,7 @@ def _legacy(lake: Lake, _: argparse.Namespace) -> None:
 
 def _curated(lake: Lake, options: argparse.Namespace) -> None:
     """rebuild the curated layer from a source layer"""
-    branch = SOURCE_BRANCHES[options.source]
-    _print_counts(curated.build_curated(lake, lambda feed: branch(lake, feed).require()))
+    _print_counts(curated.build_curated(lake, _source_layer(lake, options.source)))
 
 
 def _consumption(lake: Lake, _: argparse.Namespace) -> None:
@@ -76,25 +97,62 @@ def _report(lake: Lake, options: argparse.Namespace) -> None:
     print(report.export_folder(lake))
 
 
-def _all(lake: Lake, options: argparse.Namespace) -> None:
-    """load, then build and check every layer"""
-    _print_counts(workflow.run_all_layers(lake, options.mode))
+def _register(lake: Lake, _: argparse.Namespace) -> None:
+    """declare the stored tables of all layers in the catalog and list them"""
+    print(*workflow.register_all(lake), sep="\n")
+
+
+def _sql(lake: Lake, options: argparse.Namespace) -> None:
+    """run a Spark SQL statement over the tables of all layers"""
+    workflow.register_all(lake)
+    _deliver(lake.spark.sql(options.statement), options.output)
+
+
+def _reconcile(lake: Lake, options: argparse.Namespace) -> None:
+    """compare the source, curated and KPI tables day by day, and fail if they differ"""
+    days = reconcile(lake, _source_layer(lake, options.source)).where("NOT balanced")
+    stale = [f"{day.feed} {day.dt}" for day in days.orderBy("feed", "dt").collect()]
+    if stale:
+        raise SystemExit("\n".join(["the layers differ on:", *stale]))
+    print("the layers agree")
 
 
 def _compact(lake: Lake, _: argparse.Namespace) -> None:
     """merge the small files of the cleaned source tables"""
     for feed in FEEDS:
-        result = compact(lake.source(feed))
-        before, after = (sum(day.files for day in side.collect()) for side in result)
+        files = F.zeroifnull(F.sum("files"))
+        before, after = (side.select(files).first()[0] for side in compact(lake.source(feed)))
         print(f"{feed.name}: {before} files before, {after} after")
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_jobs()[options.name](spark, options.archive)
-    if options.output:
-        result.write.parquet(options.output)
+def _merge(lake: Lake, options: argparse.Namespace) -> None:
+    """merge a typed delivery by key, taking in late, repeated and changed rows"""
+    feed, apply = MERGES[options.feed]
+    written = apply(lake, lake.spark.read.schema(delivery_schema(feed)).parquet(options.delivery))
+    print(f"{feed.name}: {written.rows} rows written to {len(written.partitions)} days")
+
+
+def _stream(lake: Lake, options: argparse.Namespace) -> None:
+    """bring a live table up to date with what has arrived, resuming from its checkpoint"""
+    start = STREAMS[options.name]
+    if start is messages.tag_messages:
+        messages.store_lead_origins(lake, lake.source(LEADS).require())
+    start(lake, options.every).awaitTermination()
+
+
+def _load_options(options: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(options.in_order, options.drop_absent_days, options.lookback_days)
+
+
+def _source_layer(lake: Lake, branch: str) -> curated.SourceLayer:
+    return lambda feed: SOURCE_BRANCHES[branch](lake, feed).require()
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        result.show()
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _print_counts(counts: Mapping[str, int]) -> None:
@@ -105,33 +163,52 @@ def _print_counts(counts: Mapping[str, int]) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadlake", description="Build and query a lead lake.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--verbose", action="store_true", help="log what each step has written")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def lake_command(name: str, run) -> argparse.ArgumentParser:
+    def lake_command(name: str, run: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__)
         command.add_argument("--root", required=True, help="root folder of the lake")
         command.add_argument("--landing", help="folder of the feeds' CSV folders (ROOT/landing)")
         command.set_defaults(run=run)
         return command
 
-    load = lake_command("ingest", _ingest)
-    load.add_argument("mode", choices=MODES)
-    load.add_argument("--in-order", action="store_true", help="load one feed after the other")
-    lake_command("register", _register)
+    _add_load_arguments(lake_command("ingest", _ingest))
+    _add_load_arguments(lake_command("all", _all))
     lake_command("raw-source", _raw_source)
     lake_command("legacy", _legacy)
-    build = lake_command("curated", _curated)
-    build.add_argument("--source", choices=list(SOURCE_BRANCHES), default="clean")
+    for command in (lake_command("curated", _curated), lake_command("reconcile", _reconcile)):
+        command.add_argument("--source", choices=list(SOURCE_BRANCHES), default="clean")
     lake_command("consumption", _consumption)
     export = lake_command("report", _report)
     export.add_argument("--source", choices=[*SOURCE_BRANCHES, "legacy"], default="clean")
     export.add_argument("--parts", action="store_true", help="write many ordered files in parallel")
-    lake_command("all", _all).add_argument("mode", choices=MODES)
+    lake_command("register", _register)
+    sql = lake_command("sql", _sql)
+    sql.add_argument("statement")
     lake_command("compact", _compact)
+    merge = lake_command("merge", _merge)
+    merge.add_argument("feed", choices=list(MERGES))
+    merge.add_argument("delivery", help="Parquet with the feed's fields and landed_at")
+    stream = lake_command("stream", _stream)
+    stream.add_argument("name", choices=list(STREAMS))
+    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     commands.add_parser("jobs", help="list the jobs that run over a delivery archive")
     job = commands.add_parser("job", help="run one of those jobs")
     job.add_argument("name", choices=list(all_jobs()), metavar="name")
     job.add_argument("--archive", required=True, help="folder of the delivery archive")
-    job.add_argument("--output", help="new folder for the result as Parquet; default: show it")
+    for command in (sql, job):
+        command.add_argument("--output", help="new folder for the result as Parquet, else show it")
     return parser
+
+
+def _add_load_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("mode", choices=[mode.value for mode in LoadMode])
+    command.add_argument("--in-order", action="store_true", help="load one feed after the other")
+    command.add_argument(
+        "--drop-absent-days", action="store_true", help="FullLoad: keep no day that the files lack"
+    )
+    command.add_argument(
+        "--lookback-days", type=int, help="IncrementalLoad: also take new rows this many days late"
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.schemas import column_types
 
+SMALL_INPUT_BYTES = 16 << 20
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a load's report, as a DataFrame. No rows give an empty one."""
@@ -40,10 +42,11 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of everything that a frame reads. An input of unknown size counts as huge."""
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all inputs of a frame together are small. One of unknown size counts as huge."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(sizes) < SMALL_INPUT_BYTES
 
 
 def having_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -56,6 +59,15 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return _match_keys(rows, others, key, "left_anti")
 
 
+def narrowed_to(table: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of a table that include all those whose key occurs in a load.
+
+    A small load picks out just these, by a join that Spark can broadcast, so that the table is
+    scanned but not shuffled. For a large load that join would be one more shuffle of the table.
+    """
+    return having_keys(table, load, key) if reads_little(load) else table
+
+
 def _match_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
     equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]

@@ -28,6 +28,20 @@ def high_water_mark_losses(spark: SparkSession, folder: str) -> DataFrame:
     return per_feed(lambda feed: records.late_arrivals(Archive(spark, folder).rows(feed), feed))
 
 
+def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each feed's records that has landed so many days after the event.
+
+    It tells how long a day's KPIs keep changing, and which lookback an incremental load needs.
+    """
+    return per_feed(lambda feed: records.completeness(Archive(spark, folder).rows(feed), feed))
+
+
+def missing_spend_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in each campaign's spend reports, with the touches that the daily summary omits."""
+    archive = Archive(spark, folder)
+    return records.spend_gaps(archive.ads_spend, archive.leads)
+
+
 def source_branch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amounts of the uncleaned and the cleaned source layer, day by day."""
     return per_feed(lambda feed: records.cleaning_effect(Archive(spark, folder).rows(feed), feed))

@@ -34,4 +34,6 @@ def per_feed(measure: Callable[[Feed], DataFrame]) -> DataFrame:
 
 def control_totals(rows: DataFrame, feed: Feed, *by: str) -> DataFrame:
     """The ``row_count`` and ``amount`` by which a load is compared with its origin."""
-    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), total_amount(feed).alias("amount"))
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("row_count"), total_amount(feed).alias("amount")
+    )

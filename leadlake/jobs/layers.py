@@ -5,6 +5,7 @@ Unless a job starts from CSV files, the archive's typed rows serve as its source
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from leadlake.jobs.common import landed_lake
 from leadlake.lake import Lake
 from leadlake.operators.event_days import with_event_day
 from leadlake.plans import consumption, curated, legacy, report, workflow
+from leadlake.quality import reconciliation
 from leadlake.sources import catalog
-from leadlake.sources.archive import Archive
+from leadlake.sources.archive import EVER, Archive, Period
 from leadlake.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -121,8 +123,19 @@ def lake_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.preview(lake)
 
 
-def _source(spark: SparkSession, folder: str) -> curated.SourceLayer:
-    return lambda feed: with_event_day(Archive(spark, folder).rows(feed), feed)
+def stale_kpi_days(
+    spark: SparkSession, folder: str, built_on: datetime.date = datetime.date(2026, 1, 25)
+) -> DataFrame:
+    """Compare layers built on a past day with today's source, to find the days that are behind."""
+    lake, facts = Lake.fresh(spark), reconciliation.KPI_TABLES
+    back_then = _source(spark, folder, Period(before=built_on))
+    curated.build_curated(lake, back_then, consumption.curated_inputs(facts))
+    consumption.build_consumption(lake, specs=facts)
+    return reconciliation.reconcile(lake, _source(spark, folder))
+
+
+def _source(spark: SparkSession, folder: str, landed: Period = EVER) -> curated.SourceLayer:
+    return lambda feed: with_event_day(Archive(spark, folder).rows(feed, landed), feed)
 
 
 def _curated_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import datetime
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
+from leadlake.feeds import ADS_SPEND, APPOINTMENTS, FEEDS, LEADS, MESSAGES, Feed
 from leadlake.functions.frames import stack
 from leadlake.jobs.common import NEW_YEAR, control_totals, landed_lake, per_feed
 from leadlake.lake import Lake
 from leadlake.operators.event_days import DAY_PARTITIONS, event_instant
-from leadlake.plans.ingest import LoadMode, ingest, load_summed_spend
+from leadlake.plans.ingest import LoadMode, LoadOptions, ingest, load_summed_spend
 from leadlake.session import cut_lineage
 from leadlake.sources.archive import Archive, Period
+from leadlake.sources.tables import Written
+
+log = logging.getLogger(__name__)
+
+
+class PlannedStop(Exception):
+    """Ends a load on purpose, to rehearse its restart."""
 
 
 def ingest_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +46,42 @@ def ingest_incremental_load(
     return stack([first, _incremental_run(lake, 2), _incremental_run(lake, 3)])
 
 
+def ingest_restart_after_stop(
+    spark: SparkSession, folder: str, cutoff: datetime.date = NEW_YEAR
+) -> DataFrame:
+    """Stop an incremental load midway and run it again; show the rows and amount per feed and day.
+
+    The stop comes when leads are finished and messages are written but not yet in their table.
+    Recovery needs no special step: the unfinished output is invisible and has not moved the mark.
+    """
+
+    def stop_at_messages(feed: Feed, written: Written) -> None:
+        if feed == MESSAGES:
+            raise PlannedStop(f"{written.rows} new messages were left unfinished")
+
+    lake = _loaded_until(spark, folder, cutoff, LoadOptions(in_order=True))
+    try:
+        ingest(lake, LoadMode.INCREMENTAL, FEEDS, LoadOptions(in_order=True, gate=stop_at_messages))
+    except PlannedStop as stop:
+        log.info("restarting the load: %s", stop)
+    ingest(lake, LoadMode.INCREMENTAL, FEEDS, LoadOptions(in_order=True))
+    return _stored_days(lake)
+
+
+def ingest_lookback_load(
+    spark: SparkSession, folder: str, cutoff: datetime.date = NEW_YEAR, lookback_days: int = 7
+) -> DataFrame:
+    """Load incrementally, also taking rows up to a week late; show rows and amount per day.
+
+    The first run finds the deliveries before ``cutoff``. The second finds all, and appends each
+    record not stored yet whose time is less than ``lookback_days`` behind the high-water mark.
+    """
+    options = LoadOptions(lookback_days=lookback_days)
+    lake = _loaded_until(spark, folder, cutoff, options)
+    ingest(lake, LoadMode.INCREMENTAL, FEEDS, options)
+    return _stored_days(lake)
+
+
 def ingest_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Load the leads files; return the stored table, one cleaned row per lead."""
     return _load_one(spark, folder, LEADS)
@@ -93,6 +137,20 @@ def _load_one(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return lake.source(feed).read()
 
 
+def _loaded_until(
+    spark: SparkSession, folder: str, cutoff: datetime.date, options: LoadOptions
+) -> Lake:
+    """A lake that has loaded the deliveries before ``cutoff``, and where the rest has landed."""
+    lake = landed_lake(spark, folder, landed=Period(before=cutoff))
+    ingest(lake, LoadMode.INCREMENTAL, FEEDS, options)
+    Archive(spark, folder).restore_landing(lake, landed=Period(since=cutoff))
+    return lake
+
+
+def _stored_days(lake: Lake) -> DataFrame:
+    return per_feed(lambda feed: control_totals(lake.source(feed).read(), feed, "event_date"))
+
+
 def _incremental_run(lake: Lake, run_no: int) -> DataFrame:
     report = ingest(lake, LoadMode.INCREMENTAL)
 

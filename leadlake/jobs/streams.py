@@ -15,7 +15,7 @@ from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
 from leadlake.lake import Lake
 from leadlake.sources.archive import Archive, equal_periods
 from leadlake.sources.tables import TableSpec
-from leadlake.streaming import ingest, kpis, leads
+from leadlake.streaming import kpis, leads, messages
 
 INSTALMENTS = 3
 
@@ -25,21 +25,21 @@ def stream_ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     archive, lake = Archive(spark, folder), Lake.fresh(spark)
     for period in equal_periods([archive.lines(MESSAGES)], INSTALMENTS):
         archive.restore_landing(lake, [MESSAGES], period)
-        ingest.load_csv_messages(lake).awaitTermination()
+        messages.load_csv_messages(lake).awaitTermination()
     return lake.source(MESSAGES).read()
 
 
 def stream_bounded_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Load messages with a memory of seven days: repeats and rows older than that are dropped."""
     lake = Lake.fresh(spark)
-    return _play(lake, folder, [MESSAGES], ingest.load_recent_messages, ingest.RECENT_MESSAGES)
+    return _play(lake, folder, [MESSAGES], messages.load_recent_messages, messages.RECENT_MESSAGES)
 
 
 def stream_campaign_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Tag arriving messages with their lead's campaign and source from a stored table."""
     lake = Lake.fresh(spark)
-    ingest.store_lead_origins(lake, Archive(spark, folder).leads)
-    return _play(lake, folder, [MESSAGES], ingest.tag_messages, ingest.TAGGED_MESSAGES)
+    messages.store_lead_origins(lake, Archive(spark, folder).leads)
+    return _play(lake, folder, [MESSAGES], messages.tag_messages, messages.TAGGED_MESSAGES)
 
 
 def stream_channel_messages(spark: SparkSession, folder: str) -> DataFrame:

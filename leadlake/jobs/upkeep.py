@@ -14,6 +14,7 @@ from leadlake.operators.cleaning import having
 from leadlake.operators.compaction import compact
 from leadlake.operators.event_days import DAY_PARTITIONS, between_dates, with_event_day
 from leadlake.plans import changes
+from leadlake.session import run_together
 from leadlake.sources.archive import EVER, Archive, Period
 from leadlake.sources.tables import TableSpec, Written
 
@@ -60,8 +61,12 @@ def refresh_channel_messages(
 def compact_source_days(spark: SparkSession, folder: str) -> DataFrame:
     """Append messages week by week and compact the table; show each day's rows and files."""
     archive, table = Archive(spark, folder), Lake.fresh(spark).raw_source(MESSAGES)
-    for week in archive.calendar_periods(MESSAGES, "week"):
-        table.append(with_event_day(having(archive.rows(MESSAGES, week), "msg_ts"), MESSAGES))
+    weekly_loads = [
+        with_event_day(having(archive.rows(MESSAGES, week), "msg_ts"), MESSAGES)
+        for week in archive.calendar_periods(MESSAGES, "week")
+    ]
+    for staged in run_together(spark, table.stage, weekly_loads):
+        table.take_in(staged)
     compaction = compact(table)
     days = list(DAY_PARTITIONS)
     return (

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.dates import iso_weekday, utc_date, utc_hour
 from leadlake.functions.frames import literal_frame, stack
-from leadlake.session import cut_lineage
 
 # Hashing fixes the model's size, whatever the number of campaigns, and copes with unseen values.
 HASHED_FEATURES = 1 << 16
@@ -32,17 +31,22 @@ def time_features(instant: str) -> dict[str, Column]:
 
 def category(text: str) -> Column:
     """A name without its variations in case and padding."""
-    return F.lower(F.btrim(text, F.lit(" \t ")))
+    return F.lower(F.btrim(text, F.lit(" \t\u00a0")))
 
 
 def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
-    """Fit the boolean ``label`` and store the model. Text and boolean features are categories."""
-    # One featureless example of each outcome keeps the fit defined when the data lack either.
-    both_outcomes = literal_frame(examples.sparkSession, [[0.0], [1.0]], "label double")
-    labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
-    training = cut_lineage(stack([labelled, both_outcomes]))
+    """Fit the boolean ``label`` and store the model. Text and boolean features are categories.
+
+    The examples are read three times, so they should be stored or checkpointed.
+    """
+    training = examples.select(*features, F.col(label).cast("double").alias("label"))
+    counts = dict(training.groupBy("label").count().collect())
+    lacking = [[outcome] for outcome in (0.0, 1.0) if outcome not in counts]
+    if lacking:
+        # Without both outcomes the fit is undefined, so a featureless example stands in.
+        training = stack([training, literal_frame(examples.sparkSession, lacking, "label double")])
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / training.count(),
+        regParam=PRIOR_PRECISION / (sum(counts.values()) + len(lacking)),
         standardization=False,
         maxIter=MOST_ITERATIONS,
         tol=1e-4,

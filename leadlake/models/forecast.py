@@ -52,7 +52,9 @@ def forecast_hours(history: DataFrame, start: datetime.date, days: int) -> DataF
         / (F.sum(evidence) + BORROWED_MESSAGES)
         for hour, share in enumerate(hour_shares)
     ]
-    channels = history.groupBy("channel").agg(level.alias("level"), F.array(*shares).alias("shares"))
+    channels = history.groupBy("channel").agg(
+        level.alias("level"), F.array(*shares).alias("shares")
+    )
     coming_days = F.transform(F.lit(list(range(days))), lambda day: F.date_add(F.lit(start), day))
     expected = F.col("level") * F.lit(weekday_factors)[F.weekday("dt")] * F.col("share")
     return (

@@ -48,11 +48,11 @@ def estimate(bookings: DataFrame, model: Table, common_services: list) -> DataFr
     log_price = F.coalesce("effect", F.lit(general.get(None)))
     value = F.exp(log_price + F.element_at(factors, F.col("weekday")))
     priced = lookup(bookings, prices, "service", "left", common_services)
-    return priced.select(*bookings.columns, F.coalesce(value, F.lit(0.0)).alias("estimated_revenue"))
+    return priced.select(*bookings.columns, F.zeroifnull(value).alias("estimated_revenue"))
 
 
 def estimate_missing(appointments: DataFrame, cutoff: datetime.date, model: Table) -> DataFrame:
-    """Train before ``cutoff``; estimate the bookings without revenue and, as a check, later ones."""
+    """Train before ``cutoff``; estimate bookings without revenue and, as a check, later ones."""
     bookings = cut_lineage(
         entities.completed_bookings(appointments).select(
             "booking_id",

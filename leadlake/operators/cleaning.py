@@ -37,3 +37,11 @@ def having(rows: DataFrame, *required: str) -> DataFrame:
 def usable(rows: DataFrame, *required: str) -> DataFrame:
     """Trimmed rows that have all required values: the starting point of most analyses."""
     return having(trim_text(rows), *required)
+
+
+def loadable(records: DataFrame, feed: Feed) -> DataFrame:
+    """Cleaned records that have an event time: those from which a load keeps one per key.
+
+    Untimed rows go before that choice, so a key is never lost to an untimed copy of itself.
+    """
+    return having(normalize(records, feed), feed.event_time)

@@ -44,14 +44,19 @@ def tie_breakers(feed: Feed) -> list[Column]:
     return [F.asc_nulls_last(name) for name in feed.fields if name not in feed.key]
 
 
-def earliest_event(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Per record key, the row with the earliest event time."""
-    return first_per_key(rows, feed.key, [F.asc_nulls_last(feed.event_time), *tie_breakers(feed)])
+def event_order(feed: Feed) -> list[Column]:
+    """Earliest event time first."""
+    return [F.asc_nulls_last(feed.event_time), *tie_breakers(feed)]
+
 
+def landing_order(feed: Feed) -> list[Column]:
+    """Earliest delivery first."""
+    return [F.asc("landed_at"), *tie_breakers(feed)]
 
-def first_landed(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Per record key, the row that was delivered first."""
-    return first_per_key(rows, feed.key, [F.asc("landed_at"), *tie_breakers(feed)])
+
+def earliest_event(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Per record key, the row with the earliest event time."""
+    return first_per_key(rows, feed.key, event_order(feed))
 
 
 def last_landed(rows: DataFrame, feed: Feed) -> DataFrame:

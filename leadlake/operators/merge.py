@@ -4,30 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from leadlake.functions.frames import having_keys, stack, without_keys
-from leadlake.session import working_copy
+from leadlake.functions.frames import having_keys, narrowed_to, stack, without_keys
+from leadlake.operators.dedupe import first_per_key
 from leadlake.sources.tables import Table, Written
 
 
+def first_of_new_keys(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[Column] = ()
+) -> DataFrame:
+    """The first offered row in ``order`` of each key that is not stored. A null key is a key too.
+
+    The stored keys take part in the deduplication and always win it, so one shuffle does both.
+    """
+    taken = narrowed_to(stored.select(*key), offered, key).withColumn("_stored", F.lit(True))
+    winners = first_per_key(stack([offered, taken]), key, [F.desc_nulls_last("_stored"), *order])
+    return winners.where("_stored IS NULL").drop("_stored")
+
+
 def insert_new(
-    table: Table, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column] = (),
+    within: Collection[str] | None = None,
 ) -> Written:
-    """Append those rows, one per key, whose key is not stored yet. A null key is a key too.
-
-    The stored keys are first narrowed to those of ``rows``. When Spark finds the rows few enough
-    to broadcast, the table's key column is then only scanned and never shuffled.
+    """Append one row for each key that is not stored yet.
 
     Args:
+        order: Decides which of a key's rows is the one.
         within: The only partitions that can hold these keys, if that is known.
     """
     table.finish_appends()
-    if not table.exists():
-        return table.append(rows)
     stored = table.read() if within is None else table.read_partitions(within)
-    with working_copy(rows) as offered:
-        return table.append(without_keys(offered, having_keys(stored, offered, key), key))
+    return table.append(first_of_new_keys(rows, stored, key, order))
 
 
 def replace_keys(

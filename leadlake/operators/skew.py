@@ -6,7 +6,7 @@ keys gives the same result: it decides where rows are processed, never which.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +28,15 @@ def is_hot(key: str, hot: Sequence) -> Column:
     """Whether a row's key is in the list. The answer is never null."""
     named = F.col(key).isin([each for each in hot if each is not None])
     return F.when(F.isnull(key), None in hot).otherwise(named)
+
+
+def per_key(
+    rows: DataFrame, key: str, hot: Sequence, work: Callable[[DataFrame, Sequence], DataFrame]
+) -> DataFrame:
+    """Do ``work`` that treats each key on its own, given some rows and the hot keys among them.
+
+    Ordinary keys are shuffled once, and all of the work's groupings and windows reuse that. Hot
+    keys are not brought together, so each of their groupings combines rows before it shuffles.
+    """
+    ordinary = work(rows.where(~is_hot(key, hot)).repartition(key), [])
+    return ordinary.unionByName(work(rows.where(is_hot(key, hot)), hot)) if hot else ordinary

@@ -15,6 +15,7 @@ from leadlake.functions.dates import DAY_SECONDS, period_no, shifted
 from leadlake.functions.frames import stack
 from leadlake.operators.cleaning import having
 from leadlake.operators.skew import is_hot
+from leadlake.session import cut_lineage
 
 # For each column, an aggregate that can also combine its own results: F.sum, F.min or F.max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -75,7 +76,7 @@ def running(
     return together.withColumns(over(slice_so_far)).where("_is_row").select(*rows.columns)
 
 
-def totals_as_of(
+def with_totals_as_of(
     probes: DataFrame,
     events: DataFrame,
     key: str,
@@ -83,26 +84,38 @@ def totals_as_of(
     hot: Sequence,
     forward: bool = False,
 ) -> DataFrame:
-    """For each distinct ``key`` and instant ``at`` of the probes, total the key's events so far.
+    """Add to each probe the totals of its key's events so far; null where there are none.
 
-    Both frames have the columns ``key`` and ``at``. Events at the probe's own instant count.
-    With ``forward``, the events from that instant on are totalled instead. ``F.max`` of a struct
-    that starts with the time finds the latest event, which makes this an as-of join.
+    Both frames have the columns ``key`` and ``at``, an instant that is never null. Events at the
+    probe's own instant count. With ``forward``, the events from that instant on are totalled
+    instead. ``F.max`` of a struct that starts with the time finds the latest event, which makes
+    this an as-of join.
 
-    Rows are first combined per instant, so with whole-second times a slice of a ``hot`` key, which
-    is one day, has at most 86,400 rows however busy the key is.
+    Ordinary keys take one shuffle and no join: probes and events share a window. The rows of a
+    ``hot`` key are first combined per instant, so with whole-second times its slice of one day has
+    at most 86,400 rows however busy the key is.
     """
-    marks = probes.select(key, "at", F.lit(True).alias("_probed"))
-    instants = (
-        having(stack([events.select(key, "at", *totals), marks]), key, "at")
+    events = having(events.select(key, "at", *totals), key)
+    crowded = is_hot(key, hot)
+    so_far = Window.partitionBy(key).orderBy(F.desc("at") if forward else F.asc("at"))
+    ordinary = (
+        stack([probes.withColumn("_is_probe", F.lit(True)), events])
+        .where(~crowded)
+        .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+        .where("_is_probe")
+        .drop("_is_probe")
+    )
+    if not hot:
+        return ordinary
+
+    instants = cut_lineage(
+        stack([probes.select(key, "at"), events])
+        .where(crowded)
         .groupBy(key, "at")
-        .agg(
-            F.max("_probed").alias("_probed"),
-            *[total(name).alias(name) for name, total in totals.items()],
-        )
+        .agg(*[total(name).alias(name) for name, total in totals.items()])
     )
-    so_far = running(instants, key, ["at"], period_no("at", DAY_SECONDS), totals, hot, forward)
-    return so_far.where("_probed").drop("_probed")
+    readings = running(instants, key, ["at"], period_no("at", DAY_SECONDS), totals, hot, forward)
+    return ordinary.unionByName(probes.where(crowded).join(readings, [key, "at"], "left"))
 
 
 def range_join(

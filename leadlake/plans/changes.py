@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, MESSAGES
-from leadlake.functions.frames import having_keys, stack
+from leadlake.functions.frames import narrowed_to, stack
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import lower_channel, usable
-from leadlake.operators.dedupe import first_landed, last_landed, recency_rank
+from leadlake.operators.dedupe import landing_order, recency_rank
 from leadlake.operators.event_days import (
     DAY_PARTITIONS,
     DAY_SCHEMA,
@@ -24,7 +24,7 @@ from leadlake.operators.event_days import (
     on_dates,
     with_event_day,
 )
-from leadlake.operators.merge import insert_new, replace_keys, update_in_place
+from leadlake.operators.merge import insert_new, replace_keys
 from leadlake.operators.numbering import number_in_order
 from leadlake.plans import consumption, curated
 from leadlake.session import working_copy
@@ -60,9 +60,9 @@ CHANNEL_MESSAGES_BY_DAY = TableSpec(
 
 def merge_messages(lake: Lake, load: DataFrame) -> Written:
     """Insert the messages whose id is not stored yet, however old. Stored rows never change."""
-    firsts = first_landed(lower_channel(usable(load, "msg_id", "msg_ts")), MESSAGES)
+    rows = with_event_day(lower_channel(usable(load, "msg_id", "msg_ts")), MESSAGES)
     table = lake.table(MERGED_MESSAGES)
-    written = insert_new(table, with_event_day(firsts, MESSAGES), MESSAGES.key)
+    written = insert_new(table, rows, MESSAGES.key, landing_order(MESSAGES))
     log.info("%s: %d rows inserted", table.spec.name, written.rows)
     return written
 
@@ -72,20 +72,25 @@ def upsert_bookings(lake: Lake, load: DataFrame) -> Written:
 
     A rebooking moves the row to another day, and then both days are rewritten.
     """
-    table = lake.table(CURRENT_APPOINTMENTS)
-    rank = recency_rank(APPOINTMENTS)
-    offered = last_landed(usable(load, "booking_id", "booked_ts"), APPOINTMENTS)
-    is_newer = F.col("stored_rank").isNull() | (rank < F.col("stored_rank"))
-    with working_copy(with_event_day(offered, APPOINTMENTS)) as versions:
-        # Narrowed to the load's ids first, so that a small load does not shuffle the whole table.
-        stored = having_keys(table.read(), versions, APPOINTMENTS.key).select(
-            "booking_id", rank.alias("stored_rank"), table.partition_name().alias("stored_in")
+    table, rank = lake.table(CURRENT_APPOINTMENTS), recency_rank(APPOINTMENTS)
+    offered = usable(load, "booking_id", "booked_ts").withColumn("offered", rank)
+    stored = narrowed_to(table.read(), offered, APPOINTMENTS.key).select(
+        "booking_id", rank.alias("stored"), table.partition_name().alias("stored_in")
+    )
+    newer = (
+        stack([offered, stored])
+        .groupBy("booking_id")
+        .agg(
+            F.max("landed_at").alias("landed_at"),
+            *[F.min(name).alias(name) for name in ("offered", "stored", "stored_in")],
         )
-        newer = versions.join(stored, "booking_id", "left").where(is_newer).drop("stored_rank")
-        with working_copy(newer) as changed:
-            both_days = F.array_compact(F.array("stored_in", table.partition_name()))
-            days = [day for (day,) in changed.select(F.explode(both_days)).distinct().collect()]
-            return replace_keys(table, changed, APPOINTMENTS.key, within=days)
+        .where("stored IS NULL OR offered < stored")
+        .select("booking_id", "offered.*", "landed_at", "stored_in")
+    )
+    with working_copy(with_event_day(newer, APPOINTMENTS)) as changed:
+        both_days = F.array_compact(F.array("stored_in", table.partition_name()))
+        days = [day for (day,) in changed.select(F.explode(both_days)).distinct().collect()]
+        return replace_keys(table, changed, APPOINTMENTS.key, within=days)
 
 
 def upsert_spend(lake: Lake, load: DataFrame) -> Written:
@@ -114,10 +119,11 @@ def upsert_spend(lake: Lake, load: DataFrame) -> Written:
             F.max("landed_at").alias("landed_at"),
             F.max("changed").alias("changed"),
         )
-        .where("changed")
     )
-    with working_copy(with_event_day(restated, ADS_SPEND)) as changed:
-        return update_in_place(table, changed, key)
+    with working_copy(with_event_day(restated, ADS_SPEND)) as whole_days:
+        changed_days = table.partitions_of(whole_days.where("changed"))
+        is_changed = table.partition_name().isin(changed_days)
+        return table.overwrite_partitions(whole_days.where(is_changed))
 
 
 def extend_campaign_keys(lake: Lake, leads: DataFrame, load_date: datetime.date) -> Written:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import enum
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, FEEDS, Feed
 from leadlake.lake import Lake
-from leadlake.operators.cleaning import having, normalize, usable
-from leadlake.operators.dedupe import earliest_event
+from leadlake.operators.cleaning import loadable, usable
+from leadlake.operators.dedupe import earliest_event, event_order
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, event_instant, with_event_day
+from leadlake.operators.merge import first_of_new_keys
 from leadlake.session import run_together
 from leadlake.sources.csv_files import read_strict
 from leadlake.sources.tables import Table, TableSpec, Written
@@ -43,6 +44,28 @@ class LoadMode(enum.Enum):
         raise ValueError(f"unknown load mode {value!r}; usage: ingest [{modes}]")
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """Departures from the standard load.
+
+    Attributes:
+        in_order: Load one feed after the other instead of side by side.
+        drop_absent_days: A full load replaces the whole table, not only the days that it brings.
+        lookback_days: An incremental load reaches this far behind the high-water mark, and in
+            return checks every key against the table.
+        gate: An incremental load shows it each feed's rows once they are written but not yet in
+            the table. If it raises, the load stops and those rows stay out.
+    """
+
+    in_order: bool = False
+    drop_absent_days: bool = False
+    lookback_days: int | None = None
+    gate: Callable[[Feed, Written], None] | None = None
+
+
+STANDARD_LOAD = LoadOptions()
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What one load wrote, by feed name."""
@@ -59,49 +82,65 @@ class LoadReport:
 
 
 def ingest(
-    lake: Lake, mode: LoadMode | str, feeds: Sequence[Feed] = FEEDS, in_order: bool = False
+    lake: Lake,
+    mode: LoadMode | str,
+    feeds: Sequence[Feed] = FEEDS,
+    options: LoadOptions = STANDARD_LOAD,
 ) -> LoadReport:
     """Load the feeds' landing folders into their source tables.
 
     ``FullLoad`` replaces the days for which the folder has rows and keeps all other days.
-    ``IncrementalLoad`` appends the rows that are strictly later than everything stored. It skips
-    late rows, and for spend a second delivery of the last day; the merges in
-    :mod:`leadlake.plans.changes` do not. Either mode can simply be run again after a stop.
-
-    The feeds load side by side unless ``in_order`` asks for one after the other.
+    ``IncrementalLoad`` appends the rows that are strictly later than everything stored. Without a
+    lookback it skips late rows, and for spend a second delivery of the last day; the merges in
+    :mod:`leadlake.plans.changes` never do. Either mode can simply be run again after a stop.
     """
-    mode = LoadMode(mode)
+    load_feed = _full_load if LoadMode(mode) is LoadMode.FULL else _incremental_load
 
-    def load(feed: Feed) -> Written:
-        table, rows = lake.source(feed), landed_rows(lake, feed)
-        if mode is LoadMode.FULL:
-            return table.overwrite_partitions(rows)
-        return table.append(past_high_water_mark(rows, table, feed))
+    def load(feed: Feed) -> tuple[str, Written]:
+        return feed.name, load_feed(lake, feed, options)
 
-    written = [load(feed) for feed in feeds] if in_order else run_together(lake.spark, load, feeds)
-    report = LoadReport({feed.name: each for feed, each in zip(feeds, written)})
-    log.info("%s finished\n%s", mode.value, report)
+    loaded = map(load, feeds) if options.in_order else run_together(lake.spark, load, feeds)
+    report = LoadReport(dict(loaded))
+    log.info("%s finished\n%s", LoadMode(mode).value, report)
     return report
 
 
+def landed_records(lake: Lake, feed: Feed) -> DataFrame:
+    """The well-formed records in the feed's landing folder, uncleaned."""
+    return read_strict(lake.spark.read, lake.landing_folder(feed), feed)
+
+
 def landed_rows(lake: Lake, feed: Feed) -> DataFrame:
     """The source rows that the feed's landing folder yields."""
-    return source_rows(read_strict(lake.spark.read, lake.landing_folder(feed), feed), feed)
+    return source_rows(landed_records(lake, feed), feed)
 
 
 def source_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """Clean records, keep the earliest timed one per key and add the day columns.
+    """Clean records, keep the earliest timed one per key and add the day columns."""
+    return with_event_day(earliest_event(loadable(records, feed), feed), feed)
 
-    Untimed rows go before the choice, so a key is never lost to an untimed copy of itself.
-    """
-    timed = having(normalize(records, feed), feed.event_time)
-    return with_event_day(earliest_event(timed, feed), feed)
 
+def new_source_rows(
+    records: DataFrame, table: Table, feed: Feed, lookback_days: int | None = None
+) -> DataFrame:
+    """Those of the records' source rows that an incremental load appends to the table.
 
-def past_high_water_mark(rows: DataFrame, table: Table, feed: Feed) -> DataFrame:
-    """The rows that an incremental load would append to the table."""
+    An older record still has to beat later copies of its key, but is never written. Its other
+    fields are therefore blanked, and of the folder's history only keys and times are shuffled.
+    """
     mark = high_water_mark(table, feed)
-    return rows if mark is None else rows.where(event_instant(feed) > F.lit(mark))
+    if mark is None:
+        return source_rows(records, feed)
+    is_new = event_instant(feed) > F.lit(mark - datetime.timedelta(days=lookback_days or 0))
+    details = set(feed.fields) - {*feed.key, feed.event_time}
+    slim = loadable(records, feed).withColumns(
+        {name: F.when(is_new, F.col(name)) for name in details}
+    )
+    if lookback_days is None:
+        firsts = earliest_event(slim, feed)
+    else:
+        firsts = first_of_new_keys(slim, table.read(), feed.key, event_order(feed))
+    return with_event_day(firsts.where(is_new), feed)
 
 
 def high_water_mark(table: Table, feed: Feed) -> datetime.datetime | None:
@@ -134,6 +173,20 @@ def load_summed_spend(lake: Lake, ads_spend: DataFrame) -> Table:
     return table
 
 
+def _full_load(lake: Lake, feed: Feed, options: LoadOptions) -> Written:
+    table, rows = lake.source(feed), landed_rows(lake, feed)
+    table.finish_appends()
+    return table.overwrite(rows) if options.drop_absent_days else table.overwrite_partitions(rows)
+
+
+def _incremental_load(lake: Lake, feed: Feed, options: LoadOptions) -> Written:
+    table, records = lake.source(feed), landed_records(lake, feed)
+    staged = table.stage(new_source_rows(records, table, feed, options.lookback_days))
+    if options.gate:
+        options.gate(feed, staged.written)
+    return table.take_in(staged)
+
+
 def _day_folders_newest_first(table: Table, folder: str, levels: Sequence[str]) -> Iterator[str]:
     if not levels:
         yield folder

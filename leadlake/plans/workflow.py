@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from leadlake.feeds import FEEDS, Feed
 from leadlake.lake import Lake
-from leadlake.plans.consumption import CONSUMPTION_TABLES, build_consumption
-from leadlake.plans.curated import build_curated
-from leadlake.plans.ingest import LoadMode, ingest
+from leadlake.plans import consumption, curated, landing, legacy, report
+from leadlake.plans.ingest import STANDARD_LOAD, LoadMode, LoadOptions, ingest
 from leadlake.session import run_together
 from leadlake.sources import catalog
 
@@ -35,18 +34,34 @@ def check_source(lake: Lake) -> dict[str, int]:
     return catalog.check_tables(lake.spark, [lake.source(feed) for feed in FEEDS])
 
 
-def load_and_register(lake: Lake, mode: LoadMode | str = LoadMode.FULL) -> dict[str, int]:
+def register_all(lake: Lake) -> list[str]:
+    """Declare every layer table that the lake holds, as a new session must; return the names."""
+    specs = [*curated.CURATED_TABLES, *consumption.DERIVATIONS, report.DAILY_SUMMARY]
+    layouts = (Lake.source, Lake.raw_source, legacy.dated_table, legacy.flat_table)
+    known = [*(layout(lake, feed) for layout in layouts for feed in FEEDS), *map(lake.table, specs)]
+    stored = [table for table in known if table.exists()]
+    landing.declare_landing(lake)
+    run_together(lake.spark, catalog.declare, stored)
+    return [*map(landing.landing_name, FEEDS), *(table.spec.name for table in stored)]
+
+
+def load_and_register(
+    lake: Lake, mode: LoadMode | str = LoadMode.FULL, options: LoadOptions = STANDARD_LOAD
+) -> dict[str, int]:
     """Load, register and check the source layer; return the row count of each table."""
-    ingest(lake, mode)
+    ingest(lake, mode, FEEDS, options)
     register_source(lake)
     return check_source(lake)
 
 
-def run_all_layers(lake: Lake, mode: LoadMode | str = LoadMode.FULL) -> dict[str, int]:
+def run_all_layers(
+    lake: Lake, mode: LoadMode | str = LoadMode.FULL, options: LoadOptions = STANDARD_LOAD
+) -> dict[str, int]:
     """Go from the landed files to the KPI tables; return the checked row count of each table."""
-    counts = load_and_register(lake, mode)
-    counts |= build_curated(lake)
-    build_consumption(lake)
-    counts |= catalog.check_tables(lake.spark, [lake.table(spec) for spec in CONSUMPTION_TABLES])
+    counts = load_and_register(lake, mode, options)
+    counts |= curated.build_curated(lake)
+    consumption.build_consumption(lake)
+    kpi_tables = [lake.table(spec) for spec in consumption.CONSUMPTION_TABLES]
+    counts |= catalog.check_tables(lake.spark, kpi_tables)
     log.info("all layers built: %s", counts)
     return counts

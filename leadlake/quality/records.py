@@ -11,7 +11,9 @@ from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
 from leadlake.functions.dates import utc_date
 from leadlake.functions.frames import literal_frame, stack
 from leadlake.operators.cleaning import having, lower_channel, trim_text, usable
+from leadlake.operators.dedupe import first_per_key, landing_order
 from leadlake.operators.event_days import event_date, event_instant
+from leadlake.operators.skew import hot_keys, per_key
 from leadlake.plans.ingest import source_rows
 
 # For each feed, a column and the feed in which that column's values should occur too.
@@ -36,9 +38,8 @@ def late_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
         event_instant(feed).alias("at"),
     )
     # The window and the broadcast hold one row per calendar day.
-    earlier_days = (
-        Window.partitionBy("feed").orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    days = Window.partitionBy("feed").orderBy("landing_date")
+    earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
     marks = (
         events.groupBy("feed", "landing_date")
         .agg(F.max("at").alias("newest"))
@@ -55,6 +56,52 @@ def late_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def completeness(rows: DataFrame, feed: Feed) -> DataFrame:
+    """How many days after their event the feed's records first land, and the share in by then.
+
+    Rows that lack their key or event time are left out. A record that seems to land before its
+    event counts as 0 days late.
+    """
+    lag = F.greatest(F.datediff(utc_date("landed_at"), event_date(feed)), F.lit(0))
+    lags = (
+        first_per_key(usable(rows, *feed.key, feed.event_time), feed.key, landing_order(feed))
+        .groupBy(F.lit(feed.name).alias("feed"), lag.alias("days_late"))
+        .agg(F.count("*").alias("records"))
+    )
+    # The window holds one row per number of days.
+    whole_feed = Window.partitionBy("feed")
+    so_far = F.sum("records").over(whole_feed.orderBy("days_late"))
+    share = so_far / F.sum("records").over(whole_feed)
+    return lags.select("days_late", "records", share.alias("landed_share"))
+
+
+def spend_gaps(ads_spend: DataFrame, leads: DataFrame) -> DataFrame:
+    """Runs of days without a spend row between two that have one, per campaign.
+
+    ``unreported_touches`` counts the campaign's touches on those days. The daily summary starts
+    from spend, so it leaves them out.
+    """
+    reports = usable(ads_spend, "campaign", "dt").selectExpr("campaign", "dt", "dt AS reported")
+    touches = usable(leads, "campaign", "created_at").withColumn("dt", event_date(LEADS))
+    # The windows run over one row per calendar day.
+    days = Window.partitionBy("campaign")
+    gap = {
+        "first_date": F.date_add(F.max("reported").over(days.orderBy("dt")), 1),
+        "last_date": F.date_sub(F.min("reported").over(days.orderBy(F.desc("dt"))), 1),
+    }
+    # The day after each report is looked at too, so that a gap without touches is also found.
+    days_after = reports.select("campaign", F.date_add("dt", 1).alias("dt"))
+    return (
+        stack([reports, days_after, touches])
+        .groupBy("campaign", "dt")
+        .agg(F.max("reported").alias("reported"), F.count("created_at").alias("touches"))
+        .withColumns(gap)
+        .where("first_date <= last_date")
+        .groupBy("campaign", *gap, (F.datediff("last_date", "first_date") + 1).alias("day_count"))
+        .agg(F.sum("touches").alias("unreported_touches"))
+    )
+
+
 def cleaning_effect(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per event day, the rows and the amount before and after the source layer's cleaning."""
     raw = rows.groupBy(event_date(feed).alias("event_date")).agg(
@@ -109,14 +156,26 @@ def text_profile(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keys with several rows. ``version_count`` is 1 for mere copies and more for conflicts."""
-    versions = (
-        lower_channel(trim_text(rows))
-        .groupBy(*feed.fields)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
-        )
+    cleaned, key = lower_channel(trim_text(rows)), feed.key[0]
+    return per_key(cleaned, key, hot_keys(cleaned, key), lambda own, _: _count_repeats(own, feed))
+
+
+def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Values of ``column`` that ``parent`` lacks. Both sides are one row per value at the join."""
+    used = (
+        usable(rows, column)
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"), F.min("landed_at").alias("first_landed"))
+    )
+    known = usable(parent.select(column), column).distinct()
+    return used.join(known, column, "left_anti").withColumnRenamed(column, "missing_value")
+
+
+def _count_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
+    versions = rows.groupBy(*feed.fields).agg(
+        F.count("*").alias("copies"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
     )
     key_date = F.col(feed.event_time) if feed.event_time in feed.key else F.lit(None).cast("date")
     return (
@@ -130,14 +189,3 @@ def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
         )
         .where("row_count > 1")
     )
-
-
-def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Values of ``column`` that ``parent`` lacks. Both sides are one row per value at the join."""
-    used = (
-        usable(rows, column)
-        .groupBy(column)
-        .agg(F.count("*").alias("row_count"), F.min("landed_at").alias("first_landed"))
-    )
-    known = usable(parent.select(column), column).distinct()
-    return used.join(known, column, "left_anti").withColumnRenamed(column, "missing_value")

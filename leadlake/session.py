@@ -22,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+JOBS_AT_ONCE = 8
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +31,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state then lives off the heap, and a batch uploads only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -96,7 +102,7 @@ def working_copy(frame: DataFrame, reader: SparkSession | None = None) -> Iterat
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit ``job`` for all items at once and return the results in order.
+    """Run ``job`` for several items at a time and return the results in order.
 
     Small feeds then use the cores that a large one leaves idle. Every job ends before the first
     failure, if any, is raised.
@@ -104,6 +110,6 @@ def run_together(
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in pending]

@@ -76,12 +76,14 @@ def export(
     """Replace a folder with the rows as ordered comma-separated text without a header.
 
     Nulls sort first, padding is kept, and empty text is written as ``""`` to tell it from null.
-    One file can only be written by one task, though everything before the sort stays parallel.
-    ``single_file=False`` writes parts in parallel instead, ordered by their names.
+
+    One file has to be written by one task. That task also sorts: on a cluster, ``coalesce`` may
+    put sorted ranges together in another order. ``single_file=False`` sorts and writes in parallel
+    instead, as parts that are ordered by their names.
     """
-    ordered = rows.orderBy(*order_by)
     (
-        (ordered.coalesce(1) if single_file else ordered)
+        (rows.repartition(1) if single_file else rows.repartitionByRange(*order_by))
+        .sortWithinPartitions(*order_by)
         .write.mode("overwrite")
         .options(**QUOTING, nullValue=null_text, maxRecordsPerFile=0)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -15,14 +15,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.functions.frames import input_bytes, literal_frame
+from leadlake.functions.frames import literal_frame, reads_little
 from leadlake.functions.schemas import column_types
 from leadlake.sources.files import Files
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SEALED, PUBLISHED = "-sealed", "-published"
-SMALL_WRITE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -54,6 +53,14 @@ class Written:
     partitions: frozenset[str] = frozenset()
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that lie ready in a table's layout, in a folder that no reader of the table sees."""
+
+    folder: str
+    written: Written
+
+
 @dataclass(frozen=True)
 class Table:
     """A :class:`TableSpec` at a path."""
@@ -80,8 +87,12 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet(self.path)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of some partitions. No file of another partition is opened."""
-        return self.read().where(self.partition_name().isin(*partitions))
+        """The rows of some partitions. Others are not even listed, so history costs nothing."""
+        folders = [f"{self.path}/{partition}" for partition in sorted(partitions)]
+        stored = list(filter(self.files.exists, folders))
+        if not stored:
+            return literal_frame(self.spark, [], self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).options(basePath=self.path).parquet(*stored)
 
     def partition_name(self, row: Column | None = None) -> Column:
         """The partition of a row: of the frame at hand, or of the struct ``row``."""
@@ -122,25 +133,27 @@ class Table:
         return written
 
     def append(self, rows: DataFrame) -> Written:
-        """Add rows so that a stop at any moment ends with all of them stored or none.
+        """Add rows so that a stop at any moment ends with all of them stored or none."""
+        return self.take_in(self.stage(rows))
 
-        The rows are written beside the table, sealed by one rename and then moved in. Output that
-        was never sealed stays invisible, and :meth:`finish_appends` completes a sealed one. Without
-        rows no file is added.
+    def stage(self, rows: DataFrame) -> Staged:
+        """The first half of an append: write the rows beside the table. Several may run at once."""
+        folder = self.new_working_folder()
+        return Staged(folder, self._write(self._arrange(rows), folder, "static"))
+
+    def take_in(self, staged: Staged) -> Written:
+        """The second half of an append: seal the staged rows by one rename, then move them in.
+
+        Output that was never sealed stays invisible, and :meth:`finish_appends` completes a sealed
+        one. Without rows no file is added.
         """
-        folder, written = self.stage(rows)
-        sealed = folder + SEALED
-        self.files.rename(folder, sealed)
+        sealed = self.new_working_folder() + SEALED
+        self.files.rename(staged.folder, sealed)
         self.files.make_folder(self.path)
-        if written.rows:
+        if staged.written.rows:
             self.files.merge_folder(sealed, self.path)
         self.files.remove_own(sealed)
-        return written
-
-    def stage(self, rows: DataFrame) -> tuple[str, Written]:
-        """Write rows in the table's layout to a new folder that no reader of the table sees."""
-        folder = self.new_working_folder()
-        return folder, self._write(self._arrange(rows), folder, "static")
+        return staged.written
 
     def finish_appends(self) -> None:
         """Complete appends that were stopped after sealing. Call it before deciding what is new."""
@@ -166,7 +179,7 @@ class Table:
         """
         if not self.spec.partition_by:
             return rows
-        if input_bytes(rows) < SMALL_WRITE_BYTES:
+        if reads_little(rows):
             cores = self.spark.sparkContext.defaultParallelism
             return rows.repartition(cores, *self.spec.partition_by)
         return rows.hint("rebalance", *self.spec.partition_by)

@@ -115,7 +115,8 @@ def keep_daily_summary(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     def rebuild(changed: DataFrame, _: int) -> None:
         table = lake.table(CAMPAIGN_TOTALS)
-        stored = table.read_partitions(update_in_place(table, changed, ["dt", "campaign"]).partitions)
+        weeks = update_in_place(table, changed, ["dt", "campaign"]).partitions
+        stored = table.read_partitions(weeks)
         summary = combine_totals(
             stored.where("ads_spend > 0").select("week", "dt", "campaign", "total_spend"),
             stored.select("dt", "campaign", "leads"),

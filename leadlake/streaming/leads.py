@@ -54,7 +54,7 @@ def keep_lead_rate(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     def recount(batch: DataFrame, _: int) -> None:
         seen, rates = lake.table(TOUCHES), lake.table(LEAD_RATE)
-        insert_new(seen, batch.distinct(), batch.columns, within=seen.partitions_of(batch))
+        insert_new(seen, batch, batch.columns, within=seen.partitions_of(batch))
         window_weeks = _weeks_of(in_windows(batch))
         counts = (
             in_windows(_read_near(seen, window_weeks, weeks_away=(0, 1)))
@@ -78,7 +78,7 @@ def match_conversions(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     def append_matches(batch: DataFrame, batch_no: int) -> None:
         seen = lake.table(JOURNEY_EVENTS)
-        stamped = batch.distinct().withColumn("batch_no", F.lit(batch_no))
+        stamped = batch.withColumn("batch_no", F.lit(batch_no))
         insert_new(seen, stamped, batch.columns, within=seen.partitions_of(batch))
         near = _read_near(seen, _weeks_of(batch), weeks_away=(-1, 0, 1))
         new = near.where(F.col("batch_no") == batch_no)
@@ -92,9 +92,8 @@ def match_conversions(lake: Lake, every: str | None = None) -> StreamingQuery:
             ]
         )
         delay = seconds_between("created_at", "booked_ts")
-        lake.table(CONVERSIONS).overwrite_partitions(
-            matches.withColumns({"delay_seconds": delay, "batch_no": F.lit(batch_no)})
-        )
+        conversions = matches.withColumns({"delay_seconds": delay, "batch_no": F.lit(batch_no)})
+        lake.table(CONVERSIONS).overwrite_partitions(conversions, arranged=True)
 
     touches = usable(arriving_rows(lake, LEADS), "lead_id", "created_at")
     bookings = usable(arriving_rows(lake, APPOINTMENTS), "lead_id", "booked_ts", "booking_id")
@@ -152,7 +151,7 @@ def _weeks_of(rows: DataFrame) -> list[datetime.date]:
 def _read_near(table: Table, weeks: list[datetime.date], weeks_away: tuple[int, ...]) -> DataFrame:
     """The table's partitions that lie so many weeks from one of these."""
     near = {week + datetime.timedelta(weeks=away) for week in weeks for away in weeks_away}
-    return table.read().where(F.col("week").isin(sorted(near)))
+    return table.read_partitions([f"week={week}" for week in near])
 
 
 def _touches(events: DataFrame) -> DataFrame:

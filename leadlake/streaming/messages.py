@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.analytics import entities
 from leadlake.feeds import LEADS, MESSAGES
+from leadlake.functions.frames import narrowed_to
 from leadlake.lake import Lake
-from leadlake.operators.cleaning import fill_defaults, having, normalize, trim_text
-from leadlake.operators.dedupe import thin_out_repeats
+from leadlake.operators.cleaning import fill_defaults, loadable, trim_text
+from leadlake.operators.dedupe import event_order, thin_out_repeats
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, with_event_day
 from leadlake.operators.lookup import lookup
 from leadlake.operators.merge import insert_new
-from leadlake.plans.ingest import source_rows
 from leadlake.sources.tables import TableSpec, Written
 from leadlake.streaming.runner import arriving_csv_records, arriving_rows, start, start_batches
 
@@ -37,7 +37,8 @@ def load_csv_messages(lake: Lake, every: str | None = None) -> StreamingQuery:
     """
 
     def append_new(records: DataFrame, _: int) -> None:
-        insert_new(lake.source(MESSAGES), source_rows(records, MESSAGES), MESSAGES.key)
+        rows = with_event_day(loadable(records, MESSAGES), MESSAGES)
+        insert_new(lake.source(MESSAGES), rows, MESSAGES.key, event_order(MESSAGES))
 
     records = arriving_csv_records(lake, MESSAGES)
     return start_batches(lake, "csv_messages", records, append_new, every)
@@ -52,7 +53,7 @@ def load_recent_messages(
     the newest of the earlier batches is dropped. A message cannot be newer than its delivery, so
     a sender with a wrong clock cannot move the watermark and have everyone else's rows dropped.
     """
-    timed = having(normalize(arriving_rows(lake, MESSAGES), MESSAGES), "msg_ts")
+    timed = loadable(arriving_rows(lake, MESSAGES), MESSAGES)
     timed = timed.withColumn("credible_ts", F.least("msg_ts", "landed_at"))
     unique = (
         thin_out_repeats(timed, "msg_id", newest="credible_ts")
@@ -81,7 +82,8 @@ def tag_messages(lake: Lake, every: str | None = None) -> StreamingQuery:
     """
 
     def append_tagged(messages: DataFrame, batch_no: int) -> None:
-        origins = lake.table(LEAD_ORIGINS).require().withColumn("known_lead", F.lit(True))
+        origins = narrowed_to(lake.table(LEAD_ORIGINS).require(), messages, LEADS.key)
+        origins = origins.withColumn("known_lead", F.lit(True))
         tagged = lookup(messages, origins, "lead_id", "left").fillna(False, ["known_lead"])
         tagged = tagged.withColumn("batch_no", F.lit(batch_no))
         lake.table(TAGGED_MESSAGES).overwrite_partitions(tagged, arranged=True)

@@ -7,8 +7,7 @@ import os
 import pytest
 
 from leadlake import Lake, build_session
-from leadlake.operators import skew
-from tests import made_up
+from tests import made_up, thresholds
 
 # Tests run many tiny jobs, for which start-up costs matter more than peak speed.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -26,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -58,7 +58,12 @@ def empty_archive(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_keys_are_hot(monkeypatch) -> None:
-    """Count a key of a dozen rows as hot, so that small inputs take the salted and sliced paths."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+def small_keys_are_hot():
+    with thresholds.small_keys_are_hot():
+        yield
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    with thresholds.nothing_is_small(spark):
+        yield

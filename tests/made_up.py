@@ -74,17 +74,18 @@ def land_rows(lake: Lake, feed: Feed, name: str, rows: Iterable[Sequence]) -> No
 def write_archive(folder: Path, tables: Mapping[str, Sequence]) -> str:
     """Write an archive; the tables that are not given are empty."""
     for feed in FEEDS:
-        for name, schema in ((feed.name, delivery_schema(feed)), (f"{feed.name}_csv", LINES_SCHEMA)):
+        schemas = {feed.name: delivery_schema(feed), f"{feed.name}_csv": LINES_SCHEMA}
+        for name, schema in schemas.items():
             pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
 def odd_tables(seed: int = 0) -> dict[str, list]:
-    """Small tables full of nulls, blanks, padding, ties, copies and keys with a third of the rows."""
+    """Tables full of nulls, blanks, padding, ties, copies and keys with a third of the rows."""
     dice = random.Random(seed)
 
     def dirty(text: str) -> str | None:
-        variants = (*BLANKS, f" {text} ", f"{text} ", f"\t{text}", f"{text} ")
+        variants = (*BLANKS, f" {text} ", f"{text} ", f"\t{text}", f"{text}\u00a0")
         return dice.choice(variants) if dice.random() < 0.15 else text
 
     def key(prefix: str, count: int) -> str | None:
@@ -136,7 +137,8 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             for _ in range(dice.choice((0, 1, 1, 1, 1, 1, 2, 3)))
         ],
     }
-    return tables | {f"{feed.name}_csv": _odd_lines(dice, feed, tables[feed.name]) for feed in FEEDS}
+    lines = {f"{feed.name}_csv": _odd_lines(dice, feed, tables[feed.name]) for feed in FEEDS}
+    return tables | lines
 
 
 def _odd_lines(dice: random.Random, feed: Feed, rows: Sequence[tuple]) -> list[tuple]:
@@ -154,7 +156,8 @@ def _odd_lines(dice: random.Random, feed: Feed, rows: Sequence[tuple]) -> list[t
         line = ",".join(fields)
         broken = ("", " ", header, f"{line},", f"{line},more", ",".join(fields[:-1]), "#x")
         month = landed.replace(day=1, hour=0, minute=0, second=0)
-        files.setdefault(month, [header]).append(dice.choice(broken) if dice.random() < 0.1 else line)
+        delivered = dice.choice(broken) if dice.random() < 0.1 else line
+        files.setdefault(month, [header]).append(delivered)
     return [
         (f"{month:%Y-%m}.csv", line_no, line, month)
         for month, lines in files.items()

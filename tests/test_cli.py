@@ -10,7 +10,9 @@ from leadlake import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.cli import main
 from leadlake.jobs.registry import all_jobs
 from leadlake.plans import report
-from tests.made_up import land_file
+from leadlake.streaming.messages import TAGGED_MESSAGES
+from tests.comparison import assert_rows
+from tests.made_up import at, land_file, land_rows
 
 
 @pytest.fixture
@@ -58,6 +60,27 @@ def test_the_uncleaned_routes_keep_repeats(lake, command):
     assert exported(lake) == "2026-01-01,brand,12.5,2,1\n"
 
 
+def test_stale_layers_are_reported_and_can_be_queried(lake, command):
+    command("all", "FullLoad")
+    assert "agree" in command("reconcile")
+    land_file(lake, APPOINTMENTS, "b.csv", "B2,L1,2026-01-01T10:00:00Z,done,cut,5")
+    assert "total: 1 rows" in command("ingest", "IncrementalLoad", "--lookback-days", "3")
+    with pytest.raises(SystemExit, match="differ on:\nappointments 2026-01-01$"):
+        command("reconcile")
+    assert {"landing.leads", "curated.f_bookings"} <= set(command("register").split())
+    assert "30.0" in command("sql", "SELECT total_revenue FROM consumption.fact_daily_bookings")
+
+
+def test_typed_deliveries_are_merged_and_streamed(lake, command):
+    sent = at("2026-01-05")
+    land_rows(lake, MESSAGES, "a", [("m2", "L1", "sms", sent, "lead", sent)])
+    merges = [command("merge", "messages", lake.inbox_folder(MESSAGES)) for _ in range(2)]
+    assert "1 rows written" in merges[0] and "0 rows written" in merges[1]
+    command("ingest", "FullLoad")
+    command("stream", "tagged-messages")
+    assert_rows(lake.table(TAGGED_MESSAGES).read().select("msg_id", "campaign"), [("m2", "brand")])
+
+
 def test_jobs_are_listed_and_run(spark, small_archive, tmp_path, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())

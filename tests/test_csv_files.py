@@ -1,4 +1,4 @@
-"""The three readings of landed files, and the export. All lines are made up, many of them broken."""
+"""The three readings of landed files, and the export. All lines are made up, many broken."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from leadlake.sources import csv_files
 from leadlake.sources.archive import Archive
 from tests.comparison import assert_rows
 from tests.made_up import at, frame, land_file, odd_tables
+from tests.thresholds import many_tasks
 
 FAULT_BY_LINE = {
     "b1,l1,2025-10-01T08:00:00Z,done,cut,10.5": None,
@@ -83,8 +84,16 @@ def test_export_is_one_ordered_file_that_reads_back(spark, tmp_path):
     assert list(csv.reader(path.read_text("utf-8").splitlines())) == texts
 
 
+def exported_numbers(spark, folder: Path, single_file: bool) -> list[list[int]]:
+    with many_tasks(spark):
+        csv_files.export(spark.range(100).repartition(4), str(folder), ["id"], single_file)
+    return [list(map(int, path.read_text().split())) for path in sorted(folder.glob("*.csv"))]
+
+
 def test_export_in_parts_is_ordered_by_file_name(spark, tmp_path):
-    numbers = spark.range(100).repartition(4)
-    csv_files.export(numbers, str(tmp_path / "out"), ["id"], single_file=False)
-    parts = sorted((tmp_path / "out").glob("*.csv"))
-    assert [int(line) for path in parts for line in path.read_text().split()] == list(range(100))
+    parts = exported_numbers(spark, tmp_path / "out", single_file=False)
+    assert len(parts) > 1 and sum(parts, []) == list(range(100))
+
+
+def test_rows_of_many_tasks_make_one_ordered_file(spark, tmp_path):
+    assert exported_numbers(spark, tmp_path / "out", single_file=True) == [list(range(100))]

@@ -1,11 +1,10 @@
-"""Results that SQL cannot state: sketches against exact counts, journeys against a direct solution."""
+"""Results that SQL cannot state: sketches against exact counts, journeys against brute force."""
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from leadlake.jobs import customers, marketing, upkeep
@@ -52,7 +51,8 @@ def test_delay_quantiles_are_within_one_percent_of_their_position(spark, folder)
 def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, folder):
     exact = ask(
         "SELECT name, value, count(*), sum(count(*)) OVER (PARTITION BY name)::bigint FROM ("
-        " UNPIVOT (SELECT lead_id, channel, from_side FROM t_messages) ON * INTO NAME name VALUE value"
+        " UNPIVOT (SELECT lead_id, channel, from_side FROM t_messages)"
+        " ON * INTO NAME name VALUE value"
         " UNION ALL SELECT 'campaign', campaign FROM t_leads WHERE campaign IS NOT NULL"
         ") GROUP BY name, value",
         folder,
@@ -84,7 +84,8 @@ def count_steps(folder: str, state: str) -> Counter:
         "SELECT list(state ORDER BY created_at, state),"
         " lead_id IN (SELECT lead_id FROM t_appointments WHERE lead_id IS NOT NULL)"
         f" FROM (SELECT DISTINCT lead_id, created_at, {state} AS state FROM t_leads)"
-        " WHERE lead_id IS NOT NULL AND created_at IS NOT NULL AND state IS NOT NULL GROUP BY lead_id",
+        " WHERE lead_id IS NOT NULL AND created_at IS NOT NULL AND state IS NOT NULL"
+        " GROUP BY lead_id",
         folder,
     )
     paths = (["<start>", *stops, "<booked>" if booked else "<lost>"] for stops, booked in journeys)
@@ -92,15 +93,16 @@ def count_steps(folder: str, state: str) -> Counter:
 
 
 def booking_chances(steps: Counter, without: str | None = None) -> dict[str, float]:
-    position = {state: no for no, state in enumerate({origin for origin, _ in steps})}
-    equations, wins = np.zeros((len(position), len(position))), np.zeros(len(position))
-    for (origin, target), count in steps.items():
-        equations[position[origin], position[origin]] += count
-        if target == "<booked>":
-            wins[position[origin]] += count
-        elif target not in ("<lost>", without):
-            equations[position[origin], position[target]] -= count
-    return dict(zip(position, np.linalg.solve(equations, wins)))
+    """Give each state the mean value of its steps' targets, again and again until none changes."""
+    leaving = Counter(origin for origin, _ in steps.elements())
+    chances = dict.fromkeys(leaving, 0.0)
+    while True:
+        worth = chances | {"<booked>": 1.0, "<lost>": 0.0, without: 0.0}
+        previous, chances = chances, dict.fromkeys(leaving, 0.0)
+        for (origin, target), count in steps.items():
+            chances[origin] += worth[target] * count / leaving[origin]
+        if chances == previous:
+            return chances
 
 
 def test_campaign_values_solve_the_chain(spark, folder, small_keys_are_hot):

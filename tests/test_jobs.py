@@ -3,38 +3,83 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from leadlake.jobs import layers, tables
 from leadlake.jobs.registry import SQL_FOLDER, all_jobs, plain_sql
+from tests import thresholds
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
 
 
-def check(spark, name: str, folder: str) -> int:
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The future result of each job that the class is about to test.
+
+    Small jobs mostly wait, so they run side by side. Those that share names in the catalog take
+    turns.
+    """
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, folder).toArrow()
+
+    def pool_for(name: str) -> ThreadPoolExecutor:
+        return in_turn if inspect.getmodule(JOBS[name]) in (layers, tables) else side_by_side
+
+    in_turn, side_by_side = ThreadPoolExecutor(1), ThreadPoolExecutor(3)
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    yield {name: pool_for(name).submit(run, name) for name in names}
+    for pool in (in_turn, side_by_side):
+        pool.shutdown(cancel_futures=True)
+
+
+def check(results: dict, name: str, folder: str) -> int:
     expected = run_sql(plain_sql(name), folder)
-    assert_same_table(JOBS[name](spark, folder), expected)
+    assert_same_table(results[name].result(), expected)
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_on_odd_rows_and_hot_keys(spark, odd_archive, small_keys_are_hot, name):
-    assert check(spark, name, odd_archive) > 0
+class TestOddRowsAndHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, odd_archive):
+        with thresholds.small_keys_are_hot(), thresholds.nothing_is_small(spark):
+            yield odd_archive
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_job(self, results, folder, name):
+        assert check(results, name, folder) > 0
+
+
+class TestSampleDeliveries:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, small_archive):
+        return small_archive
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_job(self, results, folder, name):
+        check(results, name, folder)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_on_sample_deliveries(spark, small_archive, name):
-    check(spark, name, small_archive)
 
+class TestEmptyFeeds:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, empty_archive):
+        return empty_archive
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_feeds(spark, empty_archive, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_archive)
-    else:
-        assert JOBS[name](spark, empty_archive).isEmpty()
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, results, folder, name):
+        if name in WITH_SQL:
+            check(results, name, folder)
+        else:
+            assert results[name].result().num_rows == 0
 
 
 def test_every_job_says_what_it_does():

@@ -7,13 +7,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from leadlake import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.operators.compaction import compact
 from leadlake.operators.event_days import between_dates, with_event_day
-from leadlake.plans import changes, curated
-from leadlake.plans.ingest import high_water_mark, ingest
+from leadlake.plans import changes, curated, workflow
+from leadlake.plans.ingest import LoadOptions, high_water_mark, ingest
 from leadlake.sources import catalog
 from leadlake.sources.files import Files
 from leadlake.sources.tables import Table, TableSpec
@@ -39,8 +40,8 @@ def stored_ids(table: Table) -> list[str]:
     return sorted(msg_id for (msg_id,) in rows_of(table.read(), "msg_id").elements())
 
 
-def load(lake, mode: str) -> int:
-    return ingest(lake, mode, [MESSAGES]).total_rows
+def load(lake, mode: str, **options) -> int:
+    return ingest(lake, mode, [MESSAGES], LoadOptions(**options)).total_rows
 
 
 def test_unknown_mode_fails_with_usage(lake):
@@ -59,6 +60,8 @@ def test_full_load_replaces_only_its_own_days(lake):
     assert stored_ids(table) == ["a", "c"]
     assert data_files(table, DECEMBER_31) == untouched
     assert all(path.name.endswith(".snappy.parquet") for path in data_files(table))
+    load(later, "FullLoad", drop_absent_days=True)
+    assert stored_ids(table) == ["c"]
 
 
 def test_incremental_load_takes_only_rows_past_the_mark(lake):
@@ -75,6 +78,36 @@ def test_incremental_load_takes_only_rows_past_the_mark(lake):
     assert (stored_ids(table), data_files(table)) == (["a", "b", "new"], files)
 
 
+def test_a_lookback_takes_late_rows_but_no_key_twice(lake):
+    land_file(lake, MESSAGES, "a.csv", line("a", "2026-01-01T10:00"), line("b", "2026-01-10T10:00"))
+    load(lake, "IncrementalLoad", lookback_days=2)
+    times = {
+        "a": "2026-01-11T10:00",
+        "b": "2026-01-09T10:00",
+        "late": "2026-01-08T10:01",
+        "too late": "2026-01-08T10:00",
+    }
+    later = replace(lake, landing_root=lake.path("later"))
+    land_file(later, MESSAGES, "b.csv", *(line(*each) for each in times.items()))
+    assert [load(later, "IncrementalLoad", lookback_days=2) for _ in range(2)] == [1, 0]
+    stored = lake.source(MESSAGES).read().select("msg_id", "channel", "d")
+    assert_rows(stored, [("a", "sms", 1), ("b", "sms", 10), ("late", "sms", 8)])
+
+
+def test_rows_held_at_the_gate_neither_show_nor_move_the_mark(lake):
+    def refuse(feed, written) -> None:
+        raise Stopped(f"{written.rows} {feed.name}")
+
+    land_file(lake, MESSAGES, "a.csv", line("a", "2026-01-01T10:00"))
+    load(lake, "IncrementalLoad")
+    land_file(lake, MESSAGES, "b.csv", line("b", "2026-01-02T10:00"), line("c", "2026-01-10T10:00"))
+    with pytest.raises(Stopped, match="2 messages"):
+        load(lake, "IncrementalLoad", gate=refuse)
+    table = lake.source(MESSAGES)
+    assert (high_water_mark(table, MESSAGES), stored_ids(table)) == (at("2026-01-01T10:00"), ["a"])
+    assert load(lake, "IncrementalLoad") == 2
+
+
 @pytest.mark.parametrize("renames_before_stop", [0, 1, 2])
 def test_a_stopped_load_restarts_without_loss_or_repeats(lake, monkeypatch, renames_before_stop):
     land_file(lake, MESSAGES, "a.csv", line("a", "2026-01-01T10:00"))
@@ -94,6 +127,18 @@ def test_a_stopped_load_restarts_without_loss_or_repeats(lake, monkeypatch, rena
     assert stored_ids(lake.source(MESSAGES)) == ["a", "b", "c"]
 
 
+def test_a_task_that_dies_midway_is_stored_and_counted_once(lake):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped on purpose")
+
+    table = lake.table(TableSpec("scratch.numbers", "id bigint"))
+    numbers = lake.spark.range(100, numPartitions=2).mapInArrow(die_at_first, table.spec.schema)
+    assert table.append(numbers).rows == 100
+    assert_rows(table.read(), [(number,) for number in range(100)])
+
+
 def test_a_range_read_opens_no_file_of_another_day(lake):
     rows = [message("a", "2025-12-30"), message("b", "2025-12-31"), message("c", "2026-01-01")]
     table = lake.raw_source(MESSAGES)
@@ -106,7 +151,8 @@ def test_a_range_read_opens_no_file_of_another_day(lake):
 
 def test_merging_messages_twice_inserts_them_once(lake):
     first = deliveries(lake.spark, MESSAGES, [message("a", "2026-01-02")])
-    second = deliveries(lake.spark, MESSAGES, [message("a", "2026-01-01"), message("b", "2025-12-31")])
+    again_and_late = [message("a", "2026-01-01"), message("b", "2025-12-31")]
+    second = deliveries(lake.spark, MESSAGES, again_and_late)
     inserted = [changes.merge_messages(lake, each).rows for each in (first, second, second)]
     assert inserted == [1, 1, 0]
     assert not data_files(lake.table(changes.MERGED_MESSAGES), JANUARY_1)
@@ -116,7 +162,10 @@ def test_a_rebooking_leaves_its_old_day_and_an_older_load_cannot_undo_it(lake):
     def booking(booking_id: str, day: str, landed: str) -> tuple:
         return booking_id, "L1", at(day), "booked", "cut", None, at(landed)
 
-    rows = [booking("stays", "2025-12-31", "2026-01-01"), booking("moves", "2026-01-01", "2026-01-01")]
+    rows = [
+        booking("stays", "2025-12-31", "2026-01-01"),
+        booking("moves", "2026-01-01", "2026-01-01"),
+    ]
     first = deliveries(lake.spark, APPOINTMENTS, rows)
     second = deliveries(lake.spark, APPOINTMENTS, [booking("moves", "2026-01-02", "2026-02-01")])
     table = lake.table(changes.CURRENT_APPOINTMENTS)
@@ -155,7 +204,8 @@ def test_refreshing_the_message_kpi_rewrites_only_touched_days(lake):
     def messages(rows: list):
         return with_event_day(deliveries(lake.spark, MESSAGES, rows), MESSAGES)
 
-    old, new = [message("a", "2025-12-31"), message("b", "2026-01-01")], [message("c", "2026-01-01")]
+    old = [message("a", "2025-12-31"), message("b", "2026-01-01")]
+    new = [message("c", "2026-01-01")]
     table = lake.table(changes.CHANNEL_MESSAGES_BY_DAY)
     changes.build_message_kpi(lake, messages(old))
     untouched = data_files(table, DECEMBER_31)
@@ -199,3 +249,10 @@ def test_a_missing_source_layer_fails_instead_of_emptying_the_next(lake):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         curated.build_curated(lake)
     assert not Path(lake.path("curated")).exists()
+
+
+def test_a_failed_load_stops_the_later_stages(lake):
+    land_file(lake, MESSAGES, "a.csv", line("a", "2026-01-01T10:00"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        workflow.run_all_layers(lake)
+    assert not lake.source(LEADS).exists() and not Path(lake.path("curated")).exists()

@@ -46,7 +46,8 @@ def test_booking_score_ranks_better_than_the_rate_per_source(spark, large_archiv
     training, new = leads[~leads.is_new], leads[leads.is_new]
     rates = new.source.map(training.groupby("source").booked.mean()).fillna(training.booked.mean())
     scored = run(predictions.lead_booking_score, spark, large_archive)
-    assert area_under_curve(scored.booked, scored.score) > area_under_curve(new.booked, rates) + 0.02
+    baseline = area_under_curve(new.booked, rates)
+    assert area_under_curve(scored.booked, scored.score) > baseline + 0.02
 
 
 def test_booking_score_ignores_what_it_must_not_know(spark, odd_archive, tmp_path):
@@ -86,7 +87,8 @@ def test_no_show_risk_covers_every_new_booking(spark, odd_archive, small_keys_ar
 
 def test_revenue_estimates_beat_the_median_clearly(spark, large_archive):
     ((median,),) = ask(
-        f"SELECT median(revenue) FROM bookings WHERE status = 'done' AND revenue > 0 AND booked_ts < {NEW}",
+        "SELECT median(revenue) FROM bookings"
+        f" WHERE status = 'done' AND revenue > 0 AND booked_ts < {NEW}",
         large_archive,
     )
     priced = run(predictions.missing_revenue_estimate, spark, large_archive).query("revenue > 0")
@@ -94,7 +96,7 @@ def test_revenue_estimates_beat_the_median_clearly(spark, large_archive):
     assert error <= 0.7 * (priced.revenue - median).abs().mean()
 
 
-def test_revenue_is_estimated_for_every_booking_that_lacks_it(spark, odd_archive, small_keys_are_hot):
+def test_every_missing_revenue_is_estimated(spark, odd_archive, small_keys_are_hot):
     estimated = run(predictions.missing_revenue_estimate, spark, odd_archive)
     expected = ask(
         "SELECT booking_id FROM bookings"
@@ -161,7 +163,7 @@ def test_marketing_mix_recovers_planted_curves_and_moves_the_budget(spark):
             rows.append((campaign, made_up.START.date() + datetime.timedelta(day), spend, revenue))
     series = made_up.frame(spark, rows, "campaign string, dt date, spend double, revenue double")
     plan = marketing_mix.split_budget(marketing_mix.fit_curves(series)).toArrow().to_pandas()
-    strong, weak, useless = (plan[plan.campaign == name].iloc[0] for name in ("strong", "weak", "useless"))
+    strong, useless, weak = plan.sort_values("campaign").itertuples()
     assert (strong.carry_over, weak.carry_over) == (0.5, 0.5)
     assert (strong.ceiling, weak.ceiling) == pytest.approx((900, 200), rel=0.1)
     assert not useless.responsive and useless.added_revenue == 0

@@ -20,9 +20,10 @@ from leadlake.operators.markov import solve_chain
 from leadlake.operators.medians import histogram_median
 from leadlake.operators.numbering import number_in_order
 from leadlake.operators.overlap import set_overlaps
-from leadlake.operators.timeline import range_join, running
+from leadlake.operators.timeline import range_join, running, with_totals_as_of
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import START, frame
+from tests.thresholds import many_tasks
 
 KEYS = ("hot", "hot", None, "a", "b", "c")
 
@@ -48,11 +49,8 @@ def test_salting_does_not_change_a_lookup(spark, dice, how):
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(8_000).selectExpr("id", "0L AS key")
     table = spark.range(10).toDF("key").hint("shuffle_merge")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with many_tasks(spark):
         per_task = rows_of(lookup(rows, table, "key", hot=[0]).select(F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(per_task.values()) < 8_000 / 3
 
 
@@ -72,6 +70,24 @@ def test_running_totals(spark, dice, hot, descending, inclusive):
     assert_rows(found, [(key, no, total(key, no)) for key, no, _ in rows])
 
 
+@pytest.mark.parametrize("hot", [[], ["hot", None]])
+@pytest.mark.parametrize("forward", [False, True])
+def test_totals_as_of(spark, dice, hot, forward):
+    def moments() -> list[tuple]:
+        hours = [datetime.timedelta(hours=6 * dice.randrange(20)) for _ in range(60)]
+        return [(dice.choice(KEYS), START + offset, dice.choice((None, 1, 5))) for offset in hours]
+
+    def total(key: str | None, at: datetime.datetime) -> int | None:
+        own = [(when, value) for other, when, value in events if key and other == key and value]
+        return sum(value for when, value in own if (when >= at if forward else when <= at)) or None
+
+    probes, events = moments(), moments()
+    asked = frame(spark, probes, "key string, at timestamp, label int")
+    happened = frame(spark, events, "key string, at timestamp, value int")
+    found = with_totals_as_of(asked, happened, "key", {"value": F.sum}, hot, forward)
+    assert_rows(found, [(key, at, label, total(key, at)) for key, at, label in probes])
+
+
 def test_range_join(spark, dice):
     def events() -> list[tuple]:
         hours = [datetime.timedelta(hours=6 * dice.randrange(30)) for _ in range(40)]
@@ -82,7 +98,8 @@ def test_range_join(spark, dice):
         (key, start, end)
         for key, start in anchors
         for other, end in others
-        if key is not None and key == other and reach[0] <= (end - start).total_seconds() <= reach[1]
+        if key is not None and key == other
+        if reach[0] <= (end - start).total_seconds() <= reach[1]
     ]
     left = frame(spark, anchors, "key string, start timestamp")
     right = frame(spark, others, "key string, end timestamp")
@@ -109,18 +126,16 @@ def test_components_of_a_long_chain_and_a_hub(spark, dice, small_keys_are_hot):
     chain = dice.sample(range(200), 200)
     hub = [(1_050, spoke) for spoke in range(1_000, 1_100)]
     edges = frame(spark, [*zip(chain, chain[1:]), *hub, (500, 500)], "one int, other int")
-    expected = [(node, 0) for node in range(1, 200)] + [(node, 1_000) for node in range(1_001, 1_100)]
+    expected = [(node, 0) for node in range(1, 200)]
+    expected += [(node, 1_000) for node in range(1_001, 1_100)]
     assert_rows(component_roots(edges, "one", "other"), expected)
 
 
 def test_numbering_follows_code_point_order(spark, dice):
     names = {"".join(dice.choices("aZ é～😀", k=4)) for _ in range(400)}
     given = frame(spark, [[name] for name in names], "name string").repartition(5)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with many_tasks(spark):
         numbered = number_in_order(given, ["name"], "no", after=10)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_rows(numbered, [(name, no) for no, name in enumerate(sorted(names), start=11)])
 
 
@@ -152,7 +167,18 @@ def test_chain_values_and_visits(spark, dice, dense_states):
     steps = [(a, b, int(counts[a, b]), 0) for a, b in zip(*counts.nonzero())]
     steps += [(state, None, endings[state], wins[state]) for state in range(size)]
     given = frame(spark, steps, "state int, target int, steps bigint, wins bigint")
-    solved = solve_chain(given, with_visits=True, dense_states=dense_states).toArrow().sort_by("state")
+    chain = solve_chain(given, with_visits=True, dense_states=dense_states)
+    solved = chain.toArrow().sort_by("state")
     assert solved["value"].to_pylist() == pytest.approx(fundamental @ (wins / totals), abs=1e-10)
     assert solved["visits"].to_pylist() == pytest.approx(fundamental.diagonal(), abs=1e-10)
     assert solved["value"].to_pylist()[-1] == 0
+
+
+def test_a_long_ring_of_states_is_solved_directly(spark):
+    size = 400
+    steps = [(state, (state + 1) % size, 99, 0) for state in range(size)]
+    steps += [(state, None, 1, int(state == 0)) for state in range(size)]
+    given = frame(spark, steps, "state int, target int, steps bigint, wins bigint")
+    expected = [0.01 * 0.99 ** (-state % size) / (1 - 0.99**size) for state in range(size)]
+    solved = solve_chain(given).toArrow().sort_by("state")
+    assert solved["value"].to_pylist() == pytest.approx(expected, rel=1e-9)

@@ -9,6 +9,7 @@ import pytest
 from leadlake import MESSAGES
 from leadlake.analytics import entities
 from leadlake.jobs import audits, customers, marketing
+from leadlake.operators.merge import first_of_new_keys
 from leadlake.plans.ingest import landed_rows
 from leadlake.sources.archive import Archive
 from tests.comparison import physical_plan
@@ -51,6 +52,22 @@ def test_sessions_of_ordinary_leads_take_one_shuffle(spark, small_archive):
     assert shuffles(physical_plan(customers.conversation_sessions(spark, small_archive))) == 1
 
 
+def test_ordinary_keys_are_audited_in_one_shuffle_per_feed(spark, small_archive):
+    assert shuffles(physical_plan(audits.duplicate_key_audit(spark, small_archive))) == 4
+
+
+def test_messages_are_counted_before_bookings_without_a_join(spark, small_archive):
+    plan = physical_plan(customers.messages_before_booking(spark, small_archive))
+    assert "Join" not in plan and shuffles(plan) == 3
+
+
+def test_a_large_load_finds_its_new_keys_in_one_shuffle(spark, small_archive, nothing_is_small):
+    messages = Archive(spark, small_archive).messages
+    plan = physical_plan(first_of_new_keys(messages, messages, MESSAGES.key))
+    assert "Join" not in plan and shuffles(plan) == 1
+    assert re.search("WindowGroupLimit.*Partial", plan.partition("Exchange")[2])
+
+
 def test_only_the_needed_columns_are_read(spark, small_archive):
     plan = physical_plan(entities.lead_ids(Archive(spark, small_archive).messages))
     assert "ReadSchema: struct<lead_id:string>" in plan

@@ -11,7 +11,7 @@ from leadlake import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.jobs.registry import plain_sql
 from leadlake.jobs.streams import stream_ingest_messages
 from leadlake.sources.archive import Archive
-from leadlake.streaming import ingest, kpis, leads, runner
+from leadlake.streaming import kpis, leads, messages, runner
 from tests.comparison import ask, assert_rows, assert_same_table, rows_of, run_sql
 from tests.made_up import at, land_file, land_rows, odd_tables
 
@@ -22,7 +22,7 @@ STREAMS = {
     "stream_campaign_lead_rate": (leads.keep_lead_rate, leads.LEAD_RATE),
     "stream_lead_conversions": (leads.match_conversions, leads.CONVERSIONS),
     "stream_unanswered_leads": (leads.keep_waiting_leads, leads.WAITING_LEADS),
-    "stream_campaign_messages": (ingest.tag_messages, ingest.TAGGED_MESSAGES),
+    "stream_campaign_messages": (messages.tag_messages, messages.TAGGED_MESSAGES),
 }
 
 
@@ -48,7 +48,7 @@ def test_shuffled_arrivals_and_a_repeated_batch(lake, odd_archive, monkeypatch,
     tables = odd_tables()
     for rows in tables.values():
         random.Random(2).shuffle(rows)
-    ingest.store_lead_origins(lake, Archive(lake.spark, odd_archive).leads)
+    messages.store_lead_origins(lake, Archive(lake.spark, odd_archive).leads)
 
     def land(half: int) -> None:
         for feed in (LEADS, MESSAGES, APPOINTMENTS, ADS_SPEND):
@@ -77,19 +77,20 @@ def test_csv_stream_stores_one_cleaned_row_of_each_id(spark, odd_archive):
 
 def test_csv_stream_survives_a_repeated_batch(lake, monkeypatch):
     land_file(lake, MESSAGES, "a.csv", "a,L1,sms,2026-01-01T10:00:00Z,lead")
-    die_after_storing(lake, ingest.load_csv_messages, monkeypatch)
+    die_after_storing(lake, messages.load_csv_messages, monkeypatch)
     land_file(lake, MESSAGES, "b.csv", *(f"{id},L1,sms,2025-11-01T10:00:00Z,lead" for id in "ab"))
-    ingest.load_csv_messages(lake).awaitTermination()
+    messages.load_csv_messages(lake).awaitTermination()
     assert_rows(lake.source(MESSAGES).read().select("msg_id", "y"), [("a", 2026), ("b", 2025)])
 
 
 def test_bounded_memory_drops_repeats_and_rows_that_are_too_old(lake):
     def arrive(name: str, *rows: tuple[str, str]) -> None:
         landed = at("2026-01-20")
-        land_rows(lake, MESSAGES, name, [(id, "L1", "sms", at(day), "lead", landed) for id, day in rows])
-        ingest.load_recent_messages(lake).awaitTermination()
+        delivery = [(msg_id, "L1", "sms", at(day), "lead", landed) for msg_id, day in rows]
+        land_rows(lake, MESSAGES, name, delivery)
+        messages.load_recent_messages(lake).awaitTermination()
 
     arrive("first", ("a", "2026-01-19"), ("a", "2026-01-19"), ("wrong clock", "2030-01-01"))
     arrive("second", (" a ", "2026-01-19"), ("late", "2026-01-14"), ("too late", "2026-01-12"))
-    stored = lake.table(ingest.RECENT_MESSAGES).read()
+    stored = lake.table(messages.RECENT_MESSAGES).read()
     assert_rows(stored.select("msg_id"), [("a",), ("wrong clock",), ("late",)])
