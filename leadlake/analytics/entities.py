@@ -32,6 +32,7 @@ def current_bookings(appointments: DataFrame) -> DataFrame:
 
 
 def completed_bookings(appointments: DataFrame) -> DataFrame:
+    """The bookings whose latest export says that they were served."""
     return current_bookings(appointments).where(is_done())
 
 

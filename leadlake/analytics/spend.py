@@ -24,6 +24,7 @@ def campaign_days() -> WindowSpec:
 
 
 def paid_days(ads_spend: DataFrame) -> DataFrame:
+    """The campaign days whose latest report is above 0."""
     return entities.current_spend(ads_spend).where(F.col("spend") > 0)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.schemas import column_types
 
 SMALL_INPUT_BYTES = 16 << 20
+MOST_BROADCAST_ROWS = 100_000
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -49,6 +50,18 @@ def reads_little(frame: DataFrame) -> bool:
     return sum(sizes) < SMALL_INPUT_BYTES
 
 
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Mark a join side of narrow rows for broadcast if it turns out to have few of them.
+
+    The rows fetched for the check are the ones sent, so a small side is computed only once. A
+    larger one is returned as it is, to be joined by a shuffle.
+    """
+    rows = frame.limit(MOST_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MOST_BROADCAST_ROWS:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+
+
 def having_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``; a null matches a null."""
     return _match_keys(rows, others, key, "left_semi")

@@ -66,6 +66,7 @@ def assign(counts: DataFrame, model: Table) -> DataFrame:
 def segment_leads(
     leads: DataFrame, messages: DataFrame, appointments: DataFrame, model: Table
 ) -> DataFrame:
+    """Fit and store the centres, then give every lead its counts and its ``segment``."""
     counts = cut_lineage(engagement(leads, messages, appointments))
     fit(counts, model)
     return assign(counts, model)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.functions.frames import broadcast_if_few
 from leadlake.session import cut_lineage
 from leadlake.sources.catalog import TableCheckError
 from leadlake.sources.tables import Table
@@ -60,12 +61,11 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     _check_counts(table, copy.groupBy(*partition_by).agg(F.count("*").alias("rows")), expected)
 
     # Rows are dealt out by their place in the copy, which also parts identical rows.
-    # The broadcast holds one row per partition.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     tasks = math.ceil(sum(each.bytes for each in fragmented) / target_bytes)
     packed = (
         copy.withColumns({"partition": table.partition_name(), "_place": place})
-        .join(F.broadcast(wanted.select("partition", "wanted")), "partition")
+        .join(broadcast_if_few(wanted.select("partition", "wanted")), "partition")
         .repartition(
             max(tasks, spark.sparkContext.defaultParallelism),
             *partition_by,

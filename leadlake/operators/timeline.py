@@ -15,7 +15,6 @@ from leadlake.functions.dates import DAY_SECONDS, period_no, shifted
 from leadlake.functions.frames import stack
 from leadlake.operators.cleaning import having
 from leadlake.operators.skew import is_hot
-from leadlake.session import cut_lineage
 
 # For each column, an aggregate that can also combine its own results: F.sum, F.min or F.max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -108,7 +107,7 @@ def with_totals_as_of(
     if not hot:
         return ordinary
 
-    instants = cut_lineage(
+    instants = (
         stack([probes.select(key, "at"), events])
         .where(crowded)
         .groupBy(key, "at")

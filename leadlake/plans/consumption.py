@@ -41,17 +41,20 @@ def keyed_campaigns(rows: DataFrame) -> DataFrame:
 
 
 def daily_bookings(f_bookings: DataFrame) -> DataFrame:
+    """Booking rows of any status and their revenue per day; untimed rows share a null day."""
     return f_bookings.groupBy(F.col("event_date").alias("dt")).agg(
         F.count("*").alias("total_bookings"), F.sum("revenue").alias("total_revenue")
     )
 
 
 def channel_messages(f_messages: DataFrame) -> DataFrame:
+    """Message rows per day, channel and sender. In each, null is a group of its own."""
     groups = f_messages.groupBy(F.col("message_date").alias("dt"), "channel", "from_side")
     return groups.agg(F.count("*").alias("total_messages"))
 
 
 def daily_spend(f_ad_spend: DataFrame) -> DataFrame:
+    """Spend and the number of different named campaigns per day."""
     named = F.when(curated.named_campaign(), F.col("campaign"))
     return f_ad_spend.groupBy(F.col("spend_date").alias("dt")).agg(
         F.sum("spend_amount").alias("total_spend"), F.count_distinct(named).alias("campaign_count")

@@ -54,14 +54,17 @@ def campaigns(rows: DataFrame) -> DataFrame:
 
 
 def interactions(leads: DataFrame) -> DataFrame:
+    """One row per source row of leads: a moment at which someone left contact details."""
     return leads.select(*F_INTERACTIONS.types)
 
 
 def bookings(appointments: DataFrame) -> DataFrame:
+    """One row per source row of appointments, whatever its status."""
     return appointments.select(*F_BOOKINGS.types)
 
 
 def messages(source_messages: DataFrame) -> DataFrame:
+    """One row per source row of messages, with id, time and day named in full."""
     business_names = {"msg_id": "message_id", "msg_ts": "message_ts", "event_date": "message_date"}
     return source_messages.withColumnsRenamed(business_names).select(*F_MESSAGES.types)
 

@@ -25,11 +25,13 @@ TYPED_COLUMNS = {"dt": "date", "spend": "double"}
 
 
 def dated_table(lake: Lake, feed: Feed) -> Table:
+    """A feed's table in the layout with one folder per ``dt``."""
     columns = [*(name for name in feed.fields if name != "dt"), "dt"]
     return lake.table(TableSpec(f"default.src_{feed.name}", _schema(columns), ("dt",)))
 
 
 def flat_table(lake: Lake, feed: Feed) -> Table:
+    """A feed's table in the layout without partitions."""
     return lake.table(TableSpec(f"flat.src_{feed.name}", _schema(feed.fields)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, LEADS, MESSAGES
+from leadlake.functions.frames import broadcast_if_few
 from leadlake.lake import Lake
 from leadlake.sources.csv_files import export
 from leadlake.sources.tables import TableSpec
@@ -37,12 +38,12 @@ def daily_summary(
 def combine_totals(spend: DataFrame, leads: DataFrame, messages: DataFrame) -> DataFrame:
     """Join the three totals. A null day or campaign matches nothing; a missing count is 0.
 
-    Spend and leads arrive partitioned alike. Messages are one row per calendar day, which bounds
-    the broadcast.
+    Neither join needs a shuffle: spend and leads arrive partitioned alike, and messages are one row
+    per calendar day.
     """
     return (
         spend.join(leads, ["dt", "campaign"], "left")
-        .join(F.broadcast(messages), "dt", "left")
+        .join(broadcast_if_few(messages), "dt", "left")
         .fillna(0, ["leads", "messages"])
     )
 

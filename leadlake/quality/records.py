@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
 from leadlake.functions.dates import utc_date
-from leadlake.functions.frames import literal_frame, stack
+from leadlake.functions.frames import broadcast_if_few, literal_frame, stack
 from leadlake.operators.cleaning import having, lower_channel, trim_text, usable
 from leadlake.operators.dedupe import first_per_key, landing_order
 from leadlake.operators.event_days import event_date, event_instant
@@ -37,7 +37,7 @@ def late_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
         utc_date("landed_at").alias("landing_date"),
         event_instant(feed).alias("at"),
     )
-    # The window and the broadcast hold one row per calendar day.
+    # The window holds one row per calendar day.
     days = Window.partitionBy("feed").orderBy("landing_date")
     earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
     marks = (
@@ -46,7 +46,7 @@ def late_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
         .select("landing_date", F.max("newest").over(earlier_days).alias("high_water_mark"))
     )
     return (
-        events.join(F.broadcast(marks), "landing_date")
+        events.join(broadcast_if_few(marks), "landing_date")
         .groupBy("landing_date", "high_water_mark")
         .agg(
             F.count("*").alias("landed_rows"),

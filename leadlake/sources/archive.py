@@ -50,6 +50,8 @@ EVER = Period()
 
 @dataclass(frozen=True)
 class Archive:
+    """The archive in ``folder``, which is only ever read."""
+
     spark: SparkSession
     folder: str
 

@@ -65,6 +65,7 @@ def discover_partitions(table: Table) -> None:
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """The names of a database's tables, without temporary views."""
     listed = spark.sql(f"SHOW TABLES IN {database}").collect()
     return sorted(row.tableName for row in listed if not row.isTemporary)
 
@@ -75,6 +76,7 @@ def describe(spark: SparkSession, name: str) -> list[tuple[str, str]]:
 
 
 def count_partitions(spark: SparkSession, name: str) -> int:
+    """How many partitions of a table the catalog knows, whatever its folder holds."""
     return len(spark.sql(f"SHOW PARTITIONS {name}").collect())
 
 

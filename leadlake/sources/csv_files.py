@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -35,10 +35,12 @@ def text_schema(feed: Feed) -> str:
 
 
 def read_quoted(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Every non-empty line of a folder as text fields, split at commas outside quotes."""
     return spark.read.schema(text_schema(feed)).options(**QUOTED_FILES).csv(folder)
 
 
 def read_delimited(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Every non-empty line of a folder as text fields, split at every comma."""
     return spark.read.schema(text_schema(feed)).options(**LANDING_FILES, quote="").csv(folder)
 
 

@@ -54,7 +54,7 @@ def keep_channel_messages(lake: Lake, every: str | None = None) -> StreamingQuer
     def store(changed: DataFrame, _: int) -> None:
         update_in_place(lake.table(CHANNEL_MESSAGES), changed, ["dt", "channel", "from_side"])
 
-    return start_batches(lake, "channel_messages", totals, store, every)
+    return start_batches(lake, "channel_messages", totals, store, every, stateful=True)
 
 
 def keep_daily_bookings(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -90,7 +90,7 @@ def keep_daily_bookings(lake: Lake, every: str | None = None) -> StreamingQuery:
         )
         lake.table(DAILY_BOOKINGS).overwrite_partitions(totals, covering=weeks)
 
-    return start_batches(lake, "daily_bookings", versions, recount, every)
+    return start_batches(lake, "daily_bookings", versions, recount, every, stateful=True)
 
 
 def keep_daily_summary(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -124,4 +124,4 @@ def keep_daily_summary(lake: Lake, every: str | None = None) -> StreamingQuery:
         )
         lake.table(LIVE_SUMMARY).overwrite_partitions(summary)
 
-    return start_batches(lake, "daily_summary", totals, rebuild, every)
+    return start_batches(lake, "daily_summary", totals, rebuild, every, stateful=True)

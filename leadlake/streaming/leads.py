@@ -18,7 +18,7 @@ from leadlake.operators.lookup import lookup
 from leadlake.operators.merge import insert_new, replace_keys
 from leadlake.operators.timeline import range_join
 from leadlake.session import run_together, working_copy
-from leadlake.sources.tables import Table, TableSpec
+from leadlake.sources.tables import TableSpec
 from leadlake.streaming.kpis import weekly_spec
 from leadlake.streaming.runner import arriving_rows, start_batches
 
@@ -54,10 +54,11 @@ def keep_lead_rate(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     def recount(batch: DataFrame, _: int) -> None:
         seen, rates = lake.table(TOUCHES), lake.table(LEAD_RATE)
-        insert_new(seen, batch, batch.columns, within=seen.partitions_of(batch))
+        # A touch's last window starts in its own week, so these weeks also hold the touches.
         window_weeks = _weeks_of(in_windows(batch))
+        insert_new(seen, batch, batch.columns, within=_partitions(window_weeks))
         counts = (
-            in_windows(_read_near(seen, window_weeks, weeks_away=(0, 1)))
+            in_windows(seen.read_partitions(_partitions(window_weeks, weeks_away=(0, 1))))
             .where(F.col("week").isin(window_weeks))
             .groupBy("week", "campaign", "window_start", "window_end")
             .agg(F.count("*").alias("touches"))
@@ -77,10 +78,10 @@ def match_conversions(lake: Lake, every: str | None = None) -> StreamingQuery:
     """
 
     def append_matches(batch: DataFrame, batch_no: int) -> None:
-        seen = lake.table(JOURNEY_EVENTS)
+        seen, weeks = lake.table(JOURNEY_EVENTS), _weeks_of(batch)
         stamped = batch.withColumn("batch_no", F.lit(batch_no))
-        insert_new(seen, stamped, batch.columns, within=seen.partitions_of(batch))
-        near = _read_near(seen, _weeks_of(batch), weeks_away=(-1, 0, 1))
+        insert_new(seen, stamped, batch.columns, within=_partitions(weeks))
+        near = seen.read_partitions(_partitions(weeks, weeks_away=(-1, 0, 1)))
         new = near.where(F.col("batch_no") == batch_no)
         old = near.where(F.col("batch_no") < batch_no)
         onward = ("lead_id", "created_at", "booked_ts", (0, WEEK_SECONDS))
@@ -137,7 +138,8 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
         .agg(F.max(F.when(sent_by("agent"), F.col("msg_ts"))).alias("last_agent_ts"))
     )
     new_questions = messages.where(sent_by("lead")).selectExpr("lead_id", "msg_ts AS asked_at")
-    return start_batches(lake, "waiting_leads", stack([last_answers, new_questions]), revise, every)
+    news = stack([last_answers, new_questions])
+    return start_batches(lake, "waiting_leads", news, revise, every, stateful=True)
 
 
 def _with_week(rows: DataFrame, instant: str) -> DataFrame:
@@ -148,10 +150,10 @@ def _weeks_of(rows: DataFrame) -> list[datetime.date]:
     return [week for (week,) in rows.select("week").distinct().collect()]
 
 
-def _read_near(table: Table, weeks: list[datetime.date], weeks_away: tuple[int, ...]) -> DataFrame:
-    """The table's partitions that lie so many weeks from one of these."""
-    near = {week + datetime.timedelta(weeks=away) for week in weeks for away in weeks_away}
-    return table.read_partitions([f"week={week}" for week in near])
+def _partitions(weeks: list[datetime.date], weeks_away: tuple[int, ...] = (0,)) -> set[str]:
+    """The partitions that lie so many weeks from one of these."""
+    steps = [datetime.timedelta(weeks=away) for away in weeks_away]
+    return {f"week={week + step}" for week in weeks for step in steps}
 
 
 def _touches(events: DataFrame) -> DataFrame:

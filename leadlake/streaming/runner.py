@@ -39,20 +39,22 @@ def start_batches(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], object],
     every: str | None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Call ``apply`` with each batch's new or updated rows and the batch's number.
 
-    The rows are computed once, and can be read any number of times.
+    The rows can be read any number of times. Those of a ``stateful`` stream are copied first, so
+    that its state is loaded and updated only once.
     """
 
-    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+    def apply_to_copy(batch: DataFrame, batch_no: int) -> None:
         # A stateful query's own session has adaptive execution switched off, so the rest of the
         # work goes back to the lake's session.
         with working_copy(batch, reader=lake.spark) as rows:
             apply(rows, batch_no)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
-    return start(lake, name, writer, every)
+    writer = stream.writeStream.outputMode("update")
+    return start(lake, name, writer.foreachBatch(apply_to_copy if stateful else apply), every)
 
 
 def _reader(lake: Lake) -> DataStreamReader:

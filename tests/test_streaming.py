@@ -29,12 +29,12 @@ STREAMS = {
 def die_after_storing(lake, start, monkeypatch) -> None:
     """Run a query whose batch does all its writes but fails before it is marked as done."""
 
-    def start_failing(lake, name, stream, apply, every):
+    def start_failing(lake, name, stream, apply, every, **options):
         def apply_and_fail(batch, batch_no):
             apply(batch, batch_no)
             raise RuntimeError("stopped on purpose")
 
-        return runner.start_batches(lake, name, stream, apply_and_fail, every)
+        return runner.start_batches(lake, name, stream, apply_and_fail, every, **options)
 
     with monkeypatch.context() as patch:
         patch.setattr(f"{start.__module__}.start_batches", start_failing)

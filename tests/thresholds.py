@@ -20,7 +20,7 @@ def small_keys_are_hot() -> AbstractContextManager:
 @contextmanager
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Joins are shuffled, writes rebalanced, and merges take in all stored keys."""
-    with patch.object(frames, "SMALL_INPUT_BYTES", 0):
+    with patch.multiple(frames, SMALL_INPUT_BYTES=0, MOST_BROADCAST_ROWS=0):
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
             yield
 
