@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlake.jobs.common import NEW_YEAR
 from leadlake.lake import Lake
 from leadlake.models import booking_score, forecast, marketing_mix, no_shows, revenue, segments
+from leadlake.models.budget import split_budget
 from leadlake.models.response_curves import response_curves
 from leadlake.sources.archive import Archive
 
@@ -57,7 +58,7 @@ def lead_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketing_mix_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue that each campaign's spend adds, and a proposed split of the daily budget."""
+    """The revenue that each campaign's spend adds, and a better split of the same budget."""
     archive = Archive(spark, folder)
     series = marketing_mix.daily_series(archive.ads_spend, archive.leads, archive.appointments)
-    return marketing_mix.split_budget(marketing_mix.fit_curves(series))
+    return split_budget(marketing_mix.fit_curves(series))

@@ -1,162 +1,148 @@
-"""The revenue that each campaign's spend adds, and a better split of the same budget.
+"""The revenue that each campaign's spend adds.
 
-A campaign's revenue on a day is that of the completed bookings made by the leads it won. It is
-modelled as::
+Bookings are too rare to show a campaign's response day by day, but new leads are not. The model
+therefore has two steps: spend brings leads, and a lead is worth the completed revenue that the
+campaign's leads go on to bring. A day's leads are a Poisson count with the mean::
 
-    baseline + ceiling * stock / (stock + half_saturation)
+    organic_leads + most_paid_leads * stock / (stock + half_saturation)
 
 where ``stock`` is a mean of recent daily spend in which each day counts ``carry_over`` times the
-day after it. For each pair of ``carry_over`` and ``half_saturation`` on a small grid the model is
-a straight line, so one aggregation fits all candidates of all campaigns.
-
-The estimates come from observation, not from an experiment. The proposal therefore keeps each
-campaign near its present spend, and leaves it alone where the data say too little.
+day after it. Once the shape of that curve is fixed its best scale has a closed form, so one
+aggregation scores a whole grid of shapes for all campaigns. Each campaign then weighs its own
+scores with those of all campaigns together: a small one gets the common shape, a large one its own.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.analytics import entities
 from leadlake.analytics.spend import campaign_days
 from leadlake.functions.dates import utc_date
+from leadlake.functions.frames import broadcast_if_few
 from leadlake.operators.cleaning import having
+from leadlake.operators.dedupe import first_per_key
 from leadlake.session import cut_lineage
 
+SHAPE = ["carry_over", "multiple", "organic_share"]
 CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
-# As multiples of the campaign's mean daily spend.
-HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 MEMORY_DAYS = 28
-MIN_DAYS = 14
-# A slope must be this many standard errors above zero to be believed.
-MIN_T_VALUE = 2.0
-# The proposal stays between these multiples of the present daily spend.
-LEAST_SCALE, GREATEST_SCALE = 0.5, 2.0
-SEARCH_POINTS, SEARCH_PASSES = 32, 3
+# The half-saturation point, as a multiple of the campaign's mean daily spend.
+MULTIPLES = (0.5, 1.0, 2.0, 4.0)
+# The share of leads that come anyway, on a day of mean spend.
+ORGANIC_SHARES = (0.02, 0.1, 0.2, 1 / 3, 0.5, 0.75, 1.0)
+
+# What all campaigns show together counts as this many of a campaign's own leads.
+BORROWED_FOR_SHAPE, BORROWED_FOR_VALUE = 200, 50
+# With less than this, a campaign's curve is no ground for changing its budget.
+MIN_DAYS, MIN_LEADS = 14, 10
 
 
 def daily_series(ads_spend: DataFrame, leads: DataFrame, appointments: DataFrame) -> DataFrame:
-    """``spend`` and ``revenue`` for each ``campaign`` and day ``dt`` that has a spend figure."""
-    revenue = (
+    """Per ``campaign`` and day ``dt`` with a ``spend``: the ``leads`` won and their ``revenue``."""
+    earnings = (
         entities.completed_bookings(appointments)
-        .groupBy("lead_id", utc_date("booked_ts").alias("dt"))
-        .agg(F.sum("revenue").alias("revenue"))
-        .join(entities.first_touches(leads).select("lead_id", "campaign"), "lead_id")
-        .groupBy("campaign", "dt")
+        .groupBy("lead_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
+    won = (
+        entities.first_touches(leads)
+        .join(earnings, "lead_id", "left")
+        .groupBy("campaign", utc_date("created_at").alias("dt"))
+        .agg(F.count("*").alias("leads"), F.sum("revenue").alias("revenue"))
+    )
     return (
         having(entities.current_spend(ads_spend), "spend")
         .withColumn("spend", F.greatest("spend", F.lit(0.0)))
-        .join(revenue, ["campaign", "dt"], "left")
+        .join(won, ["campaign", "dt"], "left")
         .fillna(0)
     )
 
 
 def fit_curves(series: DataFrame) -> DataFrame:
-    """Per campaign, the best-fitting curve and the ``added_revenue`` that it credits to spend.
+    """Per campaign, its curve and the ``added_leads`` and ``added_revenue`` credited to spend.
 
-    ``responsive`` is false, the curve null and the added revenue 0 where no rising curve is
-    supported. The baseline is never negative, so spend is never credited with more than there was.
+    Both are the paid share of what the campaign really brought, and so never more than there was.
+    ``ceiling`` is the most that spend could add to a day's revenue. ``responsive`` marks the
+    campaigns whose curve rises and rests on enough data to act on.
     """
-    recent = F.collect_list(F.struct("dt", "spend")).over(
-        campaign_days().rangeBetween(1 - MEMORY_DAYS, 0)
+    scores = cut_lineage(_score_shapes(series))
+    common = scores.groupBy(*SHAPE).agg(
+        _per_lead("score").alias("common_score"), _per_lead("revenue").alias("common_value")
     )
-    stock = F.expr(
-        "(1 - carry_over) * aggregate(recent, 0D,"
-        " (total, day) -> total + day.spend * pow(carry_over, datediff(dt, day.dt)))"
+    support = F.col("score") + BORROWED_FOR_SHAPE * F.col("common_score")
+    best = first_per_key(
+        scores.join(broadcast_if_few(common), SHAPE),
+        ["campaign"],
+        # Where nothing tells the shapes apart, the one that credits spend least is taken.
+        [F.round(support, 6).desc(), F.desc("organic_share"), "carry_over", "multiple"],
     )
-    moments = (
-        series.withColumn("recent", recent)
-        .withColumn("daily_spend", F.avg("spend").over(Window.partitionBy("campaign")))
-        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("stock", stock)
-        .withColumn("multiple", F.explode(F.lit(list(HALF_SATURATIONS))))
-        .withColumn("half_saturation", F.col("multiple") * F.col("daily_spend"))
-        .withColumn("x", F.expr("zeroifnull(try_divide(stock, stock + half_saturation))"))
-        .groupBy("campaign", "daily_spend", "carry_over", "multiple", "half_saturation")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.avg("x").alias("mean_x"),
-            F.avg("revenue").alias("mean_y"),
-            F.var_pop("x").alias("var_x"),
-            F.var_pop("revenue").alias("var_y"),
-            F.covar_pop("x", "revenue").alias("covariance"),
-        )
-    )
-    ceiling = "greatest(0D, least(try_divide(covariance, var_x), try_divide(mean_y, mean_x)))"
-    r_squared = "zeroifnull(try_divide(ceiling * (2 * covariance - ceiling * var_x), var_y))"
-    curve = ["carry_over", "half_saturation", "ceiling"]
-    best = (
-        moments.withColumn("ceiling", F.expr(ceiling))
-        .withColumn("r_squared", F.expr(r_squared))
-        .groupBy("campaign", "daily_spend")
-        .agg(F.max(F.struct("r_squared", *curve, "day_count", "mean_x", "mean_y")).alias("best"))
-        .select("campaign", "daily_spend", "best.*")
-    )
-    days, explained = F.col("day_count"), F.col("r_squared")
-    responsive = (days >= MIN_DAYS) & (explained * (days - 2) >= MIN_T_VALUE**2 * (1 - explained))
-    added = F.when(responsive, days * F.col("ceiling") * F.col("mean_x")).otherwise(0.0)
+    leads, revenue, days = F.col("leads"), F.col("revenue"), F.col("day_count")
+    organic, exposure = F.col("organic_share"), F.col("exposure")
+    paid_share = F.greatest(1 - organic * days / exposure, F.lit(0.0))
+    most_paid_leads = leads / exposure * (1 - organic) * (1 + F.col("multiple"))
+    value = (revenue + BORROWED_FOR_VALUE * F.col("common_value")) / (leads + BORROWED_FOR_VALUE)
+    rises = (most_paid_leads * value > 0) & (F.col("daily_spend") > 0)
     return best.select(
         "campaign",
         "day_count",
         (days * F.col("daily_spend")).alias("total_spend"),
-        (days * F.col("mean_y")).alias("revenue"),
-        added.alias("added_revenue"),
-        responsive.alias("responsive"),
-        *[F.when(responsive, F.col(name)).alias(name) for name in curve],
-        "r_squared",
+        "leads",
+        "revenue",
+        (paid_share * leads).alias("added_leads"),
+        (paid_share * F.greatest(revenue, F.lit(0.0))).alias("added_revenue"),
+        (rises & (days >= MIN_DAYS) & (leads >= MIN_LEADS)).alias("responsive"),
+        (leads / exposure * organic).alias("organic_leads"),
+        most_paid_leads.alias("most_paid_leads"),
+        "carry_over",
+        (F.col("multiple") * F.col("daily_spend")).alias("half_saturation"),
+        (most_paid_leads * value).alias("ceiling"),
         "daily_spend",
     )
 
 
-def split_budget(curves: DataFrame) -> DataFrame:
-    """Add ``proposed_daily_spend``, with the same total as now, and its ``expected_daily_gain``.
+def _score_shapes(series: DataFrame) -> DataFrame:
+    """Per campaign and shape: the log-likelihood ``score``, and the curve's sum as ``exposure``.
 
-    The curves are concave, so revenue is greatest when the last unit of money earns the same in
-    every campaign that is not at a bound. That common rate is found by a search, each pass of
-    which is one aggregation.
+    Each curve is scaled to 1 at mean spend. A day with null ``leads`` only adds to the stock.
     """
-    curves = cut_lineage(curves)
-    responsive = curves.where("responsive")
-    present = F.col("daily_spend")
-    budget, low, high = responsive.select(
-        F.sum(present),
-        F.min(_level_at(present * LEAST_SCALE)),
-        F.max(_level_at(present * GREATEST_SCALE)),
-    ).first()
-    proposal = present
-    if budget:
-        for _ in range(SEARCH_PASSES):
-            levels = np.geomspace(low, high, SEARCH_POINTS).tolist()
-            tried = responsive.select("*", F.posexplode(F.lit(levels)).alias("no", "level"))
-            found = tried.groupBy("no").agg(F.sum(_spend_at(F.col("level")))).collect()
-            totals = [total for _, total in sorted(found)]
-            above = int(np.clip(np.searchsorted(totals, budget), 1, SEARCH_POINTS - 1))
-            low, high = levels[above - 1], levels[above]
-        # Blending the two closest splits spends the budget exactly.
-        gap = totals[above] - totals[above - 1]
-        blend = (budget - totals[above - 1]) / gap if gap else 0.0
-        blended = (1 - blend) * _spend_at(F.lit(low)) + blend * _spend_at(F.lit(high))
-        proposal = F.when(F.col("responsive"), blended).otherwise(present)
-    gain = _response(F.col("proposed_daily_spend")) - _response(present)
-    return curves.withColumn("proposed_daily_spend", proposal).withColumn(
-        "expected_daily_gain", F.zeroifnull(gain)
+    recent = F.collect_list(F.struct("dt", "spend")).over(
+        campaign_days().rangeBetween(1 - MEMORY_DAYS, 0)
     )
+    stock = F.expr(
+        "(1 - carry_over) * aggregate(recent, 0D,"
+        " (total, day) -> total + day.spend * pow(carry_over, datediff(dt, day.dt)))"
+    )
+    paid = F.expr("zeroifnull(try_divide((1 + multiple) * stock, stock + multiple * daily_spend))")
+
+    def scored(organic_share: float) -> Column:
+        height, leads = organic_share + (1 - organic_share) * F.col("paid"), F.col("leads")
+        score = F.sum(leads * F.log(height)) - F.sum(leads) * F.log(F.avg(height))
+        return F.struct(
+            F.lit(organic_share).alias("organic_share"),
+            F.sum(height).alias("exposure"),
+            score.alias("score"),
+        )
 
-
-def _response(spend: Column) -> Column:
-    return F.col("ceiling") * spend / (spend + F.col("half_saturation"))
-
-
-def _level_at(spend: Column) -> Column:
-    """One over the root of the marginal revenue at a spend. Spend is linear in this level."""
-    return (spend + F.col("half_saturation")) / F.sqrt(F.col("ceiling") * F.col("half_saturation"))
+    mean_spend = F.avg("spend").over(Window.partitionBy("campaign"))
+    return (
+        having(series.withColumns({"recent": recent, "daily_spend": mean_spend}), "leads")
+        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+        .withColumn("stock", stock)
+        .withColumn("multiple", F.explode(F.lit(list(MULTIPLES))))
+        .withColumn("paid", paid)
+        .groupBy("campaign", "daily_spend", "carry_over", "multiple")
+        .agg(
+            F.count("*").alias("day_count"),
+            F.sum("leads").alias("leads"),
+            F.sum("revenue").alias("revenue"),
+            F.array(*map(scored, ORGANIC_SHARES)).alias("scored"),
+        )
+        .select("*", F.inline("scored"))
+        .drop("scored")
+    )
 
 
-def _spend_at(level: Column) -> Column:
-    free = level * F.sqrt(F.col("ceiling") * F.col("half_saturation")) - F.col("half_saturation")
-    present = F.col("daily_spend")
-    return F.least(F.greatest(free, present * LEAST_SCALE), present * GREATEST_SCALE)
+def _per_lead(total: str) -> Column:
+    return F.zeroifnull(F.try_divide(F.sum(total), F.sum("leads")))

@@ -9,9 +9,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from leadlake.jobs import predictions
 from leadlake.models import marketing_mix
+from leadlake.models.budget import split_budget
+from leadlake.sources.archive import Archive
 from tests import made_up
 from tests.comparison import ask
 
@@ -162,13 +165,14 @@ def test_marketing_mix_recovers_planted_curves_and_moves_the_budget(spark):
             revenue = 50 + ceiling * stock / (stock + 100) + dice.gauss(0, 1)
             rows.append((campaign, made_up.START.date() + datetime.timedelta(day), spend, revenue))
     series = made_up.frame(spark, rows, "campaign string, dt date, spend double, revenue double")
-    plan = marketing_mix.split_budget(marketing_mix.fit_curves(series)).toArrow().to_pandas()
+    series = series.withColumn("leads", F.round("revenue").cast("bigint"))
+    plan = split_budget(marketing_mix.fit_curves(series)).toArrow().to_pandas()
     strong, useless, weak = plan.sort_values("campaign").itertuples()
     assert (strong.carry_over, weak.carry_over) == (0.5, 0.5)
     assert (strong.ceiling, weak.ceiling) == pytest.approx((900, 200), rel=0.1)
     assert not useless.responsive and useless.added_revenue == 0
     assert strong.proposed_daily_spend > strong.daily_spend
-    assert plan.proposed_daily_spend.sum() == pytest.approx(plan.daily_spend.sum())
+    assert plan.proposed_daily_spend.dot(plan.day_count) == pytest.approx(plan.total_spend.sum())
     assert plan.expected_daily_gain.sum() > 0
 
 
@@ -176,4 +180,25 @@ def test_marketing_mix_credits_no_more_than_there_was(spark, odd_archive):
     plan = run(predictions.marketing_mix_model, spark, odd_archive)
     assert plan.campaign.is_unique and len(plan)
     assert plan.added_revenue.between(0, plan.revenue.clip(lower=0) + 1e-6).all()
-    assert plan.proposed_daily_spend.sum() == pytest.approx(plan.daily_spend.sum())
+    assert plan.proposed_daily_spend.dot(plan.day_count) == pytest.approx(plan.total_spend.sum())
+
+
+def test_marketing_mix_predicts_hidden_days_better_than_each_campaigns_mean(spark, large_archive):
+    archive = Archive(spark, large_archive)
+    series = marketing_mix.daily_series(archive.ads_spend, archive.leads, archive.appointments)
+    series = series.withColumn("hidden", F.unix_date("dt") % 3 == 0)
+    shown = series.withColumn("leads", F.when(~F.col("hidden"), F.col("leads")))
+    ((error, error_of_mean),) = ask(
+        """SELECT
+            sum((organic_leads + most_paid_leads * stock / (stock + half_saturation) - actual) ^ 2),
+            sum((leads / day_count - actual) ^ 2)
+        FROM (
+            SELECT c.*, s.leads AS actual,
+                (SELECT sum((1 - carry_over) * carry_over ^ (s.dt - e.dt) * e.spend) FROM series e
+                 WHERE e.campaign = s.campaign AND s.dt - e.dt BETWEEN 0 AND 27) AS stock
+            FROM series s JOIN curves c USING (campaign) WHERE hidden AND half_saturation > 0)""",
+        large_archive,
+        series=series.toArrow(),
+        curves=marketing_mix.fit_curves(shown).toArrow(),
+    )
+    assert error < 0.9 * error_of_mean
