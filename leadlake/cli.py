@@ -93,7 +93,8 @@ def _report(lake: Lake, options: argparse.Namespace) -> None:
     branch = SOURCE_BRANCHES.get(options.source, legacy.dated_table)
     day = "event_date" if options.source in SOURCE_BRANCHES else "dt"
     stored = [branch(lake, feed).require() for feed in report.REPORT_FEEDS]
-    report.publish_summary(lake, report.daily_summary(*stored, day), not options.parts)
+    summary = report.daily_summary(*stored, day)
+    report.publish_summary(lake, summary, not options.parts, options.null_text)
     print(report.export_folder(lake))
 
 
@@ -183,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     export = lake_command("report", _report)
     export.add_argument("--source", choices=[*SOURCE_BRANCHES, "legacy"], default="clean")
     export.add_argument("--parts", action="store_true", help="write many ordered files in parallel")
+    export.add_argument("--null-text", default="", help="what to write for null, such as \\N")
     lake_command("register", _register)
     sql = lake_command("sql", _sql)
     sql.add_argument("statement")

@@ -52,7 +52,9 @@ def export_folder(lake: Lake) -> str:
     return lake.path("reports", "daily_summary")
 
 
-def publish_summary(lake: Lake, summary: DataFrame, single_file: bool = True) -> DataFrame:
+def publish_summary(
+    lake: Lake, summary: DataFrame, single_file: bool = True, null_text: str = ""
+) -> DataFrame:
     """Store the report, export it as ordered text and return the stored rows.
 
     It is computed and stored in parallel. Only the finished rows, one per day and campaign, pass
@@ -61,5 +63,5 @@ def publish_summary(lake: Lake, summary: DataFrame, single_file: bool = True) ->
     table = lake.table(DAILY_SUMMARY)
     table.overwrite(summary)
     stored = table.read()
-    export(stored, export_folder(lake), ["dt", "campaign"], single_file)
+    export(stored, export_folder(lake), ["dt", "campaign"], single_file, null_text)
     return stored

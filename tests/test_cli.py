@@ -58,6 +58,10 @@ def test_the_uncleaned_routes_keep_repeats(lake, command):
     command("legacy")
     command("report", "--source", "legacy")
     assert exported(lake) == "2026-01-01,brand,12.5,2,1\n"
+    land_file(lake, ADS_SPEND, "a.csv", "brand,2026-01-01,n/a")
+    command("legacy")
+    command("report", "--source", "legacy", "--null-text", "NULL")
+    assert exported(lake) == "2026-01-01,brand,NULL,2,1\n"
 
 
 def test_stale_layers_are_reported_and_can_be_queried(lake, command):
