@@ -73,11 +73,9 @@ def reply_service_level(messages: DataFrame) -> DataFrame:
     """Per day: the leads' questions, how many were answered, and the mean and exact median wait."""
     rows = usable(messages, "lead_id", "msg_ts").withColumn("at", F.col("msg_ts"))
     answers = rows.where(sent_by("agent")).withColumnRenamed("msg_ts", "answered_at")
-    asked = rows.where(sent_by("lead")).select("lead_id", "at")
-    busy = entities.busy_leads(messages)
-    questions = with_totals_as_of(
-        asked, answers, "lead_id", {"answered_at": F.min}, busy, forward=True
-    ).distinct()
+    asked = rows.where(sent_by("lead")).select("lead_id", "at").distinct()
+    next_answer, busy = {"answered_at": F.min}, entities.busy_leads(messages)
+    questions = with_totals_as_of(asked, answers, "lead_id", next_answer, busy, forward=True)
     waits = cut_lineage(
         questions.groupBy(
             dates.utc_date("at").alias("dt"),

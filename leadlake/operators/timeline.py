@@ -92,7 +92,8 @@ def with_totals_as_of(
 
     Ordinary keys take one shuffle and no join: probes and events share a window. The rows of a
     ``hot`` key are first combined per instant, so with whole-second times its slice of one day has
-    at most 86,400 rows however busy the key is.
+    at most 86,400 rows however busy the key is. Its probes are then joined to those instants, so
+    they should be rid of mere copies beforehand.
     """
     events = having(events.select(key, "at", *totals), key)
     crowded = is_hot(key, hot)

@@ -62,6 +62,10 @@ class LoadOptions:
     lookback_days: int | None = None
     gate: Callable[[Feed, Written], None] | None = None
 
+    def __post_init__(self) -> None:
+        if self.lookback_days is not None and self.lookback_days < 0:
+            raise ValueError("a negative lookback would skip rows that are on time")
+
 
 STANDARD_LOAD = LoadOptions()
 

@@ -57,8 +57,8 @@ def line_accounts(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     loadable = F.col("fate") == "loadable"
     keys = [F.when(loadable, F.col("record")[name]).alias(name) for name in feed.key]
-    judged = check_lines(lines, feed).withColumn("fate", fate).select("fate", *keys)
-    groups = trim_text(judged).groupBy("fate", *feed.key).count()
+    checked = check_lines(lines, feed).withColumn("fate", fate).select("fate", *keys)
+    groups = trim_text(checked).groupBy("fate", *feed.key).count()
 
     def lines_where(condition):
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

@@ -55,7 +55,7 @@ def read_strict(reader: DataFrameReader | DataStreamReader, folder: str, feed: F
 
 
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Judge the text in column ``line`` exactly as :func:`read_strict` would.
+    """Check the text in column ``line`` exactly as :func:`read_strict` would.
 
     Adds ``record``, a struct of the typed fields, and ``fault``: null for a good line, else the
     first of ``field_count``, ``bad_time`` and ``bad_number`` that applies.

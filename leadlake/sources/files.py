@@ -38,12 +38,10 @@ class Files:
             raise OSError(f"could not rename {old} to {new}")
 
     def merge_folder(self, folder: str, target: str) -> None:
-        """Move a folder's files into ``target``, with one rename for each subfolder that is new."""
-        self.make_folder(target)
-        present = set(self.names(target))
+        """Move a folder's files into an existing one. A new subfolder takes a single rename."""
         for name in self.names(folder):
             old, new = f"{folder}/{name}", f"{target}/{name}"
-            if name not in present:
+            if not self.exists(new):
                 self.rename(old, new)
             elif self._system.getFileStatus(self._path(old)).isDirectory():
                 self.merge_folder(old, new)

@@ -94,6 +94,11 @@ def test_a_lookback_takes_late_rows_but_no_key_twice(lake):
     assert_rows(stored, [("a", "sms", 1), ("b", "sms", 10), ("late", "sms", 8)])
 
 
+def test_a_negative_lookback_is_refused():
+    with pytest.raises(ValueError, match="negative lookback"):
+        LoadOptions(lookback_days=-1)
+
+
 def test_rows_held_at_the_gate_neither_show_nor_move_the_mark(lake):
     def refuse(feed, written) -> None:
         raise Stopped(f"{written.rows} {feed.name}")
