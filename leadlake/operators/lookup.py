@@ -11,11 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.operators.skew import hot_keys, is_hot
+from leadlake.operators.skew import hot_keys, is_hot, shuffle_partitions
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Sequence | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, as an inner or a left join.
 
@@ -25,14 +30,16 @@ def lookup(
     Args:
         hot: The hot keys, if known. Finding them takes a pass over ``rows``, so where those are
             costly to compute, take :func:`hot_keys` of the table that they come from.
+        salt_by: Columns that tell the rows of one key apart; by default all.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(table, key, how)
     # More salts than partitions, or hash collisions would leave a third of the partitions idle.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     # The partition id parts exact copies. Unlike a random salt, it is the same when a task reruns.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
+    spread = F.xxhash64(*(salt_by or rows.columns), F.spark_partition_id())
+    salt = F.pmod(spread, F.lit(salts)).cast("int")
     last_salt = F.when(is_hot(key, hot), salts - 1).otherwise(0)
     dealt = rows.withColumn("_salt", F.when(is_hot(key, hot), salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -8,13 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 50_000
 # A key beyond this many heavier ones holds less than a thousandth of the rows.
 MOST_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
+# No task minds this many rows of one key, however few there are in all.
+HARMLESS_ROWS = 200
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def even_share(spark: SparkSession, rows: int) -> int:
+    """The rows that each task of a shuffle gets if all get the same."""
+    return max(HARMLESS_ROWS, rows // shuffle_partitions(spark))
+
+
+def heavy_keys(counted: DataFrame, key: str, count: str) -> list:
+    """The keys whose known ``count`` exceeds a task's even share: fewer than there are tasks."""
+    share = even_share(counted.sparkSession, counted.agg(F.sum(count)).first()[0] or 0)
+    return [row[key] for row in counted.where(F.col(count) > share).select(key).collect()]
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
