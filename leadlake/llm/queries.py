@@ -6,16 +6,65 @@ Every query returns one row per document or page, with digests in place of bulky
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm import jaccard_join, spans, suffix_dedup
+from leadlake.llm import (
+    decontamination,
+    html_templates,
+    jaccard_join,
+    quality_rules,
+    spans,
+    suffix_dedup,
+    token_counts,
+    unit_dedup,
+)
+from leadlake.llm.byte_bpe import ByteBpe
+from leadlake.llm.pretokens import vocabulary_path
+from leadlake.llm.quality_classifier import QualityClassifier
+from leadlake.llm.toxicity import ToxicityClassifier
+from leadlake.llm.training import in_fold
+
+# For each classifier, the number of folds and the one whose labels it never sees.
+QUALITY_HOLD_OUT = (3, 1)
+TOXICITY_HOLD_OUT = (4, 2)
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.3
+CONTEXT_TOKENS = 512
+
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fit_toxicity(spark: SparkSession, folder: str) -> ToxicityClassifier:
+    """The toxicity classifier for a corpus, fitted on its labels outside the held-out fold."""
+    labels = _training_labels(spark, folder, "toxic", in_fold(*TOXICITY_HOLD_OUT))
+    return ToxicityClassifier.fit(read_table(spark, folder, "documents"), labels)
+
+
+def load_encoding(spark: SparkSession) -> ByteBpe:
+    return ByteBpe.from_rank_file(spark, vocabulary_path(ENCODING_RANKS))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality. Its metadata is its recorded length."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*QUALITY_HOLD_OUT)
+    labels = _training_labels(spark, folder, "quality", held_out)
+    classifier = QualityClassifier.fit(docs, labels, metadata=[F.floor(F.log2("n_chars"))])
+    return _predictions(classifier.score(docs), held_out, QUALITY_THRESHOLD)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document, and whether it overflows a context."""
+    docs = read_table(spark, folder, "documents")
+    counts = token_counts.count_tokens(docs, vocabulary_path(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice."""
     cleaned = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), min_bytes=400)
@@ -29,8 +78,78 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    scored = fit_toxicity(spark, folder).score(_ids_and_texts(spark, folder))
+    return _predictions(scored, in_fold(*TOXICITY_HOLD_OUT), TOXICITY_THRESHOLD)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    articles = html_templates.extract_articles(read_table(spark, folder, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that are linked by 85% of their four-word shingles."""
     docs = read_table(spark, folder, "documents")
     groups = jaccard_join.similar_groups(docs, shingle_words=4, threshold=0.85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that it, or one with a smaller id, has had before."""
+    cleaned = unit_dedup.remove_repeated_units(_ids_and_texts(spark, folder))
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        spans.total_length("removed_units").alias("n_removed"),
+        F.size("removed_units").cast("long").alias("n_removed_lines"),
+        "removed_units",
+        "kept_text",
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule counts, and whether it and its source pass."""
+    return quality_rules.apply_rules(read_table(spark, folder, "documents"), address="source")
+
+
+def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids, and of the bytes that they decode to."""
+    encoding = load_encoding(spark)
+    return encoding.encode(_ids_and_texts(spark, folder)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(encoding.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document consists of 13-word windows of benchmark items, and of which."""
+    benchmark = read_table(spark, folder, "benchmark")
+    report = decontamination.find_contamination(_ids_and_texts(spark, folder), benchmark)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def _ids_and_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _training_labels(spark: SparkSession, folder: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -41,14 +41,14 @@ def total_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, each: sum_ + each.end - each.start)
 
 
-def without_spans(text: Column, spans: Column) -> Column:
+def bytes_without(text: Column, spans: Column) -> Column:
     """The bytes of a text outside its byte spans, which are disjoint and in order."""
     return per_text(_cut, "binary", text, spans)
 
 
-def as_text(data: Column) -> Column:
-    """Bytes as a string, without the remains of characters that a cut went through."""
-    return per_text(_decode, "string", data)
+def text_without(text: Column, spans: Column) -> Column:
+    """Like :func:`bytes_without`, as a string. A character that a cut goes through is left out."""
+    return per_text(_cut_and_decode, "string", text, spans)
 
 
 def _cut(texts: Texts, spans: pa.Array) -> pa.Array:
@@ -61,5 +61,10 @@ def _cut(texts: Texts, spans: pa.Array) -> pa.Array:
     return pack(np.frombuffer(texts.data, np.uint8)[kept], offsets_of(texts.sizes - removed))
 
 
-def _decode(texts: Texts) -> pa.Array:
-    return pa.array([text.decode(errors="ignore") for text in texts], pa.string())
+def _cut_and_decode(texts: Texts, spans: pa.Array) -> pa.Array:
+    def rest_of(text: bytes, gaps: list[dict]) -> str:
+        bounds = [0, *(gap[side] for gap in gaps for side in ("start", "end")), len(text)]
+        pieces = (text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+        return "".join(piece.decode(errors="ignore") for piece in pieces)
+
+    return pa.array(map(rest_of, texts, spans.to_pylist()), pa.string())

@@ -60,8 +60,31 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     Returns:
         The documents with ``removed_spans``, the maximal removed byte ranges in order, and
-        ``kept_bytes``, the rest. A cut can divide a character; see :func:`spans.as_text`.
+        ``kept_bytes``, the rest. A cut can divide a character.
     """
+    removed_spans = spans.or_no_spans("removed")
+    return unwrap(
+        _with_removed_spans(docs, min_bytes),
+        removed_spans=removed_spans,
+        kept_bytes=spans.bytes_without(whole_text("row.text"), removed_spans),
+    )
+
+
+def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+    """The documents with what :func:`remove_repeats` keeps as their text, in whole characters.
+
+    A document that loses everything but white space is dropped. One that loses nothing is unchanged.
+    """
+    kept = spans.text_without(whole_text("row.text"), spans.or_no_spans("removed"))
+    cut = _with_removed_spans(docs, min_bytes).withColumn("kept", kept)
+    untouched = F.col("removed").isNull()
+    text = F.when(untouched, F.col("row.text")).otherwise(F.col("kept"))
+    left = cut.where(untouched | F.col("kept").rlike(r"\S"))
+    return unwrap(left.select(F.col("row").withField("text", text).alias("row")))
+
+
+def _with_removed_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The wrapped documents with the spans ``removed`` from them, or null if there are none."""
     sample = SuffixSample(min_bytes)
     with Workspace(docs.sparkSession) as work:
         texts = work.store(distinct_texts(docs.where(F.octet_length(whole_text()) >= min_bytes)))
@@ -73,12 +96,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         by_text = texts.join(partly, "text_id", "left").where("copies > 1 OR starts IS NOT NULL")
         by_digest = store_result(by_text.select("digest", removed.alias("removed")))
         much_copied = heavy_keys(texts, "digest", "copies")
-    removed_spans = spans.or_no_spans("removed")
-    return unwrap(
-        join_by_text(docs, by_digest, much_copied),
-        removed_spans=removed_spans,
-        kept_bytes=spans.without_spans(whole_text("row.text"), removed_spans),
-    )
+    return join_by_text(docs, by_digest, much_copied)
 
 
 def _repeated_windows(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def numbered(texts: Iterable[str | None]) -> list[tuple]:
 def with_odd_rows(rows: list[tuple]) -> list[tuple]:
     """Add the odd texts, a very long one, a repeated row, a repeated id and a missing id."""
     rng = random.Random(99)
-    odd = [*ODD_TEXTS, prose(rng, 200_000)]
+    odd = [*ODD_TEXTS, prose(rng, 60_000)]
     return [
         *rows,
         *enumerate(odd, 1_000_000),
@@ -63,4 +64,6 @@ def with_odd_rows(rows: list[tuple]) -> list[tuple]:
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of (doc_id, text), with extra columns of clashing names and an awkward type."""
     extras = {name: F.create_map(F.lit("a"), F.lit(1)) for name in [*CLASHING_NAMES, "a.b"]}
-    return spark.createDataFrame(rows, "doc_id long, text string").withColumns(extras)
+    ids, texts = ([row[at] for row in rows] for at in range(2))
+    table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
+    return spark.createDataFrame(table).coalesce(3).withColumns(extras)

@@ -11,14 +11,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from leadlake.llm import spans, suffix_dedup
+from leadlake.llm import suffix_dedup
 from leadlake.llm.batches import Texts
 from leadlake.llm.prefix_doubling import tied_suffixes
 from leadlake.llm.suffix_sample import SuffixSample
 from leadlake.llm.workspace import Workspace
 from tests import thresholds
+from tests.comparison import assert_rows
 from tests.llm.corpora import documents, edited, numbered, prose, with_odd_rows
 
 
@@ -109,6 +109,11 @@ def test_a_length_too_short_to_sample_is_refused():
         SuffixSample(7)
 
 
-def test_a_divided_character_is_dropped_from_the_text(spark):
-    cut = spark.range(1).select(spans.as_text(F.lit("naïve é".encode()[:-1])))
-    assert cut.first()[0] == "naïve "
+def test_cut_texts_have_whole_characters_and_emptied_documents_go(spark):
+    passage = "0123456789abcdefghijklmnopqrstuvwxyz"
+    # The two accented letters share their first byte, which the repeat takes in.
+    rows = [(1, f"A{passage}éB"), (2, f"C{passage}èD"), (3, f" {passage}"), (4, None), (5, " ")]
+    docs = documents(spark, rows)
+    cut = suffix_dedup.cut_repeats(docs, 30)
+    assert cut.dtypes == docs.dtypes
+    assert_rows(cut.select("doc_id", "text"), [(1, "AB"), (2, "CD"), (4, None), (5, " ")])
