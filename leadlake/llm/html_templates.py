@@ -202,18 +202,19 @@ def _articles(pages: Texts, templates: pa.Array) -> pa.Array:
 def _article(page: Page, top: Role, template: dict[int, Slot]) -> str:
     loose = sum(block.unlinked_chars for block in page.blocks if block.role is top)
     # Parents come before their children here.
-    slots = {top: Slot(loose, loose, False, False)} | {
-        role: template.get(role.key) or Slot(unlinked, chars, count > 1, False)
+    seen_here = {top: Slot(loose, loose, False, False)} | {
+        role: Slot(unlinked, chars, count > 1, False)
         for role, (count, chars, unlinked) in _role_totals(page).items()
     }
+    slots = {role: template.get(role.key, slot) for role, slot in seen_here.items()}
     main = _main_slot(page, slots)
     if main is None:
         return ""
+    # If a host's pages mostly carry one and the same article, its template has swallowed that.
+    if 2 * slots[main].own_chars < slots[main].chars:
+        slots, template = seen_here, {}
     inside = _article_roles(main, slots)
-    blocks = [block for block in page.blocks if block.role in inside]
-    # If a host's pages mostly carry one and the same article, that is still no template text.
-    if 2 * slots[main].own_chars >= slots[main].chars:
-        blocks = [block for block in blocks if block.key not in template]
+    blocks = (block for block in page.blocks if block.role in inside and block.key not in template)
     return "\n".join(block.text for block in blocks)
 
 
