@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.dates import iso_weekday, utc_date, utc_hour
 from leadlake.functions.frames import literal_frame, stack
+from leadlake.models.settling import warn_if_unsettled
 
 # Hashing fixes the model's size, whatever the number of campaigns, and copes with unseen values.
 HASHED_FEATURES = 1 << 16
 # The precision of a normal prior on each weight. It keeps rare values close to the average.
 PRIOR_PRECISION = 8.0
-MOST_ITERATIONS = 40
+MOST_ITERATIONS = 300
 SMALLEST_PROBABILITY = 1e-6
 
 
@@ -51,7 +52,9 @@ def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -
         maxIter=MOST_ITERATIONS,
         tol=1e-4,
     )
-    regression.fit(_hashed(training, features)).write().overwrite().save(path)
+    model = regression.fit(_hashed(training, features))
+    warn_if_unsettled(f"the model of {label}", model.summary.totalIterations, MOST_ITERATIONS)
+    model.write().overwrite().save(path)
 
 
 def predict(rows: DataFrame, features: Sequence[str], path: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ campaign's leads go on to bring. A day's leads are a Poisson count with the mean
 
     organic_leads + most_paid_leads * stock / (stock + half_saturation)
 
-where ``stock`` is a mean of recent daily spend in which each day counts ``carry_over`` times the
+where ``stock`` is a mean of all earlier spend in which each day counts ``carry_over`` times the
 day after it. Once the shape of that curve is fixed its best scale has a closed form, so one
 aggregation scores a whole grid of shapes for all campaigns. Each campaign then weighs its own
 scores with those of all campaigns together: a small one gets the common shape, a large one its own.
@@ -25,9 +25,9 @@ from leadlake.operators.cleaning import having
 from leadlake.operators.dedupe import first_per_key
 from leadlake.session import cut_lineage
 
+MEASURES = ("spend", "leads", "revenue")
 SHAPE = ["carry_over", "multiple", "organic_share"]
 CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85)
-MEMORY_DAYS = 28
 # The half-saturation point, as a multiple of the campaign's mean daily spend.
 MULTIPLES = (0.5, 1.0, 2.0, 4.0)
 # The share of leads that come anyway, on a day of mean spend.
@@ -40,23 +40,34 @@ MIN_DAYS, MIN_LEADS = 14, 10
 
 
 def daily_series(ads_spend: DataFrame, leads: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Per ``campaign`` and day ``dt`` with a ``spend``: the ``leads`` won and their ``revenue``."""
+    """Per ``campaign`` and day ``dt``: the ``spend``, the ``leads`` won and their ``revenue``.
+
+    A campaign has every day from its first spend report to its last record, and any earlier day
+    with a lead. A day without a figure has no spend; earlier spend still carries over into it.
+    """
     earnings = (
         entities.completed_bookings(appointments)
         .groupBy("lead_id")
         .agg(F.sum("revenue").alias("revenue"))
     )
     won = (
-        entities.first_touches(leads)
+        having(entities.first_touches(leads), "campaign")
         .join(earnings, "lead_id", "left")
         .groupBy("campaign", utc_date("created_at").alias("dt"))
         .agg(F.count("*").alias("leads"), F.sum("revenue").alias("revenue"))
     )
+    spent = entities.current_spend(ads_spend).withColumn("spend", F.greatest("spend", F.lit(0.0)))
+    has_started = F.count("spend").over(campaign_days()) > 0
+    until_next = F.datediff(F.lead("dt").over(campaign_days()), "dt") - 1
     return (
-        having(entities.current_spend(ads_spend), "spend")
-        .withColumn("spend", F.greatest("spend", F.lit(0.0)))
-        .join(won, ["campaign", "dt"], "left")
-        .fillna(0)
+        spent.join(won, ["campaign", "dt"], "full")
+        .withColumn("empty_days", F.zeroifnull(F.when(has_started, until_next)))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .selectExpr(
+            "campaign",
+            "date_add(dt, later) AS dt",
+            *[f"if(later = 0, zeroifnull({name}), 0) AS {name}" for name in MEASURES],
+        )
     )
 
 
@@ -107,11 +118,10 @@ def _score_shapes(series: DataFrame) -> DataFrame:
 
     Each curve is scaled to 1 at mean spend. A day with null ``leads`` only adds to the stock.
     """
-    recent = F.collect_list(F.struct("dt", "spend")).over(
-        campaign_days().rangeBetween(1 - MEMORY_DAYS, 0)
-    )
+    paid_day = F.when(F.col("spend") > 0, F.struct("dt", "spend"))
+    history = F.collect_list(paid_day).over(campaign_days())
     stock = F.expr(
-        "(1 - carry_over) * aggregate(recent, 0D,"
+        "(1 - carry_over) * aggregate(history, 0D,"
         " (total, day) -> total + day.spend * pow(carry_over, datediff(dt, day.dt)))"
     )
     paid = F.expr("zeroifnull(try_divide((1 + multiple) * stock, stock + multiple * daily_spend))")
@@ -127,7 +137,7 @@ def _score_shapes(series: DataFrame) -> DataFrame:
 
     mean_spend = F.avg("spend").over(Window.partitionBy("campaign"))
     return (
-        having(series.withColumns({"recent": recent, "daily_spend": mean_spend}), "leads")
+        having(series.withColumns({"history": history, "daily_spend": mean_spend}), "leads")
         .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
         .withColumn("stock", stock)
         .withColumn("multiple", F.explode(F.lit(list(MULTIPLES))))

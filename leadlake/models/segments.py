@@ -6,13 +6,15 @@ points, weighted by their leads, and gives the centres that a fit over all leads
 
 from __future__ import annotations
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.frames import literal_frame
+from leadlake.models.settling import warn_if_unsettled
 from leadlake.operators.cleaning import usable
-from leadlake.session import cut_lineage
+from leadlake.session import cut_lineage, run_together
 from leadlake.sources.tables import Table, TableSpec
 
 COUNTS = ("touch_count", "message_count", "booking_count")
@@ -21,10 +23,9 @@ SEGMENT_CENTRES = TableSpec(
     "segment int, log_touches double, log_messages double, log_bookings double",
 )
 
-# Starting centres are chosen among this many of the most common points, in this many attempts.
-SEED_POINTS = 5_000
-SEED_ATTEMPTS = 20
-MOST_PASSES = 100
+# One run often ends in a poor optimum, so the best of several is kept.
+ATTEMPTS = 6
+MOST_PASSES = 300
 
 
 def engagement(leads: DataFrame, messages: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -43,16 +44,18 @@ def engagement(leads: DataFrame, messages: DataFrame, appointments: DataFrame) -
 
 def fit(counts: DataFrame, model: Table, segments: int = 5) -> None:
     """Store the centres, numbered from the least engaged. Few points can give fewer segments."""
-    points = cut_lineage(counts.groupBy(*COUNTS).agg(F.count("*").alias("leads")))
-    common = np.array(points.orderBy(F.desc("leads"), *COUNTS).take(SEED_POINTS), dtype=float)
-    centres = _seed(np.log1p(common[:, :-1]), common[:, -1], segments) if len(common) else []
-    means = [F.sum(F.log1p(name) * F.col("leads")) / F.sum("leads") for name in COUNTS]
-    for _ in range(MOST_PASSES):
-        found = points.groupBy(_nearest(centres).alias("segment")).agg(*means).collect()
-        moved = {segment: mean for segment, *mean in found}
-        previous, centres = centres, [moved.get(no, centre) for no, centre in enumerate(centres)]
-        if np.allclose(previous, centres, rtol=0, atol=1e-9):
-            break
+    place = array_to_vector(F.array(*map(F.log1p, COUNTS))).alias("features")
+    points = cut_lineage(counts.groupBy(*COUNTS).count().orderBy(*COUNTS).select(place, "count"))
+
+    def attempt(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", maxIter=MOST_PASSES, seed=seed).fit(points)
+
+    centres = []
+    if not points.isEmpty():
+        attempts = run_together(counts.sparkSession, attempt, range(ATTEMPTS))
+        best = min(attempts, key=lambda each: each.summary.trainingCost)
+        warn_if_unsettled("the segmentation", best.summary.numIter, MOST_PASSES)
+        centres = [centre.tolist() for centre in best.clusterCenters()]
     rows = [[segment, *centre] for segment, centre in enumerate(sorted(centres, key=sum))]
     model.overwrite(literal_frame(counts.sparkSession, rows, model.spec.schema))
 
@@ -81,30 +84,3 @@ def _nearest(centres: list) -> Column:
     )
     distances = F.expr(f"array({', '.join(squares)})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _seed(points: np.ndarray, weights: np.ndarray, segments: int) -> list:
-    """The best of several weighted k-means++ runs, since one run often ends in a poor optimum."""
-    if len(points) <= segments:
-        return points.tolist()
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres, odds = points[:0], weights
-        for _ in range(segments):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(MOST_PASSES):
-            nearest, previous = squared_distances(centres).argmin(axis=1), centres.copy()
-            for segment in np.unique(nearest):
-                own = nearest == segment
-                centres[segment] = np.average(points[own], axis=0, weights=weights[own])
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    attempts = (attempt() for _ in range(SEED_ATTEMPTS))
-    return min(attempts, key=lambda each: weights @ squared_distances(each).min(axis=1)).tolist()

@@ -3,43 +3,44 @@
 A chain is given by its ``steps``: a frame of ``state``, ``target`` (null where a journey ends),
 ``steps`` (how often that happened) and ``wins`` (how many of the endings were successes).
 
-Counting the steps is the work that grows with the data. A chain of at most ``DENSE_STATES`` states
-is then solved directly; a larger one stays distributed and is solved by iteration.
+The chain is solved in Spark at every size. A state's value is what it gains before its next stop,
+plus the values of the stops that it moves to. Substituting that equation into itself doubles the
+number of steps between stops, so even journeys of a million steps are over after twenty doublings.
+Where a doubling would multiply the rows, the rest is done by sweeps, which add none.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.functions.frames import stack
 from leadlake.operators.lookup import lookup
 from leadlake.operators.skew import hot_keys
-from leadlake.session import cut_lineage
+from leadlake.session import cut_lineage, working_copy
 
-DENSE_STATES = 2_000
 TOLERANCE = 1e-12
+# Next to 1, a chance below this is lost in rounding.
+NEGLIGIBLE_CHANCE = 1e-18
+MOST_DOUBLINGS = 64
+MOST_PATHS_PER_MOVE = 4
 SWEEPS_PER_CYCLE = 6
 MOST_CYCLES = 500
-MOST_DOUBLINGS = 64
 
 
 class NoConvergence(RuntimeError):
-    """The iteration ran out of cycles. No approximate answer is given in its place."""
+    """The solver ran out of passes. No approximate answer is given in its place."""
 
 
-def solve_chain(
-    steps: DataFrame, with_visits: bool = False, dense_states: int = DENSE_STATES
-) -> DataFrame:
+def solve_chain(steps: DataFrame, with_visits: bool = False) -> DataFrame:
     """Per ``state``: its ``steps`` and ``wins``, and ``value``, the chance of success from there.
 
     ``with_visits`` adds ``visits``, the expected number of times that a journey which has reached
-    the state is in it. Beyond ``dense_states`` its cost grows with the number of states that can
-    reach each other.
+    the state is in it. That takes a row for each pair of states of which one can reach the other.
     """
     steps = cut_lineage(steps)
     leaves_state = ~F.col("state").eqNullSafe(F.col("target"))
@@ -52,49 +53,52 @@ def solve_chain(
     )
     # A step from a state to itself only delays the outcome, so chances are taken among the exits.
     moves = lookup(steps.where("state <> target"), states.select("state", "exits"), "state")
-    moves = moves.selectExpr("state", "target", "steps / exits AS chance")
-    direct = states.selectExpr("state", "wins / exits AS direct")
-
-    if states.count() <= dense_states:
-        solution = _solve_densely(direct, moves)
-    else:
-        solution = _iterate_values(direct, moves)
-        if with_visits:
-            solution = solution.join(_iterate_arrivals(direct, moves), "state")
+    # A row with a target counts arrivals there as its gain, and a row without one counts wins.
+    entries = [
+        moves.selectExpr("state", "target", "steps / exits AS chance", "0D AS gain"),
+        states.selectExpr("state", "0D AS chance", "wins / exits AS gain"),
+    ]
+    if with_visits:
+        entries.append(states.selectExpr("state", "state AS target", "0D AS chance", "1D AS gain"))
+    reach, finished = _double(stack(entries), to_the_end=with_visits)
+
+    solution = reach.where("target IS NULL").selectExpr("state", "gain AS value")
+    if not finished:
+        moves = reach.where("chance > 0").drop("gain")
+        solution = _iterate_values(solution.toDF("state", "direct"), moves)
+    if with_visits:
+        returns = reach.where("state = target").selectExpr("state", "gain AS arrivals")
+        solution = solution.join(returns, "state")
     visits = ["arrivals * steps / exits AS visits"] if with_visits else []
     value = "least(greatest(value, wins / steps), 1D) AS value"
     return states.join(solution, "state").selectExpr("state", "steps", "wins", value, *visits)
 
 
-def _solve_densely(direct: DataFrame, moves: DataFrame) -> DataFrame:
-    """Values and expected arrivals from the chain's fundamental matrix."""
-    ends, edges = direct.toArrow(), moves.toArrow()
-    position = {state: index for index, state in enumerate(ends["state"].to_pylist())}
-    origins, targets = (
-        [position[state] for state in edges[side].to_pylist()] for side in ("state", "target")
-    )
-    chances = np.zeros((len(position), len(position)))
-    chances[origins, targets] = edges["chance"].to_numpy()
-    fundamental = _sum_of_powers(chances)
-    solution = {
-        "state": ends["state"],
-        "value": fundamental @ ends["direct"].to_numpy(),
-        "arrivals": fundamental.diagonal(),
-    }
-    return direct.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _sum_of_powers(chances: np.ndarray) -> np.ndarray:
-    """The inverse of ``I - chances`` as a series, whose number of terms doubles in each step.
-
-    Nothing is subtracted, so a state that cannot be reached gets exactly 0. ``np.linalg.inv`` would
-    leave noise there, and with some BLAS builds it hangs in a process that has launched a JVM.
+def _double(reach: DataFrame, to_the_end: bool) -> tuple[DataFrame, bool]:
+    """Double the steps that the rows cover while it pays; also say if every journey has ended.
+
+    Nothing is subtracted, so a state that cannot reach a win gets exactly 0.
     """
-    total, power = np.eye(len(chances)), chances
-    for _ in range(MOST_DOUBLINGS):
-        if power.sum() < np.finfo(float).eps:
-            return total
-        total, power = total + power @ total, power @ power
+    with ExitStack() as copies:
+        for _ in range(MOST_DOUBLINGS):
+            reach = copies.enter_context(working_copy(reach))
+            moves = reach.where(F.col("chance") > NEGLIGIBLE_CHANCE)
+            n_moves, n_paths = (
+                moves.selectExpr("stack(2, state, 1, 0, target, 0, 1) AS (stop, leaving, entering)")
+                .groupBy("stop")
+                .agg(F.sum("leaving").alias("leaving"), F.sum("entering").alias("entering"))
+                .selectExpr("sum(leaving)", "sum(leaving * entering)")
+                .first()
+            )
+            if not n_moves or not to_the_end and n_paths > MOST_PATHS_PER_MOVE * n_moves:
+                return cut_lineage(reach), not n_moves
+            first_half = moves.selectExpr("state AS origin", "target AS state", "chance AS share")
+            onward = lookup(first_half, reach, "state").selectExpr(
+                "origin AS state", "target", "share * chance AS chance", "share * gain AS gain"
+            )
+            gained = reach.where("gain > 0 OR target IS NULL").withColumn("chance", F.lit(0.0))
+            pairs = stack([onward, gained]).groupBy("state", "target")
+            reach = pairs.agg(F.sum("chance").alias("chance"), F.sum("gain").alias("gain"))
     raise NoConvergence("some journeys never end")
 
 
@@ -141,24 +145,3 @@ def _blend(iterates: DataFrame, names: list[str]) -> tuple[float, list[float]]:
     # The small ridge keeps the system solvable when the changes are linearly dependent.
     weights = np.linalg.solve(gram + 1e-15 * np.diag(gram.diagonal()), np.ones(len(changes)))
     return last_change, (weights / weights.sum()).tolist()
-
-
-def _iterate_arrivals(direct: DataFrame, moves: DataFrame) -> DataFrame:
-    """Follow a journey from every state until it has died out, adding up its returns."""
-    moves = cut_lineage(moves)
-    walkers = direct.selectExpr("state AS origin", "state", "1D AS mass")
-    arrivals = direct.selectExpr("state", "1D AS arrivals")
-    for _ in range(MOST_CYCLES * SWEEPS_PER_CYCLE):
-        walkers = cut_lineage(
-            walkers.join(moves, "state")
-            .groupBy("origin", F.col("target").alias("state"))
-            .agg(F.expr("sum(mass * chance) AS mass"))
-        )
-        returned = walkers.where("origin = state").selectExpr("state", "mass AS arrivals")
-        arrivals = cut_lineage(
-            stack([arrivals, returned]).groupBy("state").agg(F.sum("arrivals").alias("arrivals"))
-        )
-        alive = walkers.groupBy("origin").agg(F.sum("mass").alias("mass"))
-        if alive.where(F.col("mass") >= TOLERANCE).isEmpty():
-            return arrivals
-    raise NoConvergence("some journeys are still under way")

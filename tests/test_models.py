@@ -11,12 +11,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from leadlake import ADS_SPEND, APPOINTMENTS, LEADS
 from leadlake.jobs import predictions
-from leadlake.models import marketing_mix
+from leadlake.models import classifier, marketing_mix
 from leadlake.models.budget import split_budget
+from leadlake.models.settling import UnsettledFit
 from leadlake.sources.archive import Archive
 from tests import made_up
-from tests.comparison import ask
+from tests.comparison import ask, assert_rows
 
 NEW = "TIMESTAMPTZ '2026-01-01'"
 LABELLED_LEADS = f"""
@@ -195,10 +197,48 @@ def test_marketing_mix_predicts_hidden_days_better_than_each_campaigns_mean(spar
         FROM (
             SELECT c.*, s.leads AS actual,
                 (SELECT sum((1 - carry_over) * carry_over ^ (s.dt - e.dt) * e.spend) FROM series e
-                 WHERE e.campaign = s.campaign AND s.dt - e.dt BETWEEN 0 AND 27) AS stock
+                 WHERE e.campaign = s.campaign AND e.dt <= s.dt) AS stock
             FROM series s JOIN curves c USING (campaign) WHERE hidden AND half_saturation > 0)""",
         large_archive,
         series=series.toArrow(),
         curves=marketing_mix.fit_curves(shown).toArrow(),
     )
     assert error < 0.9 * error_of_mean
+
+
+def test_marketing_mix_keeps_the_days_without_a_spend_figure(spark):
+    def day(number: int) -> datetime.datetime:
+        return made_up.START + datetime.timedelta(number)
+
+    spend = [("a", day(no).date(), amount, day(9)) for no, amount in ((3, 7.0), (4, None))]
+    touches = [(f"L{no}", day(no), "sms", "ads", "a", day(9)) for no in (0, 4, 6)]
+    feeds = ((ADS_SPEND, spend), (LEADS, touches), (APPOINTMENTS, []))
+    series = marketing_mix.daily_series(*(made_up.deliveries(spark, *each) for each in feeds))
+    expected = [(0, 0.0, 1), (3, 7.0, 0), (4, 0.0, 1), (5, 0.0, 0), (6, 0.0, 1)]
+    assert_rows(series.select(F.day("dt") - 1, "spend", "leads"), expected)
+
+
+@pytest.mark.parametrize(
+    "job, key, prediction",
+    [
+        (predictions.no_show_risk, ["booking_id"], "risk"),
+        (predictions.missing_revenue_estimate, ["booking_id"], "estimated_revenue"),
+        (predictions.message_volume_forecast, ["channel", "hour_start"], "forecast_messages"),
+    ],
+)
+def test_later_rows_teach_a_model_nothing(spark, odd_archive, tmp_path, job, key, prediction):
+    tables, later = made_up.odd_tables(), made_up.at("2026-01-20")
+    for no in range(200):
+        status = ("done", "no_show")[no % 2]
+        tables["appointments"].append((f"new{no}", "L1", later, status, "cut", 9_000.0, later))
+        tables["messages"].append((f"new{no}", "L1", "sms", later, "lead", later))
+    before = run(job, spark, odd_archive).set_index(key)[prediction]
+    after = run(job, spark, made_up.write_archive(tmp_path, tables)).set_index(key)[prediction]
+    assert len(before) and after[before.index].tolist() == pytest.approx(before.tolist())
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifier, "MOST_ITERATIONS", 1)
+    examples = spark.range(60).selectExpr("string(id % 6) AS kind", "id % 3 = 0 AS won")
+    with pytest.warns(UnsettledFit, match="won had not settled after 1 passes"):
+        classifier.train(examples, ["kind"], "won", str(tmp_path / "model"))
