@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlake.analytics import entities
+from leadlake.feeds import APPOINTMENTS
 from leadlake.functions.dates import DAY_SECONDS, month_start, period_no, utc_date, week_start
 from leadlake.operators.cleaning import usable
+from leadlake.operators.dedupe import first_per_key, tie_breakers
 from leadlake.operators.overlap import set_overlaps
 from leadlake.operators.skew import hot_keys, per_key
 from leadlake.operators.timeline import running
@@ -30,6 +32,62 @@ def status_history(appointments: DataFrame) -> DataFrame:
     return per_key(rows, "booking_id", hot_keys(rows, "booking_id"), _status_periods)
 
 
+def kpi_as_reported(appointments: DataFrame) -> DataFrame:
+    """Daily bookings as each Monday's report saw them, and what had changed since the one before.
+
+    A booking enters only with the weeks in which it was exported, as a step from its earlier
+    version to the new one. The reports are running totals of those steps, over one row per week and
+    day.
+    """
+    exports = usable(appointments, "booking_id", "booked_ts").withColumn(
+        "report_date", F.date_add(week_start(utc_date("landed_at")), 7)
+    )
+    newest_first = [F.desc("landed_at"), *tie_breakers(APPOINTMENTS)]
+    version = F.struct(utc_date("booked_ts").alias("dt"), "revenue")
+    earlier = F.lag(version).over(Window.partitionBy("booking_id").orderBy("report_date"))
+    steps = (
+        first_per_key(exports, ["booking_id", "report_date"], newest_first)
+        .select("report_date", version.alias("new"), earlier.alias("old"))
+        .selectExpr(
+            "report_date",
+            "NOT old.dt <=> new.dt AS moved",
+            "NOT old.revenue <=> new.revenue AS repriced",
+            "stack(2, new, 1, old, -1) AS (version, sign)",
+        )
+        .where("version IS NOT NULL")
+    )
+    totals = {
+        "total_bookings": "sum(sign)",
+        "priced": "sum(if(version.revenue IS NULL, 0, sign))",
+        # Decimals, so that taking an amount off again leaves no trace.
+        "revenue": "sum(try_cast(sign * version.revenue AS decimal(28, 8)))",
+    }
+    changes = {
+        "added_bookings": "count_if(moved AND sign = 1)",
+        "removed_bookings": "count_if(moved AND sign = -1)",
+        "revised_bookings": "count_if(NOT moved AND repriced AND sign = 1)",
+    }
+    sums = [F.expr(total).alias(name) for name, total in (totals | changes).items()]
+    weekly = cut_lineage(steps.groupBy("report_date", "version.dt").agg(*sums))
+    (last_report,) = weekly.select(F.max("report_date")).first()
+    so_far = Window.partitionBy("dt").orderBy("report_date")
+    stands_until = F.coalesce(F.date_sub(F.lead("report_date").over(so_far), 7), F.lit(last_report))
+    weeks_standing = (F.datediff(stands_until, "report_date") / 7).cast("int")
+    return (
+        weekly.withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .withColumn("weeks_standing", weeks_standing)
+        .withColumn("week", F.explode(F.sequence(F.lit(0), "weeks_standing")))
+        .selectExpr(
+            "date_add(report_date, 7 * week) AS report_date",
+            "dt",
+            "total_bookings",
+            "if(priced > 0, double(revenue), NULL) AS total_revenue",
+            *[f"if(week = 0, {name}, 0) AS {name}" for name in changes],
+        )
+        .where("total_bookings > 0 OR removed_bookings > 0")
+    )
+
+
 def kpi_cube(appointments: DataFrame) -> DataFrame:
     """Bookings, customers and revenue by month, service and status, with every subtotal.
 

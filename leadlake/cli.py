@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -10,11 +11,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.feeds import ADS_SPEND, APPOINTMENTS, FEEDS, LEADS, MESSAGES
+from leadlake.feeds import FEEDS, LEADS
 from leadlake.jobs.registry import all_jobs
 from leadlake.lake import Lake
 from leadlake.operators.compaction import compact
-from leadlake.plans import changes, consumption, curated, landing, legacy, report, workflow
+from leadlake.plans import (
+    changes,
+    consumption,
+    curated,
+    inventory,
+    landing,
+    legacy,
+    report,
+    retention,
+    workflow,
+)
 from leadlake.plans.ingest import LoadMode, LoadOptions, ingest
 from leadlake.quality.reconciliation import reconcile
 from leadlake.session import build_session
@@ -22,11 +33,7 @@ from leadlake.sources.archive import delivery_schema
 from leadlake.streaming import kpis, leads, messages
 
 SOURCE_BRANCHES = {"clean": Lake.source, "raw": Lake.raw_source}
-MERGES = {
-    MESSAGES.name: (MESSAGES, changes.merge_messages),
-    APPOINTMENTS.name: (APPOINTMENTS, changes.upsert_bookings),
-    ADS_SPEND.name: (ADS_SPEND, changes.upsert_spend),
-}
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 STREAMS = {
     "csv-messages": messages.load_csv_messages,
     "recent-messages": messages.load_recent_messages,
@@ -64,7 +71,7 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _all(lake: Lake, options: argparse.Namespace) -> None:
-    """load, then build and check every layer"""
+    """load, then carry the changed days through every layer and check it"""
     _print_counts(workflow.run_all_layers(lake, options.mode, _load_options(options)))
 
 
@@ -88,11 +95,25 @@ def _consumption(lake: Lake, _: argparse.Namespace) -> None:
     _print_counts(consumption.build_consumption(lake, specs=tuple(consumption.DERIVATIONS)))
 
 
+def _refresh(lake: Lake, _: argparse.Namespace) -> None:
+    """rewrite the days of the curated and consumption layers whose source has changed"""
+    _print_counts(workflow.refresh_layers(lake))
+
+
+def _erase(lake: Lake, options: argparse.Namespace) -> None:
+    """erase the people without recent activity from the source and curated layers"""
+    days = retention.erase_inactive(lake, options.active_since)
+    _print_counts(dict(days.groupBy("feed").sum("erased_rows").orderBy("feed").collect()))
+
+
 def _report(lake: Lake, options: argparse.Namespace) -> None:
     """export the daily summary as text"""
-    branch = SOURCE_BRANCHES.get(options.source, legacy.dated_table)
-    day = "event_date" if options.source in SOURCE_BRANCHES else "dt"
-    stored = [branch(lake, feed).require() for feed in report.REPORT_FEEDS]
+    feeds, day = report.REPORT_FEEDS, "event_date" if options.source in SOURCE_BRANCHES else "dt"
+    branch = {**SOURCE_BRANCHES, "legacy": legacy.dated_table, "flat": legacy.flat_table}
+    stored = [branch[options.source](lake, feed).require() for feed in feeds]
+    if options.source == "flat":
+        legacy.register_flat(lake, feeds)
+        stored = [legacy.registered_flat_rows(lake, feed) for feed in feeds]
     summary = report.daily_summary(*stored, day)
     report.publish_summary(lake, summary, not options.parts, options.null_text)
     print(report.export_folder(lake))
@@ -100,12 +121,12 @@ def _report(lake: Lake, options: argparse.Namespace) -> None:
 
 def _register(lake: Lake, _: argparse.Namespace) -> None:
     """declare the stored tables of all layers in the catalog and list them"""
-    print(*workflow.register_all(lake), sep="\n")
+    print(*inventory.register_all(lake), sep="\n")
 
 
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
     """run a Spark SQL statement over the tables of all layers"""
-    workflow.register_all(lake)
+    inventory.register_all(lake)
     _deliver(lake.spark.sql(options.statement), options.output)
 
 
@@ -122,14 +143,16 @@ def _compact(lake: Lake, _: argparse.Namespace) -> None:
     """merge the small files of the cleaned source tables"""
     for feed in FEEDS:
         files = F.zeroifnull(F.sum("files"))
-        before, after = (side.select(files).first()[0] for side in compact(lake.source(feed)))
+        sides = compact(lake.source_with_landings(feed))
+        before, after = (side.select(files).first()[0] for side in sides)
         print(f"{feed.name}: {before} files before, {after} after")
 
 
 def _merge(lake: Lake, options: argparse.Namespace) -> None:
-    """merge a typed delivery by key, taking in late, repeated and changed rows"""
-    feed, apply = MERGES[options.feed]
-    written = apply(lake, lake.spark.read.schema(delivery_schema(feed)).parquet(options.delivery))
+    """merge a typed delivery into the source layer, taking in late, repeated and changed rows"""
+    feed = FEEDS_BY_NAME[options.feed]
+    delivery = lake.spark.read.schema(delivery_schema(feed)).parquet(options.delivery)
+    written = changes.merge_records(lake, feed, delivery)
     print(f"{feed.name}: {written.rows} rows written to {len(written.partitions)} days")
 
 
@@ -181,8 +204,11 @@ def _parser() -> argparse.ArgumentParser:
     for command in (lake_command("curated", _curated), lake_command("reconcile", _reconcile)):
         command.add_argument("--source", choices=list(SOURCE_BRANCHES), default="clean")
     lake_command("consumption", _consumption)
+    lake_command("refresh", _refresh)
+    erase = lake_command("erase", _erase)
+    erase.add_argument("--active-since", type=datetime.date.fromisoformat, required=True)
     export = lake_command("report", _report)
-    export.add_argument("--source", choices=[*SOURCE_BRANCHES, "legacy"], default="clean")
+    export.add_argument("--source", choices=[*SOURCE_BRANCHES, "legacy", "flat"], default="clean")
     export.add_argument("--parts", action="store_true", help="write many ordered files in parallel")
     export.add_argument("--null-text", default="", help="what to write for null, such as \\N")
     lake_command("register", _register)
@@ -190,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     lake_command("compact", _compact)
     merge = lake_command("merge", _merge)
-    merge.add_argument("feed", choices=list(MERGES))
+    merge.add_argument("feed", choices=list(FEEDS_BY_NAME))
     merge.add_argument("delivery", help="Parquet with the feed's fields and landed_at")
     stream = lake_command("stream", _stream)
     stream.add_argument("name", choices=list(STREAMS))

@@ -29,11 +29,15 @@ def high_water_mark_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each feed's records that has landed so many days after the event.
+    """The share of each feed's records that has landed, and is final, so many days after the event.
 
-    It tells how long a day's KPIs keep changing, and which lookback an incremental load needs.
+    The CSV route tells which lookback an incremental load needs, and the last landings how long a
+    day's KPIs keep changing.
     """
-    return per_feed(lambda feed: records.completeness(Archive(spark, folder).rows(feed), feed))
+    archive = Archive(spark, folder)
+    return per_feed(
+        lambda feed: records.completeness(archive.rows(feed), archive.lines(feed), feed)
+    )
 
 
 def missing_spend_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,11 @@ def booking_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def booking_kpi_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bookings of each weekly report, and how late and changed bookings restated them."""
+    return bookings.kpi_as_reported(Archive(spark, folder).appointments)
+
+
 def booking_kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings, customers and revenue by month, service and status, with every subtotal."""
     return bookings.kpi_cube(Archive(spark, folder).appointments)

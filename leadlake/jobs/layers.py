@@ -11,12 +11,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.feeds import FEEDS, Feed
 from leadlake.functions.frames import stack
 from leadlake.jobs.common import landed_lake
 from leadlake.lake import Lake
+from leadlake.operators.cleaning import trim_text
 from leadlake.operators.event_days import with_event_day
-from leadlake.plans import consumption, curated, legacy, report, workflow
+from leadlake.plans import consumption, curated, legacy, refresh, report, retention, workflow
 from leadlake.quality import reconciliation
+from leadlake.quality.records import total_amount
+from leadlake.session import run_together
 from leadlake.sources import catalog
 from leadlake.sources.archive import EVER, Archive, Period
 from leadlake.sources.tables import TableSpec
@@ -116,13 +120,58 @@ def daily_summary_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     return report.publish_summary(lake, report.daily_summary(*stored, day="dt"))
 
 
+def daily_summary_from_flat_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and register unpartitioned tables with times as text; export the summary from them."""
+    archive, lake, feeds = Archive(spark, folder), Lake.fresh(spark), report.REPORT_FEEDS
+    run_together(spark, lambda feed: legacy.store_flat(lake, feed, archive.rows(feed)), feeds)
+    legacy.register_flat(lake, feeds)
+    stored = [legacy.registered_flat_rows(lake, feed) for feed in feeds]
+    return report.publish_summary(lake, report.daily_summary(*stored, day="dt"))
+
+
 def lake_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run all layers from the CSV files on; return the three consumption tables stacked."""
     lake = landed_lake(spark, folder)
-    workflow.run_all_layers(lake)
+    workflow.run_all_layers(lake, by_day=False)
     return consumption.preview(lake)
 
 
+def lake_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each month's deliveries and carry their days to the KPIs; return those stacked."""
+    archive, lake = Archive(spark, folder), Lake.fresh(spark)
+    for month in archive.calendar_periods(FEEDS, "month") or [EVER]:
+        workflow.apply_changes(lake, {feed: archive.rows(feed, month) for feed in FEEDS})
+    return consumption.preview(lake, list(consumption.DERIVATIONS))
+
+
+def erase_inactive_leads(
+    spark: SparkSession, folder: str, active_since: datetime.date = datetime.date(2025, 12, 1)
+) -> DataFrame:
+    """Erase inactive people from stored source and curated tables; account for each day's rows."""
+    archive, lake, facts = Archive(spark, folder), Lake.fresh(spark), retention.FACTS_ABOUT_PEOPLE
+
+    def store(feed: Feed) -> None:
+        lake.source_with_landings(feed).overwrite(with_event_day(archive.rows(feed), feed))
+
+    def remaining(feed: Feed) -> DataFrame:
+        days = trim_text(lake.source(feed).read()).withColumn("feed", F.lit(feed.name))
+        return days.groupBy("feed", "event_date").agg(
+            F.count("*").alias("rows_after"),
+            F.count_distinct("lead_id").alias("leads_after"),
+            total_amount(feed).alias("revenue"),
+        )
+
+    run_together(spark, store, facts)
+    refresh.refresh_curated(lake, list(facts.values()))
+    erased = retention.erase_inactive(lake, active_since)
+    days = stack([erased, *map(remaining, facts)]).groupBy("feed", "event_date")
+    counts = ("rows_before", "erased_rows", "rows_after", "leads_after")
+    return days.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
+        F.sum("revenue").alias("revenue"),
+    )
+
+
 def stale_kpi_days(
     spark: SparkSession, folder: str, built_on: datetime.date = datetime.date(2026, 1, 25)
 ) -> DataFrame:

@@ -74,7 +74,7 @@ def ingest_lookback_load(
     """Load incrementally, also taking rows up to a week late; show rows and amount per day.
 
     The first run finds the deliveries before ``cutoff``. The second finds all, and appends each
-    record not stored yet whose time is less than ``lookback_days`` behind the high-water mark.
+    record not stored yet whose time is at most ``lookback_days`` behind the high-water mark.
     """
     options = LoadOptions(lookback_days=lookback_days)
     lake = _loaded_until(spark, folder, cutoff, options)

@@ -1,20 +1,22 @@
-WITH first_landings AS (
-    SELECT 'leads' AS feed, created_at::date AS day, landed_at FROM t_leads
-    WHERE lead_id IS NOT NULL AND created_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY landed_at, created_at) = 1
-    UNION ALL
-    SELECT 'messages', msg_ts::date, landed_at FROM t_messages
-    WHERE msg_id IS NOT NULL AND msg_ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY landed_at, lead_id, channel, msg_ts) = 1
-    UNION ALL
-    SELECT 'appointments', booked_ts::date, landed_at FROM t_appointments
-    WHERE booking_id IS NOT NULL AND booked_ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY landed_at, lead_id, booked_ts) = 1
-    UNION ALL
-    SELECT 'ads_spend', dt, min(landed_at) FROM t_spend
-    WHERE campaign IS NOT NULL AND dt IS NOT NULL GROUP BY campaign, dt
+WITH deliveries (feed, route, id, day, landed_at) AS (
+    SELECT 'leads', 'typed', lead_id, created_at::date, landed_at FROM t_leads
+    UNION ALL SELECT 'messages', 'typed', msg_id, msg_ts::date, landed_at FROM t_messages
+    UNION ALL SELECT 'appointments', 'typed', booking_id, booked_ts::date, landed_at FROM t_appointments
+    UNION ALL SELECT 'ads_spend', 'typed', campaign, dt, landed_at FROM t_spend
+    UNION ALL SELECT feed, 'csv', nullif(trim(f[1], ' '), ''), event_time::date, landed_at
+        FROM read_lines WHERE reason IS NULL
+),
+records AS (
+    SELECT feed, route,
+        [first(lag ORDER BY landed_at, lag), last(lag ORDER BY landed_at, lag)] AS lags
+    FROM (SELECT *, greatest(landed_at::date - day, 0)::int AS lag FROM deliveries)
+    WHERE id IS NOT NULL AND day IS NOT NULL
+    GROUP BY feed, route, id, if(feed = 'ads_spend', day, NULL)
 )
-SELECT feed, greatest(landed_at::date - day, 0)::int AS days_late, count(*) AS records,
-    sum(records) OVER (PARTITION BY feed ORDER BY days_late)
-        / sum(records) OVER (PARTITION BY feed) AS landed_share
-FROM first_landings GROUP BY feed, days_late
+SELECT feed, route, days_late,
+    count(*) FILTER (is_first) AS first_landings, count(*) FILTER (NOT is_first) AS last_landings,
+    sum(first_landings) OVER so_far / sum(first_landings) OVER whole AS landed_share,
+    sum(last_landings) OVER so_far / sum(last_landings) OVER whole AS final_share
+FROM (SELECT feed, route, unnest(lags) AS days_late, unnest([true, false]) AS is_first FROM records)
+GROUP BY feed, route, days_late
+WINDOW whole AS (PARTITION BY feed, route), so_far AS (PARTITION BY feed, route ORDER BY days_late)

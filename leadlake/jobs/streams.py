@@ -30,62 +30,68 @@ def stream_ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bounded_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    """Load messages with a memory of seven days: repeats and rows older than that are dropped."""
-    lake = Lake.fresh(spark)
-    return _play(lake, folder, [MESSAGES], messages.load_recent_messages, messages.RECENT_MESSAGES)
+    """Load messages with a memory of seven days: repeats and rows older than that are dropped.
+
+    The watermark moves only between batches, so the archive is played a week at a time.
+    """
+    archive, lake = Archive(spark, folder), Lake.fresh(spark)
+    for week in archive.calendar_periods([MESSAGES], "week"):
+        archive.restore_inbox(lake, [MESSAGES], week)
+        messages.load_recent_messages(lake).awaitTermination()
+    return _stored(lake, messages.RECENT_MESSAGES)
 
 
 def stream_campaign_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Tag arriving messages with their lead's campaign and source from a stored table."""
     lake = Lake.fresh(spark)
     messages.store_lead_origins(lake, Archive(spark, folder).leads)
-    return _play(lake, folder, [MESSAGES], messages.tag_messages, messages.TAGGED_MESSAGES)
+    return _stored(_play(lake, folder, [MESSAGES], messages.tag_messages), messages.TAGGED_MESSAGES)
 
 
 def stream_channel_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keep messages per day, channel and sender current, showing how many came late."""
-    lake = Lake.fresh(spark)
-    return _play(lake, folder, [MESSAGES], kpis.keep_channel_messages, kpis.CHANNEL_MESSAGES)
+    lake = _play(Lake.fresh(spark), folder, [MESSAGES], kpis.keep_channel_messages)
+    return _stored(lake, kpis.CHANNEL_MESSAGES)
 
 
 def stream_daily_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily bookings and revenue current, withdrawing what a newer version replaces."""
-    lake = Lake.fresh(spark)
-    return _play(lake, folder, [APPOINTMENTS], kpis.keep_daily_bookings, kpis.DAILY_BOOKINGS)
+    lake = _play(Lake.fresh(spark), folder, [APPOINTMENTS], kpis.keep_daily_bookings)
+    return kpis.daily_bookings(lake)
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the daily summary current from the spend, leads and messages streams."""
-    lake, feeds = Lake.fresh(spark), [ADS_SPEND, LEADS, MESSAGES]
-    return _play(lake, folder, feeds, kpis.keep_daily_summary, kpis.LIVE_SUMMARY)
+    lake = _play(Lake.fresh(spark), folder, [ADS_SPEND, LEADS, MESSAGES], kpis.keep_daily_summary)
+    return _stored(lake, kpis.LIVE_SUMMARY)
 
 
 def stream_campaign_lead_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each campaign's touches over a sliding day current."""
-    return _play(Lake.fresh(spark), folder, [LEADS], leads.keep_lead_rate, leads.LEAD_RATE)
+    return leads.lead_rate(_play(Lake.fresh(spark), folder, [LEADS], leads.keep_lead_rate))
 
 
 def stream_lead_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Match the stream of touches with the stream of bookings that follow within seven days."""
-    lake = Lake.fresh(spark)
-    return _play(lake, folder, [LEADS, APPOINTMENTS], leads.match_conversions, leads.CONVERSIONS)
+    lake = _play(Lake.fresh(spark), folder, [LEADS, APPOINTMENTS], leads.match_conversions)
+    return _stored(lake, leads.CONVERSIONS)
 
 
 def stream_unanswered_leads(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a work list of the leads who have written since an agent last did."""
-    lake = Lake.fresh(spark)
-    return _play(lake, folder, [MESSAGES], leads.keep_waiting_leads, leads.WAITING_LEADS)
+    lake = _play(Lake.fresh(spark), folder, [MESSAGES], leads.keep_waiting_leads)
+    return _stored(lake, leads.WAITING_LEADS)
 
 
 def _play(
-    lake: Lake,
-    folder: str,
-    feeds: Sequence[Feed],
-    start: Callable[[Lake], StreamingQuery],
-    result: TableSpec,
-) -> DataFrame:
+    lake: Lake, folder: str, feeds: Sequence[Feed], start: Callable[[Lake], StreamingQuery]
+) -> Lake:
     archive = Archive(lake.spark, folder)
     for period in equal_periods([archive.rows(feed) for feed in feeds], INSTALMENTS):
         archive.restore_inbox(lake, feeds, period)
         start(lake).awaitTermination()
-    return lake.table(result).read().drop(*result.partition_by)
+    return lake
+
+
+def _stored(lake: Lake, spec: TableSpec) -> DataFrame:
+    return lake.table(spec).read().drop(*spec.partition_by)

@@ -19,7 +19,7 @@ from leadlake.lake import Lake
 from leadlake.operators.event_days import DAY_PARTITIONS, with_event_day
 from leadlake.plans import landing, legacy, workflow
 from leadlake.quality.records import total_amount
-from leadlake.quality.tables import column_inventory, day_coverage, text_volume
+from leadlake.quality.tables import column_inventory, column_volume, day_coverage, text_volume
 from leadlake.session import cut_lineage, run_together
 from leadlake.sources import catalog
 from leadlake.sources.archive import Archive
@@ -31,6 +31,13 @@ def landing_tables(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(per_feed(lambda feed: text_volume(spark.table(landing.landing_name(feed)))))
 
 
+def landing_delimited_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the landing folders as plain delimited tables; describe and measure each column."""
+    lake = landed_lake(spark, folder)
+    landing.declare_delimited(lake)
+    return cut_lineage(stack(column_volume(landing.delimited_table(lake, feed)) for feed in FEEDS))
+
+
 def source_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Build the uncleaned source layer; show its rows and amount per feed and day."""
     lake = landed_lake(spark, folder)

@@ -15,7 +15,7 @@ from leadlake.operators.compaction import compact
 from leadlake.operators.event_days import DAY_PARTITIONS, between_dates, with_event_day
 from leadlake.plans import changes
 from leadlake.session import run_together
-from leadlake.sources.archive import EVER, Archive, Period
+from leadlake.sources.archive import Archive, Period
 from leadlake.sources.tables import TableSpec, Written
 
 
@@ -33,13 +33,13 @@ def upsert_appointments(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_ads_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert spend reports month by month; return each day's last and first figure."""
     stored = _backfill(spark, folder, ADS_SPEND, changes.upsert_spend, changes.RESTATED_SPEND)
-    return stored.drop("event_date")
+    return stored.drop("landings", "event_date")
 
 
 def dim_campaign_stable_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the campaign dimension month by month without renumbering; return it."""
     archive, lake = Archive(spark, folder), Lake.fresh(spark)
-    for month in archive.calendar_periods(LEADS, "month"):
+    for month in archive.calendar_periods([LEADS], "month"):
         changes.extend_campaign_keys(lake, archive.rows(LEADS, month), month.since)
     return lake.table(changes.STABLE_CAMPAIGN_KEYS).read()
 
@@ -49,12 +49,14 @@ def refresh_channel_messages(
 ) -> DataFrame:
     """Build the message KPI as of ``cutoff``, then refresh the days that later rows touch."""
     archive, lake = Archive(spark, folder), Lake.fresh(spark)
+    source = lake.raw_source(MESSAGES)
 
-    def messages(landed: Period) -> DataFrame:
-        return with_event_day(archive.rows(MESSAGES, landed), MESSAGES)
+    def load(landed: Period) -> Written:
+        return source.append(with_event_day(archive.rows(MESSAGES, landed), MESSAGES))
 
-    changes.build_message_kpi(lake, messages(Period(before=cutoff)))
-    changes.refresh_message_kpi(lake, messages(EVER), messages(Period(since=cutoff)))
+    load(Period(before=cutoff))
+    changes.build_message_kpi(lake, source.read())
+    changes.refresh_message_kpi(lake, source, load(Period(since=cutoff)).partitions)
     return lake.table(changes.CHANNEL_MESSAGES_BY_DAY).read().drop(*DAY_PARTITIONS)
 
 
@@ -63,7 +65,7 @@ def compact_source_days(spark: SparkSession, folder: str) -> DataFrame:
     archive, table = Archive(spark, folder), Lake.fresh(spark).raw_source(MESSAGES)
     weekly_loads = [
         with_event_day(having(archive.rows(MESSAGES, week), "msg_ts"), MESSAGES)
-        for week in archive.calendar_periods(MESSAGES, "week")
+        for week in archive.calendar_periods([MESSAGES], "week")
     ]
     for staged in run_together(spark, table.stage, weekly_loads):
         table.take_in(staged)
@@ -100,6 +102,6 @@ def _backfill(
 ) -> DataFrame:
     """Apply one load per landing month, oldest first, and read the table that they build."""
     archive, lake = Archive(spark, folder), Lake.fresh(spark)
-    for month in archive.calendar_periods(feed, "month"):
+    for month in archive.calendar_periods([feed], "month"):
         apply(lake, archive.rows(feed, month))
     return lake.table(spec).read().drop(*spec.partition_by)

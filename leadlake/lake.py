@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -48,12 +48,17 @@ class Lake:
         return self.path("inbox", feed.name)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, self.path(*spec.name.split(".")))
+        return Table(self.spark, spec, self.path(*spec.name.split("."))).as_stored()
 
     def source(self, feed: Feed) -> Table:
         """The cleaned source table of a feed."""
         return self._day_table(f"source.{feed.name}_src", feed)
 
+    def source_with_landings(self, feed: Feed) -> Table:
+        """The cleaned source table, also showing ``landed_at``. Only merged rows have one."""
+        spec = self.source(feed).spec
+        return self.table(replace(spec, schema=f"{feed.schema}, landed_at timestamp, {DAY_SCHEMA}"))
+
     def raw_source(self, feed: Feed) -> Table:
         """The uncleaned source table of a feed, which has the columns of the cleaned one."""
         return self._day_table(f"source.{feed.name}_pq", feed)

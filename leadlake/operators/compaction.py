@@ -45,7 +45,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     The partitions' rows are copied aside and counted before any file is replaced, and counted
     again afterwards. The copy is removed only then, so after a failure it is there to restore from.
     """
-    table.finish_appends()
+    table.finish_writes()
     table.files.make_folder(table.path)
     before = cut_lineage(file_counts(table))
     wanted = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))

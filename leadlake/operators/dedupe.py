@@ -23,16 +23,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def thin_out_repeats(rows: DataFrame, key: str, newest: str) -> DataFrame:
+def thin_out_repeats(rows: DataFrame, key: str, newest: str, ties: Sequence[str] = ()) -> DataFrame:
     """Within each Arrow batch keep only the row of a key that is greatest in column ``newest``.
 
-    Streaming deduplication has no partial step, so it would send every copy of a hot key to one
-    task. This is that step; it keeps no state and needs no shuffle.
+    Stateful streaming operators have no partial step, so they would send every copy of a hot key to
+    one task. This is that step; it keeps no state and needs no shuffle. Among equally new rows the
+    first by the columns ``ties`` stays, nulls coming last.
     """
+    order = [(newest, "descending"), *((name, "ascending") for name in ties)]
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by([(newest, "descending")])
+            ordered = batch.sort_by(order)
             codes = ordered[key].dictionary_encode(null_encoding="encode").indices
             yield ordered.take(np.unique(codes, return_index=True)[1])
 
@@ -70,7 +72,12 @@ def recency_rank(feed: Feed) -> Column:
     It lets joins and streaming aggregates compare versions, and holds each non-key field under
     its own name.
     """
-    parts = [(-F.unix_micros("landed_at")).alias("age")]
+    return version_rank(feed, -F.unix_micros("landed_at"))
+
+
+def version_rank(feed: Feed, precedence: Column) -> Column:
+    """A struct that orders a key's rows by ``precedence``, and then as the tie breakers do."""
+    parts = [precedence.alias("precedence")]
     for name in feed.fields:
         if name not in feed.key:
             parts += [F.isnull(name).alias(f"no_{name}"), F.col(name)]

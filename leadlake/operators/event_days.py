@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +42,3 @@ def between_dates(rows: DataFrame, first: datetime.date, last: datetime.date) ->
     """
     in_years = F.col("y").between(first.year, last.year)
     return rows.where(in_years & F.make_date(*DAY_PARTITIONS).between(first, last))
-
-
-def on_dates(rows: DataFrame, days: Collection[datetime.date | None]) -> DataFrame:
-    """The rows of some days, again by partition columns alone. None stands for untimed rows."""
-    day = F.make_date(*DAY_PARTITIONS)
-    dated = day.isin([each for each in days if each is not None])
-    return rows.where(dated | day.isNull() if None in days else dated)

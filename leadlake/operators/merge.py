@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.functions.frames import having_keys, narrowed_to, stack, without_keys
+from leadlake.functions.frames import narrowed_to, stack, without_keys
 from leadlake.operators.dedupe import first_per_key
 from leadlake.sources.tables import Table, Written
 
@@ -25,29 +25,19 @@ def first_of_new_keys(
 
 
 def insert_new(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column] = (),
-    within: Collection[str] | None = None,
+    table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[Column]
 ) -> Written:
-    """Append one row for each key that is not stored yet.
-
-    Args:
-        order: Decides which of a key's rows is the one.
-        within: The only partitions that can hold these keys, if that is known.
-    """
-    table.finish_appends()
-    stored = table.read() if within is None else table.read_partitions(within)
-    return table.append(first_of_new_keys(rows, stored, key, order))
+    """Append the first row in ``order`` of each key that is not stored yet."""
+    table.finish_writes()
+    return table.append(first_of_new_keys(rows, table.read(), key, order))
 
 
 def replace_keys(
     table: Table,
     rows: DataFrame,
     key: Sequence[str],
+    within: Collection[str],
     keys: DataFrame | None = None,
-    within: Collection[str] | None = None,
 ) -> Written:
     """Make ``rows`` the only rows of their keys, rewriting just the partitions concerned.
 
@@ -55,18 +45,14 @@ def replace_keys(
     :func:`~leadlake.session.working_copy`.
 
     Args:
+        within: The partitions that hold or will hold these keys.
         keys: The keys to replace, if they are more than those of ``rows``. The rest are removed.
-        within: The partitions that hold or will hold these keys. If they are not given, a scan of
-            the table's key column finds them.
     """
     if not table.exists():
         return table.overwrite_partitions(rows)
-    keys = rows if keys is None else keys
-    if within is None:
-        within = table.partitions_of(stack([having_keys(table.read(), keys, key), rows]))
     if not within:
         return Written()
-    others = without_keys(table.read_partitions(within), keys, key)
+    others = without_keys(table.read_partitions(within), rows if keys is None else keys, key)
     return table.overwrite_partitions(others.unionByName(rows.select(*others.columns)), within)
 
 

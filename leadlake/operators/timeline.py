@@ -6,6 +6,7 @@ all its rows with each other. These operators cut long timelines into slices ins
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.dates import DAY_SECONDS, period_no, shifted
 from leadlake.functions.frames import stack
 from leadlake.operators.cleaning import having
-from leadlake.operators.skew import is_hot
+from leadlake.operators.skew import is_hot, shuffle_partitions
 
 # For each column, an aggregate that can also combine its own results: F.sum, F.min or F.max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -125,18 +126,26 @@ def range_join(
     anchor_time: str,
     event_time: str,
     seconds: tuple[int, int],
+    hot: Sequence = (),
 ) -> DataFrame:
     """Pair each anchor with its key's events that lie within ``seconds`` of it, ends included.
 
-    The join is on the key and the day. A busy key thus spreads over as many tasks as it has days,
-    and an anchor meets only the events of the days that its range touches. Anchors are copied to
-    each such day, so they should be the smaller side.
+    The join is on the key and the day, so an anchor meets only the events of the days that its
+    range touches. Anchors are copied to each such day, so they should be the smaller side. The
+    pairs of a ``hot`` key's day are further divided into a square of tiles, about one for each
+    task.
     """
     earliest, latest = (shifted(anchor_time, offset) for offset in seconds)
     days = F.sequence(period_no(earliest, DAY_SECONDS), period_no(latest, DAY_SECONDS))
-    return (
-        anchors.withColumn("_day", F.explode(days))
-        .join(events.withColumn("_day", period_no(event_time, DAY_SECONDS)), [key, "_day"])
-        .where(F.col(event_time).between(earliest, latest))
-        .drop("_day")
-    )
+    side = math.isqrt(shuffle_partitions(anchors.sparkSession)) + 1
+    strips = F.when(is_hot(key, hot), side).otherwise(1)
+
+    def in_tiles(rows: DataFrame, own: str, crossed: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(*rows.columns), strips))
+        return placed.withColumn(crossed, F.explode(F.sequence(F.lit(0), strips - 1)))
+
+    anchors = in_tiles(anchors, "_row", "_column").withColumn("_day", F.explode(days))
+    event_day = period_no(event_time, DAY_SECONDS)
+    events = in_tiles(events, "_column", "_row").withColumn("_day", event_day)
+    pairs = anchors.join(events, [key, "_day", "_row", "_column"])
+    return pairs.where(F.col(event_time).between(earliest, latest)).drop("_day", "_row", "_column")

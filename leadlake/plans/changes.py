@@ -8,27 +8,22 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.feeds import ADS_SPEND, APPOINTMENTS, MESSAGES
+from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
 from leadlake.functions.frames import narrowed_to, stack
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import lower_channel, usable
-from leadlake.operators.dedupe import landing_order, recency_rank
-from leadlake.operators.event_days import (
-    DAY_PARTITIONS,
-    DAY_SCHEMA,
-    day_parts,
-    on_dates,
-    with_event_day,
-)
+from leadlake.operators.dedupe import landing_order, recency_rank, version_rank
+from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, day_parts, with_event_day
 from leadlake.operators.merge import insert_new, replace_keys
 from leadlake.operators.numbering import number_in_order
 from leadlake.plans import consumption, curated
 from leadlake.session import working_copy
-from leadlake.sources.tables import TableSpec, Written
+from leadlake.sources.tables import Table, TableSpec, Written
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +39,8 @@ CURRENT_APPOINTMENTS = TableSpec(
 )
 RESTATED_SPEND = TableSpec(
     "source.ads_spend_restated",
-    f"{ADS_SPEND.schema}, first_spend double, deliveries bigint, landed_at timestamp, {DAY_SCHEMA}",
+    f"{ADS_SPEND.schema}, first_spend double, deliveries bigint, landed_at timestamp, "
+    f"landings array<timestamp>, {DAY_SCHEMA}",
     DAY_PARTITIONS,
 )
 STABLE_CAMPAIGN_KEYS = TableSpec(
@@ -58,6 +54,19 @@ CHANNEL_MESSAGES_BY_DAY = TableSpec(
 )
 
 
+def merge_records(lake: Lake, feed: Feed, load: DataFrame) -> Written:
+    """Merge a typed delivery into the feed's cleaned source table, which the layers are built from.
+
+    A lead's earliest touch stays, a message's first delivery, and the last delivery of a booking or
+    of a day's spend, in whatever order the loads come. Rows from CSV loads count as delivered
+    first.
+    """
+    landed = F.zeroifnull(F.unix_micros("landed_at"))
+    precedence = {LEADS: F.unix_micros(LEADS.event_time), MESSAGES: landed}.get(feed, -landed)
+    rows = lower_channel(usable(load, *feed.key, feed.event_time))
+    return _upsert(lake.source_with_landings(feed), rows, feed, version_rank(feed, precedence))
+
+
 def merge_messages(lake: Lake, load: DataFrame) -> Written:
     """Insert the messages whose id is not stored yet, however old. Stored rows never change."""
     rows = with_event_day(lower_channel(usable(load, "msg_id", "msg_ts")), MESSAGES)
@@ -72,56 +81,41 @@ def upsert_bookings(lake: Lake, load: DataFrame) -> Written:
 
     A rebooking moves the row to another day, and then both days are rewritten.
     """
-    table, rank = lake.table(CURRENT_APPOINTMENTS), recency_rank(APPOINTMENTS)
-    offered = usable(load, "booking_id", "booked_ts").withColumn("offered", rank)
-    stored = narrowed_to(table.read(), offered, APPOINTMENTS.key).select(
-        "booking_id", rank.alias("stored"), table.partition_name().alias("stored_in")
-    )
-    newer = (
-        stack([offered, stored])
-        .groupBy("booking_id")
-        .agg(
-            F.max("landed_at").alias("landed_at"),
-            *[F.min(name).alias(name) for name in ("offered", "stored", "stored_in")],
-        )
-        .where("stored IS NULL OR offered < stored")
-        .select("booking_id", "offered.*", "landed_at", "stored_in")
-    )
-    with working_copy(with_event_day(newer, APPOINTMENTS)) as changed:
-        both_days = F.array_compact(F.array("stored_in", table.partition_name()))
-        days = [day for (day,) in changed.select(F.explode(both_days)).distinct().collect()]
-        return replace_keys(table, changed, APPOINTMENTS.key, within=days)
+    rows = usable(load, "booking_id", "booked_ts")
+    return _upsert(lake.table(CURRENT_APPOINTMENTS), rows, APPOINTMENTS, recency_rank(APPOINTMENTS))
 
 
 def upsert_spend(lake: Lake, load: DataFrame) -> Written:
     """Take in restated spend, keeping each day's first figure and its number of deliveries.
 
-    Loads must first be applied in landing order: a delivery that is not later than the stored one
-    is taken for a repeat.
+    A row holds the landing times that it has seen, so the loads may come in any order.
     """
     table, key = lake.table(RESTATED_SPEND), list(ADS_SPEND.key)
     reports = with_event_day(usable(load, *key), ADS_SPEND)
     stored = table.read_partitions(table.partitions_of(reports))
-    unseen = (
+    offered = (
         reports.groupBy(*key, "landed_at")
         .agg(F.min("spend").alias("spend"))
-        .join(stored.select(*key, F.col("landed_at").alias("seen_until")), key, "left")
-        .where("seen_until IS NULL OR landed_at > seen_until")
-        .selectExpr(*key, "landed_at", "spend", "spend AS first_spend", "1L AS deliveries")
+        .selectExpr("*", "spend AS first_spend", "array(landed_at) AS landings")
     )
+    content = F.struct("spend", "first_spend", "landings")
+
+    def first_by(precedence: Column, amount: str) -> Column:
+        return F.min(F.struct(precedence, F.isnull(amount), amount))[amount].alias(amount)
+
     restated = (
-        stack([unseen.withColumn("changed", F.lit(True)), stored])
+        stack([offered, stored.withColumn("before", content)])
         .groupBy(*key)
         .agg(
-            F.max_by("spend", "landed_at").alias("spend"),
-            F.min_by("first_spend", "landed_at").alias("first_spend"),
-            F.sum("deliveries").alias("deliveries"),
-            F.max("landed_at").alias("landed_at"),
-            F.max("changed").alias("changed"),
+            first_by(-F.unix_micros("landed_at"), "spend"),
+            first_by(F.array_min("landings"), "first_spend"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("landings")))).alias("landings"),
+            F.max("before").alias("before"),
         )
+        .withColumns({"deliveries": F.size("landings"), "landed_at": F.array_max("landings")})
     )
     with working_copy(with_event_day(restated, ADS_SPEND)) as whole_days:
-        changed_days = table.partitions_of(whole_days.where("changed"))
+        changed_days = table.partitions_of(whole_days.where(~content.eqNullSafe(F.col("before"))))
         is_changed = table.partition_name().isin(changed_days)
         return table.overwrite_partitions(whole_days.where(is_changed))
 
@@ -129,7 +123,7 @@ def upsert_spend(lake: Lake, load: DataFrame) -> Written:
 def extend_campaign_keys(lake: Lake, leads: DataFrame, load_date: datetime.date) -> Written:
     """Number the campaigns that are new in this load, carrying on from the greatest stored key."""
     table = lake.table(STABLE_CAMPAIGN_KEYS)
-    table.finish_appends()
+    table.finish_writes()
     stored = table.read()
     (last_key,) = stored.select(F.max("sk")).first()
     unknown = curated.campaigns(leads).join(stored, "campaign", "left_anti")
@@ -142,14 +136,34 @@ def build_message_kpi(lake: Lake, messages: DataFrame) -> Written:
     return lake.table(CHANNEL_MESSAGES_BY_DAY).overwrite(_message_kpi(messages, refreshed=False))
 
 
-def refresh_message_kpi(lake: Lake, messages: DataFrame, new_messages: DataFrame) -> Written:
-    """Recount the days that ``new_messages`` touch from ``messages``, which includes them.
+def refresh_message_kpi(lake: Lake, messages: Table, partitions: Collection[str]) -> Written:
+    """Recount some days, named as partitions of the source table. No other day is even listed.
 
-    Recounting, unlike adding, is safe to repeat. From a source table only those days are read.
+    Recounting, unlike adding, is safe to repeat.
     """
-    days = [day for (day,) in new_messages.select("event_date").distinct().collect()]
-    recounted = _message_kpi(on_dates(messages, days), refreshed=True)
-    return lake.table(CHANNEL_MESSAGES_BY_DAY).overwrite_partitions(recounted)
+    recounted = _message_kpi(messages.read_partitions(partitions), refreshed=True)
+    return lake.table(CHANNEL_MESSAGES_BY_DAY).overwrite_partitions(recounted, partitions)
+
+
+def _upsert(table: Table, rows: DataFrame, feed: Feed, rank: Column) -> Written:
+    """Store each key's row of the lowest rank, unless the stored one ranks as low."""
+    table.finish_writes()
+    rank = rank.withField("landed_at", F.col("landed_at"))
+    offered = rows.select(*feed.key, rank.alias("offered"))
+    stored = narrowed_to(table.read(), offered, feed.key).select(
+        *feed.key, rank.alias("stored"), table.partition_name().alias("stored_in")
+    )
+    better = (
+        stack([offered, stored])
+        .groupBy(*feed.key)
+        .agg(*[F.min(name).alias(name) for name in ("offered", "stored", "stored_in")])
+        .where("stored IS NULL OR offered < stored")
+        .select(*feed.key, "offered.*", "stored_in")
+    )
+    with working_copy(with_event_day(better, feed)) as changed:
+        both_days = F.array_compact(F.array("stored_in", table.partition_name()))
+        days = [day for (day,) in changed.select(F.explode(both_days)).distinct().collect()]
+        return replace_keys(table, changed, feed.key, within=days)
 
 
 def _message_kpi(messages: DataFrame, refreshed: bool) -> DataFrame:

@@ -20,14 +20,17 @@ CuratedLayer = Callable[[TableSpec], DataFrame]
 
 DIM_CAMPAIGN = TableSpec("consumption.dim_campaign", "campaign string, sk int")
 FACT_DAILY_BOOKINGS = TableSpec(
-    "consumption.fact_daily_bookings", "dt date, total_bookings bigint, total_revenue double"
+    "consumption.fact_daily_bookings",
+    "dt date, total_bookings bigint, total_revenue double",
+    day="dt",
 )
 FACT_CHANNEL_MESSAGES = TableSpec(
     "consumption.fact_channel_messages",
     "dt date, channel string, from_side string, total_messages bigint",
+    day="dt",
 )
 FACT_DAILY_SPEND = TableSpec(
-    "consumption.fact_daily_spend", "dt date, total_spend double, campaign_count bigint"
+    "consumption.fact_daily_spend", "dt date, total_spend double, campaign_count bigint", day="dt"
 )
 
 
@@ -92,12 +95,11 @@ def build_consumption(
     return dict(zip((spec.name for spec in specs), run_together(lake.spark, build, specs)))
 
 
-def preview(lake: Lake) -> DataFrame:
-    """All rows of the layer's three tables in one frame, marked by ``table_name``."""
+def preview(lake: Lake, specs: Sequence[TableSpec] = CONSUMPTION_TABLES) -> DataFrame:
+    """All rows of the layer's tables in one frame, marked by ``table_name``."""
     rows = stack(
         lake.table(spec).require().withColumn("table_name", F.lit(spec.short_name))
-        for spec in CONSUMPTION_TABLES
+        for spec in specs
     )
-    dimensions = ["campaign", "sk", "dt", "channel", "from_side"]
-    measures = ["total_bookings", "total_revenue", "total_messages"]
-    return rows.select("table_name", *dimensions, *measures)
+    dimensions = ["table_name", "campaign", "sk", "dt", "channel", "from_side"]
+    return rows.select(*dimensions, *[name for name in rows.columns if name not in dimensions])

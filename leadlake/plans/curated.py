@@ -25,21 +25,25 @@ F_INTERACTIONS = TableSpec(
     "curated.f_interactions",
     "lead_id string, created_at timestamp, channel string, source string, campaign string, "
     "event_date date",
+    day="event_date",
 )
 F_BOOKINGS = TableSpec(
     "curated.f_bookings",
     "booking_id string, lead_id string, status string, service string, revenue double, "
     "booked_ts timestamp, event_date date",
+    day="event_date",
 )
 F_MESSAGES = TableSpec(
     "curated.f_messages",
     "message_id string, lead_id string, channel string, message_ts timestamp, from_side string, "
     "message_date date",
+    day="message_date",
 )
 F_AD_SPEND = TableSpec(
     "curated.f_ad_spend",
     "campaign string, channel string, spend_amount double, currency string, "
     "spend_date_ts timestamp, spend_date date",
+    day="spend_date",
 )
 
 

@@ -17,7 +17,7 @@ from leadlake.operators.cleaning import loadable, usable
 from leadlake.operators.dedupe import earliest_event, event_order
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, event_instant, with_event_day
 from leadlake.operators.merge import first_of_new_keys
-from leadlake.session import run_together
+from leadlake.session import run_together, working_copy
 from leadlake.sources.csv_files import read_strict
 from leadlake.sources.tables import Table, TableSpec, Written
 
@@ -51,8 +51,8 @@ class LoadOptions:
     Attributes:
         in_order: Load one feed after the other instead of side by side.
         drop_absent_days: A full load replaces the whole table, not only the days that it brings.
-        lookback_days: An incremental load reaches this far behind the high-water mark, and in
-            return checks every key against the table.
+        lookback_days: An incremental load also takes rows up to and including this many days
+            behind the high-water mark, and in return checks every key against the table.
         gate: An incremental load shows it each feed's rows once they are written but not yet in
             the table. If it raises, the load stops and those rows stay out.
     """
@@ -72,9 +72,10 @@ STANDARD_LOAD = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load wrote, by feed name."""
+    """What one load wrote and, with a lookback, how many unstored records were too late for it."""
 
     written: dict[str, Written]
+    too_late: dict[str, int]
 
     @property
     def total_rows(self) -> int:
@@ -82,6 +83,7 @@ class LoadReport:
 
     def __str__(self) -> str:
         per_feed = [f"{name}: {each.rows} rows written" for name, each in self.written.items()]
+        per_feed += [f"{name}: {count} records too late" for name, count in self.too_late.items()]
         return "\n".join([*per_feed, f"total: {self.total_rows} rows written"])
 
 
@@ -100,11 +102,14 @@ def ingest(
     """
     load_feed = _full_load if LoadMode(mode) is LoadMode.FULL else _incremental_load
 
-    def load(feed: Feed) -> tuple[str, Written]:
-        return feed.name, load_feed(lake, feed, options)
+    def load(feed: Feed) -> tuple[str, Written, int]:
+        return feed.name, *load_feed(lake, feed, options)
 
-    loaded = map(load, feeds) if options.in_order else run_together(lake.spark, load, feeds)
-    report = LoadReport(dict(loaded))
+    loaded = list(map(load, feeds)) if options.in_order else run_together(lake.spark, load, feeds)
+    report = LoadReport(
+        {name: written for name, written, _ in loaded},
+        {name: too_late for name, _, too_late in loaded if too_late},
+    )
     log.info("%s finished\n%s", LoadMode(mode).value, report)
     return report
 
@@ -124,27 +129,32 @@ def source_rows(records: DataFrame, feed: Feed) -> DataFrame:
     return with_event_day(earliest_event(loadable(records, feed), feed), feed)
 
 
-def new_source_rows(
+def stage_new_rows(
     records: DataFrame, table: Table, feed: Feed, lookback_days: int | None = None
-) -> DataFrame:
-    """Those of the records' source rows that an incremental load appends to the table.
+) -> tuple[Staged, int]:
+    """Stage the rows that an incremental load appends, and count the records beyond its lookback.
 
-    An older record still has to beat later copies of its key, but is never written. Its other
-    fields are therefore blanked, and of the folder's history only keys and times are shuffled.
+    An older record is never written, so its other fields are blanked: of the folder's history only
+    keys and times are shuffled. Without a lookback it stands for a stored row, and beats later
+    copies of its key. With one, the table says what is stored, and a copy in reach comes first.
     """
     mark = high_water_mark(table, feed)
     if mark is None:
-        return source_rows(records, feed)
-    is_new = event_instant(feed) > F.lit(mark - datetime.timedelta(days=lookback_days or 0))
+        return table.stage(source_rows(records, feed)), 0
+    if lookback_days is None:
+        in_reach = event_instant(feed) > F.lit(mark)
+    else:
+        in_reach = event_instant(feed) >= F.lit(mark - datetime.timedelta(days=lookback_days))
     details = set(feed.fields) - {*feed.key, feed.event_time}
     slim = loadable(records, feed).withColumns(
-        {name: F.when(is_new, F.col(name)) for name in details}
+        {name: F.when(in_reach, F.col(name)) for name in details}
     )
     if lookback_days is None:
-        firsts = earliest_event(slim, feed)
-    else:
-        firsts = first_of_new_keys(slim, table.read(), feed.key, event_order(feed))
-    return with_event_day(firsts.where(is_new), feed)
+        return table.stage(with_event_day(earliest_event(slim, feed).where(in_reach), feed)), 0
+    order = [in_reach.desc(), *event_order(feed)]
+    with working_copy(first_of_new_keys(slim, table.read(), feed.key, order)) as unstored:
+        staged = table.stage(with_event_day(unstored.where(in_reach), feed))
+        return staged, unstored.where(~in_reach).count()
 
 
 def high_water_mark(table: Table, feed: Feed) -> datetime.datetime | None:
@@ -153,7 +163,7 @@ def high_water_mark(table: Table, feed: Feed) -> datetime.datetime | None:
     Only the newest day is read, so the cost does not grow with the table's history. An unreadable
     table raises: taking it for an empty one would load everything a second time.
     """
-    table.finish_appends()
+    table.finish_writes()
     for folder in _day_folders_newest_first(table, table.path, DAY_PARTITIONS):
         day = table.spark.read.schema(feed.schema).parquet(folder)
         (micros,) = day.select(F.max(F.unix_micros(event_instant(feed)))).first()
@@ -177,18 +187,18 @@ def load_summed_spend(lake: Lake, ads_spend: DataFrame) -> Table:
     return table
 
 
-def _full_load(lake: Lake, feed: Feed, options: LoadOptions) -> Written:
-    table, rows = lake.source(feed), landed_rows(lake, feed)
-    table.finish_appends()
-    return table.overwrite(rows) if options.drop_absent_days else table.overwrite_partitions(rows)
+def _full_load(lake: Lake, feed: Feed, options: LoadOptions) -> tuple[Written, int]:
+    table = lake.source(feed)
+    write = table.overwrite if options.drop_absent_days else table.overwrite_partitions
+    return write(landed_rows(lake, feed)), 0
 
 
-def _incremental_load(lake: Lake, feed: Feed, options: LoadOptions) -> Written:
+def _incremental_load(lake: Lake, feed: Feed, options: LoadOptions) -> tuple[Written, int]:
     table, records = lake.source(feed), landed_records(lake, feed)
-    staged = table.stage(new_source_rows(records, table, feed, options.lookback_days))
+    staged, too_late = stage_new_rows(records, table, feed, options.lookback_days)
     if options.gate:
         options.gate(feed, staged.written)
-    return table.take_in(staged)
+    return table.take_in(staged), too_late
 
 
 def _day_folders_newest_first(table: Table, folder: str, levels: Sequence[str]) -> Iterator[str]:

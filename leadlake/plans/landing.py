@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import FEEDS, Feed
 from leadlake.functions.parsing import parse_leniently
+from leadlake.functions.schemas import to_schema
 from leadlake.lake import Lake
 from leadlake.operators.event_days import with_event_day
 from leadlake.session import run_together
 from leadlake.sources import catalog
-from leadlake.sources.csv_files import QUOTED_FILES, read_quoted, text_schema
+from leadlake.sources.csv_files import (
+    DELIMITED_FILES,
+    IN_ONE_PIECE,
+    QUOTED_FILES,
+    read_quoted,
+    text_schema,
+)
 from leadlake.sources.tables import Table, TableSpec
 
 
@@ -25,7 +32,22 @@ def declare_landing(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> None:
     """Make each landing folder a table of text columns that is queried in place."""
     for feed in feeds:
         spec = TableSpec(landing_name(feed), text_schema(feed))
-        catalog.declare(Table(lake.spark, spec, lake.landing_folder(feed)), "csv", QUOTED_FILES)
+        table = Table(lake.spark, spec, lake.landing_folder(feed))
+        catalog.declare(table, "csv", QUOTED_FILES | IN_ONE_PIECE)
+
+
+def delimited_table(lake: Lake, feed: Feed) -> Table:
+    """A landing folder as ``landing.<feed>_csv``: split at every comma, and text but for spend."""
+    types = {name: "double" if name == "spend" else "string" for name in feed.fields}
+    spec = TableSpec(f"{landing_name(feed)}_csv", to_schema(types))
+    return Table(lake.spark, spec, lake.landing_folder(feed))
+
+
+def declare_delimited(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Declare the plain delimited tables, leaving those that are already declared as they are."""
+    for feed in feeds:
+        table = delimited_table(lake, feed)
+        catalog.declare_if_absent(table, "csv", DELIMITED_FILES | IN_ONE_PIECE)
 
 
 def raw_source_rows(texts: DataFrame, feed: Feed) -> DataFrame:

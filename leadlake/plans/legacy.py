@@ -73,5 +73,11 @@ def register_flat(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> None:
         catalog.declare_if_absent(flat_table(lake, feed))
 
 
+def registered_flat_rows(lake: Lake, feed: Feed) -> DataFrame:
+    """A feed's unpartitioned table, read through its name, with each row's day as ``dt``."""
+    rows = catalog.open_table(flat_table(lake, feed))
+    return rows if feed.is_daily else rows.withColumn("dt", leading_date(F.col(feed.event_time)))
+
+
 def _schema(columns: Sequence[str]) -> str:
     return to_schema({name: TYPED_COLUMNS.get(name, "string") for name in columns})

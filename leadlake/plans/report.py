@@ -55,11 +55,7 @@ def export_folder(lake: Lake) -> str:
 def publish_summary(
     lake: Lake, summary: DataFrame, single_file: bool = True, null_text: str = ""
 ) -> DataFrame:
-    """Store the report, export it as ordered text and return the stored rows.
-
-    It is computed and stored in parallel. Only the finished rows, one per day and campaign, pass
-    through the task that writes the single file.
-    """
+    """Store the report, export it as ordered text and return the stored rows."""
     table = lake.table(DAILY_SUMMARY)
     table.overwrite(summary)
     stored = table.read()

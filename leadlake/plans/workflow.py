@@ -7,11 +7,13 @@ tables and every stage can be repeated, so a workflow is restarted by running it
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from leadlake.feeds import FEEDS, Feed
 from leadlake.lake import Lake
-from leadlake.plans import consumption, curated, landing, legacy, report
+from leadlake.plans import changes, consumption, curated, refresh
 from leadlake.plans.ingest import STANDARD_LOAD, LoadMode, LoadOptions, ingest
 from leadlake.session import run_together
 from leadlake.sources import catalog
@@ -34,17 +36,6 @@ def check_source(lake: Lake) -> dict[str, int]:
     return catalog.check_tables(lake.spark, [lake.source(feed) for feed in FEEDS])
 
 
-def register_all(lake: Lake) -> list[str]:
-    """Declare every layer table that the lake holds, as a new session must; return the names."""
-    specs = [*curated.CURATED_TABLES, *consumption.DERIVATIONS, report.DAILY_SUMMARY]
-    layouts = (Lake.source, Lake.raw_source, legacy.dated_table, legacy.flat_table)
-    known = [*(layout(lake, feed) for layout in layouts for feed in FEEDS), *map(lake.table, specs)]
-    stored = [table for table in known if table.exists()]
-    landing.declare_landing(lake)
-    run_together(lake.spark, catalog.declare, stored)
-    return [*map(landing.landing_name, FEEDS), *(table.spec.name for table in stored)]
-
-
 def load_and_register(
     lake: Lake, mode: LoadMode | str = LoadMode.FULL, options: LoadOptions = STANDARD_LOAD
 ) -> dict[str, int]:
@@ -55,13 +46,41 @@ def load_and_register(
 
 
 def run_all_layers(
-    lake: Lake, mode: LoadMode | str = LoadMode.FULL, options: LoadOptions = STANDARD_LOAD
+    lake: Lake,
+    mode: LoadMode | str = LoadMode.FULL,
+    options: LoadOptions = STANDARD_LOAD,
+    by_day: bool = True,
 ) -> dict[str, int]:
-    """Go from the landed files to the KPI tables; return the checked row count of each table."""
+    """Go from the landed files to the KPI tables; return the checked row count of each table.
+
+    Args:
+        by_day: Keep the facts by day and rewrite only the days that have changed. A lake that is
+            only ever built whole is quicker without those folders.
+    """
     counts = load_and_register(lake, mode, options)
-    counts |= curated.build_curated(lake)
-    consumption.build_consumption(lake)
-    kpi_tables = [lake.table(spec) for spec in consumption.CONSUMPTION_TABLES]
-    counts |= catalog.check_tables(lake.spark, kpi_tables)
+    kpis = [
+        spec
+        for spec in consumption.DERIVATIONS
+        if by_day or spec in consumption.CONSUMPTION_TABLES or lake.table(spec).exists()
+    ]
+    if by_day:
+        refresh_layers(lake)
+        counts |= catalog.check_tables(lake.spark, [*map(lake.table, curated.CURATED_TABLES)])
+    else:
+        counts |= curated.build_curated(lake)
+        consumption.build_consumption(lake, specs=kpis)
+    counts |= catalog.check_tables(lake.spark, [*map(lake.table, kpis)])
     log.info("all layers built: %s", counts)
     return counts
+
+
+def apply_changes(lake: Lake, loads: Mapping[Feed, DataFrame]) -> dict[str, int]:
+    """Merge typed deliveries into the source layer and carry their days through to the KPIs."""
+    run_together(lake.spark, lambda feed: changes.merge_records(lake, feed, loads[feed]), loads)
+    register_source(lake)
+    return refresh_layers(lake)
+
+
+def refresh_layers(lake: Lake) -> dict[str, int]:
+    """Update the curated and then the consumption layer; return the rows written to each table."""
+    return refresh.refresh_curated(lake) | refresh.refresh_consumption(lake)

@@ -9,38 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.feeds import APPOINTMENTS, MESSAGES
+from leadlake.feeds import ADS_SPEND, APPOINTMENTS, MESSAGES, Feed
 from leadlake.functions.frames import stack
 from leadlake.lake import Lake
-from leadlake.plans.consumption import FACT_CHANNEL_MESSAGES, FACT_DAILY_BOOKINGS
-from leadlake.plans.curated import F_BOOKINGS, F_MESSAGES, SourceLayer
-from leadlake.sources.tables import TableSpec
+from leadlake.plans import consumption, curated
 
-KPI_TABLES = (FACT_DAILY_BOOKINGS, FACT_CHANNEL_MESSAGES)
+# For each feed, its KPI table and the columns of that table that give a day's rows and amount.
+# The rows of spend are its paying campaigns.
+KPIS = {
+    APPOINTMENTS: (consumption.FACT_DAILY_BOOKINGS, "total_bookings", "total_revenue"),
+    MESSAGES: (consumption.FACT_CHANNEL_MESSAGES, "total_messages", "NULL"),
+    ADS_SPEND: (consumption.FACT_DAILY_SPEND, "campaign_count", "total_spend"),
+}
+KPI_TABLES = tuple(kpi for kpi, _, _ in KPIS.values())
 LAYERS = ("source", "curated", "kpi")
 # Sums of doubles depend a little on the order of their terms.
 ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE = 0.005, 1e-9
 
 
-def reconcile(lake: Lake, source: SourceLayer) -> DataFrame:
-    """Per feed with a KPI and day: the rows and amount in each layer, and whether they agree."""
-
-    def stored(spec: TableSpec) -> DataFrame:
-        return lake.table(spec).require()
-
-    bookings = [
-        _entries("source", source(APPOINTMENTS), "event_date", "1", "revenue"),
-        _entries("curated", stored(F_BOOKINGS), "event_date", "1", "revenue"),
-        _entries("kpi", stored(FACT_DAILY_BOOKINGS), "dt", "total_bookings", "total_revenue"),
-    ]
-    messages = [
-        _entries("source", source(MESSAGES), "event_date", "1"),
-        _entries("curated", stored(F_MESSAGES), "message_date", "1"),
-        _entries("kpi", stored(FACT_CHANNEL_MESSAGES), "dt", "total_messages"),
-    ]
+def reconcile(lake: Lake, source: curated.SourceLayer) -> DataFrame:
+    """Per feed with a stored KPI and day: the rows and amount in each layer, and if they agree."""
     entries = stack(
-        stack(layers).withColumn("feed", F.lit(feed.name))
-        for feed, layers in ((APPOINTMENTS, bookings), (MESSAGES, messages))
+        _entries(lake, source, feed)
+        for feed, (kpi, _, _) in KPIS.items()
+        if kpi in consumption.CONSUMPTION_TABLES or lake.table(kpi).exists()
     )
     totals = entries.groupBy("feed", "dt").agg(
         *[F.zeroifnull(F.sum(f"{layer}_rows")).alias(f"{layer}_rows") for layer in LAYERS],
@@ -49,9 +41,23 @@ def reconcile(lake: Lake, source: SourceLayer) -> DataFrame:
     return totals.withColumn("balanced", _matches_source("curated") & _matches_source("kpi"))
 
 
-def _entries(layer: str, table: DataFrame, day: str, rows: str, amount: str = "NULL") -> DataFrame:
-    return table.selectExpr(
-        f"{day} AS dt", f"bigint({rows}) AS {layer}_rows", f"double({amount}) AS {layer}_amount"
+def _entries(lake: Lake, source: curated.SourceLayer, feed: Feed) -> DataFrame:
+    """A feed's KPI as the source gives it, as the curated fact gives it, and as it is stored."""
+    kpi, rows, amount = KPIS[feed]
+    fact, derive = consumption.DERIVATIONS[kpi]
+    versions = [
+        derive(curated.curated_rows(fact, source)),
+        derive(lake.table(fact).require()),
+        lake.table(kpi).require(),
+    ]
+    return stack(
+        version.selectExpr(
+            f"'{feed.name}' AS feed",
+            "dt",
+            f"bigint({rows}) AS {layer}_rows",
+            f"double({amount}) AS {layer}_amount",
+        )
+        for layer, version in zip(LAYERS, versions)
     )
 
 

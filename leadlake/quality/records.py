@@ -11,10 +11,11 @@ from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
 from leadlake.functions.dates import utc_date
 from leadlake.functions.frames import broadcast_if_few, literal_frame, stack
 from leadlake.operators.cleaning import having, lower_channel, trim_text, usable
-from leadlake.operators.dedupe import first_per_key, landing_order
 from leadlake.operators.event_days import event_date, event_instant
 from leadlake.operators.skew import hot_keys, per_key
 from leadlake.plans.ingest import source_rows
+from leadlake.sources.archive import HEADER_LINE_NO
+from leadlake.sources.csv_files import check_lines
 
 # For each feed, a column and the feed in which that column's values should occur too.
 LINKS = {
@@ -56,23 +57,39 @@ def late_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def completeness(rows: DataFrame, feed: Feed) -> DataFrame:
-    """How many days after their event the feed's records first land, and the share in by then.
+def completeness(rows: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
+    """How many days after their event a feed's records land, by each ``route``: typed or csv.
 
-    Rows that lack their key or event time are left out. A record that seems to land before its
-    event counts as 0 days late.
+    ``landed_share`` is the share of records that have come at all by then, which a lookback must
+    cover. ``final_share`` is the share whose last version has come, after which KPIs stay as they
+    are. Malformed lines, and rows that lack their key or event time, are left out. A record that
+    seems to land before its event counts as 0 days late.
     """
+    checked = check_lines(lines.where(F.col("line_no") != HEADER_LINE_NO), feed)
+    routes = {"typed": rows, "csv": checked.where("fault IS NULL").select("record.*", "landed_at")}
+    deliveries = stack(each.withColumn("route", F.lit(route)) for route, each in routes.items())
     lag = F.greatest(F.datediff(utc_date("landed_at"), event_date(feed)), F.lit(0))
+    landing = F.struct("landed_at", lag.alias("lag"))
     lags = (
-        first_per_key(usable(rows, *feed.key, feed.event_time), feed.key, landing_order(feed))
-        .groupBy(F.lit(feed.name).alias("feed"), lag.alias("days_late"))
-        .agg(F.count("*").alias("records"))
+        usable(deliveries, *feed.key, feed.event_time)
+        .groupBy("route", *feed.key)
+        .agg(F.min(landing).alias("first"), F.max(landing).alias("last"))
+        .selectExpr("route", "stack(2, first.lag, true, last.lag, false) AS (days_late, is_first)")
+        .groupBy("route", "days_late")
+        .agg(
+            F.count_if("is_first").alias("first_landings"),
+            F.count_if(~F.col("is_first")).alias("last_landings"),
+        )
     )
     # The window holds one row per number of days.
-    whole_feed = Window.partitionBy("feed")
-    so_far = F.sum("records").over(whole_feed.orderBy("days_late"))
-    share = so_far / F.sum("records").over(whole_feed)
-    return lags.select("days_late", "records", share.alias("landed_share"))
+    route = Window.partitionBy("route")
+
+    def share(count: str) -> Column:
+        return F.sum(count).over(route.orderBy("days_late")) / F.sum(count).over(route)
+
+    return lags.withColumns(
+        {"landed_share": share("first_landings"), "final_share": share("last_landings")}
+    )
 
 
 def spend_gaps(ads_spend: DataFrame, leads: DataFrame) -> DataFrame:

@@ -39,6 +39,27 @@ def column_inventory(table: Table) -> DataFrame:
     return measured.select(F.lit(table.spec.short_name).alias("table_name"), F.inline("columns"))
 
 
+def column_volume(table: Table) -> DataFrame:
+    """Per column of a registered table: position, type and :func:`text_volume`, if it is text."""
+    rows = catalog.open_table(table)
+    places = F.lit(rows.columns)
+    ordinal = F.array_position(places, F.col("column_name")).cast("int")
+    data_type = F.element_at(F.lit([kind for _, kind in rows.dtypes]), ordinal)
+    # Adding 0 makes -0.0 the same value as 0.0.
+    numbers = {name: F.col(name) + 0 for name, kind in rows.dtypes if kind == "double"}
+    texts = rows.withColumns({name: number.cast("string") for name, number in numbers.items()})
+    return text_volume(texts).select(
+        F.lit(table.spec.short_name).alias("table_name"),
+        "column_name",
+        ordinal.alias("ordinal"),
+        data_type.alias("data_type"),
+        "row_count",
+        "filled_count",
+        "distinct_count",
+        F.when(data_type == "string", F.col("total_chars")).alias("total_chars"),
+    )
+
+
 def text_volume(texts: DataFrame) -> DataFrame:
     """Per column of a table of text: its rows, values, different values and characters."""
     value, count = F.col("value"), F.col("count")

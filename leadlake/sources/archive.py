@@ -79,9 +79,10 @@ class Archive:
     def ads_spend(self) -> DataFrame:
         return self.rows(ADS_SPEND)
 
-    def calendar_periods(self, feed: Feed, unit: str) -> list[Period]:
-        """Each ``week`` or ``month`` in which typed rows of the feed landed, oldest first."""
-        starts = self.rows(feed).select(F.trunc(utc_date("landed_at"), unit)).distinct()
+    def calendar_periods(self, feeds: Sequence[Feed], unit: str) -> list[Period]:
+        """Each ``week`` or ``month`` in which typed rows of the feeds landed, oldest first."""
+        start = F.trunc(utc_date("landed_at"), unit).alias("start")
+        starts = stack(self.rows(feed).select(start) for feed in feeds).distinct()
         days = sorted(day for (day,) in starts.collect())
         return [Period(since, before) for since, before in zip(days, [*days[1:], None])]
 
@@ -125,13 +126,10 @@ def equal_periods(deliveries: Sequence[DataFrame], count: int) -> list[Period]:
 
 
 def _write_lines(lines: DataFrame, header: str, folder: str) -> None:
-    # Spark's CSV reader passes over a line of nothing but white space. With a trailing comma it
-    # is the same record in every reading, and is seen.
-    line = F.regexp_replace("line", r"\A[\x00-\x20]+\z", "$0,")
     # One column, no quote character, and a separator and a comment mark that no line holds:
-    # the lines go out unchanged.
+    # the lines go out unchanged. Only empty ones, which every reading skips, are not written.
     (
-        lines.select(line.alias(header))
+        lines.select(F.col("line").alias(header))
         .write.mode("append")
         .options(header=True, sep="\n", comment="\r", quote="", emptyValue="", escapeQuotes=False)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -25,12 +25,14 @@ def declare(table: Table, using: str = "parquet", options: Mapping[str, str] | N
     discover_partitions(table)
 
 
-def declare_if_absent(table: Table) -> None:
+def declare_if_absent(
+    table: Table, using: str = "parquet", options: Mapping[str, str] | None = None
+) -> None:
     """Declare the table unless the catalog already has this name for this folder."""
     location = _details(table.spark, table.spec.name).get("Location")
     if location not in (None, table.files.qualified(table.path)):
         drop(table.spark, table.spec.name)
-    _create(table, "parquet", None)
+    _create(table, using, options)
 
 
 def drop(spark: SparkSession, name: str) -> None:
@@ -86,7 +88,8 @@ def open_table(table: Table) -> DataFrame:
     if spec.short_name not in list_tables(spark, spec.database):
         raise TableCheckError(f"{spec.name} is not in the catalog")
     columns = describe(spark, spec.name)
-    if columns != list(spec.types.items()):
+    # The catalog lists partition columns last.
+    if columns != sorted(spec.types.items(), key=lambda column: column[0] in spec.partition_by):
         raise TableCheckError(f"{spec.name} has the columns {columns}, not {spec.schema}")
     return spark.table(spec.name)
 
@@ -108,7 +111,8 @@ def check_tables(spark: SparkSession, tables: Sequence[Table]) -> dict[str, int]
 def _create(table: Table, using: str, options: Mapping[str, str] | None) -> None:
     spec = table.spec
     location = table.files.qualified(table.path)
-    table.files.make_folder(location)
+    if not table.exists():
+        table.files.make_folder(location)
     layer = location.rpartition("/")[0]
     table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.database} LOCATION {_quoted(layer)}")
     clauses = [f"CREATE TABLE IF NOT EXISTS {spec.name} ({spec.schema}) USING {using}"]

@@ -10,21 +10,28 @@ file over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from leadlake.feeds import Feed
-from leadlake.functions.frames import evaluate_once
-from leadlake.functions.parsing import parse
+from leadlake.functions.frames import evaluate_once, stack
+from leadlake.functions.parsing import matches, parse
 from leadlake.functions.schemas import to_schema
+from leadlake.session import working_copy
+from leadlake.sources.files import Files
 
 # Fields may be enclosed in double quotes, inside which a doubled quote is one quote.
 QUOTING = {"quote": '"', "escape": '"'}
 LANDING_FILES = {"header": "true", "pathGlobFilter": "*.csv"}
 QUOTED_FILES = {**LANDING_FILES, **QUOTING}
+DELIMITED_FILES = {**LANDING_FILES, "quote": ""}
+# Reading line by line, Spark's CSV source skips those of only white space. A catalog table cannot
+# add them back, so it has each file parsed in one piece.
+IN_ONE_PIECE = {"multiLine": "true"}
+LINES_PER_EXPORT_BLOCK = 10_000
 
 FAULT_BY_TYPE = {"timestamp": "bad_time", "date": "bad_time", "double": "bad_number"}
 
@@ -36,12 +43,12 @@ def text_schema(feed: Feed) -> str:
 
 def read_quoted(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Every non-empty line of a folder as text fields, split at commas outside quotes."""
-    return spark.read.schema(text_schema(feed)).options(**QUOTED_FILES).csv(folder)
+    return _read_leniently(spark, folder, feed, QUOTED_FILES)
 
 
 def read_delimited(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Every non-empty line of a folder as text fields, split at every comma."""
-    return spark.read.schema(text_schema(feed)).options(**LANDING_FILES, quote="").csv(folder)
+    return _read_leniently(spark, folder, feed, DELIMITED_FILES)
 
 
 def read_strict(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
@@ -79,18 +86,40 @@ def export(
 
     Nulls sort first, padding is kept, and empty text is written as ``""`` to tell it from null.
 
-    One file has to be written by one task. That task also sorts: on a cluster, ``coalesce`` may
-    put sorted ranges together in another order. ``single_file=False`` sorts and writes in parallel
-    instead, as parts that are ordered by their names.
+    The rows are sorted and formatted in parallel, by ranges. One file has to be written by one
+    task, but that task only strings finished blocks of lines together. ``single_file=False`` writes
+    the ranges as they are, as parts that are ordered by their names.
     """
-    (
-        (rows.repartition(1) if single_file else rows.repartitionByRange(*order_by))
-        .sortWithinPartitions(*order_by)
-        .write.mode("overwrite")
-        .options(**QUOTING, nullValue=null_text, maxRecordsPerFile=0)
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(folder)
-    )
+    padding = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    style = {**QUOTING, **padding, "nullValue": null_text}
+    in_ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    if not single_file:
+        in_ranges.write.mode("overwrite").options(**style).csv(folder)
+        return
+    with working_copy(text_blocks(in_ranges, style)) as blocks:
+        in_order = blocks.coalesce(1).sortWithinPartitions("block").select("text")
+        in_order.write.mode("overwrite").options(maxRecordsPerFile=0).text(folder)
+    files = Files(rows.sparkSession, folder)
+    for name in files.names(folder):
+        files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
+
+
+def text_blocks(in_ranges: DataFrame, style: Mapping[str, str]) -> DataFrame:
+    """Sorted ranges of rows as pieces of CSV ``text``, each with its ``block`` number."""
+    line = F.to_csv(F.struct("*"), style).alias("line")
+    lines = in_ranges.select(F.monotonically_increasing_id().alias("place"), line)
+    blocks = lines.groupBy(F.expr(f"place DIV {LINES_PER_EXPORT_BLOCK} AS block"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))
+    return blocks.agg(F.array_join(in_order["line"], "\n").alias("text"))
+
+
+def _read_leniently(
+    spark: SparkSession, folder: str, feed: Feed, options: Mapping[str, str]
+) -> DataFrame:
+    """What the CSV source reads, and the lines of only white space that it passes over."""
+    lines = spark.read.text(folder, pathGlobFilter=options["pathGlobFilter"])
+    blank = lines.where(matches(F.col("value"), r"[\x00-\x20]+")).toDF(feed.fields[0])
+    return stack([spark.read.schema(text_schema(feed)).options(**options).csv(folder), blank])
 
 
 def _convert(rows: DataFrame, feed: Feed) -> DataFrame:

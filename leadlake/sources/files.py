@@ -5,6 +5,8 @@ They go through Hadoop's file system classes, so they work wherever Spark can wr
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,18 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark would read; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        names = [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries(folder))
+
+    def read_note(self, path: str) -> str | None:
+        """The content of a small text file, or None if there is none."""
+        if not self.exists(path):
+            return None
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def make_folder(self, folder: str) -> None:
         if not self.exists(folder):
@@ -39,13 +49,18 @@ class Files:
 
     def merge_folder(self, folder: str, target: str) -> None:
         """Move a folder's files into an existing one. A new subfolder takes a single rename."""
-        for name in self.names(folder):
+        for name, entry in self._entries(folder).items():
             old, new = f"{folder}/{name}", f"{target}/{name}"
-            if not self.exists(new):
-                self.rename(old, new)
-            elif self._system.getFileStatus(self._path(old)).isDirectory():
+            if entry.isDirectory() and self.exists(new):
                 self.merge_folder(old, new)
+            else:
+                self.rename(old, new)
 
     def remove_own(self, folder: str) -> None:
         """Remove a working folder that the caller itself has just made."""
         self._system.delete(self._path(folder), True)
+
+    def _entries(self, folder: str) -> dict:
+        listed = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        named = ((entry.getPath().getName(), entry) for entry in listed)
+        return {name: entry for name, entry in named if not name.startswith(("_", "."))}

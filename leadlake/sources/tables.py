@@ -3,13 +3,17 @@
 A table has one writer at a time. A partition is named by its folder, such as ``y=2025/m=11/d=3``.
 Tables are partitioned by calendar period or by batch, so a list of partitions stays short however
 many rows there are.
+
+Appends and whole replacements are written beside the table, *sealed* by one rename and then moved
+in. Before the seal a failure changes nothing. After it, readers refuse the table until the next
+writer has finished the move, so they see all of a write or none.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,16 +25,24 @@ from leadlake.sources.files import Files
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SEALED, PUBLISHED = "-sealed", "-published"
+SEALED_APPEND, SEALED_REPLACEMENT = "-sealed", "-sealed-whole"
+
+
+class UnfinishedWrite(RuntimeError):
+    """A table is in the middle of a write. If its writer has stopped, run that again."""
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's ``database.name``, its columns as DDL, and those of them that name its folders."""
+    """A table's ``database.name``, its columns as DDL, and those of them that name its folders.
+
+    A fact that can also be kept with a folder per day names its date column as ``day``.
+    """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    day: str | None = None
 
     @property
     def database(self) -> str:
@@ -73,26 +85,41 @@ class Table:
     def files(self) -> Files:
         return Files(self.spark, self.path)
 
+    def by_day(self) -> Table:
+        """This table with a folder per day, if it is a fact."""
+        if not self.spec.day:
+            return self
+        return replace(self, spec=replace(self.spec, partition_by=(self.spec.day,)))
+
+    def as_stored(self) -> Table:
+        """This table, by day if that is how its folder holds it."""
+        names = self.files.names(self.path) if self.spec.day else []
+        return self.by_day() if any("=" in name for name in names) else self
+
     def exists(self) -> bool:
+        """Whether the table was ever written. Like every read, this raises during a write."""
+        if self._sealed():
+            raise UnfinishedWrite(f"a write to {self.spec.name} is not finished")
         return self.files.exists(self.path)
 
     def read(self) -> DataFrame:
         """The stored rows. A table that was never written is empty; any other problem raises."""
         if not self.exists():
             return literal_frame(self.spark, [], self.spec.schema)
-        return self.require()
+        return self._scan(self.path)
 
     def require(self) -> DataFrame:
         """The stored rows of a table that must exist, lest a wrong path empty the next layer."""
-        return self.spark.read.schema(self.spec.schema).parquet(self.path)
+        self.exists()
+        return self._scan(self.path)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions. Others are not even listed, so history costs nothing."""
         folders = [f"{self.path}/{partition}" for partition in sorted(partitions)]
-        stored = list(filter(self.files.exists, folders))
+        stored = list(filter(self.files.exists, folders)) if self.exists() else []
         if not stored:
             return literal_frame(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).options(basePath=self.path).parquet(*stored)
+        return self._scan(*stored)
 
     def partition_name(self, row: Column | None = None) -> Column:
         """The partition of a row: of the frame at hand, or of the struct ``row``."""
@@ -108,8 +135,12 @@ class Table:
         return [name for (name,) in values.select(self.partition_name()).collect()]
 
     def overwrite(self, rows: DataFrame) -> Written:
-        """Replace the whole table. The rows must not be read from it."""
-        return self._write(self._arrange(rows), self.path, "static")
+        """Replace the whole table. Its earlier content is kept under ``_replaced``, beside it."""
+        staged = self.stage(rows)
+        self.finish_writes()
+        self.files.rename(staged.folder, staged.folder + SEALED_REPLACEMENT)
+        self.finish_writes()
+        return staged.written
 
     def overwrite_partitions(
         self, rows: DataFrame, covering: Collection[str] = (), arranged: bool = False
@@ -124,6 +155,7 @@ class Table:
             covering: Partitions to replace even if no row is left in them.
             arranged: The caller has already placed the rows of each file in one task.
         """
+        self.finish_writes()
         written = self._write(rows if arranged else self._arrange(rows), self.path, "dynamic")
         for partition in set(covering) - written.partitions:
             folder = f"{self.path}/{partition}"
@@ -136,6 +168,14 @@ class Table:
         """Add rows so that a stop at any moment ends with all of them stored or none."""
         return self.take_in(self.stage(rows))
 
+    def append_once(self, name: str, rows: DataFrame) -> None:
+        """Append the rows unless an append of this name has already been sealed."""
+        self.finish_writes()
+        sealed = name + SEALED_APPEND
+        if not self.files.exists(f"{self._working_area}/_receipts/{sealed}"):
+            self.files.rename(self.stage(rows).folder, f"{self._working_area}/{sealed}")
+            self.finish_writes()
+
     def stage(self, rows: DataFrame) -> Staged:
         """The first half of an append: write the rows beside the table. Several may run at once."""
         folder = self.new_working_folder()
@@ -144,10 +184,10 @@ class Table:
     def take_in(self, staged: Staged) -> Written:
         """The second half of an append: seal the staged rows by one rename, then move them in.
 
-        Output that was never sealed stays invisible, and :meth:`finish_appends` completes a sealed
+        Output that was never sealed stays invisible, and :meth:`finish_writes` completes a sealed
         one. Without rows no file is added.
         """
-        sealed = self.new_working_folder() + SEALED
+        sealed = self.new_working_folder() + SEALED_APPEND
         self.files.make_folder(self.path)
         self.files.rename(staged.folder, sealed)
         if staged.written.rows:
@@ -155,21 +195,43 @@ class Table:
         self.files.remove_own(sealed)
         return staged.written
 
-    def finish_appends(self) -> None:
-        """Complete appends that were stopped after sealing. Call it before deciding what is new."""
-        for name in self.files.names(self._working_area):
-            if name.endswith(SEALED):
-                sealed = f"{self._working_area}/{name}"
+    def finish_writes(self) -> None:
+        """Move in what has been sealed. A writer calls this before it reads the table."""
+        for name in self._sealed():
+            sealed = f"{self._working_area}/{name}"
+            if name.endswith(SEALED_APPEND):
+                self.files.make_folder(self.path)
                 self.files.merge_folder(sealed, self.path)
-                self.files.rename(sealed, sealed.removesuffix(SEALED) + PUBLISHED)
+                self._move_into(f"{self._working_area}/_receipts", sealed, name)
+            else:
+                if self.files.exists(self.path):
+                    self._move_into(self._beside("_replaced"), self.path, uuid.uuid4().hex)
+                self.files.rename(sealed, self.path)
 
     def new_working_folder(self) -> str:
         return f"{self._working_area}/{uuid.uuid4().hex}"
 
     @property
     def _working_area(self) -> str:
+        return self._beside("_staging")
+
+    def _beside(self, area: str) -> str:
         parent, _, name = self.path.rpartition("/")
-        return f"{parent}/_staging/{name}"
+        return f"{parent}/{area}/{name}"
+
+    def _sealed(self) -> list[str]:
+        names = self.files.names(self._working_area)
+        return [name for name in names if name.endswith((SEALED_APPEND, SEALED_REPLACEMENT))]
+
+    def _move_into(self, area: str, folder: str, name: str) -> None:
+        self.files.make_folder(area)
+        self.files.rename(folder, f"{area}/{name}")
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema)
+        if folders != (self.path,):
+            reader = reader.options(basePath=self.path)
+        return reader.parquet(*folders).selectExpr(*self.spec.types)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together. Spark splits a large one over many tasks.

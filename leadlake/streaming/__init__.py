@@ -5,7 +5,8 @@ stops, to be started again by a scheduler; with ``every="1 minute"`` it keeps ru
 checkpointed in the lake and every batch can be applied twice, so a restart loses and repeats
 nothing.
 
-Totals live in Spark's state store. Where a job must remember single rows and no row may be too
-late, it keeps them in Parquet tables instead: a state store without a watermark would grow with
-all history, and would send every copy of a hot key to one task.
+What a job must remember, be it totals, ids or each booking's version, lives in Spark's state store,
+where a batch looks up only its own keys. Rows are combined per key before they are shuffled there,
+so a hot key is no heavier than another. Where no row may be too late the state is never trimmed;
+use the RocksDB store, as :func:`leadlake.build_session` does.
 """

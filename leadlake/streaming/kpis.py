@@ -1,24 +1,30 @@
 """KPI tables kept current from streams.
 
-The state holds whole totals rather than increments, so storing a batch's totals twice is harmless.
-The tables are partitioned by week, and a batch rewrites only the weeks that it touches.
+The tables hold only totals. They are partitioned by week, and a batch rewrites just the weeks that
+it touches. Storing a batch twice is harmless.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from itertools import chain
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from leadlake.analytics.entities import is_done
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.functions.dates import DAY_SECONDS, shifted, utc_date, week_start
-from leadlake.functions.frames import stack
+from leadlake.functions.frames import stack, without_keys
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import usable
-from leadlake.operators.dedupe import recency_rank
+from leadlake.operators.dedupe import recency_rank, thin_out_repeats
 from leadlake.operators.event_days import event_date
-from leadlake.operators.merge import replace_keys, update_in_place
+from leadlake.operators.merge import update_in_place
 from leadlake.plans.report import DAILY_SUMMARY, combine_totals
 from leadlake.sources.tables import TableSpec
 from leadlake.streaming.runner import arriving_rows, start_batches
@@ -33,9 +39,11 @@ CHANNEL_MESSAGES = weekly_spec(
     "channel_messages",
     "dt date, channel string, from_side string, total_messages bigint, late_messages bigint",
 )
-BOOKINGS = weekly_spec("bookings", "booking_id string, dt date, status string, revenue double")
+# The last two columns serve the stream: the bookings with a revenue, and the last batch added in.
 DAILY_BOOKINGS = weekly_spec(
-    "daily_bookings", "dt date, total_bookings bigint, done_bookings bigint, total_revenue double"
+    "daily_bookings",
+    "dt date, total_bookings bigint, done_bookings bigint, total_revenue double, "
+    "priced_bookings bigint, batch_no bigint",
 )
 CAMPAIGN_TOTALS = weekly_spec("campaign_totals", f"{DAILY_SUMMARY.schema}, ads_spend bigint")
 LIVE_SUMMARY = weekly_spec("daily_summary", DAILY_SUMMARY.schema)
@@ -60,37 +68,62 @@ def keep_channel_messages(lake: Lake, every: str | None = None) -> StreamingQuer
 def keep_daily_bookings(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Bookings and revenue per day, counting each booking once by its last-landed version.
 
-    The state also remembers the weeks in which a booking has ever been. Those are recounted, which
-    takes a moved booking off its old day without a search, also when a batch is repeated.
+    The state holds each booking's version. A newer one takes the old off its day and adds itself to
+    its own. A day's totals note the last batch that they include, so none is added twice.
     """
-    versions = (
-        usable(arriving_rows(lake, APPOINTMENTS), "booking_id", "booked_ts")
+    fields = [name for name in APPOINTMENTS.fields if name not in APPOINTMENTS.key]
+    exports = usable(arriving_rows(lake, APPOINTMENTS), "booking_id", "booked_ts")
+    newest = thin_out_repeats(exports, "booking_id", newest="landed_at", ties=fields)
+    rank = recency_rank(APPOINTMENTS).withField("booked_ts", F.unix_micros("booked_ts"))
+
+    def replace_version(_, offers: Iterator[pd.DataFrame], state: GroupState):
+        held = list(state.getOption or ())
+        offered = (version for batch in offers for version in batch["version"])
+        best = min(chain(held, offered), key=lambda version: list(json.loads(version).values()))
+        if best not in held:
+            state.update((best,))
+            yield pd.DataFrame({"version": [best, *held], "sign": [1, -1][: 1 + len(held)]})
+
+    steps = (
+        newest.select("booking_id", F.to_json(rank).alias("version"))
         .groupBy("booking_id")
-        .agg(
-            F.min(recency_rank(APPOINTMENTS)).alias("latest"),
-            F.collect_set(week_start(utc_date("booked_ts"))).alias("weeks"),
+        .applyInPandasWithState(
+            replace_version, "version string, sign long", "version string", "update", "NoTimeout"
         )
-        .withColumn("dt", utc_date("latest.booked_ts"))
-        .select("booking_id", "dt", "latest.status", "latest.revenue", "weeks")
     )
-
-    def recount(changed: DataFrame, _: int) -> None:
-        bookings = lake.table(BOOKINGS)
-        weeks = bookings.partitions_of(changed.select(F.explode("weeks").alias("week")))
-        placed = changed.withColumn("week", week_start("dt"))
-        replace_keys(bookings, placed, APPOINTMENTS.key, within=weeks)
+    counted = F.from_json("version", "booked_ts long, status string, revenue double")
+    steps = steps.select("sign", counted.alias("of")).select("sign", "of.*")
+
+    def add_to_totals(batch: DataFrame, batch_no: int) -> None:
+        table, sign = lake.table(DAILY_BOOKINGS), F.col("sign")
+        terms = {
+            "total_bookings": sign,
+            "done_bookings": F.when(is_done(), sign).otherwise(0),
+            "priced_bookings": F.when(F.isnotnull("revenue"), sign).otherwise(0),
+            "total_revenue": sign * F.col("revenue"),
+        }
+        sums = [F.sum(name).alias(name) for name in terms]
+        dated = batch.withColumns({"dt": utc_date(F.timestamp_micros("booked_ts")), **terms})
+        changes = dated.groupBy("dt", week_start("dt").alias("week")).agg(*sums)
+        weeks = table.partitions_of(changes)
+        stored = table.read_partitions(weeks)
+        due = without_keys(changes, stored.where(F.col("batch_no") == batch_no), ["dt"])
         totals = (
-            bookings.read_partitions(weeks)
-            .groupBy("week", "dt")
-            .agg(
-                F.count("*").alias("total_bookings"),
-                F.count_if(is_done()).alias("done_bookings"),
-                F.sum("revenue").alias("total_revenue"),
-            )
+            stack([stored, due.withColumn("batch_no", F.lit(batch_no))])
+            .groupBy("dt", "week")
+            .agg(*sums, F.max("batch_no").alias("batch_no"))
+            .where("total_bookings > 0")
         )
-        lake.table(DAILY_BOOKINGS).overwrite_partitions(totals, covering=weeks)
+        # Rounding far below a cent keeps withdrawn amounts from leaving traces.
+        revenue = F.when(F.col("priced_bookings") > 0, F.round("total_revenue", 6))
+        table.overwrite_partitions(totals.withColumn("total_revenue", revenue), covering=weeks)
+
+    return start_batches(lake, "daily_bookings", steps, add_to_totals, every, stateful=True)
+
 
-    return start_batches(lake, "daily_bookings", versions, recount, every, stateful=True)
+def daily_bookings(lake: Lake) -> DataFrame:
+    """The KPI that :func:`keep_daily_bookings` keeps."""
+    return lake.table(DAILY_BOOKINGS).read().drop("priced_bookings", "batch_no", "week")
 
 
 def keep_daily_summary(lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -3,33 +3,42 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from leadlake.analytics.entities import sent_by
 from leadlake.feeds import APPOINTMENTS, LEADS, MESSAGES
-from leadlake.functions.dates import WEEK_SECONDS, seconds_between, utc_date, week_start
-from leadlake.functions.frames import stack
+from leadlake.functions.dates import WEEK_SECONDS, seconds_between, utc_date
+from leadlake.functions.frames import narrowed_to, stack
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import having, usable
-from leadlake.operators.lookup import lookup
-from leadlake.operators.merge import insert_new, replace_keys
+from leadlake.operators.merge import replace_keys
+from leadlake.operators.skew import hot_keys
 from leadlake.operators.timeline import range_join
-from leadlake.session import run_together, working_copy
 from leadlake.sources.tables import TableSpec
-from leadlake.streaming.kpis import weekly_spec
-from leadlake.streaming.runner import arriving_rows, start_batches
+from leadlake.streaming.runner import arriving_rows, batch_name, first_sightings, start_batches
 
-TOUCHES = weekly_spec("touches", "lead_id string, created_at timestamp, campaign string")
-LEAD_RATE = weekly_spec(
-    "campaign_lead_rate",
-    "campaign string, window_start timestamp, window_end timestamp, touches bigint",
+# What each batch has added to a window. See :func:`lead_rate` for the totals.
+LEAD_RATE_STEPS = TableSpec(
+    "live.campaign_lead_rate_steps",
+    "campaign string, window_start timestamp, window_end timestamp, touches bigint, "
+    "batch_no bigint",
+    ("batch_no",),
+)
+SEEN_TOUCHES = TableSpec(
+    "live.touches", "lead_id string, created_at timestamp, batch_no bigint, day date", ("day",)
 )
-# A row without a booking id is a touch.
-JOURNEY_EVENTS = weekly_spec(
-    "journey_events", "lead_id string, at timestamp, booking_id string, batch_no bigint"
+SEEN_BOOKINGS = TableSpec(
+    "live.bookings",
+    "lead_id string, booking_id string, booked_ts timestamp, batch_no bigint, day date",
+    ("day",),
 )
 CONVERSIONS = TableSpec(
     "live.conversions",
@@ -37,128 +46,148 @@ CONVERSIONS = TableSpec(
     "delay_seconds bigint, batch_no bigint",
     ("batch_no",),
 )
-OPEN_QUESTIONS = weekly_spec("open_questions", "lead_id string, asked_at timestamp")
-WAITING_LEADS = weekly_spec(
-    "waiting_leads",
-    "lead_id string, open_questions bigint, waiting_since timestamp, last_agent_ts timestamp",
+WAITING_LEADS = TableSpec(
+    "live.waiting_leads",
+    "lead_id string, open_questions bigint, waiting_since timestamp, last_agent_ts timestamp, "
+    "day date",
+    ("day",),
 )
 
+# In microseconds, earlier than any message. Pandas has no null for whole numbers.
+NEVER = -(1 << 62)
+
 
 def keep_lead_rate(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Different touches per campaign in windows of 24 hours that start every 6 hours."""
-
-    def in_windows(touches: DataFrame) -> DataFrame:
-        windowed = touches.select("campaign", F.window("created_at", "24 hours", "6 hours"))
-        bounds = ["window.start AS window_start", "window.end AS window_end"]
-        return _with_week(windowed.selectExpr("campaign", *bounds), "window_start")
-
-    def recount(batch: DataFrame, _: int) -> None:
-        seen, rates = lake.table(TOUCHES), lake.table(LEAD_RATE)
-        # A touch's last window starts in its own week, so these weeks also hold the touches.
-        window_weeks = _weeks_of(in_windows(batch))
-        insert_new(seen, batch, batch.columns, within=_partitions(window_weeks))
-        counts = (
-            in_windows(seen.read_partitions(_partitions(window_weeks, weeks_away=(0, 1))))
-            .where(F.col("week").isin(window_weeks))
-            .groupBy("week", "campaign", "window_start", "window_end")
-            .agg(F.count("*").alias("touches"))
+    """Count different touches per campaign in windows of 24 hours that start every 6 hours.
+
+    A batch stores what its new touches add to each window, and neither reads nor rewrites others.
+    """
+
+    def store_steps(touches: DataFrame, batch_no: int) -> None:
+        windows = touches.groupBy("campaign", F.window("created_at", "24 hours", "6 hours")).count()
+        steps = windows.selectExpr(
+            "campaign",
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "count AS touches",
+            f"{batch_no} AS batch_no",
         )
-        rates.overwrite_partitions(counts)
+        lake.table(LEAD_RATE_STEPS).overwrite_partitions(steps, arranged=True)
 
     fields = ["lead_id", "created_at", "campaign"]
-    touches = _with_week(usable(arriving_rows(lake, LEADS).select(*fields), *fields), "created_at")
-    return start_batches(lake, "campaign_lead_rate", touches, recount, every)
+    touches = first_sightings(usable(arriving_rows(lake, LEADS).select(*fields), *fields))
+    return start_batches(lake, "campaign_lead_rate", touches, store_steps, every, stateful=True)
+
+
+def lead_rate(lake: Lake) -> DataFrame:
+    """The touches of each campaign and window that :func:`keep_lead_rate` has counted."""
+    windows = lake.table(LEAD_RATE_STEPS).read().groupBy("campaign", "window_start", "window_end")
+    return windows.agg(F.sum("touches").alias("touches"))
 
 
 def match_conversions(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each touch and booking of one lead where the booking follows within seven days.
 
-    Every distinct event is stored with the batch that first brought it. A pair belongs to the batch
-    of whichever of its events came last, so it is found exactly once.
+    Every distinct event is stored by day, with the batch that first brought it. A pair belongs to
+    the batch of whichever of its events came last, so it is found exactly once. A new booking reads
+    the touches of the seven days before it, and a new touch the bookings of the seven days after
+    it.
     """
 
     def append_matches(batch: DataFrame, batch_no: int) -> None:
-        seen, weeks = lake.table(JOURNEY_EVENTS), _weeks_of(batch)
-        stamped = batch.withColumn("batch_no", F.lit(batch_no))
-        insert_new(seen, stamped, batch.columns, within=_partitions(weeks))
-        near = seen.read_partitions(_partitions(weeks, weeks_away=(-1, 0, 1)))
-        new = near.where(F.col("batch_no") == batch_no)
-        old = near.where(F.col("batch_no") < batch_no)
-        onward = ("lead_id", "created_at", "booked_ts", (0, WEEK_SECONDS))
-        back = ("lead_id", "booked_ts", "created_at", (-WEEK_SECONDS, 0))
+        stamp = {"batch_no": F.lit(batch_no)}
+        touches = batch.where("booking_id IS NULL").select("lead_id", "created_at")
+        bookings = having(batch, "booking_id").select("lead_id", "booking_id", "booked_ts")
+
+        def earlier(spec: TableSpec, new: DataFrame, time: str, days_away: range) -> DataFrame:
+            days = [day for (day,) in new.select(utc_date(time)).distinct().collect()]
+            near = {f"day={day + datetime.timedelta(away)}" for day in days for away in days_away}
+            stored = lake.table(spec).read_partitions(near).where(F.col("batch_no") < batch_no)
+            return narrowed_to(stored.drop("batch_no", "day"), new, LEADS.key)
+
+        all_bookings = stack([bookings, earlier(SEEN_BOOKINGS, touches, "created_at", range(8))])
+        old_touches = earlier(SEEN_TOUCHES, bookings, "booked_ts", range(-7, 1))
+        busy = hot_keys(stack([touches, all_bookings, old_touches]), "lead_id")
+        onward = ("lead_id", "created_at", "booked_ts", (0, WEEK_SECONDS), busy)
+        back = ("lead_id", "booked_ts", "created_at", (-WEEK_SECONDS, 0), busy)
         matches = stack(
-            [
-                range_join(_touches(new), _bookings(near), *onward),
-                range_join(_bookings(new), _touches(old), *back),
-            ]
+            [range_join(touches, all_bookings, *onward), range_join(bookings, old_touches, *back)]
         )
         delay = seconds_between("created_at", "booked_ts")
-        conversions = matches.withColumns({"delay_seconds": delay, "batch_no": F.lit(batch_no)})
+        conversions = matches.withColumns({"delay_seconds": delay, **stamp})
         lake.table(CONVERSIONS).overwrite_partitions(conversions, arranged=True)
+        name = batch_name(lake, "conversions", batch_no)
+        for spec, new in ((SEEN_TOUCHES, touches), (SEEN_BOOKINGS, bookings)):
+            day = utc_date(new.columns[-1])
+            lake.table(spec).append_once(name, new.withColumns({"day": day, **stamp}))
 
-    touches = usable(arriving_rows(lake, LEADS), "lead_id", "created_at")
-    bookings = usable(arriving_rows(lake, APPOINTMENTS), "lead_id", "booked_ts", "booking_id")
-    events = stack(
-        [
-            touches.selectExpr("lead_id", "created_at AS at"),
-            bookings.selectExpr("lead_id", "booked_ts AS at", "booking_id"),
-        ]
-    )
-    return start_batches(lake, "conversions", _with_week(events, "at"), append_matches, every)
+    def events(feed, *fields: str) -> DataFrame:
+        return usable(arriving_rows(lake, feed).select(*fields), *fields)
+
+    touches = events(LEADS, "lead_id", "created_at")
+    bookings = events(APPOINTMENTS, "lead_id", "booking_id", "booked_ts")
+    new_events = first_sightings(stack([touches, bookings]))
+    return start_batches(lake, "conversions", new_events, append_matches, every, stateful=True)
 
 
 def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
     """The leads who have written since an agent last did, by event time.
 
-    The state is one timestamp per lead: the last agent message. It only moves forward, so a
-    question that it has passed is forgotten for good, and just the open ones are stored.
+    A lead's state is its last agent message and the questions after it. That time only moves
+    forward, so a question that it has passed is forgotten for good. Only leads whose entry changes
+    come out, with the day on which they were listed, so no other day of the list is read or
+    written.
     """
 
-    def revise(batch: DataFrame, _: int) -> None:
-        questions, waiting = lake.table(OPEN_QUESTIONS), lake.table(WAITING_LEADS)
-        active = batch.where("asked_at IS NULL").select("lead_id", "last_agent_ts")
-        asked = stack([having(batch, "asked_at"), questions.read()]).select("lead_id", "asked_at")
-        unanswered = lookup(asked, active, "lead_id").where(
-            "last_agent_ts IS NULL OR asked_at > last_agent_ts"
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One row per lead and Arrow batch, so that the guest id's messages never meet in one task.
+        for batch in batches:
+            leads = pa.table(batch).group_by("lead_id", use_threads=False)
+            news = leads.aggregate([("answered", "max"), ("asked", "distinct")])
+            yield from news.select(["lead_id", "answered_max", "asked_distinct"]).to_batches()
+
+    def revise(key: tuple, news: Iterator[pd.DataFrame], state: GroupState):
+        def entry() -> tuple[int, int, int]:
+            return (len(asked), int(asked[0]), answered) if len(asked) else (0, NEVER, NEVER)
+
+        answered, packed = state.getOption or (NEVER, b"")
+        asked = np.frombuffer(packed, np.int64)
+        listed = entry()
+        for rows in news:
+            answered = max(answered, int(rows["answered"].to_numpy().max()))
+            asked = np.unique(np.concatenate([asked, *rows["asked"]]))
+            asked = asked[asked > answered]
+        state.update((answered, asked.tobytes()))
+        if entry() != listed:
+            yield pd.DataFrame([(*key, *entry(), listed[1])])
+
+    def update_list(changed: DataFrame, _: int) -> None:
+        table = lake.table(WAITING_LEADS)
+        days = F.array_compact(F.array(utc_date("waiting_since"), utc_date("listed_since")))
+        within = table.partitions_of(changed.select(F.explode(days).alias("day")))
+        waiting = changed.where("open_questions > 0").withColumn("day", utc_date("waiting_since"))
+        replace_keys(table, waiting, LEADS.key, within, keys=changed)
+
+    sent = F.unix_micros("msg_ts")
+    times = ("waiting_since", "last_agent_ts", "listed_since")
+    entries = "lead_id string, open_questions long, " + ", ".join(f"{name} long" for name in times)
+    remembered = "answered long, asked binary"
+    changes = (
+        usable(arriving_rows(lake, MESSAGES), "lead_id", "msg_ts")
+        .where(sent_by("lead") | sent_by("agent"))
+        .select(
+            "lead_id",
+            F.when(sent_by("agent"), sent).otherwise(NEVER).alias("answered"),
+            F.when(sent_by("lead"), sent).otherwise(NEVER).alias("asked"),
+        )
+        .mapInArrow(gather, "lead_id string, answered_max long, asked_distinct array<long>")
+        .selectExpr(
+            "lead_id",
+            "answered_max AS answered",
+            "filter(asked_distinct, at -> at > answered_max) AS asked",
         )
-        with working_copy(unanswered.distinct()) as still_open:
-            entries = still_open.groupBy("lead_id", "last_agent_ts").agg(
-                F.count("*").alias("open_questions"), F.min("asked_at").alias("waiting_since")
-            )
-            revisions = [
-                (questions, _with_week(still_open, "asked_at"), ["lead_id"], active),
-                (waiting, _with_week(entries, "waiting_since"), ["lead_id"], active),
-            ]
-            run_together(lake.spark, lambda revision: replace_keys(*revision), revisions)
-
-    messages = usable(arriving_rows(lake, MESSAGES), "lead_id", "msg_ts")
-    last_answers = (
-        messages.where(sent_by("lead") | sent_by("agent"))
         .groupBy("lead_id")
-        .agg(F.max(F.when(sent_by("agent"), F.col("msg_ts"))).alias("last_agent_ts"))
+        .applyInPandasWithState(revise, entries, remembered, "update", "NoTimeout")
+        .withColumns({name: F.timestamp_micros(F.nullif(name, F.lit(NEVER))) for name in times})
     )
-    new_questions = messages.where(sent_by("lead")).selectExpr("lead_id", "msg_ts AS asked_at")
-    news = stack([last_answers, new_questions])
-    return start_batches(lake, "waiting_leads", news, revise, every, stateful=True)
-
-
-def _with_week(rows: DataFrame, instant: str) -> DataFrame:
-    return rows.withColumn("week", week_start(utc_date(instant)))
-
-
-def _weeks_of(rows: DataFrame) -> list[datetime.date]:
-    return [week for (week,) in rows.select("week").distinct().collect()]
-
-
-def _partitions(weeks: list[datetime.date], weeks_away: tuple[int, ...] = (0,)) -> set[str]:
-    """The partitions that lie so many weeks from one of these."""
-    steps = [datetime.timedelta(weeks=away) for away in weeks_away]
-    return {f"week={week + step}" for week in weeks for step in steps}
-
-
-def _touches(events: DataFrame) -> DataFrame:
-    return events.where("booking_id IS NULL").selectExpr("lead_id", "at AS created_at")
-
-
-def _bookings(events: DataFrame) -> DataFrame:
-    return having(events, "booking_id").selectExpr("lead_id", "booking_id", "at AS booked_ts")
+    return start_batches(lake, "waiting_leads", changes, update_list, every, stateful=True)

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.analytics import entities
 from leadlake.feeds import LEADS, MESSAGES
-from leadlake.functions.frames import narrowed_to
+from leadlake.functions.frames import having_keys, narrowed_to, stack
 from leadlake.lake import Lake
-from leadlake.operators.cleaning import fill_defaults, loadable, trim_text
-from leadlake.operators.dedupe import event_order, thin_out_repeats
+from leadlake.operators.cleaning import fill_defaults, having, loadable, trim_text
+from leadlake.operators.dedupe import event_order, first_per_key, landing_order, thin_out_repeats
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, with_event_day
 from leadlake.operators.lookup import lookup
-from leadlake.operators.merge import insert_new
-from leadlake.sources.tables import TableSpec, Written
-from leadlake.streaming.runner import arriving_csv_records, arriving_rows, start, start_batches
+from leadlake.sources.tables import Table, TableSpec, Written
+from leadlake.streaming.runner import (
+    arriving_csv_records,
+    arriving_rows,
+    batch_name,
+    first_sightings,
+    start_batches,
+)
 
+EARLIER_IDS = TableSpec("progress.earlier_ids", "msg_id string")
 RECENT_MESSAGES = TableSpec(
     "live.messages", f"{MESSAGES.schema}, landed_at timestamp, {DAY_SCHEMA}", DAY_PARTITIONS
 )
@@ -33,15 +41,19 @@ TAGGED_MESSAGES = TableSpec(
 def load_csv_messages(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Add arriving CSV messages to the source table, each id once and for all.
 
-    The table itself is the memory: a batch appends only the ids that it lacks.
+    The ids are kept in the state store, so a batch never reads the table. Those that the table
+    holds when the stream first starts are put there once; from then on it must be the only writer.
     """
-
-    def append_new(records: DataFrame, _: int) -> None:
-        rows = with_event_day(loadable(records, MESSAGES), MESSAGES)
-        insert_new(lake.source(MESSAGES), rows, MESSAGES.key, event_order(MESSAGES))
-
-    records = arriving_csv_records(lake, MESSAGES)
-    return start_batches(lake, "csv_messages", records, append_new, every)
+    table = lake.source(MESSAGES)
+    earlier = Table(lake.spark, EARLIER_IDS, lake.path("progress", "csv_messages", "earlier_ids"))
+    earlier.finish_writes()
+    if not earlier.exists():
+        table.finish_writes()
+        earlier.overwrite(table.read())
+    rows = loadable(arriving_csv_records(lake, MESSAGES), MESSAGES)
+    known = lake.spark.readStream.schema(EARLIER_IDS.schema).parquet(earlier.path)
+    new_ids = first_sightings(rows.select("msg_id"), known)
+    return _append_new(lake, "csv_messages", table, rows, new_ids, event_order(MESSAGES), every)
 
 
 def load_recent_messages(
@@ -52,22 +64,17 @@ def load_recent_messages(
     An id is remembered for ``memory`` of event time, and a row that is further than that behind
     the newest of the earlier batches is dropped. A message cannot be newer than its delivery, so
     a sender with a wrong clock cannot move the watermark and have everyone else's rows dropped.
+    The copy that stays is the newest in the first batch that has the id, and then the first landed.
     """
-    timed = loadable(arriving_rows(lake, MESSAGES), MESSAGES)
-    timed = timed.withColumn("credible_ts", F.least("msg_ts", "landed_at"))
-    unique = (
-        thin_out_repeats(timed, "msg_id", newest="credible_ts")
-        .withWatermark("credible_ts", memory)
-        .dropDuplicatesWithinWatermark(list(MESSAGES.key))
-    )
-    writer = (
-        with_event_day(unique, MESSAGES)
-        .select(*RECENT_MESSAGES.types)
-        .writeStream.format("parquet")
-        .partitionBy(*DAY_PARTITIONS)
-        .options(path=lake.table(RECENT_MESSAGES).path, compression="snappy")
+    rows = loadable(arriving_rows(lake, MESSAGES), MESSAGES)
+    credible_ts = F.least("msg_ts", "landed_at")
+    new_ids = (
+        thin_out_repeats(rows.select("msg_id", credible_ts.alias("at")), "msg_id", newest="at")
+        .withWatermark("at", memory)
+        .dropDuplicatesWithinWatermark(["msg_id"])
     )
-    return start(lake, "recent_messages", writer, every)
+    table, order = lake.table(RECENT_MESSAGES), [credible_ts.desc(), *landing_order(MESSAGES)]
+    return _append_new(lake, "recent_messages", table, rows, new_ids, order, every)
 
 
 def store_lead_origins(lake: Lake, leads: DataFrame) -> Written:
@@ -90,3 +97,24 @@ def tag_messages(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     messages = trim_text(arriving_rows(lake, MESSAGES).select("msg_id", "lead_id", "msg_ts"))
     return start_batches(lake, "tagged_messages", messages, append_tagged, every)
+
+
+def _append_new(
+    lake: Lake,
+    name: str,
+    table: Table,
+    rows: DataFrame,
+    new_ids: DataFrame,
+    order: Sequence[Column],
+    every: str | None,
+) -> StreamingQuery:
+    """In each batch, append the first of the ``rows`` in ``order`` for each of the ``new_ids``."""
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        # Only rows have an event time; the ids come without one.
+        firsts = first_per_key(having(batch, "msg_ts"), MESSAGES.key, order)
+        new = having_keys(firsts, batch.where("msg_ts IS NULL"), MESSAGES.key)
+        if not batch.isEmpty():
+            table.append_once(batch_name(lake, name, batch_no), with_event_day(new, MESSAGES))
+
+    return start_batches(lake, name, stack([rows, new_ids]), append, every, stateful=True)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from leadlake.feeds import Feed
 from leadlake.lake import Lake
 from leadlake.session import working_copy
 from leadlake.sources.archive import delivery_schema
 from leadlake.sources.csv_files import read_strict
+from leadlake.sources.files import Files
 
 # A backlog is worked off in batches of this size.
 MAX_BATCH_BYTES = 256 << 30
@@ -27,10 +30,25 @@ def arriving_csv_records(lake: Lake, feed: Feed) -> DataFrame:
     return read_strict(_reader(lake), lake.landing_folder(feed), feed)
 
 
-def start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
-    """Start a query, resuming from the checkpoint of that name if there is one."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", lake.path("progress", name)).start()
+def first_sightings(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of a stream, each in the first batch that brings it, unless ``known``.
+
+    Unlike ``dropDuplicates``, this aggregation merges copies before the shuffle. A row is new if
+    the first and the last batch to bring it have the same time.
+    """
+    stamped = rows.withColumn("_batch", F.unix_millis(F.current_timestamp()))
+    if known is not None:
+        stamped = stamped.unionByName(known.withColumn("_batch", F.lit(0)))
+    seen = stamped.groupBy(*rows.columns).agg(
+        F.min("_batch").alias("_first"), F.max("_batch").alias("_last")
+    )
+    return seen.where("_first = _last AND _first > 0").select(*rows.columns)
+
+
+def batch_name(lake: Lake, name: str, batch_no: int) -> str:
+    """A name that a batch keeps when repeated, and that no batch of another checkpoint has."""
+    metadata = lake.path("progress", name, "metadata")
+    return f"{json.loads(Files(lake.spark, metadata).read_note(metadata))['id']}-{batch_no}"
 
 
 def start_batches(
@@ -43,8 +61,9 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``apply`` with each batch's new or updated rows and the batch's number.
 
-    The rows can be read any number of times. Those of a ``stateful`` stream are copied first, so
-    that its state is loaded and updated only once.
+    The query resumes from the checkpoint of its ``name``, if there is one. The rows can be read any
+    number of times. Those of a ``stateful`` stream are copied first, so that its state is loaded
+    and updated only once.
     """
 
     def apply_to_copy(batch: DataFrame, batch_no: int) -> None:
@@ -54,7 +73,9 @@ def start_batches(
             apply(rows, batch_no)
 
     writer = stream.writeStream.outputMode("update")
-    return start(lake, name, writer.foreachBatch(apply_to_copy if stateful else apply), every)
+    writer = writer.foreachBatch(apply_to_copy if stateful else apply)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", lake.path("progress", name)).start()
 
 
 def _reader(lake: Lake) -> DataStreamReader:

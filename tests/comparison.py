@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,19 @@ def data_files(table: Table, partition: str = "") -> set[Path]:
     return set(Path(table.path, partition).rglob("*.parquet"))
 
 
+@contextmanager
+def damaged(files: Iterable[Path]) -> Iterator[None]:
+    """Make files unreadable for a while, to show that nothing opens or replaces them."""
+    originals = {path: path.read_bytes() for path in files}
+    assert originals
+    for path in originals:
+        path.write_bytes(b"deliberately damaged for this test")
+    yield
+    for path, content in originals.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -37,14 +37,20 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def _sample_archive(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the archive {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_archive() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_archive("sf0.1")
 
 
 @pytest.fixture(scope="session")

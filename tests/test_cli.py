@@ -10,6 +10,7 @@ from leadlake import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.cli import main
 from leadlake.jobs.registry import all_jobs
 from leadlake.plans import report
+from leadlake.plans.consumption import FACT_DAILY_BOOKINGS
 from leadlake.streaming.messages import TAGGED_MESSAGES
 from tests.comparison import assert_rows
 from tests.made_up import at, land_file, land_rows
@@ -75,6 +76,25 @@ def test_stale_layers_are_reported_and_can_be_queried(lake, command):
     assert "30.0" in command("sql", "SELECT total_revenue FROM consumption.fact_daily_bookings")
 
 
+def test_a_stale_spend_kpi_is_found_and_refreshed(lake, command):
+    command("all", "FullLoad")
+    land_file(lake, ADS_SPEND, "b.csv", "brand,2026-01-02,100")
+    command("ingest", "IncrementalLoad")
+    with pytest.raises(SystemExit, match="differ on:\nads_spend 2026-01-02$"):
+        command("reconcile")
+    assert "consumption.fact_daily_spend: 2 rows" in command("all", "IncrementalLoad")
+
+
+def test_a_merge_reaches_the_kpis(lake, command):
+    command("all", "FullLoad")
+    booked = at("2026-01-02T10:00")
+    land_rows(lake, APPOINTMENTS, "a", [("B1", "L1", booked, "done", "cut", 99.0, booked)])
+    command("merge", "appointments", lake.inbox_folder(APPOINTMENTS))
+    command("curated")
+    command("consumption")
+    assert_rows(lake.table(FACT_DAILY_BOOKINGS).read(), [(booked.date(), 1, 99.0)])
+
+
 def test_typed_deliveries_are_merged_and_streamed(lake, command):
     sent = at("2026-01-05")
     land_rows(lake, MESSAGES, "a", [("m2", "L1", "sms", sent, "lead", sent)])
@@ -82,6 +102,7 @@ def test_typed_deliveries_are_merged_and_streamed(lake, command):
     assert "1 rows written" in merges[0] and "0 rows written" in merges[1]
     command("ingest", "FullLoad")
     command("stream", "tagged-messages")
+    assert "brand" in command("sql", "SELECT campaign FROM live.tagged_messages")
     assert_rows(lake.table(TAGGED_MESSAGES).read().select("msg_id", "campaign"), [("m2", "brand")])
 
 

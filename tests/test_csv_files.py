@@ -8,9 +8,10 @@ from collections import Counter
 from pathlib import Path
 
 from leadlake import ADS_SPEND, APPOINTMENTS, MESSAGES
+from leadlake.plans import landing
 from leadlake.sources import csv_files
 from leadlake.sources.archive import Archive
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 from tests.made_up import at, frame, land_file, odd_tables
 from tests.thresholds import many_tasks
 
@@ -68,9 +69,21 @@ def test_restored_files_hold_the_archived_lines(lake, odd_archive):
     files = Path(lake.landing_folder(MESSAGES)).glob("*.csv")
     restored = [line for path in files for line in path.read_text("utf-8").split("\n")[1:]]
     archived = [line for _, line_no, line, _ in odd_tables()["messages_csv"] if line_no > 1]
-    assert Counter(line for line in restored if line.strip(" ,")) == Counter(
-        line for line in archived if line.strip(" ,")
-    )
+    assert " " in archived and Counter(filter(None, restored)) == Counter(filter(None, archived))
+
+
+def test_lines_of_only_white_space_are_kept_by_readers_and_tables(lake):
+    header = ",".join(ADS_SPEND.fields)
+    land_file(lake, ADS_SPEND, "a.csv", "  ", "a,2025-10-01,1", "", header, "\t")
+    landing.declare_landing(lake)
+    landing.declare_delimited(lake)
+    readers = (csv_files.read_quoted, csv_files.read_delimited)
+    routes = [read(lake.spark, lake.landing_folder(ADS_SPEND), ADS_SPEND) for read in readers]
+    routes += map(lake.spark.table, ["landing.ads_spend", "landing.ads_spend_csv"])
+    expected = [("  ", None), ("a", "2025-10-01"), ("campaign", "dt"), ("\t", None)]
+    for rows in routes:
+        assert rows.count() == len(expected)
+        assert_rows(rows.select("campaign", "dt"), expected)
 
 
 def test_export_is_one_ordered_file_that_reads_back(spark, tmp_path):
@@ -95,5 +108,14 @@ def test_export_in_parts_is_ordered_by_file_name(spark, tmp_path):
     assert len(parts) > 1 and sum(parts, []) == list(range(100))
 
 
-def test_rows_of_many_tasks_make_one_ordered_file(spark, tmp_path):
+def test_rows_of_many_tasks_and_blocks_make_one_ordered_file(spark, tmp_path, monkeypatch):
+    plans, text_blocks = [], csv_files.text_blocks
+
+    def noting_the_plan(*arguments):
+        plans.append(physical_plan(blocks := text_blocks(*arguments)))
+        return blocks
+
+    monkeypatch.setattr(csv_files, "LINES_PER_EXPORT_BLOCK", 5)
+    monkeypatch.setattr(csv_files, "text_blocks", noting_the_plan)
     assert exported_numbers(spark, tmp_path / "out", single_file=True) == [list(range(100))]
+    assert "rangepartitioning" in plans[0] and "SinglePartition" not in plans[0]

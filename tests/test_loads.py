@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -17,8 +20,8 @@ from leadlake.plans import changes, curated, workflow
 from leadlake.plans.ingest import LoadOptions, high_water_mark, ingest
 from leadlake.sources import catalog
 from leadlake.sources.files import Files
-from leadlake.sources.tables import Table, TableSpec
-from tests.comparison import assert_rows, data_files, rows_of
+from leadlake.sources.tables import Table, TableSpec, UnfinishedWrite
+from tests.comparison import assert_rows, damaged, data_files, rows_of
 from tests.made_up import at, deliveries, land_file
 
 DECEMBER_31, JANUARY_1, JANUARY_2 = "y=2025/m=12/d=31", "y=2026/m=1/d=1", "y=2026/m=1/d=2"
@@ -28,6 +31,19 @@ class Stopped(Exception):
     """Stands for the death of the application."""
 
 
+@contextmanager
+def stopping_after(renames: int) -> Iterator[None]:
+    rename, done = Files.rename, []
+
+    def rename_until_stopped(files: Files, old: str, new: str) -> None:
+        if len(done) == renames:
+            raise Stopped
+        done.append(rename(files, old, new))
+
+    with patch.object(Files, "rename", rename_until_stopped), pytest.raises(Stopped):
+        yield
+
+
 def line(msg_id: str, time: str) -> str:
     return f"{msg_id},L1,sms,{time}:00Z,lead"
 
@@ -84,8 +100,8 @@ def test_a_lookback_takes_late_rows_but_no_key_twice(lake):
     times = {
         "a": "2026-01-11T10:00",
         "b": "2026-01-09T10:00",
-        "late": "2026-01-08T10:01",
-        "too late": "2026-01-08T10:00",
+        "late": "2026-01-08T10:00",
+        "too late": "2026-01-08T09:59",
     }
     later = replace(lake, landing_root=lake.path("later"))
     land_file(later, MESSAGES, "b.csv", *(line(*each) for each in times.items()))
@@ -94,6 +110,24 @@ def test_a_lookback_takes_late_rows_but_no_key_twice(lake):
     assert_rows(stored, [("a", "sms", 1), ("b", "sms", 10), ("late", "sms", 8)])
 
 
+def test_a_lookback_reaches_the_seventh_day_and_counts_what_it_does_not(lake):
+    week = LoadOptions(lookback_days=7)
+    land_file(lake, ADS_SPEND, "a.csv", "a,2026-01-10,1")
+    ingest(lake, "IncrementalLoad", [ADS_SPEND], week)
+    land_file(lake, ADS_SPEND, "b.csv", "a,2026-01-03,2", "a,2026-01-02,3", "a,2026-01-02,4")
+    report = ingest(lake, "IncrementalLoad", [ADS_SPEND], week)
+    assert "ads_spend: 1 records too late" in str(report)
+    assert_rows(lake.source(ADS_SPEND).read().select("d"), [(10,), (3,)])
+
+
+def test_a_too_old_copy_does_not_hide_a_new_row(lake):
+    land_file(lake, MESSAGES, "a.csv", line("a", "2026-01-10T10:00"))
+    load(lake, "IncrementalLoad", lookback_days=2)
+    land_file(lake, MESSAGES, "b.csv", line("b", "2026-01-01T10:00"), line("b", "2026-01-11T10:00"))
+    assert load(lake, "IncrementalLoad", lookback_days=2) == 1
+    assert_rows(lake.source(MESSAGES).read().select("msg_id", "d"), [("a", 10), ("b", 11)])
+
+
 def test_a_negative_lookback_is_refused():
     with pytest.raises(ValueError, match="negative lookback"):
         LoadOptions(lookback_days=-1)
@@ -118,20 +152,34 @@ def test_a_stopped_load_restarts_without_loss_or_repeats(lake, monkeypatch, rena
     land_file(lake, MESSAGES, "a.csv", line("a", "2026-01-01T10:00"))
     load(lake, "IncrementalLoad")
     land_file(lake, MESSAGES, "b.csv", line("b", "2026-01-02T10:00"), line("c", "2026-01-10T10:00"))
-    rename, done = Files.rename, []
-
-    def rename_until_stopped(files: Files, old: str, new: str) -> None:
-        if len(done) == renames_before_stop:
-            raise Stopped
-        done.append(rename(files, old, new))
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Files, "rename", rename_until_stopped)
+    with stopping_after(renames_before_stop):
         load(lake, "IncrementalLoad")
+    with suppress(UnfinishedWrite):
+        assert stored_ids(lake.source(MESSAGES)) == ["a"]
     load(lake, "IncrementalLoad")
     assert stored_ids(lake.source(MESSAGES)) == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("renames_before_stop", [0, 1, 2])
+def test_a_stopped_replacement_never_shows_an_empty_table(lake, renames_before_stop):
+    table = lake.table(TableSpec("scratch.numbers", "id bigint"))
+    table.overwrite(lake.spark.range(1))
+    with stopping_after(renames_before_stop):
+        table.overwrite(lake.spark.range(5, 7))
+    with suppress(UnfinishedWrite):
+        assert_rows(table.read(), [(0,)])
+    table.finish_writes()
+    assert_rows(table.read(), [(5,), (6,)] if renames_before_stop else [(0,)])
+
+
+def test_a_failed_rebuild_leaves_the_old_rows(lake):
+    table = lake.table(TableSpec("scratch.numbers", "id bigint"))
+    catalog.publish(table, lake.spark.range(2))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        catalog.publish(table, lake.spark.sql("SELECT raise_error('stopped on purpose') AS id"))
+    assert_rows(catalog.open_table(table), [(0,), (1,)])
+
+
 def test_a_task_that_dies_midway_is_stored_and_counted_once(lake):
     def die_at_first(batches):
         yield from batches
@@ -197,6 +245,15 @@ def test_restated_spend_counts_each_delivery_once(lake):
     assert data_files(table, JANUARY_2) == untouched
 
 
+def test_spend_loads_may_come_out_of_order(lake):
+    day = datetime.date(2026, 1, 1)
+    for spend, landed in ((9.0, "2026-02-02"), (5.0, "2026-01-02")):
+        report = deliveries(lake.spark, ADS_SPEND, [("a", day, spend, at(landed))])
+        changes.upsert_spend(lake, report)
+    stored = lake.table(changes.RESTATED_SPEND).read()
+    assert_rows(stored.select("spend", "first_spend", "deliveries"), [(9.0, 5.0, 2)])
+
+
 def test_campaign_keys_are_never_renumbered(lake):
     for names in (["m", "z"], ["a", "m"], ["a", "m"]):
         leads = deliveries(lake.spark, LEADS, [("L1", None, None, None, name) for name in names])
@@ -205,19 +262,18 @@ def test_campaign_keys_are_never_renumbered(lake):
     assert_rows(stored.select("campaign", "sk"), [("m", 1), ("z", 2), ("a", 3)])
 
 
-def test_refreshing_the_message_kpi_rewrites_only_touched_days(lake):
+def test_refreshing_the_message_kpi_reads_and_rewrites_only_touched_days(lake):
     def messages(rows: list):
         return with_event_day(deliveries(lake.spark, MESSAGES, rows), MESSAGES)
 
-    old = [message("a", "2025-12-31"), message("b", "2026-01-01")]
-    new = [message("c", "2026-01-01")]
-    table = lake.table(changes.CHANNEL_MESSAGES_BY_DAY)
-    changes.build_message_kpi(lake, messages(old))
-    untouched = data_files(table, DECEMBER_31)
-    for _ in range(2):
-        changes.refresh_message_kpi(lake, messages(old + new), messages(new))
+    source, table = lake.raw_source(MESSAGES), lake.table(changes.CHANNEL_MESSAGES_BY_DAY)
+    source.append(messages([message("a", "2025-12-31"), message("b", "2026-01-01")]))
+    changes.build_message_kpi(lake, source.read())
+    touched = source.append(messages([message("c", "2026-01-01")])).partitions
+    with damaged(data_files(source, DECEMBER_31) | data_files(table, DECEMBER_31)):
+        for _ in range(2):
+            changes.refresh_message_kpi(lake, source, touched)
     assert_rows(table.read().select("d", "total_messages"), [(31, 1), (1, 2)])
-    assert data_files(table, DECEMBER_31) == untouched
 
 
 def test_compaction_merges_small_files_and_keeps_every_row(lake):

@@ -103,7 +103,8 @@ def test_range_join(spark, dice):
     ]
     left = frame(spark, anchors, "key string, start timestamp")
     right = frame(spark, others, "key string, end timestamp")
-    assert_rows(range_join(left, right, "key", "start", "end", reach), expected)
+    for hot in ([], ["hot", "a"]):
+        assert_rows(range_join(left, right, "key", "start", "end", reach, hot), expected)
 
 
 @pytest.mark.parametrize("min_shared", [1, 3])
@@ -153,8 +154,8 @@ def test_thinning_keeps_the_newest_row_of_each_key(spark):
     assert_rows(thin_out_repeats(given, "key", "no"), [("a", 3), (None, 2), ("b", 0)])
 
 
-@pytest.mark.parametrize("dense_states", [100, 0], ids=["direct", "iterated"])
-def test_chain_values_and_visits(spark, dice, dense_states):
+@pytest.mark.parametrize("with_visits", [True, False], ids=["doubled", "swept"])
+def test_chain_values_and_visits(spark, dice, with_visits):
     size = 12
     counts = np.zeros((size, size))
     for _ in range(30):
@@ -167,18 +168,23 @@ def test_chain_values_and_visits(spark, dice, dense_states):
     steps = [(a, b, int(counts[a, b]), 0) for a, b in zip(*counts.nonzero())]
     steps += [(state, None, endings[state], wins[state]) for state in range(size)]
     given = frame(spark, steps, "state int, target int, steps bigint, wins bigint")
-    chain = solve_chain(given, with_visits=True, dense_states=dense_states)
+    chain = solve_chain(given, with_visits)
     solved = chain.toArrow().sort_by("state")
     assert solved["value"].to_pylist() == pytest.approx(fundamental @ (wins / totals), abs=1e-10)
-    assert solved["visits"].to_pylist() == pytest.approx(fundamental.diagonal(), abs=1e-10)
     assert solved["value"].to_pylist()[-1] == 0
+    if with_visits:
+        assert solved["visits"].to_pylist() == pytest.approx(fundamental.diagonal(), abs=1e-10)
 
 
-def test_a_long_ring_of_states_is_solved_directly(spark):
-    size = 400
-    steps = [(state, (state + 1) % size, 99, 0) for state in range(size)]
+@pytest.mark.parametrize("size, onward, with_visits", [(400, 99, False), (2, 999, True)])
+def test_a_ring_that_journeys_rarely_leave(spark, size, onward, with_visits):
+    steps = [(state, (state + 1) % size, onward, 0) for state in range(size)]
     steps += [(state, None, 1, int(state == 0)) for state in range(size)]
     given = frame(spark, steps, "state int, target int, steps bigint, wins bigint")
-    expected = [0.01 * 0.99 ** (-state % size) / (1 - 0.99**size) for state in range(size)]
-    solved = solve_chain(given).toArrow().sort_by("state")
+    stay = onward / (onward + 1)
+    visits = 1 / (1 - stay**size)
+    expected = [(1 - stay) * stay ** (-state % size) * visits for state in range(size)]
+    solved = solve_chain(given, with_visits).toArrow().sort_by("state")
     assert solved["value"].to_pylist() == pytest.approx(expected, rel=1e-9)
+    if with_visits:
+        assert solved["visits"].to_pylist() == pytest.approx([visits] * size, rel=1e-9)

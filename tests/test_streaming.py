@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadlake import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
 from leadlake.jobs.registry import plain_sql
-from leadlake.jobs.streams import stream_ingest_messages
+from leadlake.jobs.streams import stream_bounded_dedupe, stream_ingest_messages
+from leadlake.plans.ingest import ingest
 from leadlake.sources.archive import Archive
+from leadlake.sources.tables import TableSpec
 from leadlake.streaming import kpis, leads, messages, runner
-from tests.comparison import ask, assert_rows, assert_same_table, rows_of, run_sql
-from tests.made_up import at, land_file, land_rows, odd_tables
+from tests.comparison import ask, assert_rows, assert_same_table, damaged, rows_of, run_sql
+from tests.made_up import at, land_file, land_rows, odd_tables, write_archive
+
+
+def table_rows(spec: TableSpec):
+    return lambda lake: lake.table(spec).read().drop(*spec.partition_by)
+
 
 STREAMS = {
-    "stream_channel_messages": (kpis.keep_channel_messages, kpis.CHANNEL_MESSAGES),
-    "stream_daily_bookings": (kpis.keep_daily_bookings, kpis.DAILY_BOOKINGS),
-    "stream_daily_summary": (kpis.keep_daily_summary, kpis.LIVE_SUMMARY),
-    "stream_campaign_lead_rate": (leads.keep_lead_rate, leads.LEAD_RATE),
-    "stream_lead_conversions": (leads.match_conversions, leads.CONVERSIONS),
-    "stream_unanswered_leads": (leads.keep_waiting_leads, leads.WAITING_LEADS),
-    "stream_campaign_messages": (messages.tag_messages, messages.TAGGED_MESSAGES),
+    "stream_channel_messages": (kpis.keep_channel_messages, table_rows(kpis.CHANNEL_MESSAGES)),
+    "stream_daily_bookings": (kpis.keep_daily_bookings, kpis.daily_bookings),
+    "stream_daily_summary": (kpis.keep_daily_summary, table_rows(kpis.LIVE_SUMMARY)),
+    "stream_campaign_lead_rate": (leads.keep_lead_rate, leads.lead_rate),
+    "stream_lead_conversions": (leads.match_conversions, table_rows(leads.CONVERSIONS)),
+    "stream_unanswered_leads": (leads.keep_waiting_leads, table_rows(leads.WAITING_LEADS)),
+    "stream_campaign_messages": (messages.tag_messages, table_rows(messages.TAGGED_MESSAGES)),
 }
 
 
@@ -59,8 +67,7 @@ def test_shuffled_arrivals_and_a_repeated_batch(lake, odd_archive, monkeypatch,
     land(1)
     die_after_storing(lake, start, monkeypatch)
     start(lake).awaitTermination()
-    stored = lake.table(result).read().drop(*result.partition_by)
-    assert_same_table(stored, run_sql(plain_sql(name), odd_archive))
+    assert_same_table(result(lake), run_sql(plain_sql(name), odd_archive))
 
 
 def test_csv_stream_stores_one_cleaned_row_of_each_id(spark, odd_archive):
@@ -94,3 +101,51 @@ def test_bounded_memory_drops_repeats_and_rows_that_are_too_old(lake):
     arrive("second", (" a ", "2026-01-19"), ("late", "2026-01-14"), ("too late", "2026-01-12"))
     stored = lake.table(messages.RECENT_MESSAGES).read()
     assert_rows(stored.select("msg_id"), [("a",), ("wrong clock",), ("late",)])
+
+
+def test_the_bounded_load_as_a_whole_job(spark, tmp_path):
+    deliveries = [
+        ("a", "older copy", "2026-01-05", "2026-01-05"),
+        ("a", "newest copy", "2026-01-06", "2026-01-06"),
+        ("a", "next week", "2026-01-07", "2026-01-13"),
+        ("b", "on time", "2026-01-17", "2026-01-17"),
+        ("c", "within a week", "2026-01-11", "2026-01-20"),
+        ("d", "too late", "2026-01-09", "2026-01-20"),
+    ]
+    rows = [(*ids, "sms", at(sent), "lead", at(landed)) for *ids, sent, landed in deliveries]
+    loaded = stream_bounded_dedupe(spark, write_archive(tmp_path, {"messages": rows}))
+    assert_rows(loaded.select("lead_id"), [("newest copy",), ("on time",), ("within a week",)])
+
+
+def test_csv_stream_knows_the_ids_of_an_earlier_load(lake):
+    land_file(lake, MESSAGES, "a.csv", "a,L1,sms,2026-01-01T10:00:00Z,lead")
+    ingest(lake, "FullLoad", [MESSAGES])
+    land_file(lake, MESSAGES, "b.csv", "b,L1,sms,2026-01-01T10:00:00Z,lead")
+    messages.load_csv_messages(lake).awaitTermination()
+    assert_rows(lake.source(MESSAGES).read().select("msg_id"), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        messages.load_csv_messages,
+        messages.load_recent_messages,
+        kpis.keep_daily_bookings,
+        leads.keep_lead_rate,
+        leads.match_conversions,
+        leads.keep_waiting_leads,
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_stored_history(lake, start):
+    def arrive(name: str, day: str) -> set[Path]:
+        land_file(lake, MESSAGES, f"{name}.csv", f"{name},{name},sms,{day}T00:00:00Z,lead")
+        land_rows(lake, MESSAGES, name, [(name, name, "sms", at(day), "lead", at(day))])
+        land_rows(lake, LEADS, name, [(name, at(day), "sms", "ads", "brand", at(day))])
+        land_rows(lake, APPOINTMENTS, name, [(name, name, at(day), "done", "cut", 5.0, at(day))])
+        start(lake).awaitTermination()
+        layers = (Path(lake.path(name)) for name in ("live", "source"))
+        return {path for layer in layers for path in layer.rglob("*.parquet")}
+
+    history = arrive("old", "2026-01-02")
+    with damaged(history):
+        assert arrive("new", "2026-01-10") > history
