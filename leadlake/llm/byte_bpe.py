@@ -35,7 +35,8 @@ REMEMBERED_PAIRS = 1 << 18
 class ByteBpe:
     """A vocabulary of ranked byte strings, as column functions. A token's rank is its id.
 
-    Ids travel as binary values of little-endian unsigned 32-bit integers, ready for training shards.
+    Ids travel as binary values of little-endian unsigned 32-bit integers, ready for training
+    shards.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
@@ -46,7 +47,7 @@ class ByteBpe:
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str) -> ByteBpe:
-        """Read a file whose lines hold a token in base64 and its rank. Executors need not have it."""
+        """Read lines of a token in base64 and its rank. Executors need not have the file."""
         return cls(spark, read_ranks(path))
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """One worker's encoder. Its strings have a Latin-1 character per byte, as the automaton needs."""
+    """One worker's encoder. For the automaton, its strings have a Latin-1 character per byte."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}

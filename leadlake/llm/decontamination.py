@@ -46,15 +46,15 @@ def find_contamination(
 ) -> DataFrame:
     """Report for each document which windows of the ``benchmark`` (item_id, text) occur in it.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. An item
-    shorter than a window is one window; null and wordless texts have none and are hit by none.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. An
+    item shorter than a window is one window; null and wordless texts have none and are hit by none.
     Repeated items count once. One without an id hits words but is not listed. The result does not
     depend on ``shingle_words`` or on how ties in rarity are broken.
 
     Returns:
-        doc_id, the text's ``digest``, ``n_words``, ``hit_spans`` (the maximal ranges of words inside
-        an occurrence), ``n_hit``, the sorted ``item_ids``, and ``contaminated``: some words are hit,
-        and at least ``min_hit_share`` of all.
+        doc_id, the text's ``digest``, ``n_words``, ``hit_spans`` (the maximal ranges of words
+        inside an occurrence), ``n_hit``, the sorted ``item_ids``, and ``contaminated``: some words
+        are hit, and at least ``min_hit_share`` of all.
     """
     if not 1 <= shingle_words <= window_words:
         raise ValueError("a shingle needs a word, and must fit into a window")
@@ -71,10 +71,9 @@ def find_contamination(
         prefixes = work.store(_with_rarest_shingle(windows, texts, shingle_sizes))
 
         probing = partial(_probes, _screen(prefixes), shingle_sizes, window_words - shingle_words)
-        probed = texts.select("doc_id", "digest", per_text(probing, PROBES, F.col("text")).alias("of"))
-        probed = work.store(
-            probed.select("doc_id", "digest", "of.*", F.monotonically_increasing_id().alias("row_id"))
-        )
+        probed = texts.withColumn("of", per_text(probing, PROBES, F.col("text")))
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        probed = work.store(probed.select("doc_id", "digest", "of.*", row_id))
         occurrences = work.store(_occurrences(probed, prefixes))
         hits = occurrences.groupBy("row_id").agg(*spans.collect_bounds())
         items = occurrences.select("row_id", F.explode("item_ids").alias("item_id"))
@@ -106,8 +105,8 @@ def _with_rarest_shingle(windows: DataFrame, texts: DataFrame, sizes: Sequence[i
     counts = texts.select("text").mapInArrow(counting, "shingle long, uses long")
     frequencies = counts.groupBy("shingle").agg(F.sum("uses").alias("frequency"))
     ordered = members.join(frequencies, "shingle", "left").fillna(0, "frequency")
-    rarest = ordered.groupBy("words").agg(F.min(F.struct("frequency", "shingle", "offset")).alias("of"))
-    possible = rarest.select("words", "of.*").where("frequency > 0")
+    rarest = F.min(F.struct("frequency", "shingle", "offset")).alias("of")
+    possible = ordered.groupBy("words").agg(rarest).select("words", "of.*").where("frequency > 0")
     return windows.join(possible, "words").select("shingle", "offset", "words", "item_ids")
 
 

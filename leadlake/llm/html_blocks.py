@@ -25,8 +25,8 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Groups of HTML tags.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr "
-    "q s samp select small span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
+    "nobr q s samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
 FURNITURE = frozenset("aside button dialog footer form header label menu nav select svg".split())
 # The open elements that a start tag ends. Any tag that is not inline also ends a paragraph.
@@ -42,10 +42,10 @@ ENDS_OPEN = {
 }
 # Words by which a class, id or role marks what is not part of an article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
+    "sidebar social sponsor sponsored subscribe".split()
 )
 # Classes that start so describe a state or a topic, not what the element is.
 MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")

@@ -6,7 +6,7 @@ produces occur equally often in every page, so they share an *occurrence vector*
 
 1. Spark sums a fingerprint of each token's vector, so no task needs a host's pages together.
 2. The frequent tokens of a host are grouped into classes, and the valid classes nest to a template.
-3. Text that the template does not produce fills *slots*. The slot with the most of it belongs to the
+3. Text that the template does not produce fills *slots*. The fullest slot belongs to the
    article, and the slots around it, in the same once-per-page element, are extracted.
 """
 
@@ -68,10 +68,10 @@ FIXED_TEXT = Slot(-1, -1, False, False)
 def extract_articles(pages: DataFrame, min_share: float = 0.05, min_pages: int = 5) -> DataFrame:
     """The pages (url, html) with ``text``: the article's blocks in order, one per line.
 
-    Character references are decoded and white space is collapsed. Null or empty html, or a page with
-    nothing but furniture, gives empty text. Copies of a page count once as evidence. Pages without
-    a host, and layouts too rare for a template, are judged on their own. Of equal slots, the first
-    in the page is taken for the article.
+    Character references are decoded and white space is collapsed. Null or empty html, or a page
+    with nothing but furniture, gives empty text. Copies of a page count once as evidence. Pages
+    without a host, and layouts too rare for a template, are judged on their own. Of equal slots,
+    the first in the page is taken for the article.
 
     Args:
         min_share: The share of a host's pages that a template's token must occur in. It limits a
@@ -103,7 +103,7 @@ def _occurrence_vectors(pages: DataFrame, min_pages: int) -> DataFrame:
     """Totals and the vector's fingerprint for each element, and each text of enough pages."""
     tokens = pages.mapInArrow(_tokens, ", ".join(f"{name} long" for name in TOKEN_FIELDS))
     # Each page sets one of 64 bits, and its copies the same, so the bits never overstate the
-    # number of different pages. The entries of a vector are short enough not to overflow their sums.
+    # number of different pages. A vector's entries are short enough not to overflow their sums.
     entries = [F.sum(F.hash("page", "occurrences", F.lit(seed))) for seed in range(2)]
     totals = tokens.groupBy("host", "token", "parent", "depth").agg(
         F.xxhash64(*entries).alias("vector"),
@@ -122,8 +122,8 @@ def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(rows["host"].to_pylist(), texts):
             page = Page(html.decode(errors="replace"), top)
             page_key = xxhash.xxh3_64_intdigest(html) >> 1
-            for role, (count, chars, unlinked) in _role_totals(page).items():
-                found += host, role.key, role.parent.key, role.depth, page_key, count, chars, unlinked
+            for role, totals in _role_totals(page).items():
+                found += host, role.key, role.parent.key, role.depth, page_key, *totals
             for block, count in Counter(page.blocks).items():
                 found += host, block.key, block.role.key, TEXT_DEPTH, page_key, count
                 found += count * len(block.text), count * block.unlinked_chars
@@ -171,7 +171,7 @@ def _deduce(frequent: pa.Table) -> pa.Table:
 
 
 def _nests(members: list[dict], elements: list[dict], tokens: dict[int, dict]) -> bool:
-    """Whether a class is valid: it has markup, and lies wholly within one element of an outer class.
+    """Whether a class is valid: it has markup, and lies within one element of an outer class.
 
     Texts that merely turn up in the same pages, such as the lines of a copied article, are not.
     """

@@ -195,7 +195,7 @@ class _Join:
         in_tasks = links.repartition(links.count() // LINKS_PER_TASK + 1)
         roots = component_roots(in_tasks.mapInArrow(_contract, links.schema), "one", "other")
         texts = self._sets.join(roots, F.col("text_id") == F.col("node"), "left")
-        return self._work.store(texts.select("text_id", F.coalesce("root", "text_id").alias("group")))
+        return self._work.store(texts.selectExpr("text_id", "coalesce(root, text_id) AS group"))
 
 
 def _least_difference(one: Column, other: Column) -> Column:

@@ -2,7 +2,8 @@
 
 The method is that of Manber and Myers (1993), with the discarding of Dementiev et al., "Better
 External Memory Suffix Array Construction" (2008). Once suffixes are ranked by their first ``n``
-symbols, sorting them by their own rank and that of the suffix ``n`` further on ranks them by ``2n``.
+symbols, sorting them by their own rank and that of the suffix ``n`` further on ranks them by
+``2n``.
 """
 
 from __future__ import annotations

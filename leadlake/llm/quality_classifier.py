@@ -84,11 +84,12 @@ class QualityClassifier:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The documents with ``score``, the probability of label 1. Empty texts get one too."""
-        parameters, standard = vars(self.machine), self.standard
-        machine = PerWorker(docs.sparkSession, lambda held: FactorisationMachine(**held), parameters)
+        spark, parameters, standard = docs.sparkSession, vars(self.machine), self.standard
+        machine = PerWorker(spark, lambda held: FactorisationMachine(**held), parameters)
 
         def probabilities(texts: Texts, categories: pa.Array) -> np.ndarray:
-            return machine.get().probabilities(_feature_rows(_describe(texts), categories, standard))
+            rows = _feature_rows(_describe(texts), categories, standard)
+            return machine.get().probabilities(rows)
 
         scores = per_text(probabilities, "double", valid_text(), _categories(self.metadata))
         return docs.withColumn("score", scores)
@@ -145,7 +146,8 @@ def _standard(statistics: np.ndarray) -> np.ndarray:
 def _feature_rows(descriptions: pa.Array, categories: pa.Array, standard: np.ndarray) -> SparseRows:
     """Put the features that every row has behind its words."""
     n_rows, (means, deviations) = len(descriptions), standard
-    scaled = ((_statistics(descriptions) - means) / deviations).clip(-WIDEST_DEVIATION, WIDEST_DEVIATION)
+    scaled = (_statistics(descriptions) - means) / deviations
+    scaled = scaled.clip(-WIDEST_DEVIATION, WIDEST_DEVIATION)
     chosen = categories.flatten().to_numpy().reshape(n_rows, -1 if n_rows else 0)
     always = np.tile(np.arange(WORD_BUCKETS + METADATA_BUCKETS, N_FEATURES), (n_rows, 1))
     features = np.hstack([chosen, always])

@@ -98,7 +98,7 @@ def apply_rules(docs: DataFrame, address: str = "source", rules: Rules = Rules()
 
 
 def shrunken_rates(records: DataFrame) -> DataFrame:
-    """Add ``host_failure_rate``, the posterior mean, to counts of ``documents`` and ``failures``."""
+    """Add ``host_failure_rate``, the posterior mean, to ``documents`` and ``failures``."""
     mean, strength = beta_prior(records)
     rate = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
     return records.withColumn("host_failure_rate", rate)
@@ -107,8 +107,8 @@ def shrunken_rates(records: DataFrame) -> DataFrame:
 def beta_prior(records: DataFrame) -> tuple[float, float]:
     """Mean and strength (alpha + beta) of the hosts' true rates, by the method of moments.
 
-    Every host weighs the same, so a huge one does not set the prior. The rates would differ by chance
-    even if all hosts were alike, and only the variance beyond that weakens the prior.
+    Every host weighs the same, so a huge one does not set the prior. The rates would differ by
+    chance even if all hosts were alike, and only the variance beyond that weakens the prior.
     """
     rate = F.col("failures") / F.col("documents")
     mean, variance, chance = records.agg(
@@ -124,8 +124,8 @@ def beta_prior(records: DataFrame) -> tuple[float, float]:
 def measure(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     """Counts per text, given its runs of anything but ASCII white space as ``words``.
 
-    They are: words; code points in words; symbols; lines with a word that equal an earlier line; and
-    words within an eight-word window that the text has twice or more.
+    They are: words; code points in words; symbols; lines with a word that equal an earlier line;
+    and words within an eight-word window that the text has twice or more.
     """
     return {
         "n_words": words.counts,

@@ -38,7 +38,8 @@ def merged_bounds() -> Column:
 
 
 def total_length(spans: Column | str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, each: sum_ + each.end - each.start)
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(spans, nothing, lambda total, each: total + each.end - each.start)
 
 
 def bytes_without(text: Column, spans: Column) -> Column:

@@ -132,7 +132,8 @@ def _frequencies(splitter: PerWorker, common: PerWorker, texts: Texts) -> pa.Arr
     codes, offsets = pairs & 0xFFFF_FFFF, np.searchsorted(pairs, text_keys)
     pieces = known_pieces[codes]
     is_rare = pieces < 0
-    rare = structs(pretoken=pretokens.dictionary.take(codes[is_rare]), frequency=frequencies[is_rare])
+    spelled = pretokens.dictionary.take(codes[is_rare])
+    rare = structs(pretoken=spelled, frequency=frequencies[is_rare])
     return structs(
         n_bytes=texts.sizes,
         common_tokens=sum_between(pieces.clip(min=0) * frequencies, offsets),

@@ -78,7 +78,8 @@ class ToxicityClassifier:
             return docs.withColumn("score", F.lit(0.0))
         described = wrap(docs, features=_features(docs.sparkSession, self.lexicon, F.lit(FOLDS)))
         scored = self.calibration.transform(_with_raw_score(self.trees, described))
-        return unwrap(scored, score=(1 - TIE_BREAK) * F.col("calibrated") + TIE_BREAK * F.col("raw"))
+        score = (1 - TIE_BREAK) * F.col("calibrated") + TIE_BREAK * F.col("raw")
+        return unwrap(scored, score=score)
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The documents, unchanged, whose score is below the threshold."""

@@ -30,9 +30,9 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Remove each line or paragraph that, once normalised, has occurred earlier in the corpus.
 
-    Units are compared by a 128-bit digest of their :func:`normalised` text. A removed unit takes the
-    separator after it along. Rows that agree in doc_id and text are one document and get the same
-    result. Null and empty texts have no units.
+    Units are compared by a 128-bit digest of their :func:`normalised` text. A removed unit takes
+    the separator after it along. Rows that agree in doc_id and text are one document and get the
+    same result. Null and empty texts have no units.
 
     Args:
         min_chars: Shorter normalised units, such as headings or a lone "Yes.", always stay.
@@ -64,7 +64,9 @@ def remove_repeated_units(
         repeated = work.store(by_digest.where("occurrences > 1"))
         later = lookup(units, repeated, "digest", hot=heavy_keys(repeated, "digest", "occurrences"))
         later = later.where("document <> first.document OR start <> first.start")
-        removal = F.expr("struct(start, end, first.doc_id AS kept_doc_id, first.start AS kept_start)")
+        removal = F.expr(
+            "struct(start, end, first.doc_id AS kept_doc_id, first.start AS kept_start)"
+        )
         removals = store_result(
             later.groupBy("document").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
         )

@@ -66,17 +66,21 @@ def test_both_classes_are_recognised_in_held_out_documents(spark, large_archive,
         (queries.toxicity_scores, queries.TOXICITY_HOLD_OUT),
     ],
 )
-def test_held_out_labels_language_and_source_change_no_score(spark, small_archive, tmp_path, query, fold):
+def test_held_out_labels_language_and_source_change_no_score(
+    spark, small_archive, tmp_path, query, fold
+):
     docs = queries.read_table(spark, small_archive, "documents").drop("lang", "source")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    flipped = {name: F.col(name).bitwiseXOR(in_fold(*fold).cast("int")) for name in ("quality", "toxic")}
+    held_out = in_fold(*fold).cast("int")
+    flipped = {name: F.col(name).bitwiseXOR(held_out) for name in ("quality", "toxic")}
     labels = queries.read_table(spark, small_archive, "labels").withColumns(flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert rows_of(query(spark, str(tmp_path))) == rows_of(query(spark, small_archive))
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "d"), (5, "e"), (None, "f")])
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "d"), (5, "e"), (None, "f")]
+    docs = documents(spark, rows)
     labels = [(1, 0), (2, 1), (3, 0), (3, 0), (4, None), (5, 2), (None, 1), (6, 1)]
     labels = spark.createDataFrame(labels, LABELS)
     assert rows_of(labelled_sample(docs, labels, 10), "text", "label") == {("a", 1): 1, ("", 0): 1}
@@ -101,9 +105,9 @@ def test_no_labels_and_no_documents(spark, kind, score):
 
 def test_disguised_and_inflected_insults_are_caught(spark):
     rng = random.Random(4)
-    texts = [insulting(rng, rng.choice(INSULTS)) if at % 4 == 0 else prose(rng, 43) for at in range(240)]
-    docs = documents(spark, numbered(texts))
-    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
+    texts = [insulting(rng, insult) for insult in INSULTS * 20]
+    docs = documents(spark, numbered(texts + [prose(rng, 43) for _ in range(180)]))
+    labels = docs.select("doc_id", (F.col("doc_id") < len(texts)).cast("int").alias("label"))
     classifier = ToxicityClassifier.fit(docs, labels, n_trees=4)
     toxic = [insulting(rng, insult) for insult in ("gr0bn@x", "BLÖXHEAD", "sn0rfw!t")]
     new = documents(spark, numbered([prose(rng, 40), None, *toxic]))
@@ -111,9 +115,8 @@ def test_disguised_and_inflected_insults_are_caught(spark):
     assert kept.dtypes == new.dtypes
     assert rows_of(kept, "doc_id") == {(0,): 1, (1,): 1}
 
-    near, far, inflected, clean = Describer(classifier.lexicon).describe(
-        Texts.of(pa.array(["du a grobnax b c d e f", "du a b c d e f grobnax", "grobnaxes", "grab"])),
-        pa.array([FOLDS] * 4),
-    )
+    probes = pa.array(["du a grobnax b c d e f", "du a b c d e f grobnax", "grobnaxes", "grab"])
+    describer = Describer(classifier.lexicon)
+    near, far, inflected, clean = describer.describe(Texts.of(probes), pa.array([FOLDS] * 4))
     assert np.count_nonzero(np.subtract(near.as_py(), far.as_py()) > 0) == 1
     assert any(inflected.as_py()) and not any(clean.as_py())

@@ -46,12 +46,14 @@ def reported(spark, rows: list[tuple], items: list[tuple]) -> Counter:
 def test_passages_short_items_and_odd_rows(spark, nothing_is_small):
     rng = random.Random(1)
     passages = [prose(rng, size) for size in (4, 5, 6, 12, 13, 14, 40, 60, 60)]
-    items = numbered([*passages, passages[6], "ONE!", "école", "ab " * 20, "two-words", "", "?!", None])
+    odd_items = ["ONE!", "école", "ab " * 20, "two-words", "", "?!", None]
+    items = numbered([*passages, passages[6], *odd_items])
     items += [items[0], (None, "an item without an id"), (3, "a second text of item three")]
     texts = [f"{prose(rng, rng.randint(0, 90))} {text} {prose(rng, 9)}" for _, text in items]
     texts += [edited(rng, text, 2) for text in passages for _ in range(4)]
     texts += [text.upper().replace(" ", ",\n") for text in passages]
-    texts += [" ".join(passages[7].split()[start : start + size]) for start in (0, 47) for size in (12, 13)]
+    words = passages[7].split()
+    texts += map(" ".join, [words[:12], words[:13], words[-12:], words[-13:]])
     # 13 of 260 words are just a twentieth.
     texts += [f"{passages[4]} {prose(rng, others)}" for others in (247, 248)]
     rows = with_odd_rows(numbered(texts))
@@ -61,7 +63,8 @@ def test_passages_short_items_and_odd_rows(spark, nothing_is_small):
 def test_contaminated_documents_go_and_the_others_stay_as_they_are(spark):
     rng = random.Random(2)
     passage = prose(rng, 20)
-    rows = [(1, passage), (1, "clean"), (None, passage), (2, None), (3, f"{passage} {prose(rng, 900)}")]
+    diluted = f"{passage} {prose(rng, 900)}"
+    rows = [(1, passage), (1, "clean"), (None, passage), (2, None), (3, diluted)]
     docs = documents(spark, rows)
     kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(7, passage)], ITEMS))
     assert kept.dtypes == docs.dtypes

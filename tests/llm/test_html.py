@@ -36,8 +36,8 @@ def anonymous_page(rng: random.Random, lines: list[str]) -> str:
 
 def semantic_page(rng: random.Random, lines: list[str]) -> str:
     return (
-        f"<!DOCTYPE html><title>{prose(rng, 5)}</title><body class=has-sidebar><form><nav>Menu</nav>"
-        f"<main><article><header><h1>{lines[0]}</h1>By {prose(rng, 2)}</header>"
+        f"<!DOCTYPE html><title>{prose(rng, 5)}</title><body class=has-sidebar><form>"
+        f"<nav>Menu</nav><main><article><header><h1>{lines[0]}</h1>By {prose(rng, 2)}</header>"
         f"<div class=lead>{lines[1]}</div><div class='box ad-slot'>{prose(rng, 30)}</div>"
         f"<section>{paragraphs(lines[2:])}</section><form>Subscribe<button>Go</button></form>"
         f"<section id=comments><article><p>{prose(rng, 300)}</p></article></section></article>"
@@ -81,7 +81,8 @@ def test_templates_single_pages_and_odd_rows(spark, monkeypatch, broadcast_bytes
     add("http://single.example", semantic_page, 3)
     add("http://mirror.example", semantic_page, 3, copies=9)
     add(None, semantic_page, 5_000)
-    cases += [cases[0], ("http://rich.example/a", None, ""), ("", "", ""), (None, "just text", "just text")]
+    cases += [cases[0], ("http://rich.example/a", None, ""), ("", "", "")]
+    cases += [(None, "just text", "just text")]
     cases += [("http://rich.example/b", "<nav><p>Menu</nav><div class=ad>Buy</div><article>", "")]
     cases += [("http://deep.example", "<div>" * 3_000 + "deep", "deep")]
     pages = spark.createDataFrame([case[:2] for case in cases], "url string, html string")

@@ -31,17 +31,19 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in [*clean, *toxic]]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path))
 
     assert result.columns == [*docs.columns, "token_ids", "n_tokens"]
-    kept = [*clean.items(), *((doc_id, "".join(parts)) for doc_id, parts in around.items()), rows[-1]]
-    decoded = queries.load_encoding(spark).decode(F.col("token_ids")).cast("string").alias("decoded")
+    shortened = [(doc_id, "".join(parts)) for doc_id, parts in around.items()]
+    kept = [*clean.items(), *shortened, rows[-1]]
+    decoded = queries.load_encoding(spark).decode(F.col("token_ids")).cast("string")
     assert_rows(
-        result.select("doc_id", "text", "n_chars", decoded),
+        result.select("doc_id", "text", "n_chars", decoded.alias("decoded")),
         [(doc_id, text, None if text is None else len(text), text or "") for doc_id, text in kept],
     )
 

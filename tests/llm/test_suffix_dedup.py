@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], length: int) -> Counter:
         for at in range(len(text) - length + 1):
             if seen[hash(text[at : at + length])] > 1:
                 gone[at : at + length] = b"\1" * length
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, removed in zip(text, gone) if not removed)
         results[doc_id, tuple((run[0], run[-1] + 1) for run in runs), kept] += 1
     return results
@@ -75,13 +75,13 @@ def test_large_ties_over_many_ranges_and_batches(spark, nothing_is_small):
 def test_doubling_keeps_just_the_suffixes_with_an_equal_prefix(spark):
     rng = random.Random(3)
     texts = [rng.choices(range(3), k=200) for _ in range(4)]
-    prefixes = {(t, at): tuple(text[at : at + 6]) for t, text in enumerate(texts) for at in range(200)}
+    prefixes = {(t, at): tuple(texts[t][at : at + 6]) for t in range(4) for at in range(200)}
     rows = [(*position, len(prefix), prefix[0]) for position, prefix in prefixes.items()]
     with Workspace(spark) as work, thresholds.many_tasks(spark):
         tied = tied_suffixes(spark.createDataFrame(rows, suffix_dedup.SUFFIXES), work).collect()
     found = {(row.text_id, row.number): row.tie for row in tied if row.number <= 194}
-    seen = Counter(prefixes.values())
-    assert set(found) == {at for at, prefix in prefixes.items() if len(prefix) == 6 and seen[prefix] > 1}
+    seen = Counter(prefix for prefix in prefixes.values() if len(prefix) == 6)
+    assert set(found) == {at for at, prefix in prefixes.items() if seen[prefix] > 1}
     assert len({(tie, prefixes[at]) for at, tie in found.items()}) == len(set(found.values()))
 
 
