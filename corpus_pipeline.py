@@ -1,8 +1,8 @@
 """From raw documents to token ids: toxicity, near copies, repeats, benchmarks, then encoding.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
-the benchmark. All but the last return the columns that they were given, and any stage accepts no
-rows. Null and empty texts are nobody's copy and pass through; of repeated rows, one stays.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
+and the benchmark. All but the last return the columns that they were given, and any stage accepts
+no rows. Null and empty texts are nobody's copy and pass through; of repeated rows, one stays.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents. They hand over through Parquet tables."""
     docs = queries.read_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     with Workspace(spark) as work:
