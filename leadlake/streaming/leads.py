@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from leadlake.analytics.entities import sent_by
 from leadlake.feeds import APPOINTMENTS, LEADS, MESSAGES
 from leadlake.functions.dates import WEEK_SECONDS, seconds_between, utc_date
 from leadlake.functions.frames import narrowed_to, stack
+from leadlake.functions.schemas import column_types, to_schema
 from leadlake.lake import Lake
 from leadlake.operators.cleaning import having, usable
 from leadlake.operators.merge import replace_keys
@@ -53,7 +55,11 @@ WAITING_LEADS = TableSpec(
     ("day",),
 )
 
-# In microseconds, earlier than any message. Pandas has no null for whole numbers.
+# A lead's new entry and the start of its old one, with times in microseconds.
+LIST_CHANGE = column_types(
+    "lead_id string, open_questions long, waiting_since long, last_agent_ts long, listed_since long"
+)
+# Earlier than any message. Pandas has no null for whole numbers.
 NEVER = -(1 << 62)
 
 
@@ -155,11 +161,11 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
         listed = entry()
         for rows in news:
             answered = max(answered, int(rows["answered"].to_numpy().max()))
-            asked = np.unique(np.concatenate([asked, *rows["asked"]]))
+            asked = np.union1d(asked, np.fromiter(chain.from_iterable(rows["asked"]), np.int64))
             asked = asked[asked > answered]
         state.update((answered, asked.tobytes()))
         if entry() != listed:
-            yield pd.DataFrame([(*key, *entry(), listed[1])])
+            yield pd.DataFrame([(*key, *entry(), listed[1])], columns=list(LIST_CHANGE))
 
     def update_list(changed: DataFrame, _: int) -> None:
         table = lake.table(WAITING_LEADS)
@@ -170,7 +176,6 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     sent = F.unix_micros("msg_ts")
     times = ("waiting_since", "last_agent_ts", "listed_since")
-    entries = "lead_id string, open_questions long, " + ", ".join(f"{name} long" for name in times)
     remembered = "answered long, asked binary"
     changes = (
         usable(arriving_rows(lake, MESSAGES), "lead_id", "msg_ts")
@@ -187,7 +192,7 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
             "filter(asked_distinct, at -> at > answered_max) AS asked",
         )
         .groupBy("lead_id")
-        .applyInPandasWithState(revise, entries, remembered, "update", "NoTimeout")
+        .applyInPandasWithState(revise, to_schema(LIST_CHANGE), remembered, "update", "NoTimeout")
         .withColumns({name: F.timestamp_micros(F.nullif(name, F.lit(NEVER))) for name in times})
     )
     return start_batches(lake, "waiting_leads", changes, update_list, every, stateful=True)
