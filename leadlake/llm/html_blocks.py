@@ -117,7 +117,9 @@ class Page:
         if tag in INLINE:
             # Inline elements do not end a block. They only matter if they hide their text.
             self._in_link |= tag == "a"
-            may_hide = tag in FURNITURE or "class" in attributes or "hidden" in attributes
+            # In a listing, a class such as "comment" only colours the code.
+            is_named = "class" in attributes and self._role.tag != "pre"
+            may_hide = tag in FURNITURE or is_named or "hidden" in attributes
             if may_hide and tag not in VOID and not attributes.endswith("/"):
                 if (role := self._role.child(tag, attributes)).furniture:
                     self._enter(role)

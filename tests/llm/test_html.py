@@ -54,6 +54,7 @@ def semantic_page(rng: random.Random, lines: list[str]) -> str:
         ('<p title="a > b" x=\'"\'>1 < 2 </i>and</div> 3</p>', ["1 < 2 and 3"]),
         ("<p>a <span class=ad>buy</span><button>Go</button>b<img src=x>", ["a b"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
+        ("<pre>x <span class=comment># why</span></pre>", ["x # why"]),
         ("<p>a<script>never closed", ["a"]),
         ('<p>a</p><div class="cut', ["a"]),
     ],
