@@ -37,9 +37,9 @@ from leadlake.llm.suffix_sample import SuffixSample
 from leadlake.llm.workspace import Workspace, store_result
 from leadlake.operators.skew import even_share, heavy_keys
 
-# A core has four or five phrases, but up to hundreds in periodic text. Doubling need not go on for
+# A core has about three phrases, but up to hundreds in periodic text. Doubling need not go on for
 # those few: whatever it leaves tied is told apart in the last step.
-MOST_PHRASES_RANKED = 8
+MOST_PHRASES_RANKED = 4
 # A larger tie is compared in parts, which then exchange their distinct windows.
 MOST_TIED_AT_ONCE = 5_000
 ROWS_AT_ONCE = 1_000
@@ -73,7 +73,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """The documents with what :func:`remove_repeats` keeps as their text, in whole characters.
 
-    A document that loses everything but white space is dropped. One that loses nothing is unchanged.
+    A document that loses everything but white space is dropped. One that loses nothing is
+    unchanged.
     """
     kept = spans.text_without(whole_text("row.text"), spans.or_no_spans("removed"))
     cut = _with_removed_spans(docs, min_bytes).withColumn("kept", kept)

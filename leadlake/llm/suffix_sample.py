@@ -43,13 +43,13 @@ class Suffixes(NamedTuple):
 
 
 class SuffixSample:
-    """The rule that chooses suffixes, about eight in each ``window`` bytes."""
+    """The rule that chooses suffixes, about six in each ``window`` bytes."""
 
     def __init__(self, window: int):
         if window < SHORTEST_WINDOW:
             raise ValueError(f"repeats must be at least {SHORTEST_WINDOW} bytes long")
         self.window = window
-        self.grams_in_stretch = window // 4
+        self.grams_in_stretch = window // 3
         self.gram = min(8, window // 4)
         self.stretch = self.grams_in_stretch + self.gram - 1
         self.head_and_tail = self.grams_in_stretch - 1
