@@ -40,13 +40,13 @@ from leadlake.operators.skew import even_share, heavy_keys
 # A core has about three phrases, but up to hundreds in periodic text. Doubling need not go on for
 # those few: whatever it leaves tied is told apart in the last step.
 MOST_PHRASES_RANKED = 4
-# A larger tie is compared in parts, which then exchange their distinct windows.
+# More suffixes with one core are compared in parts, which then exchange their distinct windows.
 MOST_TIED_AT_ONCE = 5_000
 ROWS_AT_ONCE = 1_000
 CORE_DIGEST_BYTES = 16
 
 SUFFIXES = "text_id long, number int, threshold int, rank long"
-SURROUNDINGS = "core binary, part int, text_id long, start long, head int, around binary"
+SURROUNDINGS = "core binary, text_id long, start long, head int, around binary"
 FINDINGS = "text_id long, start long, end long, window binary"
 
 
@@ -104,14 +104,14 @@ def _repeated_windows(
     texts: DataFrame, tied: DataFrame, sample: SuffixSample, work: Workspace
 ) -> DataFrame:
     """Byte ranges (text_id, start, end) that together cover just the repeated windows."""
-    by_text = _in_parts(tied).groupBy("text_id")
-    asked = by_text.agg(F.collect_list(F.struct("number", "part")).alias("suffixes"))
-    surroundings = (
+    asked = tied.groupBy("text_id").agg(F.collect_list(F.struct("number", "tie")).alias("suffixes"))
+    surroundings = work.store(
         texts.select("text_id", "text")
         .join(asked, "text_id")
         .mapInArrow(partial(_surroundings, sample), SURROUNDINGS)
     )
-    together = surroundings.repartition("core", "part").sortWithinPartitions("core", "part")
+    group = ["core", "part"]
+    together = _in_parts(surroundings).repartition(*group).sortWithinPartitions(*group)
     findings = work.store(together.mapInArrow(partial(_compare_windows, sample), FINDINGS))
     offered = findings.where("window IS NOT NULL")
     across_parts = offered.groupBy("window").agg(
@@ -122,13 +122,13 @@ def _repeated_windows(
     return within_parts.unionByName(across_parts.where("parts > 1").select(F.inline("at")))
 
 
-def _in_parts(tied: DataFrame) -> DataFrame:
-    """Add ``part``: 0 if a suffix's tie is compared at once, else one of its parts from 1 on."""
-    most = min(MOST_TIED_AT_ONCE, even_share(tied.sparkSession, tied.count()))
-    large = tied.groupBy("tie").count().where(F.col("count") > most)
+def _in_parts(suffixes: DataFrame) -> DataFrame:
+    """Add ``part``: 0 if a core's suffixes are compared at once, else a number from 1 on."""
+    most = min(MOST_TIED_AT_ONCE, even_share(suffixes.sparkSession, suffixes.count()))
+    common = broadcast_if_few(suffixes.groupBy("core").count().where(F.col("count") > most))
     parts = F.ceil(2 * F.col("count") / most)
-    part = F.coalesce(1 + F.pmod(F.xxhash64("text_id", "number"), parts), F.lit(0))
-    return tied.join(broadcast_if_few(large), "tie", "left").withColumn("part", part.cast("int"))
+    part = F.coalesce(1 + F.pmod(F.xxhash64("text_id", "start"), parts), F.lit(0))
+    return suffixes.join(common, "core", "left").select(*suffixes.columns, part.alias("part"))
 
 
 def _suffixes(sample: SuffixSample, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,20 +155,19 @@ def _surroundings(
     for rows, texts in chunks(batches):
         suffixes = sample.of(texts)
         owners = pc.list_parent_indices(rows["suffixes"]).to_numpy()
-        numbers, parts = (field.to_numpy() for field in rows["suffixes"].flatten().flatten())
+        numbers, ties = (field.to_numpy() for field in rows["suffixes"].flatten().flatten())
         asked = np.searchsorted(suffixes.owner, owners) + numbers
         anchoring = suffixes.first_window[asked] <= suffixes.last_window[asked]
-        owners, parts, asked = owners[anchoring], parts[anchoring], asked[anchoring]
+        owners, seeds, asked = owners[anchoring], ties[anchoring].view(np.uint64), asked[anchoring]
         starts, anchors = suffixes.first_window[asked], suffixes.position[asked]
         ends = suffixes.last_window[asked] + sample.window
         cores, around = [], []
-        for start, anchor, end in zip(starts.tolist(), anchors.tolist(), ends.tolist()):
-            cores.append(xxhash.xxh3_128_digest(texts.data[anchor : anchor + sample.core]))
+        for start, anchor, end, seed in zip(*(x.tolist() for x in (starts, anchors, ends, seeds))):
+            cores.append(xxhash.xxh3_128_digest(texts.data[anchor : anchor + sample.core], seed))
             around.append(texts.data[start:anchor] + texts.data[anchor + sample.core : end])
         yield pa.record_batch(
             {
                 "core": pa.array(cores, pa.binary()),
-                "part": parts,
                 "text_id": rows["text_id"].take(owners),
                 "start": starts - texts.offsets[owners],
                 "head": (anchors - starts).astype(np.int32),
@@ -182,7 +181,7 @@ def _compare_windows(
 ) -> Iterator[pa.RecordBatch]:
     """Find the runs of windows that are repeated among the suffixes of one core.
 
-    The parts of a large tie also offer each distinct window once to the other parts. An offer has
+    The parts of a common core also offer each distinct window once to the other parts. An offer has
     an ``end`` only if its window has no twin yet.
     """
     for rows in whole_groups(batches, ["core", "part"], ROWS_AT_ONCE):
