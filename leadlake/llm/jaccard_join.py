@@ -51,7 +51,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
         texts = work.store(distinct_texts(docs))
         sets = ordered_sets(texts, shingle_words, ratio.as_integer_ratio(), work)
         groups = _Join(sets, ratio, work).groups()
-        members = work.store(groups.join(texts.select("text_id", "first_doc_id"), "text_id"))
+        members = groups.join(texts.select("text_id", "first_doc_id"), "text_id")
         names = members.groupBy("group").agg(
             F.min("first_doc_id").alias("name"), F.count("*").alias("members")
         )
@@ -96,9 +96,11 @@ class _Join:
     def groups(self) -> DataFrame:
         """text_id and ``group`` of every text that could have a link."""
         links = self._links_among(self._pairs_with_typical_holders())
-        groups = self._connect(links)
-        more_links = self._links_among(self._pairs_across(groups))
-        return groups if more_links.isEmpty() else self._connect(links.union(more_links))
+        grouped = self._connect(links)
+        more_links = self._links_among(self._pairs_across(grouped))
+        if not more_links.isEmpty():
+            grouped = self._connect(links.union(more_links))
+        return grouped.select("text_id", "group")
 
     def _holders(self, sets: DataFrame, *carried: str) -> DataFrame:
         held = sets.select("*", F.posexplode("prefix").alias("at", "shingle"))
@@ -134,13 +136,13 @@ class _Join:
         )
         return chosen.select("one", F.explode("others").alias("other"))
 
-    def _pairs_across(self, groups: DataFrame) -> DataFrame:
+    def _pairs_across(self, grouped: DataFrame) -> DataFrame:
         """Every pair within the bounds whose texts are in different groups.
 
         One text of such a pair is outside the largest group under their shingle. Only those
         outsiders look for partners, and the holders of a common shingle meet them in tiles.
         """
-        holders = self._holders(self._sets.join(groups, "text_id"), "group")
+        holders = self._holders(grouped, "group")
         one, other = F.col("holder"), F.col("outsider")
         by_group = holders.groupBy("shingle", "group").agg(
             F.count("*").alias("holders"),
@@ -177,7 +179,7 @@ class _Join:
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, and keep those whose sum is enough."""
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        pairs = self._work.store(pairs.select(*ends).distinct())
+        pairs = pairs.select(*ends).distinct()
         segments = self._sets.select(
             "text_id", "size", F.posexplode("segments").alias("fragment", "segment")
         ).where(F.size("segment") > 0)
@@ -192,10 +194,11 @@ class _Join:
         return self._work.store(similar.select("one", "other"))
 
     def _connect(self, links: DataFrame) -> DataFrame:
+        """The sets with the ``group`` that these links put them in."""
         in_tasks = links.repartition(links.count() // LINKS_PER_TASK + 1)
         roots = component_roots(in_tasks.mapInArrow(_contract, links.schema), "one", "other")
         texts = self._sets.join(roots, F.col("text_id") == F.col("node"), "left")
-        return self._work.store(texts.selectExpr("text_id", "coalesce(root, text_id) AS group"))
+        return texts.select(*self._sets.columns, F.coalesce("root", "text_id").alias("group"))
 
 
 def _least_difference(one: Column, other: Column) -> Column:
