@@ -36,6 +36,7 @@ FLOW = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre section "
     "table tbody td tfoot th thead tr ul".split()
 )
+ALWAYS_PROSE = FLOW - {"ol", "ul"}
 NEVER_FRAMES = FLOW - {"section", "td"}
 LANDMARKS = frozenset({"article", "main"})
 # What a slot's text counts for, in the search for the article, if it lies within such an element.
@@ -260,7 +261,8 @@ def _article_roles(main: Role, slots: dict[Role, Slot]) -> set[Role]:
         chars[role.parent] += chars[role]
     for role, slot in slots.items():
         if role.parent in inside:
-            is_prose = role.tag in FLOW or not slot.is_record and 2 * own_chars[role] >= chars[role]
+            mostly_own = not slot.is_record and 2 * own_chars[role] >= chars[role]
+            is_prose = mostly_own or role.tag in ALWAYS_PROSE
             if role.tag == "header":
                 headers.add(role)
             elif is_prose and not role.furniture:

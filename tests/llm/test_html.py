@@ -29,6 +29,7 @@ def anonymous_page(rng: random.Random, lines: list[str]) -> str:
         "<html><body><div class=k0><a href=/>Home</a> | <a href=/news>News</a></div>"
         f"<div class=k1>{'We use biscuits to make this site better. ' * 60}</div>"
         f"<div class=k2><h1>{lines[0]}</h1>{paragraphs(lines[1:])}<p>Tell a friend.</p>"
+        f"<ul><li><a href=/related>{prose(rng, 6)}</a></ul>"
         f"<div class=k7><a href=/next>{prose(rng, 6)}</a></div></div>"
         f"<div class=k3>{comments}</div><div class=k6>{prose(rng, 25)}</div></body></html>"
     )
