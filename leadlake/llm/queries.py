@@ -31,6 +31,8 @@ TOXICITY_HOLD_OUT = (4, 2)
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.3
 CONTEXT_TOKENS = 512
+# About twenty words: what is left of a copy of fifty without the broken sentences at its ends.
+PASSAGE_CHARS = 120
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -98,13 +100,14 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that it, or one with a smaller id, has had before."""
-    cleaned = unit_dedup.remove_repeated_units(_ids_and_texts(spark, folder))
+    """Each document without the lines and passages that it, or one with a smaller id, has had."""
+    docs = _ids_and_texts(spark, folder)
+    cleaned = unit_dedup.remove_repeated_units(docs, passage_chars=PASSAGE_CHARS)
     return cleaned.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         spans.total_length("removed_units").alias("n_removed"),
-        F.size("removed_units").cast("long").alias("n_removed_lines"),
+        F.size("removed_units").cast("long").alias("n_spans"),
         "removed_units",
         "kept_text",
     )

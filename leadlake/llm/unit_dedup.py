@@ -1,11 +1,17 @@
-"""Removing repeated lines or paragraphs, while keeping the first occurrence of each."""
+"""Removing repeated lines or paragraphs, while keeping the first occurrence of each.
+
+Where a text has few line breaks, a copied stretch lies inside a line that is otherwise new. So the
+*passages* of a long unit, its runs of a few whole sentences, can be hashed as units too.
+"""
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -20,13 +26,18 @@ from leadlake.operators.lookup import lookup
 from leadlake.operators.skew import heavy_keys
 
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
+SENTENCE_END = re.compile(r"""[.!?]["')\]]?\s+|(?:。|！|？)\s*""".encode())
 
 UNITS = "array<struct<digest: binary, start: long, end: long>>"
 ARROW_UNITS = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 40, rank_by: Sequence[Column] = ()
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 40,
+    rank_by: Sequence[Column] = (),
+    passage_chars: int | None = None,
 ) -> DataFrame:
     """Remove each line or paragraph that, once normalised, has occurred earlier in the corpus.
 
@@ -38,22 +49,25 @@ def remove_repeated_units(
         min_chars: Shorter normalised units, such as headings or a lone "Yes.", always stay.
         rank_by: What makes a document earlier: ascending, with nulls last. Ties go to the smaller
             doc_id (again nulls last), then to a fixed order of texts, then to the smaller offset.
+        passage_chars: If given, repeated passages of so many characters also go from the units that
+            stay, but leave their separator. The first occurrence of a sentence is never removed.
 
     Returns:
         The documents with ``kept_text`` and ``removed_units``. The latter holds, in order, each
         removed byte range of the original text, and the doc_id and offset of the kept occurrence.
+        Units that overlap make one range, which points to where the first of them is kept.
     """
     if unit not in SEPARATORS:
         raise ValueError(f"the unit must be one of {', '.join(SEPARATORS)}")
     identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\0"))
     document = F.unhex(F.sha2(F.concat(identity, whole_text()), 256))
     rank = [key for value in [*rank_by, F.col("doc_id")] for key in (value.isNull(), value)]
-    found = per_text(partial(_units, SEPARATORS[unit], max(1, min_chars)), UNITS, whole_text())
+    cut = partial(_units, SEPARATORS[unit], max(1, min_chars), passage_chars)
     described = docs.select(
         F.struct(*[key.alias(f"_{at}") for at, key in enumerate(rank)]).alias("rank"),
         document.alias("document"),
         "doc_id",
-        found.alias("units"),
+        per_text(cut, UNITS, whole_text()).alias("units"),
     )
     with Workspace(docs.sparkSession) as work:
         units = work.store(described).select("rank", "document", "doc_id", F.inline("units"))
@@ -67,9 +81,10 @@ def remove_repeated_units(
         removal = F.expr(
             "struct(start, end, first.doc_id AS kept_doc_id, first.start AS kept_start)"
         )
-        removals = store_result(
-            later.groupBy("document").agg(F.sort_array(F.collect_set(removal)).alias("removed"))
-        )
+        listed = later.groupBy("document").agg(F.sort_array(F.collect_set(removal)).alias("units"))
+        listed = listed.withColumn("ends", F.sort_array("units.end"))
+        merged = _overlaps_merged(F.col("units"), F.col("ends"))
+        removals = store_result(listed.select("document", merged.alias("removed")))
     removed = F.coalesce("removed", F.array().cast(removals.schema["removed"].dataType))
     return unwrap(
         wrap(docs, document=document).join(removals, "document", "left"),
@@ -83,13 +98,42 @@ def normalised(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _units(separator: re.Pattern, min_chars: int, texts: Texts) -> pa.Array:
-    def units_of(text: bytes) -> Iterator[tuple[bytes, int, int]]:
+def _overlaps_merged(units: Column, ends: Column) -> Column:
+    """Extend each unit over the later ones that overlap it. Units and ends are sorted apart."""
+    opening = F.filter(units, lambda unit, at: (at == 0) | (unit.start >= F.get(ends, at - 1)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(F.get(units, at + 1).start, end) >= end)
+    return F.zip_with(opening, closing, lambda unit, end: unit.withField("end", end))
+
+
+def _units(
+    separator: re.Pattern, min_chars: int, passage_chars: int | None, texts: Texts
+) -> pa.Array:
+    def units_of(text: bytes) -> Iterator[tuple[str, int, int]]:
         start = 0
-        for end in [*(match.end() for match in separator.finditer(text)), len(text)]:
-            content = normalised(text[start:end].decode(errors="replace"))
+        for stop, end in [*(match.span() for match in separator.finditer(text)), (len(text),) * 2]:
+            content = normalised(text[start:stop].decode(errors="replace"))
             if len(content) >= min_chars:
-                yield xxhash.xxh3_128_digest(content.encode()), start, end
+                yield content, start, end
+                if passage_chars and len(content) > passage_chars:
+                    yield from _passages(text, start, stop, max(min_chars, passage_chars))
             start = end
 
-    return pa.array([list(units_of(text)) for text in texts], ARROW_UNITS)
+    def digested(text: bytes) -> list[tuple[bytes, int, int]]:
+        digest = xxhash.xxh3_128_digest
+        return [(digest(content.encode()), start, end) for content, start, end in units_of(text)]
+
+    return pa.array(list(map(digested, texts)), ARROW_UNITS)
+
+
+def _passages(text: bytes, start: int, stop: int, chars: int) -> Iterator[tuple[str, int, int]]:
+    """From each sentence of a unit on, the fewest with so many characters, unless that is all."""
+    ends = (match.end() for match in SENTENCE_END.finditer(text, start, stop))
+    cuts = [start, *(end for end in ends if end < stop), stop]
+    sentences = [normalised(text[at:end].decode(errors="replace")) for at, end in pairwise(cuts)]
+    offsets = list(accumulate((len(sentence) + 1 for sentence in sentences), initial=0))
+    for first, offset in enumerate(offsets):
+        last = bisect_right(offsets, offset + chars)
+        if last > len(sentences):
+            return
+        if last - first < len(sentences):
+            yield " ".join(sentences[first:last]), cuts[first], cuts[last]

@@ -52,5 +52,52 @@ def test_paragraphs_stay_in_the_best_ranked_document(spark):
     )
 
 
+def test_a_passage_inside_new_lines_stays_only_where_it_came_first(spark):
+    rng = random.Random(2)
+    sentences = [f"{prose(rng, n_words)}. " for n_words in (12, 1, 9, 2, 14, 13)]
+    passage = "".join(sentences)
+    rows = [
+        (1, f"One. {passage}Two."),
+        (2, f"Title\nThree! {passage.upper()}Four."),
+        (3, f"Five? {passage}\nSix."),
+        (4, f"Seven. {sentences[0]}Eight. {sentences[-1]}"),
+        (5, f"One. {passage}Two.\nNine."),
+    ]
+    size, upper_size = len(passage.encode()), len(passage.upper().encode())
+    found = remove_repeated_units(documents(spark, rows), passage_chars=120).collect()
+    assert {row.doc_id: (row.kept_text, *map(tuple, row.removed_units)) for row in found} == {
+        1: (rows[0][1],),
+        2: ("Title\nThree! Four.", (13, 13 + upper_size, 1, 5)),
+        3: ("Five? \nSix.", (6, 6 + size, 1, 5)),
+        4: (rows[3][1],),
+        5: ("Nine.", (0, size + 10, 1, 0)),
+    }
+
+
+def test_passages_against_every_run_of_sentences(spark, nothing_is_small):
+    rng = random.Random(3)
+    pool = [f"{prose(rng, rng.randint(1, 9))}{rng.choice('.!?')} " for _ in range(9)]
+    texts = ["".join(rng.choices(pool, k=rng.randint(1, 12))) for _ in range(80)]
+    rows = with_odd_rows(numbered(["short", "also short", *texts, pool[0] * 5_000]))
+    seen, expected = set(), {}
+    for doc_id, text in dict.fromkeys(rows):
+        sentences, removed = re.findall(r"[^.!?]+(?:[.!?] )?", text or ""), set()
+        runs = {(0, len(sentences))}
+        for first in range(len(sentences)):
+            for end in range(first + 1, len(sentences) + 1):
+                if len(normalised("".join(sentences[first:end]))) >= 60:
+                    runs.add((first, end))
+                    break
+        for first, end in sorted(runs):
+            content = normalised("".join(sentences[first:end]))
+            if content in seen and len(content) >= 60:
+                removed.update(range(first, end))
+            seen.add(content)
+        kept = (sentence for at, sentence in enumerate(sentences) if at not in removed)
+        expected[doc_id, text] = "".join(kept)
+    cleaned = remove_repeated_units(documents(spark, rows), min_chars=60, passage_chars=60)
+    assert_rows(cleaned.select("doc_id", "kept_text"), [(row[0], expected[row]) for row in rows])
+
+
 def test_no_documents(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
