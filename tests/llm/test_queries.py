@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from leadlake.llm import queries
-from tests.comparison import assert_rows
+from leadlake.llm import queries, statements
+from tests.comparison import assert_rows, assert_same_table
 from tests.llm import test_decontamination, test_suffix_dedup, test_tokens
+from tests.llm.corpora import ODD_TEXTS
 
 
 def read_rows(folder: str, table: str, key: str) -> list[tuple]:
@@ -52,3 +55,22 @@ def test_benchmark_overlap(spark, small_archive, rows):
     ]
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_overlap(spark, small_archive), expected)
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        pytest.param(queries.near_copy_groups, statements.NEAR_COPY_GROUPS, id="near copies"),
+        pytest.param(queries.benchmark_overlap, statements.BENCHMARK_OVERLAP, id="benchmark"),
+    ],
+)
+def test_query_gives_what_its_statement_gives(spark, small_archive, tmp_path, query, statement):
+    with duckdb.connect() as database:
+        for name, key in (("documents", "doc_id"), ("benchmark", "item_id")):
+            sample = pq.read_table(f"{small_archive}/{name}.parquet", columns=[key, "text"])
+            odd = pa.table({key: range(-len(ODD_TEXTS), 0), "text": ODD_TEXTS})
+            table = pa.concat_tables([sample, odd.cast(sample.schema)])
+            pq.write_table(table, tmp_path / f"{name}.parquet")
+            database.register(name, table)
+        expected = database.sql(statement).to_arrow_table()
+    assert_same_table(query(spark, str(tmp_path)), expected)
