@@ -8,28 +8,32 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm import spans
-from leadlake.llm.batches import Texts, per_text
+from leadlake.llm.batches import Texts, lists, offsets_of, per_text, ranges, structs, tally
 from leadlake.llm.documents import unwrap, whole_text, wrap
 from leadlake.llm.workspace import Workspace, store_result
 from leadlake.operators.lookup import lookup
 from leadlake.operators.skew import heavy_keys
 
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
-SENTENCE_END = re.compile(r"""[.!?]["')\]]?\s+|(?:。|！|？)\s*""".encode())
+# With a literal at the start of every branch, the search skips quickly over all other bytes.
+SENTENCE_ENDS = [
+    *(rf"""\{mark}["')\]]?\s+""" for mark in ".!?"),
+    *(rf"{mark}\s*" for mark in "。！？"),
+]
+SENTENCE_END = re.compile("|".join(SENTENCE_ENDS).encode())
 
 UNITS = "array<struct<digest: binary, start: long, end: long>>"
-ARROW_UNITS = pa.list_(pa.struct({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_units(
@@ -108,32 +112,43 @@ def _overlaps_merged(units: Column, ends: Column) -> Column:
 def _units(
     separator: re.Pattern, min_chars: int, passage_chars: int | None, texts: Texts
 ) -> pa.Array:
-    def units_of(text: bytes) -> Iterator[tuple[str, int, int]]:
-        start = 0
-        for stop, end in [*(match.span() for match in separator.finditer(text)), (len(text),) * 2]:
-            content = normalised(text[start:stop].decode(errors="replace"))
-            if len(content) >= min_chars:
-                yield content, start, end
-                if passage_chars and len(content) > passage_chars:
-                    yield from _passages(text, start, stop, max(min_chars, passage_chars))
+    """Each text's units and passages. Both are runs of pieces that are normalised just once."""
+    bounds = list(_unit_bounds(separator, texts))
+    starts, stops, ends = np.array(bounds, np.int64).reshape(-1, 3).T
+    matches = (SENTENCE_END.finditer(texts.data, start, stop) for start, stop, _ in bounds)
+    sentence_ends = map(re.Match.end, chain.from_iterable(matches)) if passage_chars else ()
+    cuts, _ = tally(np.concatenate([starts, stops, np.fromiter(sentence_ends, np.int64)]))
+    pieces = [normalised(piece.decode(errors="replace")) for piece in Texts(texts.data, cuts)]
+    chars = offsets_of(np.fromiter(map(len, pieces), np.int64) + 1)
+    firsts, lasts = np.searchsorted(cuts, [starts, stops])
+    if passage_chars:
+        opening, closing = _passages(chars, firsts, lasts, max(min_chars, passage_chars))
+        firsts, lasts, ends = np.hstack([[firsts, lasts, ends], [opening, closing, cuts[closing]]])
+    runs = np.stack([firsts, lasts, ends])[:, chars[lasts] - chars[firsts] > min_chars]
+    firsts, lasts, ends = runs[:, np.argsort(runs[0], kind="stable")]
+    contents = (" ".join(pieces[at:end]) for at, end in zip(firsts.tolist(), lasts.tolist()))
+    digests = [xxhash.xxh3_128_digest(content.encode()) for content in contents]
+    starts, ends = np.stack([cuts[firsts], ends]) - texts.offsets[texts.owners(cuts[firsts])]
+    units = structs(digest=pa.array(digests, pa.binary()), start=starts, end=ends)
+    return lists(units, np.searchsorted(cuts[firsts], texts.offsets))
+
+
+def _unit_bounds(separator: re.Pattern, texts: Texts) -> Iterator[tuple[int, int, int]]:
+    """Where each non-empty unit starts, where it stops, and where its separator ends."""
+    for start, last in pairwise(texts.offsets.tolist()):
+        separators = map(re.Match.span, separator.finditer(texts.data, start, last))
+        for stop, end in chain(separators, [(last, last)]):
+            if stop > start:
+                yield start, stop, end
             start = end
 
-    def digested(text: bytes) -> list[tuple[bytes, int, int]]:
-        digest = xxhash.xxh3_128_digest
-        return [(digest(content.encode()), start, end) for content, start, end in units_of(text)]
-
-    return pa.array(list(map(digested, texts)), ARROW_UNITS)
-
-
-def _passages(text: bytes, start: int, stop: int, chars: int) -> Iterator[tuple[str, int, int]]:
-    """From each sentence of a unit on, the fewest with so many characters, unless that is all."""
-    ends = (match.end() for match in SENTENCE_END.finditer(text, start, stop))
-    cuts = [start, *(end for end in ends if end < stop), stop]
-    sentences = [normalised(text[at:end].decode(errors="replace")) for at, end in pairwise(cuts)]
-    offsets = list(accumulate((len(sentence) + 1 for sentence in sentences), initial=0))
-    for first, offset in enumerate(offsets):
-        last = bisect_right(offsets, offset + chars)
-        if last > len(sentences):
-            return
-        if last - first < len(sentences):
-            yield " ".join(sentences[first:last]), cuts[first], cuts[last]
+
+def _passages(
+    chars: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, passage_chars: int
+) -> np.ndarray:
+    """From each sentence of a unit on, the fewest with enough characters, unless that is all."""
+    counts = lasts - firsts
+    opening = ranges(firsts, counts)
+    closing = np.searchsorted(chars, chars[opening] + passage_chars, "right")
+    proper = (closing <= np.repeat(lasts, counts)) & (closing - opening < np.repeat(counts, counts))
+    return np.stack([opening, closing])[:, proper]
