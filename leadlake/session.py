@@ -1,6 +1,6 @@
 """Session set-up, the cluster's shared folder, and running independent jobs side by side.
 
-The library changes no setting of a session that it is handed. In particular its results do not
+The library leaves the settings of a session that it is handed as they were. Its results do not
 depend on the session's time zone.
 """
 
