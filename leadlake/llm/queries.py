@@ -31,8 +31,9 @@ TOXICITY_HOLD_OUT = (4, 2)
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.3
 CONTEXT_TOKENS = 512
-# About twenty words: what is left of a copy of fifty without the broken sentences at its ends.
+# Whole sentences count as a copy from about twenty words on, and any run from over fifty.
 PASSAGE_CHARS = 120
+WINDOW_WORDS = 51
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -102,7 +103,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines and passages that it, or one with a smaller id, has had."""
     docs = _ids_and_texts(spark, folder)
-    cleaned = unit_dedup.remove_repeated_units(docs, passage_chars=PASSAGE_CHARS)
+    cleaned = unit_dedup.remove_repeated_units(
+        docs, passage_chars=PASSAGE_CHARS, window_words=WINDOW_WORDS
+    )
     return cleaned.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

@@ -1,14 +1,20 @@
 """Removing repeated lines or paragraphs, while keeping the first occurrence of each.
 
-Where a text has few line breaks, a copied stretch lies inside a line that is otherwise new. So the
-*passages* of a long unit, its runs of a few whole sentences, can be hashed as units too.
+A copied stretch can start and end inside lines that are otherwise new. So the *passages* of a text,
+its runs of a few whole sentences, can be hashed as units too, and so can its *windows*, the runs of
+a fixed number of words.
+
+There is a window for every word, so they are compared in two steps. The *anchor* of a window is the
+least fingerprint of its shorter runs (Schleimer et al., "Winnowing", 2003), and neighbours with one
+anchor make a *stretch*, which is hashed as one unit. Equal windows have equal anchors, so they lie
+in equal stretches or in different ones with the same anchor. Only the latter are taken apart.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -19,10 +25,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm import spans
-from leadlake.llm.batches import Texts, lists, offsets_of, per_text, ranges, structs, tally
+from leadlake.llm.batches import (
+    Texts,
+    byte_class,
+    lists,
+    offsets_of,
+    per_text,
+    ranges,
+    run_starts,
+    structs,
+    tally,
+)
 from leadlake.llm.documents import unwrap, whole_text, wrap
+from leadlake.llm.words import Words, mix
 from leadlake.llm.workspace import Workspace, store_result
 from leadlake.operators.lookup import lookup
+from leadlake.operators.numbering import number_in_order
 from leadlake.operators.skew import heavy_keys
 
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
@@ -32,8 +50,14 @@ SENTENCE_ENDS = [
     *(rf"{mark}\s*" for mark in "。！？"),
 ]
 SENTENCE_END = re.compile("|".join(SENTENCE_ENDS).encode())
+WIDE_SPACE = re.compile("|".join(filter(str.isspace, map(chr, range(128, 1 << 16)))).encode())
+NOT_SPACE = byte_class(byte for byte in range(256) if byte >= 128 or not chr(byte).isspace())
+NOT_LINE_FEED = byte_class(set(range(256)) - set(b"\n"))
 
-UNITS = "array<struct<digest: binary, start: long, end: long>>"
+UNITS = "array<struct<high: long, low: long, start: long, size: long, anchor: long>>"
+DIGEST = ["high", "low"]
+# Units that are hashed with different seeds never match.
+PLAIN_SEED, STRETCH_SEED = range(2)
 
 
 def remove_repeated_units(
@@ -42,6 +66,7 @@ def remove_repeated_units(
     min_chars: int = 40,
     rank_by: Sequence[Column] = (),
     passage_chars: int | None = None,
+    window_words: int | None = None,
 ) -> DataFrame:
     """Remove each line or paragraph that, once normalised, has occurred earlier in the corpus.
 
@@ -50,11 +75,13 @@ def remove_repeated_units(
     same result. Null and empty texts have no units.
 
     Args:
-        min_chars: Shorter normalised units, such as headings or a lone "Yes.", always stay.
+        min_chars: Shorter normalised units, such as headings or a lone "Yes.", are not compared.
         rank_by: What makes a document earlier: ascending, with nulls last. Ties go to the smaller
             doc_id (again nulls last), then to a fixed order of texts, then to the smaller offset.
-        passage_chars: If given, repeated passages of so many characters also go from the units that
-            stay, but leave their separator. The first occurrence of a sentence is never removed.
+        passage_chars: If given, repeated passages of so many characters go as well. They may cross
+            separators, but leave the one after them.
+        window_words: If given, every run of so many words that has occurred earlier goes in the
+            same way, wherever its sentences and units start.
 
     Returns:
         The documents with ``kept_text`` and ``removed_units``. The latter holds, in order, each
@@ -65,30 +92,30 @@ def remove_repeated_units(
         raise ValueError(f"the unit must be one of {', '.join(SEPARATORS)}")
     identity = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\0"))
     document = F.unhex(F.sha2(F.concat(identity, whole_text()), 256))
-    rank = [key for value in [*rank_by, F.col("doc_id")] for key in (value.isNull(), value)]
-    cut = partial(_units, SEPARATORS[unit], max(1, min_chars), passage_chars)
-    described = docs.select(
-        F.struct(*[key.alias(f"_{at}") for at, key in enumerate(rank)]).alias("rank"),
-        document.alias("document"),
-        "doc_id",
-        per_text(cut, UNITS, whole_text()).alias("units"),
-    )
+    texts = docs.select(document.alias("document"), whole_text().cast("binary").alias("text"))
     with Workspace(docs.sparkSession) as work:
-        units = work.store(described).select("rank", "document", "doc_id", F.inline("units"))
-        units = units.withColumn("place", F.struct("rank", "document", "start", "doc_id"))
-        by_digest = units.groupBy("digest").agg(
-            F.min("place").alias("first"), F.count("*").alias("occurrences")
-        )
-        repeated = work.store(by_digest.where("occurrences > 1"))
-        later = lookup(units, repeated, "digest", hot=heavy_keys(repeated, "digest", "occurrences"))
-        later = later.where("document <> first.document OR start <> first.start")
-        removal = F.expr(
-            "struct(start, end, first.doc_id AS kept_doc_id, first.start AS kept_start)"
+        ranked = work.store(_ranked(docs, document, rank_by))
+        # With the texts laid out in order, one number tells which of two occurrences is earlier.
+        stride = ranked.agg(F.max("n_bytes")).first()[0] or 1
+        placed = ranked.select("document", "doc_id", (F.col("number") * stride).alias("origin"))
+        cut = partial(_units, SEPARATORS[unit], max(1, min_chars), passage_chars, window_words)
+        described = _with_text(placed, texts).withColumn(
+            "units", per_text(cut, UNITS, F.col("text"))
         )
-        listed = later.groupBy("document").agg(F.sort_array(F.collect_set(removal)).alias("units"))
+        units = work.store(described.select("origin", "doc_id", F.inline("units")))
+        if window_words:
+            split = partial(_windows, SEPARATORS[unit], bool(passage_chars), window_words)
+            windows = _later_windows(work, _rival_stretches(work, units, placed, texts), split)
+            repeated = work.store(_traced_back(_repeated(units), windows))
+            later = _later(units, repeated).unionByName(windows)
+        else:
+            later = _later(units, work.store(_repeated(units)))
+        removal = F.expr("struct(start, start + size AS end, kept_doc_id, kept_start)")
+        listed = later.groupBy("origin").agg(F.sort_array(F.collect_list(removal)).alias("units"))
         listed = listed.withColumn("ends", F.sort_array("units.end"))
         merged = _overlaps_merged(F.col("units"), F.col("ends"))
-        removals = store_result(listed.select("document", merged.alias("removed")))
+        removals = listed.select("origin", merged.alias("removed")).join(placed, "origin")
+        removals = store_result(removals.select("document", "removed"))
     removed = F.coalesce("removed", F.array().cast(removals.schema["removed"].dataType))
     return unwrap(
         wrap(docs, document=document).join(removals, "document", "left"),
@@ -99,7 +126,93 @@ def remove_repeated_units(
 
 def normalised(unit: str) -> str:
     """The text in compatibility form and folded case, with single spaces between its words."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+    return " ".join(_folded(unit).split())
+
+
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
+def _ranked(docs: DataFrame, document: Column, rank_by: Sequence[Column]) -> DataFrame:
+    """One row per document, with its size and a ``number`` that is less for earlier ones."""
+    rank = [key for value in [*rank_by, F.col("doc_id")] for key in (value.isNull(), value)]
+    described = docs.select(
+        F.struct(*[key.alias(f"_{at}") for at, key in enumerate(rank)]).alias("rank"),
+        document.alias("document"),
+        "doc_id",
+        F.octet_length(whole_text()).alias("n_bytes"),
+    )
+    distinct = described.groupBy("document", "doc_id", "n_bytes").agg(F.min("rank").alias("rank"))
+    return number_in_order(distinct, ["rank", "document"], "number").drop("rank")
+
+
+def _with_text(by_document: DataFrame, texts: DataFrame) -> DataFrame:
+    return by_document.join(texts, "document").dropDuplicates(["document"])
+
+
+def _place() -> Column:
+    return F.col("origin") + F.col("start")
+
+
+def _repeated(units: DataFrame) -> DataFrame:
+    """The digests that occur more than once, and where each occurs first."""
+    by_digest = units.groupBy("high", F.col("low").alias("kept_low")).agg(
+        F.min(_place()).alias("first"),
+        F.min_by("doc_id", _place()).alias("kept_doc_id"),
+        F.min_by("start", _place()).alias("kept_start"),
+        F.count("*").alias("occurrences"),
+    )
+    return by_digest.where("occurrences > 1")
+
+
+def _later(units: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The units that repeat an earlier one, each with where that is."""
+    matched = lookup(units, repeated, "high", hot=heavy_keys(repeated, "high", "occurrences"))
+    later = matched.where("low = kept_low").where(_place() > F.col("first"))
+    return later.select("origin", "start", "size", "kept_doc_id", "kept_start")
+
+
+def _later_windows(work: Workspace, stretches: DataFrame, split: Callable) -> DataFrame:
+    """Take the stretches apart, and give the windows among them that repeat an earlier one."""
+    described = stretches.withColumn("units", per_text(split, UNITS, F.col("text")))
+    windows = described.select("origin", "doc_id", "offset", F.inline("units"))
+    windows = work.store(windows.withColumn("start", F.expr("offset + start")).drop("offset"))
+    return work.store(_later(windows, work.store(_repeated(windows))))
+
+
+def _traced_back(repeated: DataFrame, later_windows: DataFrame) -> DataFrame:
+    """Where a first occurrence opens with a removed window, point to where that one is kept."""
+    kept = F.struct("kept_doc_id", "kept_start")
+    sources = later_windows.select(_place().alias("first"), kept.alias("source"))
+    traced = repeated.join(sources, "first", "left").withColumn("kept", F.coalesce("source", kept))
+    return traced.select("high", "kept_low", "first", "occurrences", "kept.*")
+
+
+def _rival_stretches(
+    work: Workspace, units: DataFrame, placed: DataFrame, texts: DataFrame
+) -> DataFrame:
+    """The text and offset of each stretch that shares its anchor with a different one.
+
+    Its first occurrence is enough, since all later ones are removed whole.
+    """
+    stretches = units.where("anchor IS NOT NULL")
+    by_anchor = stretches.groupBy("anchor").agg(
+        F.expr("min(high) < max(high) OR min(low) < max(low)").alias("shared"),
+        F.count("*").alias("occurrences"),
+    )
+    shared = work.store(by_anchor.where("shared"))
+    rivals = lookup(stretches, shared, "anchor", hot=heavy_keys(shared, "anchor", "occurrences"))
+    firsts = rivals.groupBy(*DIGEST).agg(F.min(F.struct("origin", "start", "size")).alias("first"))
+    listed = firsts.groupBy("first.origin").agg(F.collect_list("first").alias("firsts"))
+    excerpts = F.transform(
+        "firsts",
+        lambda first: F.struct(
+            first.start.alias("offset"),
+            F.col("text").substr(first.start + 1, first.size).alias("text"),
+        ),
+    )
+    wanted = work.store(listed.join(placed, "origin"))
+    return _with_text(wanted, texts).select("origin", "doc_id", F.inline(excerpts))
 
 
 def _overlaps_merged(units: Column, ends: Column) -> Column:
@@ -110,27 +223,122 @@ def _overlaps_merged(units: Column, ends: Column) -> Column:
 
 
 def _units(
-    separator: re.Pattern, min_chars: int, passage_chars: int | None, texts: Texts
+    separator: re.Pattern,
+    min_chars: int,
+    passage_chars: int | None,
+    window_words: int | None,
+    texts: Texts,
 ) -> pa.Array:
-    """Each text's units and passages. Both are runs of pieces that are normalised just once."""
-    bounds = list(_unit_bounds(separator, texts))
-    starts, stops, ends = np.array(bounds, np.int64).reshape(-1, 3).T
-    matches = (SENTENCE_END.finditer(texts.data, start, stop) for start, stop, _ in bounds)
-    sentence_ends = map(re.Match.end, chain.from_iterable(matches)) if passage_chars else ()
-    cuts, _ = tally(np.concatenate([starts, stops, np.fromiter(sentence_ends, np.int64)]))
-    pieces = [normalised(piece.decode(errors="replace")) for piece in Texts(texts.data, cuts)]
-    chars = offsets_of(np.fromiter(map(len, pieces), np.int64) + 1)
-    firsts, lasts = np.searchsorted(cuts, [starts, stops])
+    """Each text's units, passages and stretches."""
+    wording = _Wording(texts, separator, bool(passage_chars))
+    runs = [wording.units[:, wording.n_chars(wording.units) >= min_chars]]
     if passage_chars:
-        opening, closing = _passages(chars, firsts, lasts, max(min_chars, passage_chars))
-        firsts, lasts, ends = np.hstack([[firsts, lasts, ends], [opening, closing, cuts[closing]]])
-    runs = np.stack([firsts, lasts, ends])[:, chars[lasts] - chars[firsts] > min_chars]
-    firsts, lasts, ends = runs[:, np.argsort(runs[0], kind="stable")]
-    contents = (" ".join(pieces[at:end]) for at, end in zip(firsts.tolist(), lasts.tolist()))
-    digests = [xxhash.xxh3_128_digest(content.encode()) for content in contents]
-    starts, ends = np.stack([cuts[firsts], ends]) - texts.offsets[texts.owners(cuts[firsts])]
-    units = structs(digest=pa.array(digests, pa.binary()), start=starts, end=ends)
-    return lists(units, np.searchsorted(cuts[firsts], texts.offsets))
+        runs.append(wording.fewest_from(wording.sentences, max(min_chars, passage_chars)))
+    runs = np.hstack(runs)
+    # A passage that is just a unit gives way to it, since the unit takes its separator along.
+    _, distinct = np.unique(runs[0] * len(wording.chars) + runs[1], return_index=True)
+    hashed = [wording.hashed(runs[:, distinct])]
+    if window_words:
+        stretches, anchors = wording.stretches(window_words)
+        hashed.append(wording.hashed(stretches, STRETCH_SEED, anchors))
+    return _by_text(texts, hashed)
+
+
+def _windows(separator: re.Pattern, by_sentence: bool, length: int, texts: Texts) -> pa.Array:
+    """Each text's runs of ``length`` words."""
+    wording = _Wording(texts, separator, by_sentence)
+    firsts = wording.window_firsts(length)
+    return _by_text(texts, [wording.hashed(wording.between(firsts, firsts + length))])
+
+
+def _by_text(texts: Texts, hashed: list[tuple[np.ndarray, pa.Array]]) -> pa.Array:
+    owners, units = zip(*hashed)
+    owners = np.concatenate(owners)
+    in_order = pa.concat_arrays(units).take(np.argsort(owners, kind="stable"))
+    return lists(in_order, offsets_of(np.bincount(owners, minlength=len(texts))))
+
+
+class _Wording:
+    """The words of a chunk of texts, each normalised just once.
+
+    Runs of words are arrays of four rows: the first word, the word after the last, and the start
+    and end of the bytes that go if the run is removed.
+    """
+
+    def __init__(self, texts: Texts, separator: re.Pattern, by_sentence: bool):
+        bounds = list(_unit_bounds(separator, texts))
+        starts, stops, ends = np.array(bounds, np.int64).reshape(-1, 3).T
+        matches = (SENTENCE_END.finditer(texts.data, start, stop) for start, stop, _ in bounds)
+        sentence_ends = map(re.Match.end, chain.from_iterable(matches)) if by_sentence else ()
+        cuts, _ = tally(np.concatenate([starts, stops, np.fromiter(sentence_ends, np.int64)]))
+        self.texts, self.stops = texts, stops
+        self.starts, self.words = _normalised_words(texts, cuts)
+        self.content = self.words.data.replace(b"\n", b" ")
+        edges = np.append(self.words.starts, len(self.content))
+        continuations = np.flatnonzero(np.frombuffer(self.content, np.uint8) >> 6 == 2)
+        self.chars = edges - np.searchsorted(continuations, edges)
+        self.units = self._within(starts, stops, ends)
+        self.sentences = self._within(cuts[:-1], cuts[1:], cuts[1:])
+
+    def _within(self, starts: np.ndarray, stops: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        firsts, lasts = np.searchsorted(self.starts, [starts, stops])
+        return np.stack([firsts, lasts, starts, ends])[:, lasts > firsts]
+
+    def between(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The runs of the given words, with the spaces after them but without a separator."""
+        following = np.append(self.starts, len(self.texts.data))[lasts]
+        stops = self.stops[np.searchsorted(self.stops, self.starts[lasts - 1], "right")]
+        return np.stack([firsts, lasts, self.starts[firsts], np.minimum(following, stops)])
+
+    def n_chars(self, runs: np.ndarray) -> np.ndarray:
+        return self.chars[runs[1]] - self.chars[runs[0]] - 1
+
+    def fewest_from(self, pieces: np.ndarray, n_chars: int) -> np.ndarray:
+        """From each of the consecutive pieces on, the fewest of its text with enough characters."""
+        opening, closing = self.chars[pieces[:2]]
+        lasts = np.searchsorted(closing, opening + n_chars, "right")
+        firsts = np.flatnonzero(lasts < len(closing))
+        return self._joined(pieces[:, firsts], pieces[:, lasts[firsts]])
+
+    def _joined(self, opening: np.ndarray, closing: np.ndarray) -> np.ndarray:
+        one_text = self.texts.owners(opening[2]) == self.texts.owners(closing[2])
+        return np.stack([opening[0], closing[1], opening[2], closing[3]])[:, one_text]
+
+    def window_firsts(self, length: int) -> np.ndarray:
+        return ranges(self.words.offsets[:-1], (self.words.counts - length + 1).clip(min=0))
+
+    def stretches(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches that hold all windows of ``length`` words, and their anchors."""
+        firsts = self.window_firsts(length)
+        gram = length // 2 + 1
+        grams = mix(self.words.hash_runs(np.arange(len(self.starts) - gram + 1), gram))
+        lowest, covered = grams, 1
+        while step := min(covered, length - gram + 1 - covered):
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+            covered += step
+        anchors = lowest[firsts]
+        opens = run_starts(anchors, firsts - np.arange(len(firsts)))
+        # Ties go to the leftmost, so that no stretch holds a window twice.
+        opens[1:] |= (grams[firsts] == anchors)[:-1]
+        lasts = firsts[np.roll(opens, -1)] + length
+        return self.between(firsts[opens], lasts), anchors[opens].view(np.int64)
+
+    def hashed(
+        self, runs: np.ndarray, seed: int = PLAIN_SEED, anchors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, pa.Array]:
+        """The text that each run lies in, and the run as an entry of ``UNITS``."""
+        firsts, lasts, starts, ends = runs
+        bounds = zip(self.words.starts[firsts].tolist(), self.words.ends[lasts - 1].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(self.content[at:to], seed) for at, to in bounds])
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        owners = self.texts.owners(starts)
+        return owners, structs(
+            high=high,
+            low=low,
+            start=starts - self.texts.offsets[owners],
+            size=ends - starts,
+            anchor=pa.nulls(len(starts), pa.int64()) if anchors is None else anchors,
+        )
 
 
 def _unit_bounds(separator: re.Pattern, texts: Texts) -> Iterator[tuple[int, int, int]]:
@@ -143,12 +351,26 @@ def _unit_bounds(separator: re.Pattern, texts: Texts) -> Iterator[tuple[int, int
             start = end
 
 
-def _passages(
-    chars: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, passage_chars: int
-) -> np.ndarray:
-    """From each sentence of a unit on, the fewest with enough characters, unless that is all."""
-    counts = lasts - firsts
-    opening = ranges(firsts, counts)
-    closing = np.searchsorted(chars, chars[opening] + passage_chars, "right")
-    proper = (closing <= np.repeat(lasts, counts)) & (closing - opening < np.repeat(counts, counts))
-    return np.stack([opening, closing])[:, proper]
+def _normalised_words(texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, Words]:
+    """Where each word starts, and the words once normalised. They end at white space or a cut."""
+    plain = WIDE_SPACE.sub(lambda space: b" " * len(space[0]), texts.data)
+    inside = Texts(plain, texts.offsets).mask(NOT_SPACE)
+    before, after = np.append(False, inside), np.append(inside, False)
+    joined = before & after
+    joined[cuts] = False
+    starts = np.flatnonzero(after & ~joined)
+    edges = offsets_of(np.flatnonzero(before & ~joined) - starts + 1)
+    listed = np.full(edges[-1], ord("\n"), np.uint8)
+    in_word = np.ones(len(listed), np.bool_)
+    in_word[edges[1:] - 1] = False
+    listed[in_word] = np.frombuffer(plain, np.uint8)[inside]
+    by_text = Texts(listed.tobytes(), edges[np.searchsorted(starts, texts.offsets)])
+    lines = [_normalised_lines(text.decode(errors="replace")).encode() for text in by_text]
+    offsets = offsets_of(np.fromiter(map(len, lines), np.int64))
+    return starts, Words.of(Texts(b"".join(lines), offsets), NOT_LINE_FEED)
+
+
+def _normalised_lines(words: str) -> str:
+    """Normalise words that stand one to a line. A few characters unfold into text with spaces."""
+    folded = _folded(words)
+    return "\n".join(map(normalised, words.split("\n"))) if " " in folded else folded

@@ -5,11 +5,19 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from leadlake.llm import queries
 from leadlake.llm.unit_dedup import normalised, remove_repeated_units
 from tests.comparison import assert_rows
-from tests.llm.corpora import documents, numbered, prose, with_odd_rows
+from tests.llm.corpora import documents, edited, numbered, prose, with_odd_rows
+
+
+def kept_by_query(spark, folder, texts: list[str]) -> list[str]:
+    docs = documents(spark, numbered(texts)).select("doc_id", "text")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    return [row.kept_text for row in sorted(queries.repeated_lines(spark, str(folder)).collect())]
 
 
 def test_only_the_earliest_line_stays(spark, nothing_is_small):
@@ -99,5 +107,60 @@ def test_passages_against_every_run_of_sentences(spark, nothing_is_small):
     assert_rows(cleaned.select("doc_id", "kept_text"), [(row[0], expected[row]) for row in rows])
 
 
+def test_a_copy_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark, tmp_path):
+    words = prose(random.Random(4), 200).split()
+    wrapped = "\n".join(" ".join(words[at : at + 3]) for at in range(20, 71, 3))
+    texts = [" ".join(words), f"Before {wrapped} after", f"Only {' '.join(words[100:150])} fifty"]
+    assert kept_by_query(spark, tmp_path, texts) == [texts[0], "Before after", texts[2]]
+
+
+def test_a_passage_crosses_a_line_break(spark):
+    first, second = "a" * 70, "b" * 70
+    rows = [(1, f"One. {first}. {second}. Two."), (2, f"Three. {first}.\n{second}. Four.")]
+    cleaned = remove_repeated_units(documents(spark, rows), passage_chars=120)
+    assert_rows(cleaned.select("doc_id", "kept_text"), [rows[0], (2, "Three. Four.")])
+
+
+@pytest.mark.parametrize("length", [4, 51])
+def test_windows_against_every_run_of_words(spark, nothing_is_small, length):
+    rng = random.Random(5)
+    source = [*prose(rng, 150).split(), "¨a", "ﬁ´", *prose(rng, 150).split(), *["x", "y"] * 40]
+    spaces = [" "] * 20 + ["\n", " \n\n ", "\t", "\u00a0", "\u3000 "]
+    texts = ["short", "also short", " ".join(rng.choices("ab", k=300))]
+    # The copies are made up for the test, and damaged on purpose.
+    for start in rng.choices(range(len(source) - 50), k=80):
+        copy = edited(rng, " ".join(source[start : start + rng.randint(49, 160)]), start % 3)
+        words = (rng.choice([word, word.upper()]) for word in copy.split())
+        texts.append("".join(word + rng.choice(spaces) for word in words))
+    rows = with_odd_rows(numbered(texts))
+    firsts, expected = {}, {}
+    for doc_id, text in dict.fromkeys(rows):
+        words, bounds, start, removed = [], [], 0, []
+        for piece in re.findall(r"\S+[^\S\n]*|\s+", text or ""):
+            if not piece.isspace():
+                words.append(normalised(piece))
+                bounds.append((start, start + len(piece.encode())))
+            start += len(piece.encode())
+        for at in range(len(words) - length + 1):
+            start, end = bounds[at][0], bounds[at + length - 1][1]
+            first = firsts.setdefault(" ".join(words[at : at + length]), (doc_id, start))
+            if first == (doc_id, start):
+                continue
+            if removed and start < removed[-1][1]:
+                removed[-1][1] = end
+            else:
+                removed.append([start, end, *first])
+        expected[doc_id, text] = removed
+    docs = documents(spark, rows)
+    found = remove_repeated_units(docs, min_chars=10**9, window_words=length).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert list(map(list, row.removed_units)) == expected[row.doc_id, row.text]
+
+
+def test_texts_without_words(spark, tmp_path):
+    assert kept_by_query(spark, tmp_path, [None, "", " \n", " \n"]) == ["", "", " \n", " \n"]
+
+
 def test_no_documents(spark):
     assert remove_repeated_units(documents(spark, [])).collect() == []
