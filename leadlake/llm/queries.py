@@ -104,7 +104,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines and passages that it, or one with a smaller id, has had."""
     docs = _ids_and_texts(spark, folder)
     cleaned = unit_dedup.remove_repeated_units(
-        docs, passage_chars=PASSAGE_CHARS, window_words=WINDOW_WORDS
+        docs, passage_chars=PASSAGE_CHARS, window_words=WINDOW_WORDS, short_units=True
     )
     return cleaned.select(
         "doc_id",

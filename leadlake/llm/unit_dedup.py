@@ -54,10 +54,13 @@ WIDE_SPACE = re.compile("|".join(filter(str.isspace, map(chr, range(128, 1 << 16
 NOT_SPACE = byte_class(byte for byte in range(256) if byte >= 128 or not chr(byte).isspace())
 NOT_LINE_FEED = byte_class(set(range(256)) - set(b"\n"))
 
-UNITS = "array<struct<high: long, low: long, start: long, size: long, anchor: long>>"
+# Later copies of a unit go once it has the needed number of occurrences.
+UNITS = "array<struct<high: long, low: long, start: long, size: long, anchor: long, needed: long>>"
 DIGEST = ["high", "low"]
 # Units that are hashed with different seeds never match.
-PLAIN_SEED, STRETCH_SEED = range(2)
+PLAIN_SEED, STRETCH_SEED, TEXT_SEED = range(3)
+# A rule of thumb: each character leaves this share of the documents that hold a unit by chance.
+CHANCE_PER_CHAR = 1 / 3
 
 
 def remove_repeated_units(
@@ -67,6 +70,7 @@ def remove_repeated_units(
     rank_by: Sequence[Column] = (),
     passage_chars: int | None = None,
     window_words: int | None = None,
+    short_units: bool = False,
 ) -> DataFrame:
     """Remove each line or paragraph that, once normalised, has occurred earlier in the corpus.
 
@@ -75,13 +79,17 @@ def remove_repeated_units(
     same result. Null and empty texts have no units.
 
     Args:
-        min_chars: Shorter normalised units, such as headings or a lone "Yes.", are not compared.
+        min_chars: Shorter normalised units, such as a lone "Yes.", may agree by chance.
         rank_by: What makes a document earlier: ascending, with nulls last. Ties go to the smaller
             doc_id (again nulls last), then to a fixed order of texts, then to the smaller offset.
         passage_chars: If given, repeated passages of so many characters go as well. They may cross
             separators, but leave the one after them.
         window_words: If given, every run of so many words that has occurred earlier goes in the
             same way, wherever its sentences and units start.
+        short_units: Whether units below ``min_chars`` go where chance does not explain them: in a
+            repeated text, in a repeated run of units with ``min_chars`` in all, or as boilerplate.
+            A unit is boilerplate if its occurrences have ``min_chars`` in all and are as many as
+            ``CHANCE_PER_CHAR`` allows or more, which for "Yes." is one in 81 documents.
 
     Returns:
         The documents with ``kept_text`` and ``removed_units``. The latter holds, in order, each
@@ -95,10 +103,12 @@ def remove_repeated_units(
     texts = docs.select(document.alias("document"), whole_text().cast("binary").alias("text"))
     with Workspace(docs.sparkSession) as work:
         ranked = work.store(_ranked(docs, document, rank_by))
+        n_documents, longest = ranked.agg(F.count("*"), F.max("n_bytes")).first()
         # With the texts laid out in order, one number tells which of two occurrences is earlier.
-        stride = ranked.agg(F.max("n_bytes")).first()[0] or 1
-        placed = ranked.select("document", "doc_id", (F.col("number") * stride).alias("origin"))
-        cut = partial(_units, SEPARATORS[unit], max(1, min_chars), passage_chars, window_words)
+        origin = F.col("number") * (longest or 1)
+        placed = ranked.select("document", "doc_id", origin.alias("origin"))
+        lengths = max(1, min_chars), passage_chars, window_words
+        cut = partial(_units, SEPARATORS[unit], *lengths, short_units, n_documents)
         described = _with_text(placed, texts).withColumn(
             "units", per_text(cut, UNITS, F.col("text"))
         )
@@ -168,7 +178,8 @@ def _repeated(units: DataFrame) -> DataFrame:
 def _later(units: DataFrame, repeated: DataFrame) -> DataFrame:
     """The units that repeat an earlier one, each with where that is."""
     matched = lookup(units, repeated, "high", hot=heavy_keys(repeated, "high", "occurrences"))
-    later = matched.where("low = kept_low").where(_place() > F.col("first"))
+    copies = matched.where("low = kept_low AND occurrences >= needed")
+    later = copies.where(_place() > F.col("first"))
     return later.select("origin", "start", "size", "kept_doc_id", "kept_start")
 
 
@@ -227,23 +238,39 @@ def _units(
     min_chars: int,
     passage_chars: int | None,
     window_words: int | None,
+    short_units: bool,
+    n_documents: int,
     texts: Texts,
 ) -> pa.Array:
-    """Each text's units, passages and stretches."""
+    """Each text's units, runs of units, passages and stretches, and the text as a whole."""
     wording = _Wording(texts, separator, bool(passage_chars))
-    runs = [wording.units[:, wording.n_chars(wording.units) >= min_chars]]
+    units = wording.units
+    short = wording.n_chars(units) < min_chars
+    runs = [units[:, ~short]]
+    if short_units:
+        runs += [wording.fewest_from(units, min_chars), wording.fewest_up_to(units, min_chars)]
     if passage_chars:
         runs.append(wording.fewest_from(wording.sentences, max(min_chars, passage_chars)))
     runs = np.hstack(runs)
-    # A passage that is just a unit gives way to it, since the unit takes its separator along.
+    # Of runs with the same words, a passage gives way, since the others take their separator along.
     _, distinct = np.unique(runs[0] * len(wording.chars) + runs[1], return_index=True)
     hashed = [wording.hashed(runs[:, distinct])]
     if window_words:
         stretches, anchors = wording.stretches(window_words)
         hashed.append(wording.hashed(stretches, STRETCH_SEED, anchors))
+    if short_units:
+        needed = _boilerplate_counts(wording.n_chars(units[:, short]), min_chars, n_documents)
+        hashed.append(wording.hashed(units[:, short], needed=needed))
+        hashed.append(wording.hashed(wording.wholes, TEXT_SEED))
     return _by_text(texts, hashed)
 
 
+def _boilerplate_counts(n_chars: np.ndarray, min_chars: int, n_documents: int) -> np.ndarray:
+    """From how many occurrences on a short unit of each length is boilerplate."""
+    by_chance = n_documents * CHANCE_PER_CHAR**n_chars
+    return np.ceil(np.maximum(min_chars / n_chars, by_chance)).astype(np.int64)
+
+
 def _windows(separator: re.Pattern, by_sentence: bool, length: int, texts: Texts) -> pa.Array:
     """Each text's runs of ``length`` words."""
     wording = _Wording(texts, separator, by_sentence)
@@ -279,6 +306,7 @@ class _Wording:
         self.chars = edges - np.searchsorted(continuations, edges)
         self.units = self._within(starts, stops, ends)
         self.sentences = self._within(cuts[:-1], cuts[1:], cuts[1:])
+        self.wholes = self._within(texts.offsets[:-1], texts.offsets[1:], texts.offsets[1:])
 
     def _within(self, starts: np.ndarray, stops: np.ndarray, ends: np.ndarray) -> np.ndarray:
         firsts, lasts = np.searchsorted(self.starts, [starts, stops])
@@ -300,6 +328,13 @@ class _Wording:
         firsts = np.flatnonzero(lasts < len(closing))
         return self._joined(pieces[:, firsts], pieces[:, lasts[firsts]])
 
+    def fewest_up_to(self, pieces: np.ndarray, n_chars: int) -> np.ndarray:
+        """Like :meth:`fewest_from`, but backwards from each piece."""
+        opening, closing = self.chars[pieces[:2]]
+        firsts = np.searchsorted(opening, closing - n_chars) - 1
+        lasts = np.flatnonzero(firsts >= 0)
+        return self._joined(pieces[:, firsts[lasts]], pieces[:, lasts])
+
     def _joined(self, opening: np.ndarray, closing: np.ndarray) -> np.ndarray:
         one_text = self.texts.owners(opening[2]) == self.texts.owners(closing[2])
         return np.stack([opening[0], closing[1], opening[2], closing[3]])[:, one_text]
@@ -324,7 +359,11 @@ class _Wording:
         return self.between(firsts[opens], lasts), anchors[opens].view(np.int64)
 
     def hashed(
-        self, runs: np.ndarray, seed: int = PLAIN_SEED, anchors: np.ndarray | None = None
+        self,
+        runs: np.ndarray,
+        seed: int = PLAIN_SEED,
+        anchors: np.ndarray | None = None,
+        needed: np.ndarray | int = 2,
     ) -> tuple[np.ndarray, pa.Array]:
         """The text that each run lies in, and the run as an entry of ``UNITS``."""
         firsts, lasts, starts, ends = runs
@@ -338,6 +377,7 @@ class _Wording:
             start=starts - self.texts.offsets[owners],
             size=ends - starts,
             anchor=pa.nulls(len(starts), pa.int64()) if anchors is None else anchors,
+            needed=np.full(len(starts), needed, np.int64),
         )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +160,45 @@ def test_windows_against_every_run_of_words(spark, nothing_is_small, length):
         assert list(map(list, row.removed_units)) == expected[row.doc_id, row.text]
 
 
+def test_short_lines_go_unless_they_agree_by_chance(spark, tmp_path):
+    # The menu, the notice and the answers are made up for the test.
+    menu = "Home\nProducts\nOur customers\nPrices\nAbout us\nJobs\nHelp\n"
+    cases = [
+        (f"One\n{menu}Two\nYes.\nAll rights reserved.", None),
+        (f"Three\n{menu}Four\nYes.", "Three\nFour\nYes."),
+        ("Five\nALL RIGHTS RESERVED.\nSix", "Five\nSix"),
+        ("Hi\n\nBye\n", None),
+        ("Hi\n\nBye\n", ""),
+        ("Yes.", None),
+    ]
+    expected = [text if kept is None else kept for text, kept in cases]
+    assert kept_by_query(spark, tmp_path, [text for text, _ in cases]) == expected
+
+
+def test_short_lines_against_every_run_of_lines(spark, nothing_is_small):
+    rng = random.Random(6)
+    pool = [prose(rng, rng.randint(1, 8)) for _ in range(400)]
+    starts = rng.choices(range(len(pool)), k=150)
+    texts = [pool[at : at + rng.randint(1, 6)] + rng.choices(pool, k=at % 2) for at in starts]
+    texts += [[f"{at}", "Yes." if at < 12 else "Top."] for at in range(1_000)]
+    counts = Counter(normalised(line) for lines in texts for line in lines)
+    seen, seen_texts, expected = set(), set(), []
+    for lines in texts:
+        removed = set(range(len(lines))) if tuple(lines) in seen_texts else set()
+        seen_texts.add(tuple(lines))
+        for first, end in combinations(range(len(lines) + 1), 2):
+            content = normalised(" ".join(lines[first:end]))
+            frequent = counts[content] >= max(40 / len(content), len(texts) / 3 ** len(content))
+            if content in seen and (len(content) >= 40 or frequent):
+                removed.update(range(first, end))
+            seen.add(content)
+        expected.append("".join(f"{line}\n" for at, line in enumerate(lines) if at not in removed))
+    assert ["".join(expected).count(line) for line in ("Yes.", "Top.")] == [12, 1]
+    docs = documents(spark, numbered("\n".join([*lines, ""]) for lines in texts))
+    cleaned = remove_repeated_units(docs, short_units=True)
+    assert_rows(cleaned.select("doc_id", "kept_text"), numbered(expected))
+
+
 def test_texts_without_words(spark, tmp_path):
     assert kept_by_query(spark, tmp_path, [None, "", " \n", " \n"]) == ["", "", " \n", " \n"]
 
