@@ -173,8 +173,16 @@ def text_profile(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """Keys with several rows. ``version_count`` is 1 for mere copies and more for conflicts."""
+
+    def audit(own: DataFrame, hot: Sequence) -> DataFrame:
+        if not hot:
+            # Keys with one row leave after a sort, so the groupings hold only the repeated ones.
+            key_rows = F.count("*").over(Window.partitionBy(*feed.key))
+            own = own.withColumn("_key_rows", key_rows).where("_key_rows > 1")
+        return _count_repeats(own, feed)
+
     cleaned, key = lower_channel(trim_text(rows)), feed.key[0]
-    return per_key(cleaned, key, hot_keys(cleaned, key), lambda own, _: _count_repeats(own, feed))
+    return per_key(cleaned, key, hot_keys(cleaned, key), audit)
 
 
 def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:

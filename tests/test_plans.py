@@ -9,11 +9,13 @@ import pytest
 from leadlake import MESSAGES
 from leadlake.analytics import entities
 from leadlake.jobs import audits, customers, marketing
+from leadlake.operators import skew
 from leadlake.operators.merge import first_of_new_keys
 from leadlake.plans.ingest import landed_rows
+from leadlake.quality.records import repeated_keys
 from leadlake.sources.archive import Archive
-from tests.comparison import physical_plan
-from tests.made_up import land_file
+from tests.comparison import physical_plan, rows_of
+from tests.made_up import deliveries, land_file
 
 REPORTS = (
     audits.column_profile,
@@ -56,6 +58,23 @@ def test_ordinary_keys_are_audited_in_one_shuffle_per_feed(spark, small_archive)
     assert shuffles(physical_plan(audits.duplicate_key_audit(spark, small_archive))) == 4
 
 
+def test_a_larger_input_is_spread_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_INPUT_BYTES", 4 << 10)
+
+    def largest_task(count: int) -> int:
+        folder = str(tmp_path / str(count))
+        spark.range(count, numPartitions=1).write.parquet(folder)
+        spread = skew.per_key(spark.read.parquet(folder), "id", [], lambda rows, _: rows)
+        return max(rows_of(spread.selectExpr("spark_partition_id() AS task")).values())
+
+    assert largest_task(50_000) < 1.5 * largest_task(10_000)
+
+
+def test_keys_with_one_row_leave_the_audit_before_any_grouping(spark):
+    plan = physical_plan(repeated_keys(deliveries(spark, MESSAGES, [("m", "L1")]), MESSAGES))
+    assert re.search(r"Filter .* > 1", plan.rpartition("Aggregate")[2])
+
+
 def test_messages_are_counted_before_bookings_without_a_join(spark, small_archive):
     plan = physical_plan(customers.messages_before_booking(spark, small_archive))
     assert "Join" not in plan and shuffles(plan) == 3
