@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -61,6 +60,9 @@ LIST_CHANGE = column_types(
 )
 # Earlier than any message. Pandas has no null for whole numbers.
 NEVER = -(1 << 62)
+# Leads share this many states. A checkpoint only fits the number with which it was started.
+LEAD_SHARDS = 1024
+TURNS = pa.schema({"lead_id": pa.string(), "at": pa.int64(), "by_agent": pa.bool_()})
 
 
 def keep_lead_rate(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -143,29 +145,50 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
     forward, so a question that it has passed is forgotten for good. Only leads whose entry changes
     come out, with the day on which they were listed, so no other day of the list is read or
     written.
+
+    A call into Python costs far more than a lead's few messages, so the leads are hashed into
+    shards, and one call revises a whole shard.
     """
 
+    def arrays(turns: pa.RecordBatch) -> Iterator[np.ndarray]:
+        # Leads are numbered by first appearance, so those of the state keep their numbers.
+        numbers = turns["lead_id"].dictionary_encode().indices
+        return map(np.asarray, (numbers, turns["at"], turns["by_agent"]))
+
+    def last_turns(turns: pa.RecordBatch) -> pa.RecordBatch:
+        """Lead by lead, the last agent message and the different questions after it."""
+        lead, at, by_agent = arrays(turns)
+        answered = np.full(len(lead), NEVER)
+        np.maximum.at(answered, lead[by_agent], at[by_agent])
+        kept = np.flatnonzero(np.where(by_agent, at == answered[lead], at > answered[lead]))
+        kept = kept[np.lexsort((at[kept], lead[kept]))]
+        differs = (np.diff(lead[kept], prepend=-1) != 0) | (np.diff(at[kept], prepend=0) != 0)
+        return turns.take(kept[differs])
+
+    def entries_of(turns: pa.RecordBatch, leads: int) -> np.ndarray:
+        """By lead number, the count of open questions, the first of them and the last answer."""
+        lead, at, by_agent = arrays(turns)
+        count = np.bincount(lead[~by_agent], minlength=leads)
+        since, answered = np.full(leads, -NEVER), np.full(leads, NEVER)
+        np.minimum.at(since, lead[~by_agent], at[~by_agent])
+        answered[lead[by_agent]] = at[by_agent]
+        return np.vstack([count, np.where(count > 0, [since, answered], NEVER)])
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One row per lead and Arrow batch, so that the guest id's messages never meet in one task.
-        for batch in batches:
-            leads = pa.table(batch).group_by("lead_id", use_threads=False)
-            news = leads.aggregate([("answered", "max"), ("asked", "distinct")])
-            yield from news.select(["lead_id", "answered_max", "asked_distinct"]).to_batches()
-
-    def revise(key: tuple, news: Iterator[pd.DataFrame], state: GroupState):
-        def entry() -> tuple[int, int, int]:
-            return (len(asked), int(asked[0]), answered) if len(asked) else (0, NEVER, NEVER)
-
-        answered, packed = state.getOption or (NEVER, b"")
-        asked = np.frombuffer(packed, np.int64)
-        listed = entry()
-        for rows in news:
-            answered = max(answered, int(rows["answered"].to_numpy().max()))
-            asked = np.union1d(asked, np.fromiter(chain.from_iterable(rows["asked"]), np.int64))
-            asked = asked[asked > answered]
-        state.update((answered, asked.tobytes()))
-        if entry() != listed:
-            yield pd.DataFrame([(*key, *entry(), listed[1])], columns=list(LIST_CHANGE))
+        # Done before the shuffle too, so that the guest id's messages never meet in one task.
+        return map(last_turns, batches)
+
+    def revise(_: tuple, news: Iterator[pd.DataFrame], state: GroupState):
+        arrived = [pa.record_batch([rows[name] for name in TURNS.names], TURNS) for rows in news]
+        known = pa.ipc.read_record_batch(state.get[0], TURNS) if state.exists else arrived[0][:0]
+        turns = last_turns(pa.concat_batches([known, *arrived]))
+        state.update((turns.serialize().to_pybytes(),))
+        lead_ids = turns["lead_id"].unique()
+        listed, entries = entries_of(known, len(lead_ids)), entries_of(turns, len(lead_ids))
+        changed = np.flatnonzero((entries != listed).any(axis=0))
+        if len(changed):
+            columns = np.asarray(lead_ids.take(changed)), *entries[:, changed], listed[1, changed]
+            yield pd.DataFrame(dict(zip(LIST_CHANGE, columns)))
 
     def update_list(changed: DataFrame, _: int) -> None:
         table = lake.table(WAITING_LEADS)
@@ -174,24 +197,15 @@ def keep_waiting_leads(lake: Lake, every: str | None = None) -> StreamingQuery:
         waiting = changed.where("open_questions > 0").withColumn("day", utc_date("waiting_since"))
         replace_keys(table, waiting, LEADS.key, within, keys=changed)
 
-    sent = F.unix_micros("msg_ts")
     times = ("waiting_since", "last_agent_ts", "listed_since")
-    remembered = "answered long, asked binary"
+    remembered = "turns binary"
     changes = (
         usable(arriving_rows(lake, MESSAGES), "lead_id", "msg_ts")
         .where(sent_by("lead") | sent_by("agent"))
-        .select(
-            "lead_id",
-            F.when(sent_by("agent"), sent).otherwise(NEVER).alias("answered"),
-            F.when(sent_by("lead"), sent).otherwise(NEVER).alias("asked"),
-        )
-        .mapInArrow(gather, "lead_id string, answered_max long, asked_distinct array<long>")
-        .selectExpr(
-            "lead_id",
-            "answered_max AS answered",
-            "filter(asked_distinct, at -> at > answered_max) AS asked",
-        )
-        .groupBy("lead_id")
+        .select("lead_id", F.unix_micros("msg_ts").alias("at"), sent_by("agent").alias("by_agent"))
+        .mapInArrow(gather, "lead_id string, at long, by_agent boolean")
+        .withColumn("shard", F.pmod(F.xxhash64("lead_id"), F.lit(LEAD_SHARDS)))
+        .groupBy("shard")
         .applyInPandasWithState(revise, to_schema(LIST_CHANGE), remembered, "update", "NoTimeout")
         .withColumns({name: F.timestamp_micros(F.nullif(name, F.lit(NEVER))) for name in times})
     )

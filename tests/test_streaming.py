@@ -70,6 +70,20 @@ def test_shuffled_arrivals_and_a_repeated_batch(lake, odd_archive, monkeypatch,
     assert_same_table(result(lake), run_sql(plain_sql(name), odd_archive))
 
 
+def test_waiting_leads_share_their_states_and_keep_their_own_entries(
+    lake, odd_archive, monkeypatch
+):
+    monkeypatch.setattr(leads, "LEAD_SHARDS", 3)
+    rows = odd_tables()["messages"]
+    for third in range(3):
+        land_rows(lake, MESSAGES, f"third-{third}", rows[third::3])
+        query = leads.keep_waiting_leads(lake)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    expected = run_sql(plain_sql("stream_unanswered_leads"), odd_archive)
+    assert_same_table(table_rows(leads.WAITING_LEADS)(lake), expected)
+
+
 def test_csv_stream_stores_one_cleaned_row_of_each_id(spark, odd_archive):
     columns = ["msg_id", "lead_id", "channel", "msg_ts", "from_side", "event_date"]
     stored = rows_of(stream_ingest_messages(spark, odd_archive), *columns)
