@@ -46,7 +46,7 @@ def replace_keys(
 
     Args:
         within: The partitions that hold or will hold these keys.
-        keys: The keys to replace, if they are more than those of ``rows``. The rest are removed.
+        keys: The keys whose stored rows go, if those are not the keys of ``rows``.
     """
     if not table.exists():
         return table.overwrite_partitions(rows)

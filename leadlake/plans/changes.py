@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
-from leadlake.functions.frames import narrowed_to, stack
+from leadlake.functions.frames import broadcast_if_few, having_keys, narrowed_to, stack
 from leadlake.lake import Lake
-from leadlake.operators.cleaning import lower_channel, usable
+from leadlake.operators.cleaning import having, lower_channel, usable
 from leadlake.operators.dedupe import landing_order, recency_rank, version_rank
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, day_parts, with_event_day
 from leadlake.operators.merge import insert_new, replace_keys
@@ -146,24 +146,52 @@ def refresh_message_kpi(lake: Lake, messages: Table, partitions: Collection[str]
 
 
 def _upsert(table: Table, rows: DataFrame, feed: Feed, rank: Column) -> Written:
-    """Store each key's row of the lowest rank, unless the stored one ranks as low."""
+    """Store each key's row of the lowest rank, unless the stored one ranks as low.
+
+    Of the stored rows only key, precedence and day are shuffled. Their other fields are read just
+    for the keys whose precedence ties.
+    """
     table.finish_writes()
-    rank = rank.withField("landed_at", F.col("landed_at"))
-    offered = rows.select(*feed.key, rank.alias("offered"))
-    stored = narrowed_to(table.read(), offered, feed.key).select(
-        *feed.key, rank.alias("stored"), table.partition_name().alias("stored_in")
+    key, rank = list(feed.key), rank.withField("landed_at", F.col("landed_at"))
+
+    def precedence(of: Column) -> Column:
+        # Inside a struct a null compares as it does in the whole rank.
+        return F.struct(of["precedence"].alias("precedence"))
+
+    offered = rows.select(*key, rank.alias("offered"))
+    stored = narrowed_to(table.read(), offered, key).select(
+        *key, precedence(rank).alias("stored"), table.partition_name().alias("stored_in")
     )
-    better = (
+    claim, held = precedence(F.col("offered")), F.col("stored")
+    details = [f"offered.{name}" for name in (*feed.fields, "landed_at") if name not in key]
+    no_worse = (
         stack([offered, stored])
-        .groupBy(*feed.key)
+        .groupBy(*key)
         .agg(*[F.min(name).alias(name) for name in ("offered", "stored", "stored_in")])
-        .where("stored IS NULL OR offered < stored")
-        .select(*feed.key, "offered.*", "stored_in")
+        .where(held.isNull() | (F.isnotnull("offered") & (claim <= held)))
+        .select(*key, *details, "stored_in", claim.eqNullSafe(held).alias("tied"))
     )
-    with working_copy(with_event_day(better, feed)) as changed:
-        both_days = F.array_compact(F.array("stored_in", table.partition_name()))
-        days = [day for (day,) in changed.select(F.explode(both_days)).distinct().collect()]
-        return replace_keys(table, changed, feed.key, within=days)
+    with working_copy(with_event_day(no_worse, feed)) as contenders:
+        better, tied = contenders.where("NOT tied"), contenders.where("tied")
+        if tied.isEmpty():
+            return _store_winners(table, better, key)
+        rivals = having_keys(table.read(), broadcast_if_few(tied.select(*key)), key)
+        ranked = tied.join(rivals.groupBy(*key).agg(F.min(rank).alias("rival")), key)
+        with working_copy(ranked.where(rank < F.col("rival")).drop("rival")) as tie_winners:
+            return _store_winners(table, stack([better, tie_winners]), key)
+
+
+def _store_winners(table: Table, winners: DataFrame, key: Sequence[str]) -> Written:
+    """Rewrite the days that a replaced row leaves or enters. Other days only get files added."""
+    replacing = having(winners, "stored_in")
+    both_days = F.explode(F.array("stored_in", table.partition_name()))
+    days = [day for (day,) in replacing.select(both_days).distinct().collect()]
+    if not days:
+        return table.append(winners)
+    in_days = table.partition_name().isin(days)
+    rewritten = replace_keys(table, winners.where(in_days), key, days, keys=replacing)
+    added = table.append(winners.where(~in_days))
+    return Written(rewritten.rows + added.rows, rewritten.partitions | added.partitions)
 
 
 def _message_kpi(messages: DataFrame, refreshed: bool) -> DataFrame:

@@ -31,7 +31,8 @@ def refresh_curated(
 
     def refresh_one(spec: TableSpec) -> tuple[str, int]:
         feed, derive = curated.DERIVATIONS[spec]
-        return spec.name, refresh(lake.table(spec), lake.source(feed), derive).rows
+        written = refresh(lake.table(spec), lake.source(feed), derive, row_by_row=bool(spec.day))
+        return spec.name, written.rows
 
     return dict(run_together(lake.spark, refresh_one, specs))
 
@@ -46,11 +47,17 @@ def refresh_consumption(lake: Lake) -> dict[str, int]:
     return dict(run_together(lake.spark, refresh_one, consumption.DERIVATIONS))
 
 
-def refresh(target: Table, origin: Table, derive: Callable[[DataFrame], DataFrame]) -> Written:
+def refresh(
+    target: Table, origin: Table, derive: Callable[[DataFrame], DataFrame], row_by_row: bool = False
+) -> Written:
     """Make ``target`` what ``derive`` gives for ``origin``, and available by name.
 
     A fact is kept by day, and only the changed days are read and written. A dimension is rebuilt
     whole if anything has changed.
+
+    Args:
+        row_by_row: ``derive`` only filters and projects. Its rows then lie together by day, as in
+            the origin's files, and are written without a shuffle.
     """
     target = target.by_day()
     target.finish_writes()
@@ -59,10 +66,11 @@ def refresh(target: Table, origin: Table, derive: Callable[[DataFrame], DataFram
     if noted is not None and not changed:
         written = Written()
     elif noted is None or "" in changed or not target.spec.day:
-        written = target.overwrite(derive(origin.require()))
+        written = target.overwrite(derive(origin.require()), arranged=row_by_row)
     else:
         days = [f"{target.spec.day}={_day_of(partition)}" for partition in changed]
-        written = target.overwrite_partitions(derive(origin.read_partitions(changed)), days)
+        rows = derive(origin.read_partitions(changed))
+        written = target.overwrite_partitions(rows, days, arranged=row_by_row)
     target.files.write_note(f"{target.path}/{NOTE}", json.dumps(versions))
     catalog.declare(target)
     return written

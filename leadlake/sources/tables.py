@@ -134,9 +134,9 @@ class Table:
         values = rows.select(*self.spec.partition_by).distinct()
         return [name for (name,) in values.select(self.partition_name()).collect()]
 
-    def overwrite(self, rows: DataFrame) -> Written:
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> Written:
         """Replace the whole table. Its earlier content is kept under ``_replaced``, beside it."""
-        staged = self.stage(rows)
+        staged = self.stage(rows, arranged)
         self.finish_writes()
         self.files.rename(staged.folder, staged.folder + SEALED_REPLACEMENT)
         self.finish_writes()
@@ -176,10 +176,11 @@ class Table:
             self.files.rename(self.stage(rows).folder, f"{self._working_area}/{sealed}")
             self.finish_writes()
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, arranged: bool = False) -> Staged:
         """The first half of an append: write the rows beside the table. Several may run at once."""
         folder = self.new_working_folder()
-        return Staged(folder, self._write(self._arrange(rows), folder, "static"))
+        placed = rows if arranged else self._arrange(rows)
+        return Staged(folder, self._write(placed, folder, "static"))
 
     def take_in(self, staged: Staged) -> Written:
         """The second half of an append: seal the staged rows by one rename, then move them in.

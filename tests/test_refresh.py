@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 from leadlake import APPOINTMENTS, FEEDS, MESSAGES
 from leadlake.plans import changes, consumption, curated, refresh, retention, workflow
-from tests.comparison import assert_rows, damaged, data_files
+from leadlake.sources.tables import Table
+from tests.comparison import assert_rows, damaged, data_files, physical_plan
 from tests.made_up import at, deliveries
 
 
@@ -47,6 +49,38 @@ def test_the_first_delivery_of_a_message_wins_in_any_order(lake):
     assert_rows(lake.source(MESSAGES).read().select("lead_id"), [("first",)])
 
 
+def test_a_late_record_is_added_to_its_day_without_rewriting_the_day(lake):
+    table = lake.source(APPOINTMENTS)
+
+    def merge(*rows: tuple) -> int:
+        load = deliveries(lake.spark, APPOINTMENTS, rows)
+        return changes.merge_records(lake, APPOINTMENTS, load).rows
+
+    merge(booking("early", "L1", "2025-12-31"), booking("moves", "L1", "2026-01-01"))
+    stored = data_files(table, "y=2025")
+    late = booking("late", "L1", "2025-12-31", landed="2026-02-01")
+    assert merge(late, booking("moves", "L1", "2026-01-02", landed="2026-02-01")) == 2
+    assert data_files(table, "y=2025") > stored
+    assert_rows(table.read().select("booking_id", "d"), [("early", 31), ("late", 31), ("moves", 2)])
+
+
+def test_rows_that_landed_together_are_ranked_by_their_fields_across_loads(lake):
+    best, worse = booking("B1", "L1", "2026-01-02"), booking("B1", "L2", "2026-01-01")
+    loads = (deliveries(lake.spark, APPOINTMENTS, [row]) for row in (worse, best, worse, best))
+    assert [changes.merge_records(lake, APPOINTMENTS, load).rows for load in loads] == [1, 1, 0, 0]
+    assert_rows(lake.source(APPOINTMENTS).read().select("lead_id", "d"), [("L1", 2)])
+
+
+def test_curated_facts_are_refreshed_without_a_shuffle(lake):
+    for day in ("2026-01-01", "2026-01-02"):
+        load = deliveries(lake.spark, APPOINTMENTS, [booking(day, "L1", day)])
+        changes.merge_records(lake, APPOINTMENTS, load)
+        with patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+            refresh.refresh_curated(lake, [curated.F_BOOKINGS])
+        assert "Exchange" not in physical_plan(write.call_args.args[1])
+    assert_rows(lake.table(curated.F_BOOKINGS).read().selectExpr("day(event_date)"), [(1,), (2,)])
+
+
 def test_erasure_leaves_no_trace_keeps_totals_and_can_be_repeated(lake):
     old, new = at("2025-11-01"), at("2025-12-01")
     apply(
