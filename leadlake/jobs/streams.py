@@ -35,8 +35,7 @@ def stream_bounded_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     The watermark moves only between batches, so the archive is played a week at a time.
     """
     archive, lake = Archive(spark, folder), Lake.fresh(spark)
-    for week in archive.calendar_periods([MESSAGES], "week"):
-        archive.restore_inbox(lake, [MESSAGES], week)
+    for _ in archive.play_inbox(lake, MESSAGES, "week"):
         messages.load_recent_messages(lake).awaitTermination()
     return _stored(lake, messages.RECENT_MESSAGES)
 

@@ -8,7 +8,8 @@ Restoring them into a lake, wholly or period by period, lets any load be run aga
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from leadlake.functions.dates import utc_date, utc_midnight
 from leadlake.functions.frames import stack
 from leadlake.lake import Lake
 from leadlake.session import run_together
+from leadlake.sources.files import Files
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, landed_at timestamp"
 HEADER_LINE_NO = 1
@@ -111,6 +113,27 @@ class Archive:
 
         run_together(self.spark, restore, feeds)
 
+    def play_inbox(self, lake: Lake, feed: Feed, unit: str) -> Iterator[str]:
+        """Add a feed's typed deliveries to the inbox, one ``week`` or ``month`` with each step.
+
+        The archive is read once, however many periods it spans. Their files wait beside the inbox
+        and are moved in, oldest first. Each step yields its period's first day.
+        """
+        inbox, waiting = lake.inbox_folder(feed), lake.path("inbox", f"_waiting-{uuid.uuid4().hex}")
+        files = Files(self.spark, inbox)
+        rows = self.rows(feed).withColumn("start", F.trunc(utc_date("landed_at"), unit))
+        try:
+            rows.where("start IS NOT NULL").write.partitionBy("start").parquet(waiting)
+            files.make_folder(inbox)
+            for period in files.names(waiting):
+                start = period.removeprefix("start=")
+                # A task gives its files the same name in every period.
+                for name in files.names(f"{waiting}/{period}"):
+                    files.rename(f"{waiting}/{period}/{name}", f"{inbox}/{start}-{name}")
+                yield start
+        finally:
+            files.remove_own(waiting)
+
     def _read(self, name: str, schema: str, landed: Period) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
         return rows if landed == EVER else rows.where(landed.holds(F.col("landed_at")))

@@ -8,5 +8,5 @@ nothing.
 What a job must remember, be it totals, ids or each booking's version, lives in Spark's state store,
 where a batch looks up only its own keys. Rows are combined per key before they are shuffled there,
 so a hot key is no heavier than another. Where no row may be too late the state is never trimmed;
-use the RocksDB store, as :func:`leadlake.build_session` does.
+it goes to the RocksDB store unless the session names another.
 """

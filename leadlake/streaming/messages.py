@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlake.analytics import entities
 from leadlake.feeds import LEADS, MESSAGES
-from leadlake.functions.frames import having_keys, narrowed_to, stack
+from leadlake.functions.frames import narrowed_to, stack
 from leadlake.lake import Lake
-from leadlake.operators.cleaning import fill_defaults, having, loadable, trim_text
-from leadlake.operators.dedupe import event_order, first_per_key, landing_order, thin_out_repeats
+from leadlake.operators.cleaning import fill_defaults, loadable, trim_text
+from leadlake.operators.dedupe import event_order, landing_order, thin_out_repeats
 from leadlake.operators.event_days import DAY_PARTITIONS, DAY_SCHEMA, with_event_day
 from leadlake.operators.lookup import lookup
 from leadlake.sources.tables import Table, TableSpec, Written
@@ -66,14 +66,15 @@ def load_recent_messages(
     a sender with a wrong clock cannot move the watermark and have everyone else's rows dropped.
     The copy that stays is the newest in the first batch that has the id, and then the first landed.
     """
-    rows = loadable(arriving_rows(lake, MESSAGES), MESSAGES)
     credible_ts = F.least("msg_ts", "landed_at")
+    rows = loadable(arriving_rows(lake, MESSAGES), MESSAGES).withColumn("at", credible_ts)
     new_ids = (
-        thin_out_repeats(rows.select("msg_id", credible_ts.alias("at")), "msg_id", newest="at")
+        thin_out_repeats(rows.select("msg_id", "at"), "msg_id", newest="at")
         .withWatermark("at", memory)
         .dropDuplicatesWithinWatermark(["msg_id"])
+        .select("msg_id")
     )
-    table, order = lake.table(RECENT_MESSAGES), [credible_ts.desc(), *landing_order(MESSAGES)]
+    table, order = lake.table(RECENT_MESSAGES), [F.desc("at"), *landing_order(MESSAGES)]
     return _append_new(lake, "recent_messages", table, rows, new_ids, order, every)
 
 
@@ -111,9 +112,16 @@ def _append_new(
     """In each batch, append the first of the ``rows`` in ``order`` for each of the ``new_ids``."""
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        # Only rows have an event time; the ids come without one.
-        firsts = first_per_key(having(batch, "msg_ts"), MESSAGES.key, order)
-        new = having_keys(firsts, batch.where("msg_ts IS NULL"), MESSAGES.key)
+        # Only rows have an event time. A new id comes once, without one, and is sorted ahead of its
+        # rows, so one shuffle finds the row after it. Each task sends on at most two rows per id.
+        ids_first = Window.partitionBy(*MESSAGES.key).orderBy(F.desc("_is_id"), *order)
+        new = (
+            batch.withColumn("_is_id", F.isnull("msg_ts"))
+            .withColumn("_position", F.row_number().over(ids_first))
+            .where("_position <= 2")
+            .withColumn("_follows_id", F.lag("_is_id").over(ids_first))
+            .where("_follows_id")
+        )
         if not batch.isEmpty():
             table.append_once(batch_name(lake, name, batch_no), with_event_day(new, MESSAGES))
 
