@@ -10,8 +10,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from leadlake.llm import queries
+from leadlake.llm import queries, unit_dedup, workspace
+from leadlake.llm.batches import CHUNK_BYTES, per_text
 from leadlake.llm.unit_dedup import normalised, remove_repeated_units
+from tests import thresholds
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, edited, numbered, prose, with_odd_rows
 
@@ -199,6 +201,49 @@ def test_short_lines_against_every_run_of_lines(spark, nothing_is_small):
     assert_rows(cleaned.select("doc_id", "kept_text"), numbered(expected))
 
 
+def test_a_task_holds_only_a_chunk_of_its_texts_for_hashing(spark, monkeypatch):
+    def per_text_in_small_batches(compute, result_type, text):
+        def checked(texts, slice_of_batch):
+            if slice_of_batch.get_total_buffer_size() > CHUNK_BYTES:
+                raise MemoryError("the batch holds more than a chunk of text")
+            return compute(texts)
+
+        return per_text(checked, result_type, text, text)
+
+    monkeypatch.setattr(unit_dedup, "per_text", per_text_in_small_batches)
+    line = prose(random.Random(7), 2_000)
+    texts = [f"{at}\n{line}" for at in range(3 * CHUNK_BYTES // len(line))]
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with thresholds.setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", "1"):
+        cleaned = remove_repeated_units(documents(spark, numbered(texts)), window_words=51)
+    expected = [texts[0], *(f"{at}\n" for at in range(1, len(texts)))]
+    assert_rows(cleaned.select("doc_id", "kept_text"), numbered(expected))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+
+
+def test_more_shuffle_partitions_make_no_more_files(spark, monkeypatch):
+    write, n_files = workspace._write, []
+
+    def counted_write(frame, folder):
+        table = write(frame, folder)
+        n_files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(workspace, "_write", counted_write)
+    cores, session = spark.sparkContext.defaultParallelism, spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    line = prose(random.Random(8), 80)
+    texts = [f"{at}\n{line}" for at in range(30 * cores)]
+    with thresholds.many_tasks(session), thresholds.nothing_is_small(session):
+        cleaned = remove_repeated_units(documents(session, numbered(texts)), window_words=51)
+        expected = [texts[0], *(f"{at}\n" for at in range(1, len(texts)))]
+        assert_rows(cleaned.select("doc_id", "kept_text"), numbered(expected))
+        assert cleaned.rdd.getNumPartitions() == cores
+    *summaries, windows, units = sorted(n_files)
+    assert set(summaries) == {1}
+    assert windows <= units == cores
+
+
 def test_texts_without_words(spark, tmp_path):
     assert kept_by_query(spark, tmp_path, [None, "", " \n", " \n"]) == ["", "", " \n", " \n"]
 
