@@ -5,7 +5,7 @@ stops, to be started again by a scheduler; with ``every="1 minute"`` it keeps ru
 checkpointed in the lake and every batch can be applied twice, so a restart loses and repeats
 nothing.
 
-What a job must remember, be it totals, ids or each booking's version, lives in Spark's state store,
+What a job must remember, be it totals, ids or a booking's versions, lives in Spark's state store,
 where a batch looks up only its own keys. Rows are combined per key before they are shuffled there,
 so a hot key is no heavier than another. Where no row may be too late the state is never trimmed;
 it goes to the RocksDB store unless the session names another.

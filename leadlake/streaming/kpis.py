stream_daily_bookings: compare booking versions inside Spark

Symptom: Keeping the daily bookings current took 174 CPU seconds for 5 MB of appointments.
Evidence: 163 of them were in Python, where the state step ran a pandas function once for every booking.
Fix: A built-in streaming aggregation now finds each booking's new and replaced version. Its state keeps a booking's delivered versions, not just the last, so an existing stream needs a new checkpoint and KPI table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2398 -> 582 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11390 -> 970 s, shuffle 0.86 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.13 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2273 -> 600 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,15 +6,9 @@ it touches. Storing a batch twice is harmless.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from itertools import chain
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from leadlake.analytics.entities import is_done
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
@@ -27,7 +21,7 @@ from leadlake.operators.event_days import event_date
 from leadlake.operators.merge import update_in_place
 from leadlake.plans.report import DAILY_SUMMARY, combine_totals
 from leadlake.sources.tables import TableSpec
-from leadlake.streaming.runner import arriving_rows, start_batches
+from leadlake.streaming.runner import arriving_rows, start_batches, version_changes
 
 
 def weekly_spec(name: str, schema: str) -> TableSpec:
@@ -68,31 +62,18 @@ def keep_channel_messages(lake: Lake, every: str | None = None) -> StreamingQuer
 def keep_daily_bookings(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Bookings and revenue per day, counting each booking once by its last-landed version.
 
-    The state holds each booking's version. A newer one takes the old off its day and adds itself to
-    its own. A day's totals note the last batch that they include, so none is added twice.
+    The state holds each booking's versions. A newer one takes the old off its day and adds itself
+    to its own. A day's totals note the last batch that they include, so none is added twice.
     """
     fields = [name for name in APPOINTMENTS.fields if name not in APPOINTMENTS.key]
     exports = usable(arriving_rows(lake, APPOINTMENTS), "booking_id", "booked_ts")
     newest = thin_out_repeats(exports, "booking_id", newest="landed_at", ties=fields)
-    rank = recency_rank(APPOINTMENTS).withField("booked_ts", F.unix_micros("booked_ts"))
-
-    def replace_version(_, offers: Iterator[pd.DataFrame], state: GroupState):
-        held = list(state.getOption or ())
-        offered = (version for batch in offers for version in batch["version"])
-        best = min(chain(held, offered), key=lambda version: list(json.loads(version).values()))
-        if best not in held:
-            state.update((best,))
-            yield pd.DataFrame({"version": [best, *held], "sign": [1, -1][: 1 + len(held)]})
-
-    steps = (
-        newest.select("booking_id", F.to_json(rank).alias("version"))
-        .groupBy("booking_id")
-        .applyInPandasWithState(
-            replace_version, "version string, sign long", "version string", "update", "NoTimeout"
-        )
+    rank = recency_rank(APPOINTMENTS)
+    # A row without a landing time counts as delivered first.
+    rank = rank.withField("precedence", F.zeroifnull(rank["precedence"]))
+    steps = version_changes(newest, "booking_id", rank).select(
+        "sign", "version.booked_ts", "version.status", "version.revenue"
     )
-    counted = F.from_json("version", "booked_ts long, status string, revenue double")
-    steps = steps.select("sign", counted.alias("of")).select("sign", "of.*")
 
     def add_to_totals(batch: DataFrame, batch_no: int) -> None:
         table, sign = lake.table(DAILY_BOOKINGS), F.col("sign")
@@ -103,7 +84,7 @@ def keep_daily_bookings(lake: Lake, every: str | None = None) -> StreamingQuery:
             "total_revenue": sign * F.col("revenue"),
         }
         sums = [F.sum(name).alias(name) for name in terms]
-        dated = batch.withColumns({"dt": utc_date(F.timestamp_micros("booked_ts")), **terms})
+        dated = batch.withColumns({"dt": utc_date("booked_ts"), **terms})
         changes = dated.groupBy("dt", week_start("dt").alias("week")).agg(*sums)
         weeks = table.partitions_of(changes)
         stored = table.read_partitions(weeks)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -46,6 +46,24 @@ def first_sightings(rows: DataFrame, known: DataFrame | None = None) -> DataFram
     return seen.where("_first = _last AND _first > 0").select(*rows.columns)
 
 
+def version_changes(rows: DataFrame, key: str, version: Column) -> DataFrame:
+    """How each batch changes a key's least ``version``: the new one has ``sign`` 1, the old one -1.
+
+    An aggregation does not show its earlier result, so the state holds a key's distinct versions
+    with the time of the batch that brought each. Thin out the rows of a hot key beforehand.
+    """
+    now = F.current_timestamp()
+    stamped = rows.select(key, version.alias("version"), now.alias("batch"))
+    seen = stamped.groupBy(key).agg(F.collect_set(F.struct("version", "batch")).alias("offers"))
+    earlier = F.filter("offers", lambda offer: offer["batch"] != F.col("batch"))
+    least = seen.withColumn("batch", now).select(
+        F.array_min("offers")["version"].alias("new"), F.array_min(earlier)["version"].alias("old")
+    )
+    changed = least.where("new IS DISTINCT FROM old")
+    signed = changed.selectExpr("stack(2, 1L, new, -1L, old) AS (sign, version)")
+    return signed.where("version IS NOT NULL")
+
+
 def batch_name(lake: Lake, name: str, batch_no: int) -> str:
     """A name that a batch keeps when repeated, and that no batch of another checkpoint has."""
     metadata = lake.path("progress", name, "metadata")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from leadlake import MESSAGES
+from leadlake import APPOINTMENTS, MESSAGES
 from leadlake.sources.archive import Archive
-from leadlake.streaming import messages
+from leadlake.streaming import kpis, messages
 from tests.comparison import assert_rows, damaged
 from tests.made_up import at, land_rows, write_archive
 
@@ -44,3 +44,13 @@ def test_state_stays_off_the_heap_in_a_session_that_names_no_store(lake):
     finally:
         settings.set(STORE_SETTING, store)
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_booking_versions_are_compared_without_a_python_call_per_booking(lake, capsys):
+    booked = at("2026-01-05")
+    land_rows(lake, APPOINTMENTS, "first", [("B1", "L1", booked, "done", "cut", 10.0, booked)])
+    query = kpis.keep_daily_bookings(lake)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan

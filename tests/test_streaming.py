@@ -70,6 +70,26 @@ def test_shuffled_arrivals_and_a_repeated_batch(lake, odd_archive, monkeypatch,
     assert_same_table(result(lake), run_sql(plain_sql(name), odd_archive))
 
 
+def test_a_booking_is_withdrawn_only_in_the_version_that_was_counted(lake):
+    def booking(booking_id: str | None, day: int, revenue: float | None, landed: int | None):
+        landed_at = landed and at(f"2026-02-0{landed}")
+        return booking_id, "L1", at(f"2026-01-0{day}"), "done", None, revenue, landed_at
+
+    twice = [booking("B1", 1, 10.0, 2)] * 2
+    unusable = [booking(booking_id, 1, 1.0, 1) for booking_id in (None, " ")]
+    batches = [
+        ([*twice, *unusable, booking("B2", 2, 5.0, None)], [(1, 1, 10.0), (2, 1, 5.0)]),
+        ([booking("B1", 3, 20.0, 3), booking("B1", 4, None, 4)], [(2, 1, 5.0), (4, 1, None)]),
+        ([*twice, booking("B1", 6, 1.0, None), booking("B2", 4, 7.0, 1)], [(4, 2, 7.0)]),
+        ([booking("B1", 4, 30.0, 4), booking("B2", 4, 7.0, 1)], [(4, 2, 37.0)]),
+    ]
+    for batch_no, (rows, expected) in enumerate(batches):
+        land_rows(lake, APPOINTMENTS, f"batch-{batch_no}", rows)
+        kpis.keep_daily_bookings(lake).awaitTermination()
+        totals = kpis.daily_bookings(lake).selectExpr("day(dt)", "total_bookings", "total_revenue")
+        assert_rows(totals, expected)
+
+
 def test_waiting_leads_share_their_states_and_keep_their_own_entries(
     lake, odd_archive, monkeypatch
 ):
