@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES, Feed
@@ -159,7 +160,7 @@ def _upsert(table: Table, rows: DataFrame, feed: Feed, rank: Column) -> Written:
         return F.struct(of["precedence"].alias("precedence"))
 
     offered = rows.select(*key, rank.alias("offered"))
-    stored = narrowed_to(table.read(), offered, key).select(
+    stored = narrowed_to(table.read(), offered, key, unless_small=True).select(
         *key, precedence(rank).alias("stored"), table.partition_name().alias("stored_in")
     )
     claim, held = precedence(F.col("offered")), F.col("stored")
@@ -171,27 +172,43 @@ def _upsert(table: Table, rows: DataFrame, feed: Feed, rank: Column) -> Written:
         .where(held.isNull() | (F.isnotnull("offered") & (claim <= held)))
         .select(*key, *details, "stored_in", claim.eqNullSafe(held).alias("tied"))
     )
-    with working_copy(with_event_day(no_worse, feed)) as contenders:
+    with _surveyed_copy(table, with_event_day(no_worse, feed)) as (contenders, ties, days):
         better, tied = contenders.where("NOT tied"), contenders.where("tied")
-        if tied.isEmpty():
-            return _store_winners(table, better, key)
+        if not ties:
+            return _store_winners(table, better, key, days)
         rivals = having_keys(table.read(), broadcast_if_few(tied.select(*key)), key)
         ranked = tied.join(rivals.groupBy(*key).agg(F.min(rank).alias("rival")), key)
-        with working_copy(ranked.where(rank < F.col("rival")).drop("rival")) as tie_winners:
-            return _store_winners(table, stack([better, tie_winners]), key)
+        decided = ranked.where(rank < F.col("rival")).drop("rival").withColumn("tied", F.lit(False))
+        with _surveyed_copy(table, decided) as (tie_winners, _, tie_days):
+            return _store_winners(table, stack([better, tie_winners]), key, days | tie_days)
 
 
-def _store_winners(table: Table, winners: DataFrame, key: Sequence[str]) -> Written:
-    """Rewrite the days that a replaced row leaves or enters. Other days only get files added."""
+@contextmanager
+def _surveyed_copy(table: Table, rows: DataFrame) -> Iterator[tuple[DataFrame, int, set[str]]]:
+    """A working copy, its number of ties, and the days that its replacing rows leave or enter.
+
+    Both are measured while the copy is written, rather than by reading it again.
+    """
+    replaces, survey = F.expr("stored_in IS NOT NULL AND NOT tied"), Observation()
+    observed = rows.observe(
+        survey,
+        F.count(F.when(F.col("tied"), 1)).alias("ties"),
+        F.collect_set(F.when(replaces, F.col("stored_in"))).alias("left"),
+        F.collect_set(F.when(replaces, table.partition_name())).alias("entered"),
+    )
+    with working_copy(observed) as copy:
+        found = survey.get
+        yield copy, found["ties"], {*found["left"], *found["entered"]}
+
+
+def _store_winners(table: Table, winners: DataFrame, key: Sequence[str], days: set[str]) -> Written:
+    """Rewrite the ``days`` that a replaced row leaves or enters. Others only get files added."""
     replacing = having(winners, "stored_in")
-    both_days = F.explode(F.array("stored_in", table.partition_name()))
-    days = [day for (day,) in replacing.select(both_days).distinct().collect()]
     if not days:
         return table.append(winners)
-    in_days = table.partition_name().isin(days)
+    in_days = table.partition_name().isin(sorted(days))
     rewritten = replace_keys(table, winners.where(in_days), key, days, keys=replacing)
-    added = table.append(winners.where(~in_days))
-    return Written(rewritten.rows + added.rows, rewritten.partitions | added.partitions)
+    return rewritten + table.append(winners.where(~in_days))
 
 
 def _message_kpi(messages: DataFrame, refreshed: bool) -> DataFrame:

@@ -56,6 +56,12 @@ def channel_messages(f_messages: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("total_messages"))
 
 
+def add_channel_messages(totals: DataFrame) -> DataFrame:
+    """Add up what :func:`channel_messages` gives for several parts of the messages."""
+    groups = totals.groupBy("dt", "channel", "from_side")
+    return groups.agg(F.sum("total_messages").alias("total_messages"))
+
+
 def daily_spend(f_ad_spend: DataFrame) -> DataFrame:
     """Spend and the number of different named campaigns per day."""
     named = F.when(curated.named_campaign(), F.col("campaign"))
@@ -70,6 +76,8 @@ DERIVATIONS = {
     FACT_CHANNEL_MESSAGES: (curated.F_MESSAGES, channel_messages),
     FACT_DAILY_SPEND: (curated.F_AD_SPEND, daily_spend),
 }
+# Only plain counts are added to. Amounts and distinct counts are recounted from their whole day.
+ADDITIONS = {FACT_CHANNEL_MESSAGES: add_channel_messages}
 # The daily spend fact is built on request only.
 CONSUMPTION_TABLES = (DIM_CAMPAIGN, FACT_DAILY_BOOKINGS, FACT_CHANNEL_MESSAGES)
 

@@ -2,26 +2,31 @@
 
 Each derived table keeps a note of the files, partition by partition, that it was built from. Any
 write gives files new names, so comparing the note with the present files finds the days that a
-load, merge or erasure has touched. The note is written last: a stopped refresh is simply run again.
+load, merge or erasure has touched, and the files that it has added to them. While a day is being
+written, the note marks it as unknown: a stopped refresh is simply run again, and rebuilds that day.
 """
 
 from __future__ import annotations
 
 import datetime
-import hashlib
 import json
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from leadlake.functions.frames import stack
 from leadlake.lake import Lake
 from leadlake.plans import consumption, curated
 from leadlake.session import run_together
 from leadlake.sources import catalog
 from leadlake.sources.tables import NULL_PARTITION, Table, TableSpec, Written
 
-NOTE = "_built_from.json"
+NOTE = "_built_from_files.json"
+
+# The file names in each partition; None where they are unknown.
+Versions = dict[str, list[str] | None]
 
 
 def refresh_curated(
@@ -42,50 +47,103 @@ def refresh_consumption(lake: Lake) -> dict[str, int]:
 
     def refresh_one(spec: TableSpec) -> tuple[str, int]:
         origin, derive = consumption.DERIVATIONS[spec]
-        return spec.name, refresh(lake.table(spec), lake.table(origin), derive).rows
+        add_up = consumption.ADDITIONS.get(spec)
+        return spec.name, refresh(lake.table(spec), lake.table(origin), derive, add_up=add_up).rows
 
     return dict(run_together(lake.spark, refresh_one, consumption.DERIVATIONS))
 
 
 def refresh(
-    target: Table, origin: Table, derive: Callable[[DataFrame], DataFrame], row_by_row: bool = False
+    target: Table,
+    origin: Table,
+    derive: Callable[[DataFrame], DataFrame],
+    row_by_row: bool = False,
+    add_up: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Written:
     """Make ``target`` what ``derive`` gives for ``origin``, and available by name.
 
     A fact is kept by day, and only the changed days are read and written. A dimension is rebuilt
-    whole if anything has changed.
+    whole if anything has changed. With either option, a day that has only gained files is brought
+    up to date from just those.
 
     Args:
         row_by_row: ``derive`` only filters and projects. Its rows then lie together by day, as in
             the origin's files, and are written without a shuffle.
+        add_up: Combines the totals that ``derive`` gives for several parts of a day.
     """
     target = target.by_day()
     target.finish_writes()
     versions, noted = _versions(origin), _noted_versions(target)
-    changed = {name for name, _ in versions.items() ^ (noted or {}).items()}
+    before = noted or {}
+    changed = {name for name in versions | before if versions.get(name, []) != before.get(name, [])}
     if noted is not None and not changed:
         written = Written()
     elif noted is None or "" in changed or not target.spec.day:
         written = target.overwrite(derive(origin.require()), arranged=row_by_row)
     else:
-        days = [f"{target.spec.day}={_day_of(partition)}" for partition in changed]
-        rows = derive(origin.read_partitions(changed))
-        written = target.overwrite_partitions(rows, days, arranged=row_by_row)
-    target.files.write_note(f"{target.path}/{NOTE}", json.dumps(versions))
+        gained = _gained_files(versions, noted) if row_by_row or add_up else {}
+        _note_versions(target, noted | dict.fromkeys(changed))
+        if row_by_row:
+            written = _carry_rows(target, origin, derive, changed - gained.keys(), gained)
+        else:
+            written = _carry_totals(target, origin, derive, add_up, changed - gained.keys(), gained)
+    _note_versions(target, versions)
     catalog.declare(target)
     return written
 
 
-def _versions(table: Table) -> dict[str, str]:
-    """A digest of the file names in each partition. An unpartitioned table has one, ''."""
-    digests = defaultdict(hashlib.sha256)
+def _carry_rows(
+    target: Table, origin: Table, derive: Callable, rewritten: set[str], gained: Versions
+) -> Written:
+    """Replace the days that the origin has rewritten, and append the rows of its gained files."""
+    written = Written()
+    if rewritten:
+        rows = derive(origin.read_partitions(rewritten))
+        written += target.overwrite_partitions(rows, _days(target, rewritten), arranged=True)
+    if gained:
+        written += target.take_in(target.stage(derive(origin.read_files(gained)), arranged=True))
+    return written
+
+
+def _carry_totals(
+    target: Table,
+    origin: Table,
+    derive: Callable,
+    add_up: Callable | None,
+    rewritten: set[str],
+    gained: Versions,
+) -> Written:
+    """Recount the days that the origin has rewritten, and add its gained files to their totals."""
+    totals = derive(stack([origin.read_partitions(rewritten), origin.read_files(gained)]))
+    if gained:
+        totals = add_up(stack([totals, target.read_partitions(_days(target, gained))]))
+    return target.overwrite_partitions(totals, _days(target, {*rewritten, *gained}))
+
+
+def _versions(table: Table) -> Versions:
+    """The sorted file names in each partition. An unpartitioned table has one, ''."""
+    names = defaultdict(list)
     for path in sorted(table.require().inputFiles()):
         *levels, name = path.split("/")[-1 - len(table.spec.partition_by) :]
-        digests["/".join(levels)].update(name.encode())
-    return {partition: digest.hexdigest() for partition, digest in digests.items()}
+        names["/".join(levels)].append(unquote(name))
+    return dict(names)
+
+
+def _gained_files(versions: Versions, noted: Versions) -> Versions:
+    """The new files of each partition that still has all of its noted ones."""
+    gained = {}
+    for partition, names in versions.items():
+        known = noted.get(partition, [])
+        if known is not None and set(known) < set(names):
+            gained[partition] = sorted(set(names) - set(known))
+    return gained
+
 
+def _note_versions(table: Table, versions: Versions) -> None:
+    table.files.write_note(f"{table.path}/{NOTE}", json.dumps(versions))
 
-def _noted_versions(table: Table) -> dict[str, str] | None:
+
+def _noted_versions(table: Table) -> Versions | None:
     """None if the table has no note, or one whose writing was cut short."""
     try:
         return json.loads(table.files.read_note(f"{table.path}/{NOTE}") or "")
@@ -93,6 +151,11 @@ def _noted_versions(table: Table) -> dict[str, str] | None:
         return None
 
 
+def _days(fact: Table, partitions: Collection[str]) -> list[str]:
+    """A fact's partitions for those of its origin."""
+    return [f"{fact.spec.day}={_day_of(partition)}" for partition in partitions]
+
+
 def _day_of(partition: str) -> str:
     """The day of a partition that is named by one date, or by year, month and day."""
     values = [level.partition("=")[2] for level in partition.split("/")]

@@ -12,7 +12,7 @@ writer has finished the move, so they see all of a write or none.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -64,6 +64,9 @@ class Written:
     rows: int = 0
     partitions: frozenset[str] = frozenset()
 
+    def __add__(self, other: Written) -> Written:
+        return Written(self.rows + other.rows, self.partitions | other.partitions)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -121,6 +124,14 @@ class Table:
             return literal_frame(self.spark, [], self.spec.schema)
         return self._scan(*stored)
 
+    def read_files(self, names: Mapping[str, Collection[str]]) -> DataFrame:
+        """The rows of some files, which are named by partition and must exist."""
+        paths = [f"{self.path}/{folder}/{name}" for folder in names for name in names[folder]]
+        if not paths:
+            return literal_frame(self.spark, [], self.spec.schema)
+        self.exists()
+        return self._scan(*paths)
+
     def partition_name(self, row: Column | None = None) -> Column:
         """The partition of a row: of the frame at hand, or of the struct ``row``."""
         levels = []

@@ -6,6 +6,8 @@ import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pytest
+
 from leadlake import APPOINTMENTS, FEEDS, MESSAGES
 from leadlake.plans import changes, consumption, curated, refresh, retention, workflow
 from leadlake.sources.tables import Table
@@ -17,6 +19,26 @@ def booking(booking_id: str, lead_id: str, day: str, landed: str = "2026-01-01")
     return booking_id, lead_id, at(day), "done", "cut", 10.0, at(landed)
 
 
+def merge_message(lake, msg_id: str | None, day: str, landed: str = "2026-02-01") -> None:
+    """Merge two copies of a message that has neither channel nor sender."""
+    rows = [(msg_id, "L1", None, at(day), " ", at(landed))] * 2
+    changes.merge_records(lake, MESSAGES, deliveries(lake.spark, MESSAGES, rows))
+
+
+def refresh_messages(lake) -> None:
+    kpi = consumption.FACT_CHANNEL_MESSAGES
+    refresh.refresh_curated(lake, [curated.F_MESSAGES])
+    with patch.dict(consumption.DERIVATIONS, {kpi: consumption.DERIVATIONS[kpi]}, clear=True):
+        refresh.refresh_consumption(lake)
+
+
+def assert_messages_per_day(lake, expected: list[tuple]) -> None:
+    days = lake.table(curated.F_MESSAGES).read().selectExpr("day(message_date) AS day")
+    assert_rows(days.groupBy("day").count(), expected)
+    kpi = lake.spark.table(consumption.FACT_CHANNEL_MESSAGES.name)
+    assert_rows(kpi.selectExpr("day(dt)", "total_messages"), expected)
+
+
 def apply(lake, **rows: list) -> dict[str, int]:
     loads = {feed: deliveries(lake.spark, feed, rows.get(feed.name, [])) for feed in FEEDS}
     return workflow.apply_changes(lake, loads)
@@ -81,6 +103,51 @@ def test_curated_facts_are_refreshed_without_a_shuffle(lake):
     assert_rows(lake.table(curated.F_BOOKINGS).read().selectExpr("day(event_date)"), [(1,), (2,)])
 
 
+def test_a_late_message_reaches_the_kpi_without_its_day_being_read_again(lake):
+    merge_message(lake, "early", "2026-01-01")
+    refresh_messages(lake)
+    carried = data_files(lake.source(MESSAGES)) | data_files(lake.table(curated.F_MESSAGES))
+    for msg_id in ("late", None):
+        merge_message(lake, msg_id, "2026-01-01")
+    with damaged(carried):
+        refresh_messages(lake)
+    assert_messages_per_day(lake, [(1, 2)])
+
+    merge_message(lake, "late", "2026-01-02", landed="2026-01-15")
+    merge_message(lake, "new", "2026-01-03")
+    refresh_messages(lake)
+    assert_messages_per_day(lake, [(1, 1), (2, 1), (3, 1)])
+
+
+def test_rows_are_not_added_twice_after_a_stop_right_behind_a_write(lake):
+    def stopping_after(name: str):
+        write = getattr(Table, name)
+
+        def write_and_stop(*arguments, **options):
+            write(*arguments, **options)
+            raise RuntimeError("stopped on purpose")
+
+        return patch.object(Table, name, write_and_stop)
+
+    merge_message(lake, "early", "2026-01-01")
+    refresh_messages(lake)
+    merge_message(lake, "late", "2026-01-01")
+    merge_message(lake, "new", "2026-01-02")
+    for write in ("take_in", "overwrite_partitions"):
+        with stopping_after(write), pytest.raises(RuntimeError, match="stopped on purpose"):
+            refresh_messages(lake)
+        refresh.refresh_curated(lake, [curated.F_MESSAGES])
+    refresh_messages(lake)
+    assert_messages_per_day(lake, [(1, 2), (2, 1)])
+
+
+def test_a_load_is_read_once_when_the_table_is_small(lake):
+    merge_message(lake, "early", "2026-01-01")
+    with patch.object(changes, "working_copy", side_effect=changes.working_copy) as copy:
+        merge_message(lake, "late", "2026-01-01")
+    assert physical_plan(copy.call_args.args[0]).count("LocalTableScan") == 1
+
+
 def test_erasure_leaves_no_trace_keeps_totals_and_can_be_repeated(lake):
     old, new = at("2025-11-01"), at("2025-12-01")
     apply(
